@@ -60,12 +60,10 @@ def score_postings(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -
         pairs.groupBy("account_rk").agg(*sums, F.count(F.lit(1)).alias("n_partners")), "habits", F.struct(*sums)
     )
 
-    with_pair = legs.join(
-        pairs.select("account_rk", "other_account_rk", F.col("n_sides").alias("n_with_partner")),
-        ["account_rk", "other_account_rk"],
-    )
+    key = ["account_rk", "other_account_rk"]
+    relations = pairs.select(*key, F.col("n_sides").alias("n_with_partner")).join(habits, "account_rk")
     parts = {"amount": _amount_score(bank), "day": _day_score(bank), "counterparty": _counterparty_score()}
-    scored = with_pair.join(habits, "account_rk").withColumns({f"{name}_score": part for name, part in parts.items()})
+    scored = legs.join(relations, key).withColumns({f"{name}_score": part for name, part in parts.items()})
     scores = [f"{name}_score" for name in parts]
     scored = scored.withColumn("score", sum(map(F.col, scores)))
 

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgermill.operators.skew import splittable
 from ledgermill.sources.scratch import materialize, materialize_and_count, materialize_and_measure
 
 EDGES_PER_TASK = 500_000
@@ -51,7 +52,7 @@ def _cut(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     circles = on_circle.groupBy("graph", "upstream").agg(
         F.min("node").alias("component"), F.count(F.lit(1)).alias("size")
     )
-    finished = on_circle.join(circles.where(F.col("size") > 1), ["graph", "upstream"])
+    finished = on_circle.join(splittable(circles.where(F.col("size") > 1), "upstream"), ["graph", "upstream"])
 
     undecided = labels.where(F.col("upstream") != F.col("downstream"))
     inside = core.join(undecided.withColumnRenamed("node", "src"), ["graph", "src"]).join(

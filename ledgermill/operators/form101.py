@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions import is_rouble, ledger_prefix, sum_money, zero_money
 from ledgermill.operators.lookups import CHART_HIERARCHY, chart_by_prefix
+from ledgermill.operators.skew import splittable
 from ledgermill.operators.validation import check_not_null, fault_column
 from ledgermill.operators.versions import facts_in_period, for_each_period, versions_by_period
 from ledgermill.periods import Period
@@ -46,7 +47,7 @@ def place_in_chart(rows: DataFrame, chart: DataFrame, periods: Sequence[Period])
     """Add the chapter, section and three-digit account of each row's ledger account in its period."""
     entries = versions_by_period(chart_by_prefix(chart.select(*CHART.key, "end_date", *CHART_HIERARCHY)), CHART, periods)
     key = [*_PERIOD, "ledger_account"]
-    return rows.join(entries.select(*key, *CHART_HIERARCHY), key, "left")
+    return rows.join(splittable(entries.select(*key, *CHART_HIERARCHY), "ledger_account"), key, "left")
 
 
 def split_by_currency(figure: str) -> list[Column]:

@@ -8,27 +8,61 @@ beyond that shuffles and splits the partitions of busy keys.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.functions import ledger_prefix, to_rate
-from ledgermill.operators.versions import in_force_spans, span_days, state_columns, versions_in_period
+from ledgermill.operators.skew import splittable
+from ledgermill.operators.versions import in_force_spans, state_columns, versions_in_period
 from ledgermill.periods import Period
 from ledgermill.schemas import ACCOUNTS, CHART, CURRENCIES, RATE, RATES
 
 CHART_HIERARCHY = ("chapter", "section_number", "ledger1_account")
-_LONGEST_EXPANDED_SPAN = 366
+
+_SPAN = ("_entity", "_from", "_to")
+# An entity with more than a few spans has its short ones looked up by week.
+_FEW_SPANS = 16
+_SHORT_SPAN_DAYS = 60
+
+
+def _week(day: str) -> Column:
+    return F.floor(F.unix_date(day) / 7)
+
+
+def _within_a_year(period: Period | None) -> bool:
+    return period is not None and len(period) <= 366
 
 
 def join_spans(
-    facts: DataFrame, spans: DataFrame, key: str, day: str, prefix: str = "", how: str = "left"
+    facts: DataFrame, spans: DataFrame, key: str, day: str, prefix: str = "", by_week: bool = False
 ) -> DataFrame:
-    """Join to the result of ``in_force_spans``, whose columns are added with ``prefix``."""
-    names = ["_entity", "_from", "_to"]
-    spans = spans.toDF(*names, *(prefix + name for name in spans.columns[len(names) :]))
+    """Left join to spans as ``in_force_spans`` gives them, adding their columns with ``prefix``.
+
+    A fact is compared with all spans of its entity. ``by_week`` narrows that to seven at most, by
+    repeating each span for every week that it touches.
+    """
+    spans = spans.toDF(*_SPAN, *(prefix + name for name in spans.columns[len(_SPAN) :]))
     covers = (F.col(key) == F.col("_entity")) & F.col(day).between(F.col("_from"), F.col("_to"))
-    return facts.join(spans, covers, how).drop(*names)
+    if by_week:
+        spans = spans.withColumn("_week", F.explode(F.sequence(_week("_from"), _week("_to"))))
+        covers &= _week(day) == F.col("_week")
+    return facts.join(splittable(spans, "_entity"), covers, "left").drop(*_SPAN, "_week")
+
+
+def join_history(facts: DataFrame, spans: DataFrame, key: str, day: str, prefix: str = "") -> DataFrame:
+    """:func:`join_spans` for histories of any length, in which spans may be both many and endless.
+
+    The short spans of an entity that changes often are found by week. All others are few per
+    entity and are found by range. So a busy account never meets its whole history on every posting.
+    """
+    entity, _, _, *values = spans.columns
+    changes_often = F.count(F.lit(1)).over(Window.partitionBy(entity)) > _FEW_SPANS
+    spans = spans.withColumn("_crowded", changes_often & (F.datediff("valid_to", "valid_from") < _SHORT_SPAN_DAYS))
+    few, many = (spans.where(F.col("_crowded") == crowded).drop("_crowded") for crowded in (False, True))
+    joined = join_spans(join_spans(facts, few, key, day, "_few_"), many, key, day, "_many_", by_week=True)
+    return joined.select(*facts.columns, *(F.coalesce(f"_few_{name}", f"_many_{name}").alias(prefix + name) for name in values))
 
 
 def join_account_version(
@@ -38,15 +72,20 @@ def join_account_version(
     columns: Sequence[str] = tuple(state_columns(ACCOUNTS)),
     period: Period | None = None,
     prefix: str = "",
-    how: str = "left",
+    how: Literal["left", "inner", "left_anti"] = "left",
 ) -> DataFrame:
     """Add ``columns`` of the version of ``<prefix>account_rk`` in force on ``day``.
 
     ``how="left_anti"`` gives the facts that have none. Name the ``period`` of the facts, if it
     is known, to leave out the versions that cannot match.
     """
-    spans = in_force_spans(accounts, ACCOUNTS, columns, period)
-    return join_spans(facts, spans, f"{prefix}account_rk", day, prefix, how)
+    join = join_spans if _within_a_year(period) else join_history
+    joined = join(facts, in_force_spans(accounts, ACCOUNTS, columns, period), f"{prefix}account_rk", day, prefix)
+    # Every column of an account is required, so any one of them shows whether a version was found.
+    found = F.isnotnull(prefix + columns[0])
+    if how == "left_anti":
+        return joined.where(~found).select(*facts.columns)
+    return joined.where(found) if how == "inner" else joined
 
 
 def join_currency(facts: DataFrame, currencies: DataFrame, day: str, period: Period | None = None) -> DataFrame:
@@ -60,23 +99,15 @@ def join_exchange_rate(
     """Add ``<prefix>rate``, roubles per unit of ``<prefix>currency_rk`` on ``day``.
 
     Where no rate is in force, or it is null, the rate is 1 and ``<prefix>rate_missing`` is true.
-
-    Rates change daily, so a range join would compare each fact with its currency's whole history.
-    Spans are expanded to days instead and found by equality. Only spans of more than a year, such
-    as an open last one, are joined by range.
     """
     spans = in_force_spans(rates, RATES, ["reduced_cource"], period)
-    spans = spans.select("currency_rk", "valid_from", "valid_to", to_rate(F.col("reduced_cource")).alias("_rate"))
-    is_short = F.datediff("valid_to", "valid_from") < _LONGEST_EXPANDED_SPAN
-    daily = span_days(spans.where(is_short), "_day").withColumnRenamed("currency_rk", "_currency")
-    key = f"{prefix}currency_rk"
-    joined = facts.join(daily, (F.col(key) == F.col("_currency")) & (F.col(day) == F.col("_day")), "left")
-    rate = F.col("_rate")
-    if period is None or len(period) > _LONGEST_EXPANDED_SPAN:
-        joined = join_spans(joined, spans.where(~is_short), key, day, prefix="_long")
-        rate = F.coalesce(rate, "_long_rate")
-    found = {f"{prefix}rate": F.coalesce(rate, F.lit(1).cast(RATE)), f"{prefix}rate_missing": rate.isNull()}
-    return joined.withColumns(found).drop("_currency", "_day", "_rate", "_long_rate")
+    spans = spans.withColumn("rate", to_rate(F.col("reduced_cource"))).drop("reduced_cource")
+    key, rate = f"{prefix}currency_rk", F.col(f"{prefix}rate")
+    if _within_a_year(period):
+        joined = join_spans(facts, spans, key, day, prefix, by_week=True)
+    else:
+        joined = join_history(facts, spans, key, day, prefix)
+    return joined.withColumns({f"{prefix}rate": F.coalesce(rate, F.lit(1).cast(RATE)), f"{prefix}rate_missing": rate.isNull()})
 
 
 def chart_by_prefix(chart: DataFrame) -> DataFrame:
@@ -90,4 +121,5 @@ def join_ledger_account(
     """Add ``ledger_account`` and the ``columns`` of its latest chart entry that touches ``period``."""
     entries = versions_in_period(chart_by_prefix(chart), CHART, period).select("ledger_account", *columns)
     placed = accounts.withColumn("ledger_account", ledger_prefix(F.col("account_number")))
-    return placed.join(entries, "ledger_account", "left").select(*placed.columns, *columns)
+    joined = placed.join(splittable(entries, "ledger_account"), "ledger_account", "left")
+    return joined.select(*placed.columns, *columns)

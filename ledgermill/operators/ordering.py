@@ -15,13 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from ledgermill.operators.skew import hot_groups
+
 # A block spans 2**16 values of the integer, and a block of blocks spans 2**24 blocks. That leaves
 # 24 of its 64 bits to the last window, however dense or sparse the values are.
 BLOCK_BITS = (16, 24)
-HOT_GROUP_ROWS = 250_000
-# A group that is not among this many largest holds less than one row in as many.
-_LARGEST_GROUPS = 10_000
-_SAMPLED_ROWS_PER_HOT_GROUP = 100
 
 
 @dataclass(frozen=True)
@@ -50,18 +48,6 @@ def running_max(value: Column) -> Total:
     return Total(value, F.max, F.greatest)
 
 
-def hot_groups(rows: DataFrame, group: Sequence[str], min_rows: int | None = None) -> list[int]:
-    """Hashes of the groups that look too large for one task.
-
-    They are judged from a sample. That only decides how a group is computed, never its result.
-    """
-    min_rows = min_rows or HOT_GROUP_ROWS
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / min_rows)
-    counts = rows.sample(fraction=fraction, seed=0).groupBy(F.xxhash64(*group).alias("hash")).count()
-    largest = counts.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count")).take(_LARGEST_GROUPS)
-    return [row["hash"] for row in largest]
-
-
 def running_totals(
     rows: DataFrame,
     order: Sequence[str],
@@ -73,7 +59,7 @@ def running_totals(
 
     The ``order`` columns must not be null and must tell a group's rows apart. The last integer
     among them is cut into blocks, so those before it should have few values, like a date. Pass
-    ``hot`` if :func:`hot_groups` can be had more cheaply from another frame.
+    ``hot`` if ``hot_groups`` can be had more cheaply from another frame.
     """
     rows = rows.withColumns({name: total.value for name, total in totals.items()})
     if not group:

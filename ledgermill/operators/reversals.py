@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions import to_money
@@ -13,13 +13,15 @@ from ledgermill.operators.ordering import running_sum, running_totals
 _SIDES = ("debet_account_rk", "debet_amount", "credit_account_rk", "credit_amount")
 _MIRRORED = (*_SIDES[2:], *_SIDES[:2])
 _KIND = ["low_account", "low_amount", "high_account", "high_amount"]
+# The smallest amount that is above zero once rounded. A test on the stored double reaches the scan.
+_LEAST_AMOUNT = 5e-9
 
 
 def reversible(postings: DataFrame) -> DataFrame:
     """The postings that move a positive amount between two different accounts, amounts as money."""
-    rounded = postings.withColumns({name: to_money(F.col(name)) for name in ("debet_amount", "credit_amount")})
-    positive = (F.col("debet_amount") > 0) & (F.col("credit_amount") > 0)
-    return rounded.where(positive & (F.col("debet_account_rk") != F.col("credit_account_rk")))
+    positive = (F.col("debet_amount") >= _LEAST_AMOUNT) & (F.col("credit_amount") >= _LEAST_AMOUNT)
+    moving = postings.where(positive & (F.col("debet_account_rk") != F.col("credit_account_rk")))
+    return moving.withColumns({name: to_money(F.col(name)) for name in ("debet_amount", "credit_amount")})
 
 
 def _with_kind(postings: DataFrame) -> DataFrame:
@@ -43,7 +45,7 @@ def pair_reversals(postings: DataFrame) -> DataFrame:
     ranked = running_totals(kinds, ["oper_date", "id"], ranks, group=_KIND)
     rank = F.when(forward, F.col("n_forward")).otherwise(F.col("n_back"))
 
-    def posting(is_forward: bool):
+    def posting(is_forward: bool) -> Column:
         parts = (F.max(F.when(forward == is_forward, F.col(name))).alias(name) for name in ("oper_date", "id"))
         return F.struct(*parts, F.lit(is_forward).alias("forward"))
 
@@ -54,7 +56,7 @@ def pair_reversals(postings: DataFrame) -> DataFrame:
         .withColumns({"first": F.least("there", "back"), "second": F.greatest("there", "back")})
     )
 
-    def of_first(if_forward: str, otherwise: str):
+    def of_first(if_forward: str, otherwise: str) -> Column:
         return F.when(F.col("first.forward"), F.col(if_forward)).otherwise(F.col(otherwise))
 
     return pairs.select(

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.functions import parse_value
+from ledgermill.functions import computed_once, parse_value
 from ledgermill.schemas import TEXT, Feed, Field, TableSpec
 
 MISSING, UNREADABLE, TOO_LONG = "missing", "unreadable", "too_long"
@@ -107,12 +107,9 @@ def validate(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Type and check ``rows``. ``reason`` and ``column_name`` give a row's first fault, if any."""
     checked = check_text_length(check_not_null(apply_defaults(conform_to_schema(rows, spec), spec), spec), spec)
     names = [name for name in spec.columns if fault_column(name) in checked.columns]
-    return checked.withColumns(
-        {
-            "reason": F.coalesce(*(fault_column(name) for name in names)),
-            "column_name": F.coalesce(*(F.when(F.isnotnull(fault_column(name)), name) for name in names)),
-        }
-    )
+    first_fault = F.coalesce(*(fault_column(name) for name in names))
+    first_column = F.coalesce(*(F.when(F.isnotnull(fault_column(name)), name) for name in names))
+    return checked.select("*", computed_once(first_fault).alias("reason"), first_column.alias("column_name"))
 
 
 def validate_feed(rows: DataFrame, feed: Feed) -> DataFrame:

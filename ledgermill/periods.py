@@ -33,6 +33,15 @@ class Period:
         starts, ends = zip(*((period.start, period.end) for period in periods))
         return cls(min(starts), max(ends))
 
+    @classmethod
+    def parse(cls, text: str) -> Period:
+        """Read a day (``2018-01-09``), a month (``2018-01``) or a range of them (``2018-01..2018-03``)."""
+        bounds = [
+            cls.month(date.fromisoformat(f"{part}-01")) if part.count("-") == 1 else cls.day(date.fromisoformat(part))
+            for part in text.split("..", 1)
+        ]
+        return cls(bounds[0].start, bounds[-1].end)
+
     @property
     def opening_date(self) -> date:
         """The day whose closing balances open this period."""

@@ -10,6 +10,7 @@ from ledgermill.plans.feed_load import (
     upsert_balances,
 )
 from ledgermill.plans.form101 import build_f101, export_f101_csv, load_f101, refresh_report_view
+from ledgermill.plans.maintenance import compact_table, unused_folders
 from ledgermill.plans.marts import (
     build_daily_marts,
     build_turnover_mart,
@@ -30,6 +31,7 @@ __all__ = [
     "check_feeds",
     "close_month",
     "close_one_day",
+    "compact_table",
     "describe_tables",
     "export_f101_csv",
     "init_tables",
@@ -47,5 +49,6 @@ __all__ = [
     "rerun_backdated_postings",
     "resume_daily_marts",
     "truncate_reload",
+    "unused_folders",
     "upsert_balances",
 ]

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.operators.lookups import join_exchange_rate
-from ledgermill.operators.turnover import value_turnover
+from ledgermill.operators.turnover import posting_legs, value_turnover
 from ledgermill.operators.validation import good_rows
+from ledgermill.operators.versions import facts_in_period
 from ledgermill.periods import Period
 from ledgermill.plans.feed_load import accepted_rows, count_rows, stage_new_postings
 from ledgermill.plans.marts import outdated_from, resume_daily_marts, stage_turnover
@@ -18,7 +19,7 @@ from ledgermill.plans.writes import distinct_days, stage_quarantine, stage_upser
 from ledgermill.schemas import ACCOUNTS, BALANCE_MART, BALANCE_MEASURES, POSTING_FEED, POSTINGS, RATES, TURNOVER_MART
 from ledgermill.sources.csv_files import CsvFolder
 from ledgermill.sources.etl_log import RunLog
-from ledgermill.sources.scratch import cached
+from ledgermill.sources.scratch import cached, materialize
 from ledgermill.sources.warehouse import Warehouse, on_days
 
 _ROUBLE_TURNOVERS = ("credit_amount_rub", "debet_amount_rub")
@@ -38,7 +39,7 @@ def rerun_backdated_postings(
     """Append late postings and rebuild both marts of ``period`` from the earliest day they touch.
 
     The postings are published together with a note of the days that they outdate. If the job stops
-    after that, finish it with ``resume_daily_marts``. Returns the balances that changed.
+    after that, finish it with ``resume_daily_marts``. Returns the balances that they changed.
     """
     before = warehouse.read(BALANCE_MART, period)
     with RunLog(warehouse, POSTINGS.name) as log, accepted_rows(warehouse, log, feed, POSTING_FEED) as (good, rejects):
@@ -47,8 +48,16 @@ def rerun_backdated_postings(
         warehouse.publish(appended, rejects, marks=outdated_from(warehouse, min(touched)) if touched else None)
     rebuilt = resume_daily_marts(warehouse, period, allow_empty) or []
 
-    old = before.where(on_days(F.col("on_date"), rebuilt)).toDF(*BALANCE_MART.key, *_old_names(BALANCE_MEASURES))
-    return _changed(old.join(warehouse.read(BALANCE_MART, rebuilt), list(BALANCE_MART.key)), BALANCE_MEASURES)
+    late_legs = posting_legs(facts_in_period(warehouse.read_staged(appended), "oper_date", period))
+    affected = late_legs.groupBy(F.col("account_rk").alias("affected_rk")).agg(F.min("on_date").alias("affected_from"))
+    affected = materialize(affected, "affected-accounts")
+    is_affected = (F.col("account_rk") == F.col("affected_rk")) & (F.col("on_date") >= F.col("affected_from"))
+    old, new = (
+        mart.where(on_days(F.col("on_date"), rebuilt)).join(affected, is_affected, "left_semi")
+        for mart in (before, warehouse.read(BALANCE_MART, rebuilt))
+    )
+    key = list(BALANCE_MART.key)
+    return _changed(old.toDF(*key, *_old_names(BALANCE_MEASURES)).join(new, key), BALANCE_MEASURES)
 
 
 def replace_turnover_period(warehouse: Warehouse, feed: DataFrame, period: Period) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Row
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgermill.functions import sum_money, to_money
 from ledgermill.operators.merge import INSERTED, UNCHANGED, UPDATED
 from ledgermill.operators.validation import OMITTED, bad_rows, good_rows
-from ledgermill.plans.writes import in_parallel, stage_quarantine, stage_upsert
+from ledgermill.plans.writes import side_by_side, stage_quarantine, stage_upsert
 from ledgermill.schemas import DETAIL_TABLES, LOADED_FILES, POSTINGS, TableSpec
 from ledgermill.sources.csv_files import BAD_HEADER, UTF8, CsvFolder, has_column, header_checks, route_files
 from ledgermill.sources.etl_log import ERROR, INFO, WARNING, RunLog
@@ -47,17 +48,20 @@ def load_csv_folder(
     """
     if on_error not in (REJECT_FILE, QUARANTINE_ROWS):
         raise ValueError(f"on_error must be {REJECT_FILE!r} or {QUARANTINE_ROWS!r}, not {on_error!r}")
-    with RunLog(warehouse, tables[0].name if len(tables) == 1 else "ds", folder=folder) as log:
-        delivered = CsvFolder.read(warehouse.spark, folder, tables, paths)
-        pending = (delivered if only is None else delivered.where(only)).without(
-            warehouse.read(LOADED_FILES).where("loaded")
-        )
-        steps = _plan_steps(pending, files_per_step)
-        loads = [_TableLoad(warehouse, log, pending, spec, on_error) for spec in tables]
-        in_parallel(warehouse, lambda load: load.run(steps), loads)
+    with RunLog(warehouse, *(spec.name for spec in tables), folder=folder) as log:
+        listing = route_files(warehouse.spark, folder, tables) if paths is None else None
+        loaded = warehouse.read(LOADED_FILES).where("loaded")
+        if listing is not None and warehouse.folders(LOADED_FILES):
+            paths = _new_or_touched(listing, loaded)
+        if paths is None or paths:
+            delivered = CsvFolder.read(warehouse.spark, folder, tables, paths)
+            pending = (delivered if only is None else delivered.where(only)).without(loaded)
+            steps = _plan_steps(pending, files_per_step)
+            loads = [_TableLoad(warehouse, log, pending, spec, on_error) for spec in tables]
+            side_by_side(warehouse, *(partial(load.run, steps) for load in loads))
         outcomes = warehouse.read(LOADED_FILES).where(F.col("run_id") == log.run_id)
         events = _file_events(log, outcomes)
-        log.log_each(events if paths else events.unionByName(_skipped_events(log, warehouse, folder, tables)))
+        log.log_each(events if listing is None else events.unionByName(_skipped_events(log, listing)))
     return _summary(warehouse, outcomes, tables)
 
 
@@ -74,6 +78,13 @@ def posting_control_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _new_or_touched(listing: DataFrame, loaded: DataFrame) -> list[str]:
+    """The files worth opening. One that was loaded with this very size and time stamp is not."""
+    routed = listing.where(F.isnotnull("table_name"))
+    unseen = routed.join(loaded, ["file_path", "n_bytes", "modified_at"], "left_anti")
+    return [row.path for row in unseen.select("path").collect()]
+
+
 def _plan_steps(pending: CsvFolder, files_per_step: int) -> list[Row]:
     """Per table and step: the range of file numbers, and whether files have an id column or lack it."""
     step = F.floor((F.col("file_no") - 1) / files_per_step)
@@ -90,6 +101,8 @@ def _plan_steps(pending: CsvFolder, files_per_step: int) -> list[Row]:
 
 @dataclass
 class _TableLoad:
+    """The part of a load that concerns one table. Tables don't depend on each other."""
+
     warehouse: Warehouse
     log: RunLog
     pending: CsvFolder
@@ -101,21 +114,33 @@ class _TableLoad:
         mixed = any(step.with_ids for step in steps) and any(step.without_ids for step in steps)
         reserved_id = self._highest_delivered_id() if self.spec.serial and mixed else 0
         for step in steps:
-            files = self.pending.where(F.col("file_no").between(step.first_file, step.last_file))
-            with cached(files.table_rows(self.spec)) as checked:
-                record = self.warehouse.stage(LOADED_FILES, self._outcomes(files, checked))
-                if self.on_error == QUARANTINE_ROWS:
-                    accepted, changes = good_rows(checked), [stage_quarantine(self.warehouse, checked, self.spec)]
-                else:
-                    loaded = self.warehouse.read_staged(record).where("loaded")
-                    accepted, changes = checked.join(loaded, F.col("source") == F.col("file_path"), "left_semi"), []
-                self.warehouse.publish(record, *changes, *self._stage_rows(accepted, step, reserved_id))
+            self._load(step, reserved_id)
 
     def _highest_delivered_id(self) -> int:
         """New ids start above every id in the files, so that no correction can hit an appended row."""
         with_ids = self.pending.where(has_column(self.spec.serial)).table_rows(self.spec)
         return with_ids.agg(F.max(self.spec.serial)).first()[0] or 0
 
+    def _load(self, step: Row, reserved_id: int) -> None:
+        files = self.pending.where(F.col("file_no").between(step.first_file, step.last_file))
+        with cached(files.table_rows(self.spec)) as checked:
+            record = self.warehouse.stage(LOADED_FILES, self._outcomes(files, checked))
+            writes = []
+            if self.on_error == QUARANTINE_ROWS:
+                accepted = good_rows(checked)
+                writes.append(partial(stage_quarantine, self.warehouse, checked, self.spec))
+            else:
+                sound_files = self.warehouse.read_staged(record).where("loaded")
+                accepted = checked.join(sound_files, F.col("source") == F.col("file_path"), "left_semi")
+
+            needs_id = F.array_contains(OMITTED, self.spec.serial) if self.spec.serial else F.lit(False)
+            if step.with_ids or not self.spec.serial:
+                writes.append(partial(self._upsert, accepted.where(~needs_id)))
+            # The append is published after the upsert, which replaces whole days.
+            if step.without_ids and self.spec.serial:
+                writes.append(partial(self._append, accepted.where(needs_id), reserved_id))
+            self.warehouse.publish(record, *side_by_side(self.warehouse, *writes))
+
     def _outcomes(self, files: CsvFolder, checked: DataFrame) -> DataFrame:
         fault = F.concat_ws(":", F.concat(F.lit("line_"), "position"), "column_name", "reason")
         faults = (
@@ -136,18 +161,6 @@ class _TableLoad:
             }
         )
 
-    def _stage_rows(self, accepted: DataFrame, step: Row, reserved_id: int) -> list[Change]:
-        if not self.spec.serial:
-            return [self._upsert(accepted)]
-        needs_id = F.array_contains(OMITTED, self.spec.serial)
-        changes = [self._upsert(accepted.where(~needs_id))] if step.with_ids else []
-        if step.without_ids:
-            new_id = F.col("seq") + max(self.warehouse.last_id(self.spec), reserved_id)
-            appended = self.warehouse.stage(self.spec, accepted.where(needs_id).withColumn(self.spec.serial, new_id))
-            self.log.info("write", table=self.spec.name, appended=appended.metrics["rows"])
-            changes.append(appended)
-        return changes
-
     def _upsert(self, rows: DataFrame) -> Change:
         change = stage_upsert(self.warehouse, self.spec, rows)
         self.log.warn_of(self.spec.name, repeated_keys=change.metrics["repeated_keys"])
@@ -155,22 +168,28 @@ class _TableLoad:
         self.log.info("write", table=self.spec.name, **counts)
         return change
 
+    def _append(self, rows: DataFrame, reserved_id: int) -> Change:
+        new_id = F.col("seq") + max(self.warehouse.last_id(self.spec), reserved_id)
+        change = self.warehouse.stage(self.spec, rows.withColumn(self.spec.serial, new_id))
+        self.log.info("write", table=self.spec.name, appended=change.metrics["rows"])
+        return change
+
 
 def _file_events(log: RunLog, outcomes: DataFrame) -> DataFrame:
-    table, file, rejected = F.col("table_name"), F.col("file_path"), F.col("rows_rejected")
-    severity = F.when(F.col("loaded"), WARNING).otherwise(ERROR)
+    event = partial(log.event, table=F.col("table_name"), file=F.col("file_path"))
+    loaded, encoding, fault = F.col("loaded"), F.col("encoding"), F.col("first_fault")
     events = F.array(
-        log.event(F.lit(INFO), table, "read", file=file, rows=F.col("rows_read"), rejected=rejected),
-        F.when(F.col("encoding") != UTF8, log.event(F.lit(WARNING), table, "decode", file=file, encoding=F.col("encoding"))),
-        F.when(F.isnotnull("first_fault"), log.event(severity, table, "reject", file=file, first=F.col("first_fault"))),
-        F.when(F.col("loaded"), log.event(F.lit(INFO), table, "loaded", file=file)),
+        event(INFO, "read", rows=F.col("rows_read"), rejected=F.col("rows_rejected")),
+        F.when(encoding != UTF8, event(WARNING, "decode", encoding=encoding)),
+        F.when(fault.isNotNull() & loaded, event(WARNING, "quarantine", first=fault)),
+        F.when(loaded, event(INFO, "loaded")).otherwise(event(ERROR, "reject", first=fault)),
     )
     return outcomes.select(F.inline(F.array_compact(events)))
 
 
-def _skipped_events(log: RunLog, warehouse: Warehouse, folder: str, tables: Sequence[TableSpec]) -> DataFrame:
-    skipped = route_files(warehouse.spark, folder, tables).where(F.isnull("table_name"))
-    return skipped.select(F.inline(F.array(log.event(F.lit(WARNING), None, "skip", file=F.col("file_path")))))
+def _skipped_events(log: RunLog, listing: DataFrame) -> DataFrame:
+    skipped = listing.where(F.isnull("table_name"))
+    return skipped.select(F.inline(F.array(log.event(WARNING, "skip", file=F.col("file_path")))))
 
 
 def _summary(warehouse: Warehouse, outcomes: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from ledgermill.functions import date_literal
 from ledgermill.operators.form101 import balance_days, check_report, f101_report
 from ledgermill.operators.merge import latest_per_key
-from ledgermill.operators.validation import check_text_length, good_rows, validate
+from ledgermill.operators.validation import bad_rows, check_text_length, good_rows, validate
 from ledgermill.periods import Period
 from ledgermill.plans.feed_load import count_rows
 from ledgermill.plans.marts import CheckFailed, build_daily_marts, resume_daily_marts
-from ledgermill.plans.writes import stage_quarantine, stage_upsert
+from ledgermill.plans.writes import side_by_side, stage_quarantine, stage_upsert
 from ledgermill.schemas import ACCOUNTS, BALANCE_MART, CHART, F101, F101_REJECTS, F101_VIEW, TURNOVER_MART, TableSpec
 from ledgermill.sources.csv_files import CsvFolder, csv_scan, write_csv
 from ledgermill.sources.etl_log import RunLog
@@ -53,8 +53,11 @@ def build_f101(
             merged = warehouse.read(spec).where(~is_period(periods)).unionByName(rows.select(*spec.columns))
             return warehouse.stage(spec, merged, ALL_ROWS, new=F.count_if(is_period(periods)))
 
-        stored = replacing_periods(F101, check_text_length(good_rows(checked), F101))
-        rejects = replacing_periods(F101_REJECTS, checked.where(F.isnotnull("reason")))
+        stored, rejects = side_by_side(
+            warehouse,
+            lambda: replacing_periods(F101, check_text_length(good_rows(checked), F101)),
+            lambda: replacing_periods(F101_REJECTS, bad_rows(checked)),
+        )
         warehouse.publish(stored, rejects)
         log.warn_of(rejected=rejects.metrics["new"])
         log.info("write", rows=stored.metrics["new"])

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.plans.writes import in_parallel
+from ledgermill.plans.writes import side_by_side
 from ledgermill.schemas import ALL_TABLES, CORE_TABLES, TableSpec
 from ledgermill.sources.books import Books
 from ledgermill.sources.warehouse import ALL_ROWS, Warehouse, empty
@@ -26,8 +26,8 @@ def init_tables(warehouse: Warehouse, tables: Sequence[TableSpec] = ALL_TABLES,
 
 def adopt_tables(warehouse: Warehouse, books: Books, tables: Sequence[TableSpec] = CORE_TABLES) -> None:
     """Copy those of ``tables`` that ``books`` has into the warehouse, unchanged and all at once."""
-    present = [spec for spec in tables if books.has(spec)]
-    warehouse.publish(*in_parallel(warehouse, lambda spec: warehouse.stage(spec, books.read(spec), ALL_ROWS), present))
+    copies = (partial(warehouse.stage, spec, books.read(spec), ALL_ROWS) for spec in tables if books.has(spec))
+    warehouse.publish(*side_by_side(warehouse, *copies))
 
 
 def describe_tables(books: Books, tables: Sequence[TableSpec] = CORE_TABLES) -> DataFrame:

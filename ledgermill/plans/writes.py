@@ -18,16 +18,15 @@ from ledgermill.periods import Period
 from ledgermill.schemas import QUARANTINE, TableSpec
 from ledgermill.sources.warehouse import ALL_ROWS, Change, Warehouse
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def in_parallel(warehouse: Warehouse, work: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
-    """Submit independent Spark jobs side by side, so that small tables don't wait for large ones."""
-    if len(items) <= 1:
-        return [work(item) for item in items]
-    with ThreadPoolExecutor(len(items)) as pool:
-        running = [pool.submit(inheritable_thread_target(warehouse.spark)(work), item) for item in items]
+def side_by_side(warehouse: Warehouse, *actions: Callable[[], Result]) -> list[Result]:
+    """Submit independent Spark jobs at the same time, so that small ones don't wait for large ones."""
+    if len(actions) <= 1:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(warehouse.spark)(action)) for action in actions]
         return [future.result() for future in running]
 
 
@@ -46,7 +45,7 @@ def stage_upsert(warehouse: Warehouse, spec: TableSpec, batch: DataFrame) -> Cha
         touched = batch.select(spec.day_column)
         if spec.day_column not in spec.key:
             # A correction can move a row to another day, so the day it leaves is rewritten too.
-            stored = warehouse.read(spec).join(batch, list(spec.key), "left_semi")
+            stored = warehouse.read(spec).join(batch.select(*spec.key).distinct(), list(spec.key), "left_semi")
             touched = touched.unionByName(stored.select(spec.day_column))
         days = distinct_days(touched, spec.day_column)
     return warehouse.stage(

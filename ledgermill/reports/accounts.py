@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgermill.functions import ASSET, LIABILITY, date_literal, is_rouble, money_or_zero, period_bounds, sum_money
 from ledgermill.operators.form101 import classify_accounts, place_in_chart
 from ledgermill.operators.lookups import CHART_HIERARCHY, join_account_version, join_currency, join_ledger_account
+from ledgermill.operators.skew import splittable
 from ledgermill.operators.turnover import posting_legs
 from ledgermill.operators.validation import check_unique_key
 from ledgermill.operators.versions import compact_history, version_issues, versions_on_date
@@ -74,8 +75,8 @@ def account_chart_audit(spark: SparkSession, path: str, day: date = DEFAULT_QUAR
     entry = ["start_date", "chapter", "characteristic", "is_rub_only"]
     joined = (
         join_ledger_account(register, books.read(CHART), Period.day(day), entry)
-        .join(currencies, "currency_rk", "left")
-        .join(shared, "account_number", "left")
+        .join(splittable(currencies, "currency_rk"), "currency_rk", "left")
+        .join(splittable(shared, "account_number"), "account_number", "left")
     )
     issues = {
         "bad_number": ~F.col("account_number").rlike(r"\A[0-9]{20}\z"),

@@ -27,7 +27,8 @@ from ledgermill.operators.lookups import (
     join_exchange_rate,
     join_spans,
 )
-from ledgermill.operators.ordering import hot_groups, running_sum, running_totals
+from ledgermill.operators.ordering import running_sum, running_totals
+from ledgermill.operators.skew import hot_groups
 from ledgermill.operators.turnover import daily_turnover, posting_legs, turnover_mart
 from ledgermill.operators.versions import in_force_spans, span_days, versions_on_date, with_run_start
 from ledgermill.periods import DEFAULT_QUARTER, Period

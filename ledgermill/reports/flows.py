@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.operators.circles import strong_components
 from ledgermill.operators.graph import connected_components, page_rank, reach_in_time
+from ledgermill.operators.skew import splittable
 from ledgermill.schemas import ACCOUNTS, POSTINGS
 from ledgermill.sources.books import Books, open_books
 from ledgermill.sources.scratch import materialize
@@ -36,7 +37,8 @@ def linked_account_groups(spark: SparkSession, path: str) -> DataFrame:
             F.sum("n_debits").alias("group_postings"),
         )
     )
-    return members.join(groups, "component").drop("component").withColumnRenamed("node", "account_rk")
+    described = members.join(splittable(groups, "component"), "component")
+    return described.drop("component").withColumnRenamed("node", "account_rk")
 
 
 def trace_funds(spark: SparkSession, path: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgermill.functions import is_rouble, ledger_prefix, month_start, sum_money, to_money, to_rate
-from ledgermill.operators.lookups import join_account_version, join_exchange_rate, join_spans
+from ledgermill.operators.lookups import join_account_version, join_exchange_rate, join_history
 from ledgermill.operators.turnover import daily_turnover, posting_legs, value_turnover
 from ledgermill.operators.versions import in_force_spans
 from ledgermill.schemas import ACCOUNTS, POSTINGS, RATES
@@ -42,7 +42,7 @@ def missing_rate_exposure(spark: SparkSession, path: str) -> DataFrame:
         }
     )
     last_known = in_force_spans(never_ending, RATES, ["last_rate", "last_rate_date"])
-    return join_spans(exposure, last_known, "currency_rk", "on_date")
+    return join_history(exposure, last_known, "currency_rk", "on_date")
 
 
 def top_accounts_by_turnover(spark: SparkSession, path: str, places: int = 10) -> DataFrame:

@@ -262,6 +262,8 @@ LOADED_FILES = TableSpec(
     (
         Field("run_id", BIGINT, required=True),
         Field("file_path", TEXT, required=True),
+        Field("n_bytes", BIGINT, required=True),
+        Field("modified_at", T.TimestampType(), required=True),
         Field("fingerprint", TEXT, required=True),
         Field("table_name", TEXT, required=True),
         Field("encoding", TEXT, required=True),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from ledgermill.operators.validation import OMITTED, validate
-from ledgermill.schemas import DETAIL_TABLES, TableSpec
+from ledgermill.schemas import DETAIL_TABLES, TEXT, TableSpec
 from ledgermill.sources.filesystem import Folder
 from ledgermill.sources.scratch import materialize
 
@@ -65,13 +65,18 @@ def header_checks(spec: TableSpec) -> dict[str, Column]:
 
 
 def route_files(spark: SparkSession, folder: str, tables: Sequence[TableSpec] = DETAIL_TABLES) -> DataFrame:
-    """Every file under ``folder`` with the table that its name points to, or null. None is opened."""
+    """Every file under ``folder`` with the table that its name points to, or null. None is opened.
+
+    ``file_path`` is relative to the folder and ``path`` is the full one.
+    """
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(_literal_path(folder))
     stem = _stem(F.col("path"))
     return listing.select(
         _relative(F.col("path"), Folder(spark, folder)).alias("file_path"),
         F.when(stem.isin([spec.name for spec in tables]), stem).alias("table_name"),
         F.col("length").alias("n_bytes"),
+        F.col("modificationTime").alias("modified_at"),
+        "path",
     )
 
 
@@ -117,6 +122,8 @@ class CsvFolder:
             text.select(
                 F.col("_metadata.file_path").alias("uri"),
                 (F.lit(f"{as_table.name}.csv") if as_table else F.lower("_metadata.file_name")).alias("file_name"),
+                F.col("_metadata.file_size").alias("n_bytes"),
+                F.col("_metadata.file_modification_time").alias("modified_at"),
                 F.col("_metadata.file_block_start").alias("split"),
                 F.monotonically_increasing_id().alias("place"),
                 F.col("value").cast("binary").alias("raw"),
@@ -129,7 +136,9 @@ class CsvFolder:
     def files(self) -> DataFrame:
         """One row per file. ``table_name`` is its name in lower case, without the ending."""
         first_splits = self.splits.where(F.col("lines_before") == 0)
-        return first_splits.select("file_path", "table_name", "file_no", "encoding", "header", "n_rows", "fingerprint")
+        return first_splits.select(
+            "file_path", "table_name", "file_no", "encoding", "header", "n_rows", "n_bytes", "modified_at", "fingerprint"
+        )
 
     def where(self, condition: Column) -> CsvFolder:
         """Only the files that meet ``condition``, which may use the columns of :meth:`files`."""
@@ -216,7 +225,7 @@ def _decode(raw: Column, encoding: Column) -> Column:
 
 def _describe_splits(lines: DataFrame, root: Folder, separator: str) -> DataFrame:
     """The windows here see one row per input split, which is as many as the scan had pieces."""
-    splits = lines.groupBy("uri", "file_name", "split").agg(
+    splits = lines.groupBy("uri", "file_name", "n_bytes", "modified_at", "split").agg(
         F.min("place").alias("first_place"),
         F.min_by("raw", "place").alias("first_line"),
         F.count(F.lit(1)).alias("n_lines"),
@@ -235,6 +244,8 @@ def _describe_splits(lines: DataFrame, root: Folder, separator: str) -> DataFram
         "first_place",
         "file_path",
         "table_name",
+        "n_bytes",
+        "modified_at",
         F.dense_rank().over(table).alias("file_no"),
         (F.sum("n_lines").over(table) - F.sum("n_lines").over(file)).alias("table_lines_before"),
         (F.sum("n_lines").over(file.orderBy("split")) - F.col("n_lines")).alias("lines_before"),
@@ -287,15 +298,18 @@ def csv_scan_any_encoding(
 def write_csv(rows: DataFrame, folder: str, separator: str = SEPARATOR) -> None:
     """Write UTF-8 files with an upper-case header to a new folder, in the form that is read here.
 
-    Nothing is quoted or trimmed, and decimals are written in full rather than with an exponent.
+    Nothing is quoted or trimmed, so text with a separator or a line break is an error. Decimals are
+    written in full rather than with an exponent.
     """
     texts = []
     for field in rows.schema:
-        value = F.col(field.name)
+        text = F.col(field.name).cast("string")
         if isinstance(field.dataType, DecimalType):
-            value = F.when(value.isNotNull(), F.to_char(value, F.lit(_plain_number_format(field.dataType))))
-            value = F.replace(value, F.lit(" "))
-        texts.append(value.cast("string").alias(field.name.upper()))
+            text = F.replace(F.format_number(field.name, field.dataType.scale), F.lit(","))
+        elif field.dataType == TEXT:
+            refuse = F.raise_error(f"a value of {field.name} holds the separator or a line break")
+            text = F.when(text.rlike(f"{re.escape(separator)}|[\r\n]"), refuse).otherwise(text)
+        texts.append(text.alias(field.name.upper()))
     rows.select(*texts).write.csv(
         folder,
         sep=separator,
@@ -305,8 +319,3 @@ def write_csv(rows: DataFrame, folder: str, separator: str = SEPARATOR) -> None:
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
-
-
-def _plain_number_format(decimal: DecimalType) -> str:
-    fraction = "." + "0" * decimal.scale if decimal.scale else ""
-    return "MI" + "9" * (decimal.precision - decimal.scale - 1) + "0" + fraction

@@ -45,61 +45,57 @@ def append_messages(warehouse: Warehouse, messages: Sequence[tuple[str, str]]) -
 
 
 class RunLog:
-    """Logs one run of a job, as ``run=17 table=ft_posting_f step=read rows=840``.
+    """Logs one run of a job on some tables, as ``run=17 table=ft_posting_f step=read rows=840``.
 
     Used as a context manager. The start is stored at once, so a run that was killed shows as
-    unfinished. The other steps are stored on leaving the block, also when it raises.
+    unfinished. The other steps are stored on leaving the block, also when it raises. A step that
+    names no table is put down to the first.
     """
 
-    def __init__(self, warehouse: Warehouse, table: str, **facts: object):
+    def __init__(self, warehouse: Warehouse, *tables: str, **facts: object):
         self.run_id = time.time_ns() // 1000
         self._warehouse = warehouse
-        self._table = table
+        self._tables = tables
         self._events: list[tuple[datetime, str, str]] = []
-        self.info("start", **facts)
+        for table in tables:
+            self.info("start", table, **facts)
 
     def __enter__(self) -> RunLog:
         self._flush()
         return self
 
     def __exit__(self, kind: type | None, error: BaseException | None, traceback: TracebackType | None) -> None:
-        if error is None:
-            self.info("done")
-        else:
-            self._add(ERROR, "failed", {"error": f"{kind.__name__}: {error}"})
+        for table in self._tables:
+            if error is None:
+                self.info("done", table)
+            else:
+                self._add(ERROR, "failed", table, {"error": f"{kind.__name__}: {error}"})
         self._flush()
 
-    def info(self, step: str, **facts: object) -> None:
-        self._add(INFO, step, facts)
-
-    def warning(self, step: str, **facts: object) -> None:
-        self._add(WARNING, step, facts)
+    def info(self, step: str, table: str | None = None, **facts: object) -> None:
+        self._add(INFO, step, table, facts)
 
     def warn_of(self, table: str | None = None, **counts: int) -> None:
         """One warning for each of ``counts`` that is above zero."""
         for name, count in counts.items():
             if count:
-                self.warning("check", table=table, **{name: count})
+                self._add(WARNING, "check", table, {name: count})
 
-    def event(self, severity: Column, table: Column | None, step: str, **facts: Column) -> Column:
+    def event(self, severity: str, step: str, table: Column | None = None, **facts: Column) -> Column:
         """A message made from the columns of a row, for :meth:`log_each`."""
-        table = F.lit(self._table) if table is None else table
-        parts = [F.lit(f"run={self.run_id} table="), table, F.lit(f" step={step}")]
-        for name, value in facts.items():
-            parts += [F.lit(f" {name}="), value.cast("string")]
-        return F.struct(severity.alias("severity"), F.concat(*parts).alias("message"))
+        layout = " ".join([f"run={self.run_id} table=%s step={step}", *(f"{name}=%s" for name in facts)])
+        message = F.format_string(layout, F.lit(self._tables[0]) if table is None else table, *facts.values())
+        return F.struct(F.lit(severity).alias("severity"), message.alias("message"))
 
     def log_each(self, events: DataFrame) -> None:
         """Store a whole DataFrame of ``severity`` and ``message``, such as one message per file."""
         self._flush()
         append_etl_log(self._warehouse, events)
 
-    def _add(self, severity: str, step: str, facts: dict[str, object]) -> None:
-        table = facts.pop("table", None) or self._table
-        pairs = {"run": self.run_id, "table": table, "step": step, **facts}
+    def _add(self, severity: str, step: str, table: str | None, facts: dict[str, object]) -> None:
+        pairs = {"run": self.run_id, "table": table or self._tables[0], "step": step, **facts}
         message = " ".join(f"{name}={value}" for name, value in pairs.items())
-        now = datetime.now(timezone.utc).replace(tzinfo=None)
-        self._events.append((now, severity, message))
+        self._events.append((datetime.now(timezone.utc).replace(tzinfo=None), severity, message))
 
     def _flush(self) -> None:
         events = [(position, *event) for position, event in enumerate(self._events)]

@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
+from functools import lru_cache
 from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -75,6 +76,8 @@ class Warehouse:
         versions = [name.removesuffix(".json") for name in self._catalog.names()]
         self._version = max((int(version) for version in versions if version.isdigit()), default=0)
         self._lock = threading.RLock()
+        # A catalog file never changes, so the latest one is read only once.
+        self._read_catalog = lru_cache(maxsize=1)(self._catalog.read_text)
 
     def has(self, spec: TableSpec) -> bool:
         return spec.name in self._state()["tables"]
@@ -101,6 +104,14 @@ class Warehouse:
         """The days that have been written to a table, including those that came out empty."""
         return {date.fromisoformat(day) for day in self._entry(spec).get("folders", {})}
 
+    def location(self, spec: TableSpec) -> str:
+        return f"{self.root}/{spec.layer}/{spec.name}"
+
+    def folders(self, spec: TableSpec) -> list[str]:
+        """The paths of the folders under the table's location that are in use."""
+        by_day = self._entry(spec).get("folders", {})
+        return [f"{self.location(spec)}/{folder}" for folders in by_day.values() for folder in folders]
+
     def last_id(self, spec: TableSpec) -> int:
         """The highest generated id in a table, or 0 if it is empty."""
         entry = self._entry(spec)
@@ -125,7 +136,7 @@ class Warehouse:
         if spec.serial:
             metrics["last_id"] = F.max(spec.serial)
         folder = f"write={uuid.uuid4()}"
-        path = f"{self._location(spec)}/{folder}"
+        path = f"{self.location(spec)}/{folder}"
         partitioning = [spec.day_column] if spec.day_column else []
         observation = Observation()
         # Rebalancing gives few files per day, yet spreads a very large day over many tasks.
@@ -163,18 +174,15 @@ class Warehouse:
                 self._version += 1
             if not self._version:
                 return {"tables": {}, "marks": {}}
-            return json.loads(self._catalog.read_text(_version_file(self._version)))
+            return json.loads(self._read_catalog(_version_file(self._version)))
 
     def _entry(self, spec: TableSpec) -> dict:
         return self._state()["tables"].get(spec.name, {})
 
-    def _location(self, spec: TableSpec) -> str:
-        return f"{self.root}/{spec.layer}/{spec.name}"
-
     def _scan(self, spec: TableSpec, folders: list[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, spec.schema)
-        location = self._location(spec)
+        location = self.location(spec)
         reader = self.spark.read.schema(spec.schema).option("basePath", location)
         return reader.parquet(*(f"{location}/{folder}" for folder in folders)).selectExpr(*spec.columns)
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgermill.operators.merge import latest_per_key
 from ledgermill.operators.validation import bad_rows, fault_column, good_rows, validate_feed
-from ledgermill.plans.writes import distinct_days, stage_quarantine, stage_upsert
+from ledgermill.plans.writes import distinct_days, side_by_side, stage_quarantine, stage_upsert
 from ledgermill.schemas import BALANCE_FEED, BALANCES, POSTING_FEED
 from ledgermill.sources.scratch import cached
 from ledgermill.sources.warehouse import Change, Warehouse
@@ -53,8 +53,12 @@ def stream_balance_upserts(warehouse: Warehouse, feed: DataFrame, every: str | N
             compared = latest_per_key(good, key, ["seq"]).join(applied, key, "left")
             is_newer = F.isnull("last_seq") | (F.col("seq") > F.col("last_seq"))
             with cached(compared.where(is_newer).withColumn("last_seq", F.col("seq"))) as newer:
-                upserts = [stage_upsert(warehouse, spec, newer) for spec in (BALANCES, BALANCE_SEQS)]
-            return [*upserts, stage_quarantine(warehouse, checked, BALANCES)]
+                return side_by_side(
+                    warehouse,
+                    lambda: stage_upsert(warehouse, BALANCES, newer),
+                    lambda: stage_upsert(warehouse, BALANCE_SEQS, newer),
+                    lambda: stage_quarantine(warehouse, checked, BALANCES),
+                )
 
     return start_stream(warehouse, "balance_upserts", feed, stage, every)
 

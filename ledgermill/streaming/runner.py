@@ -60,6 +60,7 @@ def first_arrivals(warehouse: Warehouse, batch: DataFrame, seen_in: Sequence[Tab
     """
     dated = batch.withColumn("received_on", F.col("received_at").cast("date"))
     days = distinct_days(dated, "received_on")
+    fresh = dated.dropDuplicates(["seq"])
     for spec in seen_in:
-        dated = dated.join(warehouse.read(spec, days), "seq", "left_anti")
-    return dated
+        fresh = fresh.join(warehouse.read(spec, days), "seq", "left_anti")
+    return fresh
