@@ -14,7 +14,7 @@ from ledgermill.learning import anomalies, behaviour, volume
 from ledgermill.periods import Period
 from ledgermill.plans.csv_load import QUARANTINE_ROWS, REJECT_FILE
 from ledgermill.plans.form101 import REPLACE, UPSERT
-from ledgermill.plans.marts import CHECKS, CheckFailed
+from ledgermill.plans.marts import CHECKS
 from ledgermill.reports import accounts, balances, feeds, files, flows, form101, postings, profiles, runs, turnover
 from ledgermill.schemas import ACCOUNT_FEED, ALL_TABLES, BALANCE_FEED, DETAIL_TABLES, ETL_LOG, POSTING_FEED, POSTINGS
 from ledgermill.session import get_session
@@ -117,7 +117,7 @@ def _f101(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
 
 def _load_f101(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Load Form 101 rows from CSV files."""
-    plans.load_f101(warehouse, args.source, args.mode, args.any_name)
+    plans.load_f101(warehouse, args.source, args.mode, args.any_name, args.allow_empty)
 
 
 def _export_f101(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -206,6 +206,7 @@ def _parser() -> argparse.ArgumentParser:
     add("source")
     add("--mode", choices=[REPLACE, UPSERT], default=REPLACE)
     add("--any-name", action="store_true", help="take all CSV files, whatever their names")
+    add("--allow-empty", action="store_true", help="replace the table even if there are no good rows")
     add = command(_export_f101)
     add("period", type=Period.parse)
     add("folder")
@@ -228,7 +229,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or get_session()
     try:
         result = args.run(Warehouse(spark, args.warehouse) if "warehouse" in args else spark, args)
-    except CheckFailed as failure:
+    except plans.CheckFailed as failure:
         raise SystemExit(f"check failed: {failure}") from None
     if result is not None and args.out:
         result.write.parquet(args.out)

@@ -109,12 +109,15 @@ def reach_in_time(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
     Gives each ``node`` that is no source, its ``earliest_date`` of arrival and its ``min_hops``.
     Iteration k finds the earliest arrivals with at most k edges, and follows only the nodes whose
-    arrival has just improved. It runs until none has.
+    arrival has just improved. It runs until none has. Every few iterations the edges that can no
+    longer improve anything are dropped, so a long tail of small iterations scans little.
     """
     frontier, size = materialize_and_count(
         sources.select("node", date_literal(date.min).alias("arrival"), F.lit(0).alias("hops")), "reach"
     )
     reached = [frontier]
+    usable = (F.col("src") == F.col("node")) & (F.col("day") >= F.col("arrival"))
+    no_better = (F.col("dst") == F.col("node")) & (F.col("day") >= F.col("arrival"))
     for hops in count(1):
         if not size:
             break
@@ -122,9 +125,8 @@ def reach_in_time(edges: DataFrame, sources: DataFrame) -> DataFrame:
         if len(reached) > 4:
             known = materialize(_best_arrivals(known), "reach")
             reached = [known]
-        usable = (F.col("src") == F.col("node")) & (F.col("day") >= F.col("arrival"))
+            edges = materialize(edges.join(known, no_better, "left_anti"), "reach-edges")
         offers = edges.join(frontier, usable, "left_semi").groupBy("dst").agg(F.min("day").alias("day"))
-        no_better = (F.col("dst") == F.col("node")) & (F.col("day") >= F.col("arrival"))
         improved = offers.join(known, no_better, "left_anti").withColumn("hops", F.lit(hops))
         frontier, size = materialize_and_count(improved.toDF("node", "arrival", "hops"), "reach")
         reached.append(frontier)

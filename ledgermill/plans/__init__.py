@@ -20,9 +20,10 @@ from ledgermill.plans.marts import (
 )
 from ledgermill.plans.month_close import close_month
 from ledgermill.plans.setup import adopt_tables, describe_tables, init_tables, register_views
-from ledgermill.plans.writes import replace_period, truncate_reload
+from ledgermill.plans.writes import CheckFailed, replace_period, truncate_reload
 
 __all__ = [
+    "CheckFailed",
     "adopt_tables",
     "append_postings",
     "build_daily_marts",

@@ -63,7 +63,8 @@ def rerun_backdated_postings(
 def replace_turnover_period(warehouse: Warehouse, feed: DataFrame, period: Period) -> None:
     """Rebuild ``period`` of the turnover mart from redelivered postings alone.
 
-    No old row of the period survives, also on days for which the feed has nothing.
+    No old row of the period survives, also on days for which the feed has nothing. The stored
+    postings and balances are not touched.
     """
     with RunLog(warehouse, TURNOVER_MART.name, period=period) as log:
         with accepted_rows(warehouse, log, feed, POSTING_FEED) as (good, rejects):

@@ -9,13 +9,15 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.operators.merge import ACTIONS, KEPT, assign_ids, upsert_by_key
 from ledgermill.operators.validation import good_rows, validate_feed
 from ledgermill.operators.versions import close_superseded_versions
-from ledgermill.plans.writes import stage_quarantine, stage_upsert
+from ledgermill.plans.writes import stage_quarantine, stage_reload, stage_upsert
 from ledgermill.schemas import ACCOUNT_FEED, ACCOUNTS, BALANCE_FEED, BALANCES, POSTING_FEED, POSTINGS, Feed
 from ledgermill.sources.etl_log import ERROR, INFO, RunLog, append_messages
 from ledgermill.sources.scratch import cached
@@ -81,10 +83,13 @@ def append_postings(warehouse: Warehouse, feed: DataFrame) -> None:
         warehouse.publish(stage_new_postings(warehouse, log, good), rejects)
 
 
-def reload_postings(warehouse: Warehouse, feed: DataFrame) -> None:
-    """Replace all stored postings with the delivered ones. Each one's seq becomes its id."""
+def reload_postings(warehouse: Warehouse, feed: DataFrame, allow_empty: bool = False) -> None:
+    """Replace all stored postings with the delivered ones. Each one's seq becomes its id.
+
+    A delivery without good rows is refused, unless ``allow_empty`` is set.
+    """
     with RunLog(warehouse, POSTINGS.name) as log, accepted_rows(warehouse, log, feed, POSTING_FEED) as (good, rejects):
-        reloaded = warehouse.stage(POSTINGS, good.withColumn("id", F.col("seq")), ALL_ROWS)
+        reloaded = stage_reload(warehouse, POSTINGS, good.withColumn("id", F.col("seq")), allow_empty)
         warehouse.publish(reloaded, rejects)
         log.info("write", rows=reloaded.metrics["rows"])
 
@@ -92,13 +97,21 @@ def reload_postings(warehouse: Warehouse, feed: DataFrame) -> None:
 def check_feeds(warehouse: Warehouse, deliveries: Mapping[Feed, DataFrame]) -> bool:
     """Check deliveries without loading them, and log each one's size and verdict.
 
-    A delivery with bad rows fails its check but doesn't stop the next. Returns whether all passed.
+    A delivery that has bad rows, or cannot be read, fails its check but doesn't stop the next.
+    Returns whether all passed.
     """
-    all_passed = True
+    verdicts = []
     for feed, rows in deliveries.items():
+        messages = _check_feed(feed, rows)
+        append_messages(warehouse, messages)
+        verdicts.append(messages[-1][0])
+    return ERROR not in verdicts
+
+
+def _check_feed(feed: Feed, rows: DataFrame) -> list[tuple[str, str]]:
+    try:
         counts = count_rows(validate_feed(rows, feed))
-        rejected = counts["rejected"]
-        verdict = (ERROR, f"{feed.name} rejected {rejected}") if rejected else (INFO, f"{feed.name} ok")
-        append_messages(warehouse, [(INFO, f"{feed.name} read {counts['rows']}"), verdict])
-        all_passed &= not rejected
-    return all_passed
+    except (PySparkException, Py4JJavaError) as error:
+        return [(ERROR, f"{feed.name} unreadable {error}")]
+    verdict = (ERROR, f"{feed.name} rejected {counts['rejected']}") if counts["rejected"] else (INFO, f"{feed.name} ok")
+    return [(INFO, f"{feed.name} read {counts['rows']}"), verdict]

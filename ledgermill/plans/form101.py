@@ -16,8 +16,8 @@ from ledgermill.operators.merge import latest_per_key
 from ledgermill.operators.validation import bad_rows, check_text_length, good_rows, validate
 from ledgermill.periods import Period
 from ledgermill.plans.feed_load import count_rows
-from ledgermill.plans.marts import CheckFailed, build_daily_marts, resume_daily_marts
-from ledgermill.plans.writes import side_by_side, stage_quarantine, stage_upsert
+from ledgermill.plans.marts import build_daily_marts, resume_daily_marts
+from ledgermill.plans.writes import CheckFailed, side_by_side, stage_quarantine, stage_reload, stage_upsert
 from ledgermill.schemas import ACCOUNTS, BALANCE_MART, CHART, F101, F101_REJECTS, F101_VIEW, TURNOVER_MART, TableSpec
 from ledgermill.sources.csv_files import CsvFolder, csv_scan, write_csv
 from ledgermill.sources.etl_log import RunLog
@@ -64,14 +64,18 @@ def build_f101(
 
 
 def load_f101(
-    warehouse: Warehouse, source: DataFrame | str, mode: Literal["replace", "upsert"] = REPLACE, any_name: bool = False
+    warehouse: Warehouse,
+    source: DataFrame | str,
+    mode: Literal["replace", "upsert"] = REPLACE,
+    any_name: bool = False,
+    allow_empty: bool = False,
 ) -> None:
     """Load report rows that were computed elsewhere, and refresh the readers' copy.
 
     ``source`` is a DataFrame, or a path with files named ``dm_f101_round_f.csv``; ``any_name`` takes
     all CSV files there, such as an export. ``replace`` makes the good rows the table's whole
-    content, the last row of a key winning. ``upsert`` merges them, and keeps the stored measures
-    that a file omits. Bad rows go to the quarantine.
+    content, the last row of a key winning, and needs ``allow_empty`` if there are none. ``upsert``
+    merges them, and keeps the stored measures that a file omits. Bad rows go to the quarantine.
     """
     if mode not in (REPLACE, UPSERT):
         raise ValueError(f"mode must be {REPLACE!r} or {UPSERT!r}, not {mode!r}")
@@ -81,7 +85,7 @@ def load_f101(
         log.warn_of(rejected=counts["rejected"])
         if mode == REPLACE:
             latest = latest_per_key(good_rows(checked).select(*F101.columns, "seq"), F101.key, ["seq"])
-            report = warehouse.stage(F101, latest, ALL_ROWS)
+            report = stage_reload(warehouse, F101, latest, allow_empty)
         else:
             report = stage_upsert(warehouse, F101, good_rows(checked))
         view = warehouse.stage(F101_VIEW, warehouse.read_staged(report), ALL_ROWS)

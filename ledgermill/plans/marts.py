@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterable
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from ledgermill.functions import ASSET, LIABILITY, date_literal, is_rouble, sum_
 from ledgermill.operators.balances import daily_balance, running_balances, seed_balances
 from ledgermill.operators.turnover import daily_turnover, value_turnover
 from ledgermill.periods import Period
+from ledgermill.plans.writes import CheckFailed, side_by_side
 from ledgermill.schemas import ACCOUNTS, BALANCE_MART, BALANCES, POSTINGS, RATES, TURNOVER_MART
 from ledgermill.sources.etl_log import RunLog
 from ledgermill.sources.warehouse import ALL_ROWS, Change, Warehouse
@@ -23,10 +25,6 @@ CHECKS = ("unknown_accounts", "missing_rates", "unknown_types")
 _UNFINISHED, _SEEDED = "unfinished_mart_days", "seeded_balance_days"
 
 
-class CheckFailed(ValueError):
-    """The data breaks a rule that the caller asked to enforce. The table was left as it was."""
-
-
 def _marked(warehouse: Warehouse, mark: str) -> set[date]:
     return {date.fromisoformat(day) for day in warehouse.mark(mark, [])}
 
@@ -127,18 +125,15 @@ def mart_control_totals(warehouse: Warehouse, period: Period) -> DataFrame:
 def _build_daily_marts(
     warehouse: Warehouse, log: RunLog, period: Period, allow_empty: bool, fail_on: Collection[str]
 ) -> None:
-    opening_day, seeded = Period.day(period.opening_date), _marked(warehouse, _SEEDED)
-    seeds = []
-    if period.opening_date in warehouse.days(BALANCE_MART) - seeded:
-        opening = warehouse.read(BALANCE_MART, opening_day)
-    else:
-        seeds.append(_stage_seed(warehouse, log, period.opening_date, allow_empty))
-        opening = warehouse.read_staged(seeds[0])
+    seeded = _marked(warehouse, _SEEDED)
+    writes = [partial(stage_turnover, warehouse, log, warehouse.read(POSTINGS, period), period, fail_on)]
+    if period.opening_date not in warehouse.days(BALANCE_MART) - seeded:
+        writes.append(partial(_stage_seed, warehouse, log, period.opening_date, allow_empty))
         seeded.add(period.opening_date)
-
-    turnover = stage_turnover(warehouse, log, warehouse.read(POSTINGS, period), period, fail_on)
+    turnover, *seeds = side_by_side(warehouse, *writes)
     warehouse.publish(turnover, marks=outdated_from(warehouse, period.start))
 
+    opening = warehouse.read_staged(seeds[0]) if seeds else warehouse.read(BALANCE_MART, [period.opening_date])
     inputs = (opening, warehouse.read_staged(turnover), warehouse.read(ACCOUNTS))
     balances = warehouse.stage(
         BALANCE_MART,

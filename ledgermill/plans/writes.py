@@ -21,6 +21,10 @@ from ledgermill.sources.warehouse import ALL_ROWS, Change, Warehouse
 Result = TypeVar("Result")
 
 
+class CheckFailed(ValueError):
+    """The data breaks a rule that the job enforces. The table was left as it was."""
+
+
 def side_by_side(warehouse: Warehouse, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark jobs at the same time, so that small ones don't wait for large ones."""
     if len(actions) <= 1:
@@ -63,6 +67,14 @@ def stage_quarantine(warehouse: Warehouse, checked: DataFrame, spec: TableSpec |
     return warehouse.stage(QUARANTINE, rejected.join(warehouse.read(QUARANTINE), list(QUARANTINE.key), "left_anti"))
 
 
+def stage_reload(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, allow_empty: bool) -> Change:
+    """Stage a delivery as a table's whole content. One without rows is more likely a mistake than meant."""
+    change = warehouse.stage(spec, rows, ALL_ROWS)
+    if not change.metrics["rows"] and not allow_empty:
+        raise CheckFailed(f"the delivery has no good rows and would empty {spec.name}")
+    return change
+
+
 def replace_period(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, period: Period) -> None:
     """Make ``rows`` the table's content for ``period``. Days for which there are none become empty."""
     warehouse.publish(warehouse.stage(spec, facts_in_period(rows, spec.day_column, period), period))

@@ -125,7 +125,7 @@ def f101_period_series(spark: SparkSession, path: str, period: Period = DEFAULT_
 def load_computed_f101(spark: SparkSession, path: str, period: Period = DEFAULT_MONTH) -> DataFrame:
     """The readers' copy of Form 101 after a report computed outside the warehouse was loaded into it."""
     warehouse = trial_warehouse(spark, path, [])
-    plans.load_f101(warehouse, good_rows(check_report(form_101(spark, path, period))).drop("reason"))
+    plans.load_f101(warehouse, good_rows(check_report(form_101(spark, path, period))).drop("reason"), allow_empty=True)
     return warehouse.read(F101_VIEW)
 
 
@@ -162,7 +162,7 @@ def reload_postings(spark: SparkSession, path: str, times: int = 2) -> DataFrame
     """The posting table after being replaced by the posting feed several ``times``, which doubles nothing."""
     warehouse = trial_warehouse(spark, path)
     for _ in range(times):
-        plans.reload_postings(warehouse, Extract(spark, path).read(POSTING_FEED))
+        plans.reload_postings(warehouse, Extract(spark, path).read(POSTING_FEED), allow_empty=True)
     return warehouse.read(POSTINGS)
 
 

@@ -12,7 +12,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._new_path = self._java("org.apache.hadoop.fs.Path")
         given = self._new_path(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
@@ -29,12 +29,12 @@ class Folder:
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._new_path(self._path, name))
         try:
-            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            return self._java("org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
         finally:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Make a new small file appear whole or not at all. An existing file is never replaced."""
+        """Make a new small file appear whole or not at all. It is an error if the name is taken."""
         draft = self._new_path(self._path, f".{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
@@ -50,3 +50,6 @@ class Folder:
         self._fs.mkdirs(made)
         self._fs.deleteOnExit(made)
         return made.toString()
+
+    def _java(self, class_name: str):
+        return getattr(self._jvm, class_name)

@@ -73,8 +73,7 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root).path
         self._catalog = Folder(spark, f"{self.root}/{CATALOG_FOLDER}")
-        versions = [name.removesuffix(".json") for name in self._catalog.names()]
-        self._version = max((int(version) for version in versions if version.isdigit()), default=0)
+        self._version = 0
         self._lock = threading.RLock()
         # A catalog file never changes, so the latest one is read only once.
         self._read_catalog = lru_cache(maxsize=1)(self._catalog.read_text)
@@ -170,8 +169,13 @@ class Warehouse:
 
     def _state(self) -> dict:
         with self._lock:
-            while self._catalog.has(_version_file(self._version + 1)):
-                self._version += 1
+            # Files are numbered without gaps, so growing strides find the last one without a listing.
+            stride = 1
+            while stride:
+                if self._catalog.has(_version_file(self._version + stride)):
+                    self._version, stride = self._version + stride, stride * 2
+                else:
+                    stride //= 2
             if not self._version:
                 return {"tables": {}, "marks": {}}
             return json.loads(self._read_catalog(_version_file(self._version)))

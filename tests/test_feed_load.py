@@ -8,7 +8,7 @@ import pytest
 from ledgermill import plans
 from ledgermill.schemas import ACCOUNT_FEED, ACCOUNTS, BALANCE_FEED, BALANCES, POSTING_FEED, POSTINGS, QUARANTINE
 from tests import small_bank
-from tests.helpers import Crash, Crashing, frame, jan, logged, rows_of
+from tests.helpers import Crash, Crashing, frame, jan, logged, rows_of, write_files
 
 NOON = datetime(2018, 2, 1, 12)
 BALANCE_ROWS = [(1, NOON, "31.12.2017", "1", "34", "5"), (2, NOON, "31.12.2017", "1", None, "6,5")]
@@ -46,7 +46,17 @@ def test_a_failed_job_changes_neither_table_nor_quarantine(spark, bank, job, fee
     assert "step=failed" in logged(bank, "ERROR")
 
 
-def test_a_failed_check_does_not_stop_the_next(spark, warehouse):
-    deliveries = {POSTING_FEED: POSTING_ROWS, BALANCE_FEED: BALANCE_ROWS[:1]}
-    assert not plans.check_feeds(warehouse, {feed: frame(spark, feed, rows) for feed, rows in deliveries.items()})
-    assert logged(warehouse).split("\n") == ["posting_feed read 3", "posting_feed rejected 1", "balance_feed read 1", "balance_feed ok"]
+def test_a_failed_check_does_not_stop_the_next(spark, warehouse, tmp_path):
+    deliveries = {
+        ACCOUNT_FEED: spark.read.schema(ACCOUNT_FEED.schema).parquet(write_files(tmp_path / "in", {"x": "no Parquet"})),
+        POSTING_FEED: frame(spark, POSTING_FEED, POSTING_ROWS),
+        BALANCE_FEED: frame(spark, BALANCE_FEED, BALANCE_ROWS[:1]),
+    }
+    assert not plans.check_feeds(warehouse, deliveries)
+    assert logged(warehouse).startswith("account_feed unreadable")
+    assert logged(warehouse).split("\n")[-4:] == [
+        "posting_feed read 3",
+        "posting_feed rejected 1",
+        "balance_feed read 1",
+        "balance_feed ok",
+    ]

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgermill import Period, plans
-from ledgermill.plans.marts import CheckFailed
+from ledgermill.plans import CheckFailed
 from ledgermill.reports.form101 import f101_account_detail, form_101
 from ledgermill.schemas import ACCOUNTS, BALANCE_MART, F101, F101_REJECTS, F101_VIEW, POSTINGS, QUARANTINE
 from tests import small_bank
@@ -63,8 +63,10 @@ def test_a_failed_load_leaves_the_old_rows(spark, reported, tmp_path):
         plans.load_f101(Crashing(reported, F101), write_files(tmp_path / "in", RESTATEMENT))
     with pytest.raises(CheckFailed, match="no column remark"):
         plans.load_f101(reported, frame(spark, F101, REPORT[:1]).withColumn("remark", F.lit("x")))
+    with pytest.raises(CheckFailed, match="would empty"):
+        plans.load_f101(reported, write_files(tmp_path / "elsewhere", {"notes.txt": "no report here"}))
     assert rows_of(reported.read(F101)) == REPORT
-    assert logged(reported, "ERROR").count("step=failed") == 2
+    assert logged(reported, "ERROR").count("step=failed") == 3
 
 
 def test_readers_see_a_change_only_after_a_successful_refresh(spark, reported):

@@ -4,7 +4,7 @@ import pytest
 
 from ledgermill import Period, plans
 from ledgermill.operators.balances import daily_balance, running_balances
-from ledgermill.plans.marts import CheckFailed
+from ledgermill.plans import CheckFailed
 from ledgermill.queries import steps
 from ledgermill.schemas import ACCOUNTS, BALANCE_MART, BALANCES, POSTING_FEED, POSTINGS, RATES, TURNOVER_MART
 from ledgermill.sources.books import Extract
