@@ -75,7 +75,8 @@ def _init(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
 
 def _load_csv(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Load a folder of CSV files into the detail tables."""
-    return plans.load_csv_folder(warehouse, args.folder, [TABLES[name] for name in args.tables], args.on_error)
+    tables = [TABLES[name] for name in args.tables]
+    return plans.load_csv_folder(warehouse, args.folder, tables, args.on_error).summary()
 
 
 def _watch(warehouse: Warehouse, args: argparse.Namespace) -> None:

@@ -73,8 +73,8 @@ def predict_account_type(spark: SparkSession, path: str, folds: int = 3) -> Data
     labels = books.read(ACCOUNTS).groupBy("account_rk").agg(label.alias("label"))
     described = account_features(books.read(POSTINGS)).join(labels, "account_rk", "left")
     accounts = materialize(described.withColumn("fold", F.pmod(F.xxhash64("account_rk"), folds)), "account-features")
-    tally = accounts.groupBy("fold").agg(F.count("label").alias("known"), F.count_if(F.col("label") == 1).alias("assets"))
-    tally = tally.collect()
+    counts = F.count("label").alias("known"), F.count_if(F.col("label") == 1).alias("assets")
+    tally = accounts.groupBy("fold").agg(*counts).collect()
 
     def score(fold: int) -> Column:
         known, assets = (sum(row[name] for row in tally if row.fold != fold) for name in ("known", "assets"))

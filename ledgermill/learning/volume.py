@@ -56,7 +56,9 @@ def forecast_posting_volume(spark: SparkSession, path: str, period: Period = DEF
         raise ValueError(f"{period} has no month to learn from before its last one")
     books, history = open_books(spark, path), Period.covering(earlier)
     per_account = books.read(POSTINGS, period).groupBy(F.col("oper_date").alias("on_date"), "debet_account_rk").count()
-    known = join_account_version(per_account, books.read(ACCOUNTS), "on_date", ["account_number"], period, "debet_", "inner")
+    known = join_account_version(
+        per_account, books.read(ACCOUNTS), "on_date", ["account_number"], period, prefix="debet_", how="inner"
+    )
     section = F.substring("debet_account_number", 1, 1).alias("section")
     daily = materialize(known.groupBy(section, "on_date").agg(F.sum("count").alias("actual")), "daily-volume")
 

@@ -14,7 +14,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.operators.skew import splittable
@@ -85,14 +85,19 @@ def _label(edges: DataFrame, seed: int) -> DataFrame:
     nodes = edges.select("graph", F.explode(F.array("src", "dst")).alias("node")).distinct()
     labels, changed = materialize_and_count(nodes.withColumns({"upstream": node, "downstream": node}), "circle-labels")
     directions = {"upstream": ("src", "dst"), "downstream": ("dst", "src")}
+
+    def lowest_ranked(name: str) -> Column:
+        return F.min_by(name, F.when(F.isnotnull(name), F.xxhash64(F.lit(seed), name)))
+
     while changed:
         offers = labels.withColumns({f"old_{name}": F.col(name) for name in directions})
         for name, (giver, taker) in directions.items():
             routes = edges.select("graph", giver, taker).union(labels.select("graph", name, "node"))
             given = routes.join(labels.select("graph", node.alias(giver), name), ["graph", giver])
-            offers = offers.unionByName(given.select("graph", F.col(taker).alias("node"), name), allowMissingColumns=True)
+            offered = given.select("graph", F.col(taker).alias("node"), name)
+            offers = offers.unionByName(offered, allowMissingColumns=True)
         best = offers.groupBy("graph", "node").agg(
-            *(F.min_by(name, F.when(F.isnotnull(name), F.xxhash64(F.lit(seed), name))).alias(name) for name in directions),
+            *(lowest_ranked(name).alias(name) for name in directions),
             *(F.max(f"old_{name}").alias(f"old_{name}") for name in directions),
         )
         moved = (F.col("upstream") != F.col("old_upstream")) | (F.col("downstream") != F.col("old_downstream"))

@@ -45,7 +45,7 @@ def classify_accounts(accounts: DataFrame, periods: Sequence[Period]) -> DataFra
 
 def place_in_chart(rows: DataFrame, chart: DataFrame, periods: Sequence[Period]) -> DataFrame:
     """Add the chapter, section and three-digit account of each row's ledger account in its period."""
-    entries = versions_by_period(chart_by_prefix(chart.select(*CHART.key, "end_date", *CHART_HIERARCHY)), CHART, periods)
+    entries = versions_by_period(chart_by_prefix(chart), CHART, periods)
     key = [*_PERIOD, "ledger_account"]
     return rows.join(splittable(entries.select(*key, *CHART_HIERARCHY), "ledger_account"), key, "left")
 

@@ -65,22 +65,22 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     is_link = F.col("src") != F.col("dst")
     ends = edges.select(F.explode(F.array("src", "dst")).alias("node"), "*")
     outgoing = F.when(is_link & (F.col("node") == F.col("src")), F.col("weight"))
-    nodes, n_nodes = materialize_and_count(
-        ends.groupBy("node").agg(
-            F.sum(outgoing).alias("out_weight"), F.ceil(F.count(outgoing) / LINKS_PER_TASK).alias("n_lots")
-        ),
-        "rank-nodes",
+    degrees = ends.groupBy("node").agg(F.sum(outgoing).alias("out_weight"), F.count(outgoing).alias("n_links"))
+    nodes, (n_nodes, n_unlinked, n_links) = materialize_and_measure(
+        degrees, "rank-nodes", F.struct(F.count(F.lit(1)), F.count_if(F.isnull("out_weight")), F.sum("n_links"))
     )
+    nodes = nodes.select("node", "out_weight", F.ceil(F.col("n_links") / LINKS_PER_TASK).alias("n_lots"))
     scores = nodes.withColumn("score", F.lit(1 / max(n_nodes, 1)))
     if not n_nodes:
         return scores.select("node", "score")
 
     unlinked = F.coalesce(F.sum(F.when(F.isnull("out_weight"), F.col("score"))), F.lit(0.0))
-    unlinked_score = scores.agg(unlinked).first()[0]
+    unlinked_score = n_unlinked / n_nodes
+    n_tasks = max(edges.sparkSession.sparkContext.defaultParallelism, n_links // LINKS_PER_TASK)
     crowded = nodes.where(F.col("n_lots") > 1).select(F.col("node").alias("src"), "n_lots")
     lot = F.pmod(F.xxhash64("dst"), F.coalesce("n_lots", F.lit(1)))
     dealt = edges.where(is_link).join(crowded, "src", "left").select("src", lot.alias("lot"), "dst", "weight")
-    with cached(dealt.repartition("src", "lot").sortWithinPartitions("src", "lot")) as links:
+    with cached(dealt.repartition(n_tasks, "src", "lot").sortWithinPartitions("src", "lot")) as links:
         for _ in range(iterations):
             offers = scores.where(F.col("n_lots") > 0).select(
                 F.col("node").alias("src"),

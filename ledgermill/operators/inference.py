@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions import DATE_FORMATS, parse_amount, parse_date
@@ -41,7 +41,7 @@ def infer_column_types(values: DataFrame, by: Sequence[str] = ("column_name",))
     )
     n_values = F.count("kind")
 
-    def all_are(*kinds: str):
+    def all_are(*kinds: str) -> Column:
         return F.count_if(F.col("kind").isin(*kinds)) == n_values
 
     inferred = (

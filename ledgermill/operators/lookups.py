@@ -62,7 +62,8 @@ def join_history(facts: DataFrame, spans: DataFrame, key: str, day: str, prefix:
     spans = spans.withColumn("_crowded", changes_often & (F.datediff("valid_to", "valid_from") < _SHORT_SPAN_DAYS))
     few, many = (spans.where(F.col("_crowded") == crowded).drop("_crowded") for crowded in (False, True))
     joined = join_spans(join_spans(facts, few, key, day, "_few_"), many, key, day, "_many_", by_week=True)
-    return joined.select(*facts.columns, *(F.coalesce(f"_few_{name}", f"_many_{name}").alias(prefix + name) for name in values))
+    found = (F.coalesce(f"_few_{name}", f"_many_{name}").alias(prefix + name) for name in values)
+    return joined.select(*facts.columns, *found)
 
 
 def join_account_version(
@@ -107,7 +108,8 @@ def join_exchange_rate(
         joined = join_spans(facts, spans, key, day, prefix, by_week=True)
     else:
         joined = join_history(facts, spans, key, day, prefix)
-    return joined.withColumns({f"{prefix}rate": F.coalesce(rate, F.lit(1).cast(RATE)), f"{prefix}rate_missing": rate.isNull()})
+    applied = F.coalesce(rate, F.lit(1).cast(RATE))
+    return joined.withColumns({f"{prefix}rate": applied, f"{prefix}rate_missing": rate.isNull()})
 
 
 def chart_by_prefix(chart: DataFrame) -> DataFrame:

@@ -76,21 +76,27 @@ def mirror_pairs_within(new: DataFrame, earlier: DataFrame, within: timedelta) -
     Both frames hold :func:`reversible` feed rows. Time is cut into slots of the length ``within``,
     and the slot is part of the join key, so a row meets only its mirrors from neighbouring slots.
     """
-    rows = _with_kind(new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False))))
     seconds = F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), "received_at")
-    rows = rows.withColumn("slot", F.floor(seconds / within.total_seconds()))
-    arrival = F.struct("seq", "received_at", "is_new", "debet_account_rk", "credit_account_rk", "debet_amount")
-    near_slots = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))
-    there = rows.where("forward").select(*_KIND, "slot", arrival.alias("there"))
-    back = rows.where(~F.col("forward")).select(*_KIND, near_slots.alias("slot"), arrival.alias("back"))
-
-    close = F.abs(F.col("there.received_at") - F.col("back.received_at")) <= F.lit(within)
-    pairs = there.join(back, [*_KIND, "slot"]).where(close & (F.col("there.is_new") | F.col("back.is_new")))
-    ordered = pairs.select(F.least("there", "back").alias("first"), F.greatest("there.seq", "back.seq").alias("second"))
-    return ordered.select(
-        "first.seq",
-        F.col("second").alias("reversal_seq"),
-        "first.debet_account_rk",
-        "first.credit_account_rk",
-        "first.debet_amount",
+    slot = F.floor(seconds / within.total_seconds())
+    everyone = new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+    mirrors = everyone.select(
+        *(F.col(theirs).alias(ours) for ours, theirs in zip(_SIDES, _MIRRORED)),
+        slot.alias("slot"),
+        F.struct("seq", "received_at", "is_new").alias("mirror"),
+    )
+    near = new.withColumn("slot", F.explode(F.sequence(slot - 1, slot + 1))).join(mirrors, [*_SIDES, "slot"])
+
+    is_close = F.abs(F.col("received_at") - F.col("mirror.received_at")) <= F.lit(within)
+    is_first = F.col("seq") < F.col("mirror.seq")
+    # Two new rows find each other twice, so only the first of them reports the pair.
+    pairs = near.where(is_close & (is_first | ~F.col("mirror.is_new")))
+    sides_of_first = {
+        ours: F.when(is_first, F.col(ours)).otherwise(F.col(theirs)) for ours, theirs in zip(_SIDES, _MIRRORED)
+    }
+    return pairs.withColumns(sides_of_first).select(
+        F.least("seq", "mirror.seq").alias("seq"),
+        F.greatest("seq", "mirror.seq").alias("reversal_seq"),
+        "debet_account_rk",
+        "credit_account_rk",
+        "debet_amount",
     )

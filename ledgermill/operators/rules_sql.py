@@ -57,7 +57,8 @@ def _in_force(name: str, table: str, entity: str, columns: str = "v.*", start: s
     return (
         *DAYS,
         f"""{name} AS (
-            SELECT on_date, {columns} FROM days JOIN {table} v ON on_date BETWEEN {start} AND coalesce({end}, 'infinity')
+            SELECT on_date, {columns} FROM days
+            JOIN {table} v ON on_date BETWEEN {start} AND coalesce({end}, 'infinity')
             QUALIFY row_number() OVER (PARTITION BY on_date, v.{entity} ORDER BY {start} DESC) = 1)""",
     )
 
@@ -68,7 +69,11 @@ RATE_ON = _in_force(
     "rate_on", "md_exchange_rate_d", "currency_rk", "currency_rk, reduced_cource::VARCHAR::DECIMAL(14,8) AS rate"
 )
 CHART_ON = _in_force(
-    "chart_on", "md_ledger_account_s", "ledger_account", "v.* REPLACE (v.ledger_account::VARCHAR AS ledger_account)", "start_date"
+    "chart_on",
+    "md_ledger_account_s",
+    "ledger_account",
+    "v.* REPLACE (v.ledger_account::VARCHAR AS ledger_account)",
+    "start_date",
 )
 
 LEGS = (
@@ -76,7 +81,8 @@ LEGS = (
         SELECT id, oper_date AS on_date, 'debit' AS side, debet_account_rk AS account_rk,
                credit_account_rk AS other_account_rk, {amount("debet_amount")} AS amount FROM ft_posting_f
         UNION ALL
-        SELECT id, oper_date, 'credit', credit_account_rk, debet_account_rk, {amount("credit_amount")} FROM ft_posting_f)""",
+        SELECT id, oper_date, 'credit', credit_account_rk, debet_account_rk, {amount("credit_amount")}
+        FROM ft_posting_f)""",
 )
 
 VALUED_LEGS = (
@@ -191,7 +197,8 @@ def read_integer(text: str, sql_type: str = "BIGINT") -> str:
 
 def read_amount(text: str, sql_type: str = "DOUBLE") -> str:
     has_form = f"regexp_full_match({text}, ' *[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)? *')"
-    return f"CASE WHEN {has_form} AND try_cast({text} AS DECIMAL(23,8)) IS NOT NULL THEN try_cast({text} AS {sql_type}) END"
+    return f"""CASE WHEN {has_form} AND try_cast({text} AS DECIMAL(23,8)) IS NOT NULL
+        THEN try_cast({text} AS {sql_type}) END"""
 
 
 def _value(field: Field, text: str) -> str:
@@ -207,7 +214,8 @@ def _value(field: Field, text: str) -> str:
 def _fault(field: Field, text: str) -> str:
     if_empty = "'missing'" if field.required else "NULL"
     if field.width:
-        return f"CASE WHEN {text} = '' THEN {if_empty} WHEN length(rtrim({text}, ' ')) > {field.width} THEN 'too_long' END"
+        return f"""CASE WHEN {text} = '' THEN {if_empty}
+            WHEN length(rtrim({text}, ' ')) > {field.width} THEN 'too_long' END"""
     unreadable = f"{text} IS NOT NULL AND {_value(field, text)} IS NULL"
     return f"CASE WHEN trim({text}, ' ') = '' THEN {if_empty} WHEN {unreadable} THEN 'unreadable' END"
 
@@ -215,7 +223,8 @@ def _fault(field: Field, text: str) -> str:
 def typed_columns(fields: list[Field]) -> str:
     """Values and faults from columns named ``<column>_text``, which are null only if omitted."""
     return ",\n".join(
-        f"{_value(field, field.name + '_text')} AS {field.name}, {_fault(field, field.name + '_text')} AS {field.name}_fault"
+        f"""{_value(field, field.name + '_text')} AS {field.name},
+            {_fault(field, field.name + '_text')} AS {field.name}_fault"""
         for field in fields
     )
 
@@ -226,7 +235,8 @@ def feed_rows(feed: Feed) -> Block:
     texts = ", ".join(f"{name} AS {name}_raw, coalesce({name}, '') AS {name}_text" for name in feed.text_columns)
     faults = ", ".join(f"{name}_fault" for name in feed.text_columns)
     return (
-        f"checked_{feed.name} AS (SELECT *, {typed_columns(fields)} FROM (SELECT DISTINCT seq, received_at, {texts} FROM {feed.name}))",
+        f"""checked_{feed.name} AS (SELECT *, {typed_columns(fields)}
+            FROM (SELECT DISTINCT seq, received_at, {texts} FROM {feed.name}))""",
         f"""good_{feed.name} AS (
             SELECT seq, {", ".join(feed.text_columns)} FROM checked_{feed.name} WHERE coalesce({faults}) IS NULL)""",
     )

@@ -54,6 +54,13 @@ def daily_turnover(postings: DataFrame, period: Period | None = None) -> DataFra
     )
 
 
+def add_turnovers(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The sum of two sets of daily turnovers, in account currency."""
+    amounts = ("credit_amount", "debet_amount")
+    both = one.select(*TURNOVER_MART.key, *amounts).unionByName(other.select(*TURNOVER_MART.key, *amounts))
+    return both.groupBy(*TURNOVER_MART.key).agg(*(sum_money(F.col(name)).alias(name) for name in amounts))
+
+
 def value_turnover(
     turnover: DataFrame,
     accounts: DataFrame,

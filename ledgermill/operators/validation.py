@@ -28,9 +28,11 @@ def default_value(field: Field) -> Column:
 
 
 def _with_faults(rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
-    found = set(rows.columns)
-    named = {fault_column(name): fault for name, fault in faults.items()}
-    return rows.withColumns({name: F.coalesce(name, fault) if name in found else fault for name, fault in named.items()})
+    earlier, merged = set(rows.columns), {}
+    for name, fault in faults.items():
+        column = fault_column(name)
+        merged[column] = F.coalesce(column, fault) if column in earlier else fault
+    return rows.withColumns(merged)
 
 
 def conform_to_schema(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -125,6 +127,11 @@ def validate_feed(rows: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def row_counts() -> Column:
+    """Aggregate over checked rows: a struct of their number and of the number of bad ones."""
+    return F.struct(F.count(F.lit(1)).alias("n_rows"), F.count("reason").alias("n_bad"))
+
+
 def good_rows(checked: DataFrame) -> DataFrame:
     return checked.where(F.isnull("reason"))
 

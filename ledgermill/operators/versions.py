@@ -172,5 +172,5 @@ def version_issues(versions: DataFrame, spec: TableSpec) -> DataFrame:
         .when(start <= reach, issue("overlap", start, F.least(end, reach)))
         .when(F.datediff(start, reach) > 1, issue("gap", F.date_add(reach, 1), F.date_sub(start, 1)))
     )
-    named = reached.select(F.col(versioning.entity).alias("entity_key"), start.alias("start_date"), found.alias("found"))
-    return named.where(F.isnotnull("found")).select("entity_key", "start_date", "found.*")
+    issues = reached.withColumn("found", found).where(F.isnotnull("found"))
+    return issues.select(F.col(versioning.entity).alias("entity_key"), start.alias("start_date"), "found.*")

@@ -10,16 +10,15 @@ from pyspark.sql import functions as F
 
 from ledgermill.operators.lookups import join_exchange_rate
 from ledgermill.operators.turnover import posting_legs, value_turnover
-from ledgermill.operators.validation import good_rows
 from ledgermill.operators.versions import facts_in_period
 from ledgermill.periods import Period
-from ledgermill.plans.feed_load import accepted_rows, count_rows, stage_new_postings
+from ledgermill.plans.feed_load import accept_feed, stage_new_postings
 from ledgermill.plans.marts import outdated_from, resume_daily_marts, stage_turnover
-from ledgermill.plans.writes import distinct_days, stage_quarantine, stage_upsert
+from ledgermill.plans.writes import accept_rows, distinct_days, stage_upsert
 from ledgermill.schemas import ACCOUNTS, BALANCE_MART, BALANCE_MEASURES, POSTING_FEED, POSTINGS, RATES, TURNOVER_MART
 from ledgermill.sources.csv_files import CsvFolder
 from ledgermill.sources.etl_log import RunLog
-from ledgermill.sources.scratch import cached, materialize
+from ledgermill.sources.scratch import materialize
 from ledgermill.sources.warehouse import Warehouse, on_days
 
 _ROUBLE_TURNOVERS = ("credit_amount_rub", "debet_amount_rub")
@@ -42,7 +41,8 @@ def rerun_backdated_postings(
     after that, finish it with ``resume_daily_marts``. Returns the balances that they changed.
     """
     before = warehouse.read(BALANCE_MART, period)
-    with RunLog(warehouse, POSTINGS.name) as log, accepted_rows(warehouse, log, feed, POSTING_FEED) as (good, rejects):
+    with RunLog(warehouse, POSTINGS.name) as log:
+        good, rejects = accept_feed(warehouse, log, feed, POSTING_FEED)
         appended = stage_new_postings(warehouse, log, good)
         touched = [day for day in appended.days if day in period]
         warehouse.publish(appended, rejects, marks=outdated_from(warehouse, min(touched)) if touched else None)
@@ -67,8 +67,8 @@ def replace_turnover_period(warehouse: Warehouse, feed: DataFrame, period: Perio
     postings and balances are not touched.
     """
     with RunLog(warehouse, TURNOVER_MART.name, period=period) as log:
-        with accepted_rows(warehouse, log, feed, POSTING_FEED) as (good, rejects):
-            warehouse.publish(stage_turnover(warehouse, log, good, period), rejects)
+        good, rejects = accept_feed(warehouse, log, feed, POSTING_FEED)
+        warehouse.publish(stage_turnover(warehouse, log, good, period), rejects)
 
 
 def reprice_after_rate_files(warehouse: Warehouse, folder: str) -> DataFrame:
@@ -80,10 +80,9 @@ def reprice_after_rate_files(warehouse: Warehouse, folder: str) -> DataFrame:
     """
     with RunLog(warehouse, RATES.name, folder=folder) as log:
         old_rates = warehouse.read(RATES)
-        with cached(CsvFolder.read(warehouse.spark, folder, [RATES]).table_rows(RATES)) as checked:
-            log.info("read", **count_rows(checked))
-            rates = stage_upsert(warehouse, RATES, good_rows(checked))
-            rejects = stage_quarantine(warehouse, checked, RATES)
+        delivered = CsvFolder.read(warehouse.spark, folder, [RATES]).table_rows(RATES)
+        good, rejects = accept_rows(warehouse, log, delivered, RATES)
+        rates = stage_upsert(warehouse, RATES, good)
         new_rates = warehouse.read_staged(rates)
         days = _days_with_other_rate(old_rates, new_rates, warehouse.days(TURNOVER_MART))
 

@@ -17,13 +17,41 @@ from ledgermill.plans.writes import side_by_side, stage_quarantine, stage_upsert
 from ledgermill.schemas import DETAIL_TABLES, LOADED_FILES, POSTINGS, TableSpec
 from ledgermill.sources.csv_files import BAD_HEADER, UTF8, CsvFolder, has_column, header_checks, route_files
 from ledgermill.sources.etl_log import ERROR, INFO, WARNING, RunLog
-from ledgermill.sources.scratch import cached
+from ledgermill.sources.scratch import materialize_and_measure
 from ledgermill.sources.warehouse import Change, Warehouse
 
 REJECT_FILE, QUARANTINE_ROWS = "reject_file", "quarantine"
 OnError = Literal["reject_file", "quarantine"]
 
 
+@dataclass(frozen=True)
+class Load:
+    """A run of :func:`load_csv_folder`."""
+
+    warehouse: Warehouse
+    run_id: int
+    tables: Sequence[TableSpec]
+
+    def files(self) -> DataFrame:
+        """The files that the run took up, each with its outcome."""
+        return self.warehouse.read(LOADED_FILES).where(F.col("run_id") == self.run_id)
+
+    def summary(self) -> DataFrame:
+        """One row per table: the files and rows of this run, and the rows that are stored now."""
+        counted = self.files().select(
+            "table_name",
+            F.col("loaded").cast("long").alias("files_loaded"),
+            (~F.col("loaded")).cast("long").alias("files_failed"),
+            "rows_read",
+            "rows_rejected",
+        )
+        for spec in self.tables:
+            stored = self.warehouse.read(spec).agg(F.count(F.lit(1)).alias("rows_after"))
+            counted = counted.unionByName(stored.withColumn("table_name", F.lit(spec.name)), allowMissingColumns=True)
+        sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counted.columns[1:])
+        return counted.groupBy("table_name").agg(*sums)
+
+
 def load_csv_folder(
     warehouse: Warehouse,
     folder: str,
@@ -32,7 +60,7 @@ def load_csv_folder(
     only: Column | None = None,
     paths: Sequence[str] | None = None,
     files_per_step: int = 10_000,
-) -> DataFrame:
+) -> Load:
     """Apply the files named ``<table>.csv`` under ``folder``, in order of path, then line.
 
     Rows are upserted by their table's key. Postings from files without an id column are appended
@@ -43,8 +71,6 @@ def load_csv_folder(
     the record that they are loaded. A file whose path and content are on that record is passed
     over, so the job can be restarted or repeated at any point. ``only`` is a condition on the
     files to load, and ``paths`` names them outright.
-
-    Returns one row per table, with the files and rows of this run and the rows stored in the end.
     """
     if on_error not in (REJECT_FILE, QUARANTINE_ROWS):
         raise ValueError(f"on_error must be {REJECT_FILE!r} or {QUARANTINE_ROWS!r}, not {on_error!r}")
@@ -59,10 +85,10 @@ def load_csv_folder(
             steps = _plan_steps(pending, files_per_step)
             loads = [_TableLoad(warehouse, log, pending, spec, on_error) for spec in tables]
             side_by_side(warehouse, *(partial(load.run, steps) for load in loads))
-        outcomes = warehouse.read(LOADED_FILES).where(F.col("run_id") == log.run_id)
-        events = _file_events(log, outcomes)
+        finished = Load(warehouse, log.run_id, tables)
+        events = _file_events(log, finished.files())
         log.log_each(events if listing is None else events.unionByName(_skipped_events(log, listing)))
-    return _summary(warehouse, outcomes, tables)
+    return finished
 
 
 def posting_control_totals(warehouse: Warehouse) -> DataFrame:
@@ -111,35 +137,32 @@ class _TableLoad:
 
     def run(self, all_steps: Sequence[Row]) -> None:
         steps = [step for step in all_steps if step.table_name == self.spec.name]
-        mixed = any(step.with_ids for step in steps) and any(step.without_ids for step in steps)
-        reserved_id = self._highest_delivered_id() if self.spec.serial and mixed else 0
+        if not steps:
+            return
+        # New ids start above every id in the files, so that no correction can hit an appended row.
+        highest_id = F.max(self.spec.serial or F.lit(0))
+        checked, reserved_id = materialize_and_measure(self.pending.table_rows(self.spec), "checked-rows", highest_id)
         for step in steps:
-            self._load(step, reserved_id)
-
-    def _highest_delivered_id(self) -> int:
-        """New ids start above every id in the files, so that no correction can hit an appended row."""
-        with_ids = self.pending.where(has_column(self.spec.serial)).table_rows(self.spec)
-        return with_ids.agg(F.max(self.spec.serial)).first()[0] or 0
-
-    def _load(self, step: Row, reserved_id: int) -> None:
-        files = self.pending.where(F.col("file_no").between(step.first_file, step.last_file))
-        with cached(files.table_rows(self.spec)) as checked:
-            record = self.warehouse.stage(LOADED_FILES, self._outcomes(files, checked))
-            writes = []
-            if self.on_error == QUARANTINE_ROWS:
-                accepted = good_rows(checked)
-                writes.append(partial(stage_quarantine, self.warehouse, checked, self.spec))
-            else:
-                sound_files = self.warehouse.read_staged(record).where("loaded")
-                accepted = checked.join(sound_files, F.col("source") == F.col("file_path"), "left_semi")
-
-            needs_id = F.array_contains(OMITTED, self.spec.serial) if self.spec.serial else F.lit(False)
-            if step.with_ids or not self.spec.serial:
-                writes.append(partial(self._upsert, accepted.where(~needs_id)))
-            # The append is published after the upsert, which replaces whole days.
-            if step.without_ids and self.spec.serial:
-                writes.append(partial(self._append, accepted.where(needs_id), reserved_id))
-            self.warehouse.publish(record, *side_by_side(self.warehouse, *writes))
+            in_step = F.col("file_no").between(step.first_file, step.last_file)
+            self._load(step, self.pending.where(in_step), checked.where(in_step), reserved_id or 0)
+
+    def _load(self, step: Row, files: CsvFolder, checked: DataFrame, reserved_id: int) -> None:
+        record = self.warehouse.stage(LOADED_FILES, self._outcomes(files, checked))
+        writes = []
+        if self.on_error == QUARANTINE_ROWS:
+            accepted = good_rows(checked)
+            writes.append(partial(stage_quarantine, self.warehouse, checked, self.spec))
+        else:
+            sound_files = self.warehouse.read_staged(record).where("loaded")
+            accepted = checked.join(sound_files, F.col("source") == F.col("file_path"), "left_semi")
+
+        needs_id = F.array_contains(OMITTED, self.spec.serial) if self.spec.serial else F.lit(False)
+        if step.with_ids or not self.spec.serial:
+            writes.append(partial(self._upsert, accepted.where(~needs_id)))
+        # The append is published after the upsert, which replaces whole days.
+        if step.without_ids and self.spec.serial:
+            writes.append(partial(self._append, accepted.where(needs_id), reserved_id))
+        self.warehouse.publish(record, *side_by_side(self.warehouse, *writes))
 
     def _outcomes(self, files: CsvFolder, checked: DataFrame) -> DataFrame:
         fault = F.concat_ws(":", F.concat(F.lit("line_"), "position"), "column_name", "reason")
@@ -190,18 +213,3 @@ def _file_events(log: RunLog, outcomes: DataFrame) -> DataFrame:
 def _skipped_events(log: RunLog, listing: DataFrame) -> DataFrame:
     skipped = listing.where(F.isnull("table_name"))
     return skipped.select(F.inline(F.array(log.event(WARNING, "skip", file=F.col("file_path")))))
-
-
-def _summary(warehouse: Warehouse, outcomes: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
-    counted = outcomes.select(
-        "table_name",
-        F.col("loaded").cast("long").alias("files_loaded"),
-        (~F.col("loaded")).cast("long").alias("files_failed"),
-        "rows_read",
-        "rows_rejected",
-    )
-    for spec in tables:
-        stored = warehouse.read(spec).agg(F.lit(spec.name).alias("table_name"), F.count(F.lit(1)).alias("rows_after"))
-        counted = counted.unionByName(stored, allowMissingColumns=True)
-    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counted.columns[1:])
-    return counted.groupBy("table_name").agg(*sums)

@@ -6,8 +6,7 @@ the table and the quarantine together, so that a failure leaves both as they wer
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -15,29 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.operators.merge import ACTIONS, KEPT, assign_ids, upsert_by_key
-from ledgermill.operators.validation import good_rows, validate_feed
+from ledgermill.operators.validation import row_counts, validate_feed
 from ledgermill.operators.versions import close_superseded_versions
-from ledgermill.plans.writes import stage_quarantine, stage_reload, stage_upsert
+from ledgermill.plans.writes import accept_rows, stage_reload, stage_upsert
 from ledgermill.schemas import ACCOUNT_FEED, ACCOUNTS, BALANCE_FEED, BALANCES, POSTING_FEED, POSTINGS, Feed
 from ledgermill.sources.etl_log import ERROR, INFO, RunLog, append_messages
-from ledgermill.sources.scratch import cached
 from ledgermill.sources.warehouse import ALL_ROWS, Change, Warehouse
 
 
-def count_rows(checked: DataFrame) -> dict[str, int]:
-    """The number of ``rows`` in a checked delivery, and how many of them are ``rejected``."""
-    return checked.agg(F.count(F.lit(1)).alias("rows"), F.count("reason").alias("rejected")).first().asDict()
-
-
-@contextmanager
-def accepted_rows(warehouse: Warehouse, log: RunLog, rows: DataFrame, feed: Feed) -> Iterator[tuple[DataFrame, Change]]:
+def accept_feed(warehouse: Warehouse, log: RunLog, rows: DataFrame, feed: Feed) -> tuple[DataFrame, Change]:
     """Check a delivery. Gives its good rows, typed, and the staged quarantine of its bad ones."""
-    needed = [*feed.target.columns, "seq", "source", "position", "line", "reason", "column_name"]
-    with cached(validate_feed(rows, feed).select(*needed)) as checked:
-        counts = count_rows(checked)
-        log.info("read", feed=feed.name, **counts)
-        log.warn_of(rejected=counts["rejected"])
-        yield good_rows(checked).select(*feed.target.columns, "seq"), stage_quarantine(warehouse, checked, feed.target)
+    return accept_rows(warehouse, log, validate_feed(rows, feed), feed.target)
 
 
 def upsert_balances(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
@@ -46,7 +33,8 @@ def upsert_balances(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     Returns the resulting table with each row's ``action``: inserted, updated, unchanged or kept.
     """
     before = warehouse.read(BALANCES)
-    with RunLog(warehouse, BALANCES.name) as log, accepted_rows(warehouse, log, feed, BALANCE_FEED) as (good, rejects):
+    with RunLog(warehouse, BALANCES.name) as log:
+        good, rejects = accept_feed(warehouse, log, feed, BALANCE_FEED)
         merged = stage_upsert(warehouse, BALANCES, good)
         warehouse.publish(merged, rejects)
         counts = {action: merged.metrics[action] for action in ACTIONS}
@@ -57,11 +45,11 @@ def upsert_balances(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
 
 def merge_account_history(warehouse: Warehouse, feed: DataFrame) -> None:
     """Upsert account versions, then end every version of those accounts before the next one starts."""
-    with RunLog(warehouse, ACCOUNTS.name) as log, accepted_rows(warehouse, log, feed, ACCOUNT_FEED) as (good, rejects):
+    with RunLog(warehouse, ACCOUNTS.name) as log:
+        good, rejects = accept_feed(warehouse, log, feed, ACCOUNT_FEED)
         merged = upsert_by_key(warehouse.read(ACCOUNTS), good, ACCOUNTS)
-        history = warehouse.stage(
-            ACCOUNTS, close_superseded_versions(merged, ACCOUNTS, touched=F.col("action") != KEPT), ALL_ROWS
-        )
+        closed = close_superseded_versions(merged, ACCOUNTS, touched=F.col("action") != KEPT)
+        history = warehouse.stage(ACCOUNTS, closed, ALL_ROWS)
         warehouse.publish(history, rejects)
         log.info("write", rows=history.metrics["rows"])
 
@@ -79,7 +67,8 @@ def append_postings(warehouse: Warehouse, feed: DataFrame) -> None:
     Postings have no key of their own, so a feed that is appended twice is stored twice. Use
     :func:`reload_postings` or the streaming ingest for a source that repeats itself.
     """
-    with RunLog(warehouse, POSTINGS.name) as log, accepted_rows(warehouse, log, feed, POSTING_FEED) as (good, rejects):
+    with RunLog(warehouse, POSTINGS.name) as log:
+        good, rejects = accept_feed(warehouse, log, feed, POSTING_FEED)
         warehouse.publish(stage_new_postings(warehouse, log, good), rejects)
 
 
@@ -88,7 +77,8 @@ def reload_postings(warehouse: Warehouse, feed: DataFrame, allow_empty: bool = F
 
     A delivery without good rows is refused, unless ``allow_empty`` is set.
     """
-    with RunLog(warehouse, POSTINGS.name) as log, accepted_rows(warehouse, log, feed, POSTING_FEED) as (good, rejects):
+    with RunLog(warehouse, POSTINGS.name) as log:
+        good, rejects = accept_feed(warehouse, log, feed, POSTING_FEED)
         reloaded = stage_reload(warehouse, POSTINGS, good.withColumn("id", F.col("seq")), allow_empty)
         warehouse.publish(reloaded, rejects)
         log.info("write", rows=reloaded.metrics["rows"])
@@ -110,8 +100,8 @@ def check_feeds(warehouse: Warehouse, deliveries: Mapping[Feed, DataFrame]) -> b
 
 def _check_feed(feed: Feed, rows: DataFrame) -> list[tuple[str, str]]:
     try:
-        counts = count_rows(validate_feed(rows, feed))
+        n_rows, n_bad = validate_feed(rows, feed).agg(row_counts()).first()[0]
     except (PySparkException, Py4JJavaError) as error:
         return [(ERROR, f"{feed.name} unreadable {error}")]
-    verdict = (ERROR, f"{feed.name} rejected {counts['rejected']}") if counts["rejected"] else (INFO, f"{feed.name} ok")
-    return [(INFO, f"{feed.name} read {counts['rows']}"), verdict]
+    verdict = (ERROR, f"{feed.name} rejected {n_bad}") if n_bad else (INFO, f"{feed.name} ok")
+    return [(INFO, f"{feed.name} read {n_rows}"), verdict]

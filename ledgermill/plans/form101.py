@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -15,13 +13,12 @@ from ledgermill.operators.form101 import balance_days, check_report, f101_report
 from ledgermill.operators.merge import latest_per_key
 from ledgermill.operators.validation import bad_rows, check_text_length, good_rows, validate
 from ledgermill.periods import Period
-from ledgermill.plans.feed_load import count_rows
 from ledgermill.plans.marts import build_daily_marts, resume_daily_marts
-from ledgermill.plans.writes import CheckFailed, side_by_side, stage_quarantine, stage_reload, stage_upsert
+from ledgermill.plans.writes import CheckFailed, accept_rows, side_by_side, stage_reload, stage_upsert
 from ledgermill.schemas import ACCOUNTS, BALANCE_MART, CHART, F101, F101_REJECTS, F101_VIEW, TURNOVER_MART, TableSpec
 from ledgermill.sources.csv_files import CsvFolder, csv_scan, write_csv
 from ledgermill.sources.etl_log import RunLog
-from ledgermill.sources.scratch import cached, materialize
+from ledgermill.sources.scratch import materialize
 from ledgermill.sources.warehouse import ALL_ROWS, Change, Warehouse
 
 REPLACE, UPSERT = "replace", "upsert"
@@ -29,8 +26,8 @@ REPLACE, UPSERT = "replace", "upsert"
 
 def is_period(periods: Sequence[Period]) -> Column:
     """A condition on report rows: they belong to exactly one of ``periods``."""
-    from_date, to_date = F.col("from_date"), F.col("to_date")
-    return reduce(or_, ((from_date == date_literal(each.start)) & (to_date == date_literal(each.end)) for each in periods))
+    bounds = [F.array(date_literal(period.start), date_literal(period.end)) for period in periods]
+    return F.array("from_date", "to_date").isin(bounds)
 
 
 def build_f101(
@@ -79,17 +76,15 @@ def load_f101(
     """
     if mode not in (REPLACE, UPSERT):
         raise ValueError(f"mode must be {REPLACE!r} or {UPSERT!r}, not {mode!r}")
-    with RunLog(warehouse, F101.name, mode=mode) as log, cached(_report_rows(warehouse, source, any_name)) as checked:
-        counts = count_rows(checked)
-        log.info("read", **counts)
-        log.warn_of(rejected=counts["rejected"])
+    with RunLog(warehouse, F101.name, mode=mode) as log:
+        good, rejects = accept_rows(warehouse, log, _report_rows(warehouse, source, any_name), F101)
         if mode == REPLACE:
-            latest = latest_per_key(good_rows(checked).select(*F101.columns, "seq"), F101.key, ["seq"])
+            latest = latest_per_key(good.select(*F101.columns, "seq"), F101.key, ["seq"])
             report = stage_reload(warehouse, F101, latest, allow_empty)
         else:
-            report = stage_upsert(warehouse, F101, good_rows(checked))
+            report = stage_upsert(warehouse, F101, good)
         view = warehouse.stage(F101_VIEW, warehouse.read_staged(report), ALL_ROWS)
-        warehouse.publish(report, view, stage_quarantine(warehouse, checked, F101))
+        warehouse.publish(report, view, rejects)
         log.info("write", rows=report.metrics["rows"])
         _register_view(warehouse, log)
 

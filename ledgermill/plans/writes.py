@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from typing import TypeVar
@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.operators.merge import ACTIONS, upsert_by_key
-from ledgermill.operators.validation import bad_rows
+from ledgermill.operators.validation import OMITTED, bad_rows, good_rows, row_counts
 from ledgermill.operators.versions import facts_in_period
 from ledgermill.periods import Period
 from ledgermill.schemas import QUARANTINE, TableSpec
+from ledgermill.sources.etl_log import RunLog
+from ledgermill.sources.scratch import materialize_and_measure
 from ledgermill.sources.warehouse import ALL_ROWS, Change, Warehouse
 
 Result = TypeVar("Result")
@@ -67,6 +69,15 @@ def stage_quarantine(warehouse: Warehouse, checked: DataFrame, spec: TableSpec |
     return warehouse.stage(QUARANTINE, rejected.join(warehouse.read(QUARANTINE), list(QUARANTINE.key), "left_anti"))
 
 
+def accept_rows(warehouse: Warehouse, log: RunLog, checked: DataFrame, spec: TableSpec) -> tuple[DataFrame, Change]:
+    """Run the checks of a delivery once. Gives its good rows and the staged quarantine of its bad ones."""
+    needed = checked.select(*spec.columns, "seq", OMITTED, *QUARANTINE.columns[1:])
+    checked, (n_rows, n_bad) = materialize_and_measure(needed, "checked-rows", row_counts())
+    log.info("read", rows=n_rows, rejected=n_bad)
+    log.warn_of(rejected=n_bad)
+    return good_rows(checked), stage_quarantine(warehouse, checked, spec)
+
+
 def stage_reload(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, allow_empty: bool) -> Change:
     """Stage a delivery as a table's whole content. One without rows is more likely a mistake than meant."""
     change = warehouse.stage(spec, rows, ALL_ROWS)

@@ -34,7 +34,7 @@ from ledgermill.operators.versions import (
     versions_in_period,
     versions_on_date,
 )
-from ledgermill.periods import DEFAULT_MONTH, DEFAULT_QUARTER, Period
+from ledgermill.periods import DEFAULT_QUARTER, Period
 from ledgermill.queries.trial_runs import trial_warehouse
 from ledgermill.reports.form101 import report_marts
 from ledgermill.schemas import (
@@ -70,7 +70,8 @@ def _mart_inputs(books: Books, period: Period) -> tuple[DataFrame, DataFrame, Da
 
 def delivered_dates(spark: SparkSession, path: str) -> DataFrame:
     """The booking day of each row of the posting feed, as delivered and as read."""
-    return _delivered(spark, path, POSTING_FEED).select("seq", "oper_date", parse_date(F.col("oper_date")).alias("parsed"))
+    feed = _delivered(spark, path, POSTING_FEED)
+    return feed.select("seq", "oper_date", parse_date(F.col("oper_date")).alias("parsed"))
 
 
 def typed_balance_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -223,8 +224,8 @@ def report_openings(spark: SparkSession, path: str, period: Period = DEFAULT_QUA
 
 def report_turnovers(spark: SparkSession, path: str, period: Period = DEFAULT_QUARTER) -> DataFrame:
     """The turnover columns of Form 101 for each month of ``period``."""
-    books = open_books(spark, path)
-    return f101_turnovers(rouble_turnovers(spark, path, period), books.read(ACCOUNTS), books.read(CHART), period.months())
+    books, turnover = open_books(spark, path), rouble_turnovers(spark, path, period)
+    return f101_turnovers(turnover, books.read(ACCOUNTS), books.read(CHART), period.months())
 
 
 def report_closings(spark: SparkSession, path: str, period: Period = DEFAULT_QUARTER) -> DataFrame:

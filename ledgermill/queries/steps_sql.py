@@ -24,7 +24,7 @@ from ledgermill.operators.rules_sql import (
     upserted_feed,
 )
 from ledgermill.queries.trial_runs_sql import postings_appended_in_order
-from ledgermill.schemas import ACCOUNT_FEED, ACCOUNTS, BALANCE_FEED, BALANCES, F101_MEASURES, POSTING_FEED
+from ledgermill.schemas import ACCOUNT_FEED, ACCOUNTS, BALANCE_FEED, BALANCES, F101_MEASURES
 
 _ACCOUNT_COLUMNS = ", ".join(ACCOUNTS.columns)
 _WHOLE_QUARTER = f"NOT {MONTHLY}"
@@ -34,7 +34,8 @@ _WIDTHS = {"account_number": 20, "char_type": 1, "currency_code": 3}
 def _report_columns(prefix: str) -> str:
     measures = ", ".join(name for name in F101_MEASURES if name.startswith(prefix))
     return statement(
-        REPORT, f"SELECT from_date, to_date, chapter, ledger_account, characteristic, {measures} FROM report WHERE {MONTHLY}"
+        REPORT,
+        f"SELECT from_date, to_date, chapter, ledger_account, characteristic, {measures} FROM report WHERE {MONTHLY}",
     )
 
 
@@ -43,7 +44,8 @@ DELIVERED_DATES = f"SELECT seq, oper_date, {read_date('oper_date')} AS parsed FR
 TYPED_BALANCE_FEED = statement(
     f"""typed AS (
         SELECT {read_date("f.on_date")} AS on_date, {read_integer("f.account_rk")} AS account_rk,
-               {read_integer("f.currency_rk")} AS currency_rk, {read_amount("f.balance_out")} AS balance_out, seq, f AS given
+               {read_integer("f.currency_rk")} AS currency_rk, {read_amount("f.balance_out")} AS balance_out, seq,
+               f AS given
         FROM balance_feed f)""",
     "SELECT * EXCLUDE (given), "
     + ", ".join(
@@ -62,7 +64,8 @@ MISSING_ACCOUNT_VALUES = (
 FITTED_ACCOUNT_TEXTS = statement(
     "flagged AS (SELECT * EXCLUDE (received_at), "
     + ", ".join(
-        f"CASE WHEN length(rtrim({name}, ' ')) > {width} THEN 'too_long' END AS {name}_fault" for name, width in _WIDTHS.items()
+        f"CASE WHEN length(rtrim({name}, ' ')) > {width} THEN 'too_long' END AS {name}_fault"
+        for name, width in _WIDTHS.items()
     )
     + " FROM account_feed)",
     "SELECT * REPLACE ("
@@ -116,7 +119,9 @@ ACCOUNT_CURRENCY_KINDS = (
     f"SELECT data_actual_date, account_rk, currency_code, currency_code {ROUBLE} AS is_rouble FROM md_account_d"
 )
 
-ACCOUNTS_IN_FORCE = statement(ACCOUNT_ON, f"SELECT {_ACCOUNT_COLUMNS} FROM account_on WHERE on_date = DATE '2018-03-31'")
+ACCOUNTS_IN_FORCE = statement(
+    ACCOUNT_ON, f"SELECT {_ACCOUNT_COLUMNS} FROM account_on WHERE on_date = DATE '2018-03-31'"
+)
 
 ACCOUNTS_OF_PERIOD = statement(PERIOD_VERSIONS, f"SELECT {_ACCOUNT_COLUMNS} FROM account_in WHERE {_WHOLE_QUARTER}")
 

@@ -45,7 +45,8 @@ BALANCES_CHANGED_BY_LATE_POSTINGS = statement(
     "all_postings AS (FROM (FROM ft_posting_f UNION ALL BY NAME FROM good_posting_feed))",
     f"""SELECT on_date, account_rk, o.balance_out AS old_balance_out, o.balance_out_rub AS old_balance_out_rub,
            n.balance_out, n.balance_out_rub
-    FROM ({BALANCE_MART}) o JOIN {on_other_tables(BALANCE_MART, ft_posting_f="all_postings")} n USING (on_date, account_rk)
+    FROM ({BALANCE_MART}) o JOIN {on_other_tables(BALANCE_MART, ft_posting_f="all_postings")} n
+        USING (on_date, account_rk)
     WHERE o.balance_out <> n.balance_out OR o.balance_out_rub <> n.balance_out_rub""",
 )
 
@@ -79,7 +80,8 @@ UPSERTED_BALANCES = statement(
 MERGED_ACCOUNT_HISTORY = statement(
     upserted_feed(ACCOUNT_FEED),
     """followed AS (
-        SELECT *, lead(data_actual_date) OVER (PARTITION BY account_rk ORDER BY data_actual_date) AS next_start FROM upserted)""",
+        SELECT *, lead(data_actual_date) OVER (PARTITION BY account_rk ORDER BY data_actual_date) AS next_start
+        FROM upserted)""",
     """SELECT * EXCLUDE (seq, next_start) REPLACE (
         CASE WHEN data_actual_end_date >= next_start AND account_rk IN (SELECT account_rk FROM good_account_feed)
              THEN next_start - 1 ELSE data_actual_end_date END AS data_actual_end_date)
@@ -111,5 +113,6 @@ LOG_AFTER_FEED_CHECKS = statement(
     f"counts AS (SELECT *, (SELECT coalesce(max(id), 0) FROM etl_log) + 2 * place AS last_id FROM ({_FEED_COUNTS}))",
     """SELECT id, severity, message, log_time IS NOT NULL AS has_time FROM etl_log
     UNION ALL SELECT last_id + 1, 'INFO', name || ' read ' || n, true FROM counts
-    UNION ALL SELECT last_id + 2, if(bad > 0, 'ERROR', 'INFO'), name || if(bad > 0, ' rejected ' || bad, ' ok'), true FROM counts""",
+    UNION ALL SELECT last_id + 2, if(bad > 0, 'ERROR', 'INFO'), name || if(bad > 0, ' rejected ' || bad, ' ok'), true
+        FROM counts""",
 )

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgermill.functions import ASSET, LIABILITY, date_literal, is_rouble, money_or_zero, period_bounds, sum_money
+from ledgermill.functions import ASSET, LIABILITY, date_literal, is_rouble, money_or_zero, sum_money
 from ledgermill.operators.form101 import classify_accounts, place_in_chart
 from ledgermill.operators.lookups import CHART_HIERARCHY, join_account_version, join_currency, join_ledger_account
 from ledgermill.operators.skew import splittable
@@ -35,12 +35,12 @@ def classify_accounts_by_month(spark: SparkSession, path: str, period: Period =
     place = ("ledger_account", "characteristic", "is_rouble")
     by_month = Window.partitionBy("account_rk").orderBy("from_date")
     follows = F.datediff("from_date", F.lag("to_date").over(by_month)) == 1
-    moved = follows & (F.struct(*place) != F.lag(F.struct(*place)).over(by_month))
-    classified = classify_accounts(books.read(ACCOUNTS), months).withColumn("reclassified", F.coalesce(moved, F.lit(False)))
+    moved = F.coalesce(follows & (F.struct(*place) != F.lag(F.struct(*place)).over(by_month)), F.lit(False))
+    classified = classify_accounts(books.read(ACCOUNTS), months).withColumn("reclassified", moved)
     return place_in_chart(classified, books.read(CHART), months).select(
         "from_date",
         "to_date",
-        period_bounds(F.col("from_date"))["opening_date"].alias("opening_date"),
+        F.date_sub("from_date", 1).alias("opening_date"),
         "account_rk",
         *place,
         *CHART_HIERARCHY,
@@ -118,9 +118,11 @@ def orphan_facts(spark: SparkSession, path: str) -> DataFrame:
     books = open_books(spark, path)
     accounts = books.read(ACCOUNTS)
     sides = posting_legs(books.read(POSTINGS)).select(F.col("side").alias("source"), "account_rk", "on_date", "amount")
-    balances = books.read(BALANCES).select(F.lit("balance"), "account_rk", "on_date", money_or_zero(F.col("balance_out")))
+    balances = books.read(BALANCES).select(
+        F.lit("balance").alias("source"), "account_rk", "on_date", money_or_zero(F.col("balance_out")).alias("amount")
+    )
     daily = (
-        sides.union(balances)
+        sides.unionByName(balances)
         .groupBy("source", "account_rk", "on_date")
         .agg(F.count(F.lit(1)).alias("n_facts"), F.sum("amount").alias("amount"))
     )

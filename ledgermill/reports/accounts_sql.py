@@ -38,15 +38,18 @@ VERSION_GAPS_OVERLAPS = statement(
     """versions(table_name, entity_key, start_date, end_date) AS (
         SELECT 'md_account_d', account_rk, data_actual_date, data_actual_end_date FROM md_account_d
         UNION ALL SELECT 'md_currency_d', currency_rk, data_actual_date, data_actual_end_date FROM md_currency_d
-        UNION ALL SELECT 'md_exchange_rate_d', currency_rk, data_actual_date, data_actual_end_date FROM md_exchange_rate_d
+        UNION ALL SELECT 'md_exchange_rate_d', currency_rk, data_actual_date, data_actual_end_date
+            FROM md_exchange_rate_d
         UNION ALL SELECT 'md_ledger_account_s', ledger_account, start_date, end_date FROM md_ledger_account_s)""",
     """reached AS (
         SELECT *, max(coalesce(end_date, 'infinity')) OVER (
-            PARTITION BY table_name, entity_key ORDER BY start_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+            PARTITION BY table_name, entity_key ORDER BY start_date
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
         FROM versions WHERE end_date IS NULL OR end_date >= start_date)""",
     """SELECT table_name, entity_key, start_date, 'inverted' AS issue, start_date AS from_date, end_date AS to_date
     FROM versions WHERE end_date < start_date
-    UNION ALL SELECT table_name, entity_key, start_date, 'overlap', start_date, nullif(least(end_date, reach), 'infinity')
+    UNION ALL SELECT table_name, entity_key, start_date, 'overlap', start_date,
+        nullif(least(end_date, reach), 'infinity')
     FROM reached WHERE start_date <= reach
     UNION ALL SELECT table_name, entity_key, start_date, 'gap', reach + 1, start_date - 1
     FROM reached WHERE start_date - 1 > reach""",
@@ -56,13 +59,16 @@ COMPACT_ACCOUNT_HISTORY = statement(
     """cuts AS (
         SELECT account_rk, data_actual_date AS first_day FROM md_account_d
         UNION SELECT account_rk, data_actual_end_date + 1 FROM md_account_d)""",
-    "stretches AS (SELECT *, lead(first_day) OVER (PARTITION BY account_rk ORDER BY first_day) - 1 AS last_day FROM cuts)",
+    """stretches AS (SELECT *, lead(first_day) OVER (PARTITION BY account_rk ORDER BY first_day) - 1 AS last_day
+        FROM cuts)""",
     """states AS (
-        FROM stretches JOIN md_account_d USING (account_rk) WHERE first_day BETWEEN data_actual_date AND data_actual_end_date
+        FROM stretches JOIN md_account_d USING (account_rk)
+        WHERE first_day BETWEEN data_actual_date AND data_actual_end_date
         QUALIFY row_number() OVER (PARTITION BY account_rk, first_day ORDER BY data_actual_date DESC) = 1)""",
     """runs AS (
         SELECT *, last_day - sum(last_day - first_day + 1) OVER (
-            PARTITION BY account_rk, account_number, char_type, currency_rk, currency_code ORDER BY first_day)::INT AS run
+            PARTITION BY account_rk, account_number, char_type, currency_rk, currency_code
+                ORDER BY first_day)::INT AS run
         FROM states)""",
     """SELECT min(first_day) AS data_actual_date, max(last_day) AS data_actual_end_date,
            account_rk, account_number, char_type, currency_rk, currency_code
@@ -110,7 +116,8 @@ ORPHAN_FACTS = statement(
         SELECT side AS source, account_rk, on_date, amount FROM legs
         UNION ALL SELECT 'balance', account_rk, on_date, {amount("balance_out")} FROM ft_balance_f)""",
     f"""SELECT source, account_rk,
-           CASE WHEN account_rk IN (SELECT account_rk FROM md_account_d) THEN 'not_in_force' ELSE 'unknown' END AS reason,
+           CASE WHEN account_rk IN (SELECT account_rk FROM md_account_d) THEN 'not_in_force'
+               ELSE 'unknown' END AS reason,
            count(*) AS n_facts, min(on_date) AS first_date, max(on_date) AS last_date, {total("amount")} AS amount
     FROM facts ANTI JOIN account_on USING (on_date, account_rk) GROUP BY source, account_rk""",
 )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -36,7 +37,7 @@ from ledgermill.schemas import ACCOUNTS, BALANCES, CHART, CURRENCIES, MONEY, POS
 from ledgermill.sources.books import Books, open_books
 
 # The youngest and oldest age in each band, in days.
-AGE_BANDS = {"age_0_7": (0, 7), "age_8_30": (8, 30), "age_31_60": (31, 60), "age_61_plus": (61, None)}
+AGE_BANDS = {"age_0_7": (0, 7), "age_8_30": (8, 30), "age_31_60": (31, 60), "age_61_plus": (61, math.inf)}
 
 
 def _opening(books: Books, period: Period) -> DataFrame:
@@ -64,7 +65,7 @@ def convert_supplied_balances(spark: SparkSession, path: str) -> DataFrame:
     books = open_books(spark, path)
     valued = value_balances(books.read(BALANCES), books.read(RATES))
     return join_currency(valued, books.read(CURRENCIES), "on_date").select(
-        "on_date", "account_rk", "currency_rk", "code_iso_char", "balance_out", "rate", "rate_missing", "balance_out_rub"
+        *BALANCES.key, "currency_rk", "code_iso_char", "balance_out", "rate", "rate_missing", "balance_out_rub"
     )
 
 
@@ -227,7 +228,7 @@ def open_item_ageing(spark: SparkSession, path: str, period: Period = DEFAULT_QU
 
     age = F.datediff(date_literal(period.end), "on_date")
     bands = (
-        sum_money(F.when(age >= youngest if oldest is None else age.between(youngest, oldest), F.col("open"))).alias(name)
+        sum_money(F.when(age.between(youngest, oldest), F.col("open"))).alias(name)
         for name, (youngest, oldest) in AGE_BANDS.items()
     )
     return items.groupBy("account_rk").agg(
@@ -249,7 +250,11 @@ def account_statements(spark: SparkSession, path: str, period: Period = DEFAULT_
     )
     # The opening balance goes through the running total as a line that isn't counted or shown.
     opening = _opening(books, period).select(
-        "account_rk", "on_date", F.lit(0).alias("id"), F.lit(False).alias("is_credit"), F.col("balance_out").alias("move")
+        "account_rk",
+        "on_date",
+        F.lit(0).alias("id"),
+        F.lit(False).alias("is_credit"),
+        F.col("balance_out").alias("move"),
     )
     statements = running_totals(
         lines.unionByName(opening, allowMissingColumns=True),

@@ -23,7 +23,8 @@ SUPPLIED_BALANCES_IN_ROUBLES = statement(
     f"""SELECT on_date, account_rk, currency_rk, code_iso_char, {amount("b.balance_out")} AS balance_out,
            coalesce(r.rate, 1)::DECIMAL(14,8) AS rate, r.rate IS NULL AS rate_missing,
            {roubles(amount("b.balance_out"), "r.rate")} AS balance_out_rub
-    FROM ft_balance_f b LEFT JOIN rate_on r USING (on_date, currency_rk) LEFT JOIN currency_on USING (on_date, currency_rk)""",
+    FROM ft_balance_f b LEFT JOIN rate_on r USING (on_date, currency_rk)
+    LEFT JOIN currency_on USING (on_date, currency_rk)""",
 )
 
 BALANCE_RECONCILIATION = statement(
@@ -66,7 +67,8 @@ AVERAGE_DAILY_BALANCE = statement(
                max(balance_out) AS max_balance, arg_max(balance_out, on_date) AS last_balance
         FROM rolled GROUP BY ALL)""",
     """SELECT account_rk, month_start, n_days,
-           ((sign(units) * ((2 * abs(units) + n_days) // (2 * n_days)))::DECIMAL(23,0) * 0.00000001)::DECIMAL(23,8) AS avg_balance,
+           ((sign(units) * ((2 * abs(units) + n_days) // (2 * n_days)))::DECIMAL(23,0)
+            * 0.00000001)::DECIMAL(23,8) AS avg_balance,
            min_balance, max_balance, last_balance
     FROM monthly""",
 )
@@ -96,7 +98,8 @@ CURRENCY_POSITION = statement(
 OPEN_ITEM_AGEING = statement(
     VALUED_LEGS,
     SEED,
-    "covered AS (SELECT account_rk, char_type FROM account_on WHERE on_date = DATE '2018-03-31' AND char_type IN ('А', 'П'))",
+    """covered AS (SELECT account_rk, char_type FROM account_on
+        WHERE on_date = DATE '2018-03-31' AND char_type IN ('А', 'П'))""",
     f"""movements AS (
         SELECT account_rk, on_date, balance_out AS movement FROM seed JOIN covered USING (account_rk)
         UNION ALL SELECT account_rk, on_date, {signed("char_type", "if(side = 'debit', amount, -amount)")}
@@ -107,7 +110,8 @@ OPEN_ITEM_AGEING = statement(
             + sum(least(movement, 0)) OVER (PARTITION BY account_rk)) AS unsettled
         FROM movements)""",
     f"""SELECT account_rk, {total("unsettled")} AS open_amount, {total("unsettled", "age <= 7")} AS age_0_7,
-           {total("unsettled", "age BETWEEN 8 AND 30")} AS age_8_30, {total("unsettled", "age BETWEEN 31 AND 60")} AS age_31_60,
+           {total("unsettled", "age BETWEEN 8 AND 30")} AS age_8_30,
+           {total("unsettled", "age BETWEEN 31 AND 60")} AS age_31_60,
            {total("unsettled", "age > 60")} AS age_61_plus, min(on_date) AS oldest_date
     FROM items WHERE unsettled > 0 GROUP BY account_rk""",
 )
@@ -115,7 +119,8 @@ OPEN_ITEM_AGEING = statement(
 ACCOUNT_STATEMENTS = statement(
     VALUED_LEGS,
     SEED,
-    f"""SELECT account_rk, row_number() OVER in_order AS line_no, l.on_date AS oper_date, id, side, other_account_rk, amount,
+    f"""SELECT account_rk, row_number() OVER in_order AS line_no, l.on_date AS oper_date, id, side, other_account_rk,
+           amount,
            (coalesce(balance_out, 0) + sum({signed("char_type", "if(side = 'debit', amount, -amount)")}) OVER in_order
            )::DECIMAL(23,8) AS balance_after
     FROM valued_legs l LEFT JOIN seed USING (account_rk) WHERE l.on_date {QUARTER}

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.operators import inference
 from ledgermill.operators.validation import OMITTED
 from ledgermill.plans.writes import stage_quarantine
-from ledgermill.schemas import DETAIL_TABLES
+from ledgermill.schemas import DETAIL_TABLES, TableSpec
 from ledgermill.sources.csv_files import SEPARATOR, CsvFolder, header_checks
 from ledgermill.sources.warehouse import Warehouse
 
@@ -18,7 +18,7 @@ _COLUMN = ("file_path", "field_no", "column_name")
 def route_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each CSV file's target table, encoding and number of data rows, and how its header fits the table."""
 
-    def fit(spec):
+    def fit(spec: TableSpec) -> Column:
         checks = header_checks(spec)
         found = F.struct(
             F.lit(spec.name).alias("table_name"),
@@ -29,9 +29,8 @@ def route_csv_files(spark: SparkSession, folder: str) -> DataFrame:
         return F.when(F.col("table_name") == spec.name, found)
 
     files = CsvFolder.read(spark, folder).files().withColumn("fit", F.coalesce(*map(fit, DETAIL_TABLES)))
-    return files.select(
-        "file_path", "fit.table_name", "encoding", "n_rows", "fit.omitted_columns", "fit.unknown_columns", "fit.header_ok"
-    )
+    header_fit = ("fit.omitted_columns", "fit.unknown_columns", "fit.header_ok")
+    return files.select("file_path", "fit.table_name", "encoding", "n_rows", *header_fit)
 
 
 def scan_csv_files(spark: SparkSession, folder: str, quarantine_in: Warehouse | None = None) -> DataFrame:

@@ -7,15 +7,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermill.functions import date_literal, signed_by_type, sum_money, to_money
+from ledgermill.functions import in_period, signed_by_type, sum_money, to_money
 from ledgermill.operators.balances import balance_spans, seed_balances, spans_on_days
 from ledgermill.operators.form101 import balance_days, f101_accounts, f101_report, place_in_chart
 from ledgermill.operators.lookups import CHART_HIERARCHY
 from ledgermill.operators.merge import upsert_by_key
-from ledgermill.operators.turnover import turnover_mart
+from ledgermill.operators.turnover import add_turnovers, daily_turnover, value_turnover
 from ledgermill.operators.validation import good_rows, validate_feed
 from ledgermill.periods import DEFAULT_MONTH, DEFAULT_QUARTER, Period
 from ledgermill.schemas import (
@@ -36,14 +36,14 @@ _TOTALS = [f"{figure}_total" for figure in F101_FIGURES]
 
 
 def report_marts(
-    books: Books, periods: Sequence[Period], postings: DataFrame | None = None, supplied: DataFrame | None = None
+    books: Books, periods: Sequence[Period], daily: DataFrame | None = None, supplied: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """The balance and turnover rows that ``periods`` need, optionally from other postings and openings."""
+    """The balance and turnover rows that ``periods`` need, optionally from other daily sums and openings."""
     span = Period.covering(periods)
     accounts, rates = books.read(ACCOUNTS), books.read(RATES)
-    postings = books.read(POSTINGS, span) if postings is None else postings
+    daily = daily_turnover(books.read(POSTINGS, span)) if daily is None else daily
     supplied = books.read(BALANCES, [span.opening_date]) if supplied is None else supplied
-    turnover = turnover_mart(postings, accounts, rates, span)
+    turnover = value_turnover(daily, accounts, rates, span)
     opening = seed_balances(supplied, rates, span.opening_date)
     rolled = spans_on_days(balance_spans(opening, turnover, accounts, span), balance_days(periods))
     return opening.unionByName(rolled.select(*BALANCE_MART.columns)), turnover
@@ -99,7 +99,7 @@ def f101_control_breaks(spark: SparkSession, path: str, period: Period = DEFAULT
     opening, debit, credit, closing = (F.col(name) for name in _TOTALS)
     expected_closing = to_money(opening + signed_by_type(F.col("characteristic"), debit - credit))
 
-    def term(month, control: str, expected=None, actual=None):
+    def term(month: Column, control: str, expected: Column | None = None, actual: Column | None = None) -> Column:
         values = {"from_date": month, "control": control, "expected": expected, "actual": actual}
         return F.struct(*(F.lit(value).alias(name) for name, value in values.items()))
 
@@ -108,7 +108,7 @@ def f101_control_breaks(spark: SparkSession, path: str, period: Period = DEFAULT
         term(F.col("from_date"), "continuity", actual=opening),
         term(F.date_add("to_date", 1), "continuity", expected=closing),
     )
-    has_both_months = (F.col("from_date") > date_literal(period.start)) & (F.col("from_date") <= date_literal(period.end))
+    has_both_months = in_period(F.col("from_date"), period) & in_period(F.date_sub("from_date", 1), period)
     controls = (
         _report(open_books(spark, path), period.months())
         .select("ledger_account", "characteristic", F.inline(terms))
@@ -132,7 +132,7 @@ def f101_restatement(
     restated = _report(
         books,
         [period],
-        postings=books.read(POSTINGS, period).unionByName(late.select(*POSTINGS.columns)),
+        daily=add_turnovers(daily_turnover(books.read(POSTINGS, period)), daily_turnover(late, period)),
         supplied=upsert_by_key(books.read(BALANCES, [period.opening_date]), corrected, BALANCES),
     )
     group = ["ledger_account", "characteristic"]

@@ -63,6 +63,7 @@ F101_RESTATEMENT = statement(
     f"old AS (UNPIVOT ({FORM_101}) ON {_MEASURES} INTO NAME measure VALUE old_value)",
     f"""new AS (UNPIVOT {on_other_tables(FORM_101, ft_posting_f="all_postings", ft_balance_f="upserted")}
         ON {_MEASURES} INTO NAME measure VALUE new_value)""",
-    """SELECT ledger_account, characteristic, measure, old_value, new_value, (new_value - old_value)::DECIMAL(23,8) AS difference
+    """SELECT ledger_account, characteristic, measure, old_value, new_value,
+           (new_value - old_value)::DECIMAL(23,8) AS difference
     FROM old JOIN new USING (ledger_account, characteristic, measure) WHERE old_value <> new_value""",
 )

@@ -3,7 +3,8 @@
 from ledgermill.operators.rules_sql import CURRENCY_ON, VALUED_LEGS, money, statement, total
 
 _ROUNDED = f"""rounded AS (
-    SELECT * REPLACE ({money("credit_amount")} AS credit_amount, {money("debet_amount")} AS debet_amount) FROM ft_posting_f)"""
+    SELECT * REPLACE ({money("credit_amount")} AS credit_amount, {money("debet_amount")} AS debet_amount)
+    FROM ft_posting_f)"""
 _BOTH_LEGS = "valued_legs d JOIN valued_legs c ON d.id = c.id AND d.side = 'debit' AND c.side = 'credit'"
 
 ENRICHED_POSTING_LEGS = statement(
@@ -33,7 +34,8 @@ UNBALANCED_POSTINGS = statement(
     """SELECT id, oper_date,
            CASE WHEN (debet_amount IS NULL) <> (credit_amount IS NULL) THEN 'one_sided'
                 WHEN one_currency AND debet_amount <> credit_amount THEN 'same_currency'
-                WHEN NOT one_currency AND abs(debet_rub - credit_rub) > greatest(1, 0.01 * abs(debet_rub), 0.01 * abs(credit_rub))
+                WHEN NOT one_currency AND abs(debet_rub - credit_rub) > greatest(1, 0.01 * abs(debet_rub),
+                    0.01 * abs(credit_rub))
                 THEN 'cross_currency' END AS reason,
            debet_rub, credit_rub
     FROM compared WHERE reason IS NOT NULL""",
@@ -41,8 +43,10 @@ UNBALANCED_POSTINGS = statement(
 
 DUPLICATE_POSTINGS = statement(
     _ROUNDED,
-    """SELECT id, min(id) OVER copies AS original_id, row_number() OVER copies - 1 AS copy_no, * EXCLUDE (id) FROM rounded
-    WINDOW copies AS (PARTITION BY oper_date, credit_account_rk, debet_account_rk, credit_amount, debet_amount ORDER BY id)
+    """SELECT id, min(id) OVER copies AS original_id, row_number() OVER copies - 1 AS copy_no, * EXCLUDE (id)
+    FROM rounded
+    WINDOW copies AS (PARTITION BY oper_date, credit_account_rk, debet_account_rk, credit_amount, debet_amount
+        ORDER BY id)
     QUALIFY copy_no > 0""",
 )
 
@@ -50,7 +54,8 @@ REVERSAL_PAIRS = statement(
     _ROUNDED,
     """ranked AS (
         SELECT *, row_number() OVER (
-            PARTITION BY credit_account_rk, debet_account_rk, credit_amount, debet_amount ORDER BY oper_date, id) AS place
+            PARTITION BY credit_account_rk, debet_account_rk, credit_amount, debet_amount
+                ORDER BY oper_date, id) AS place
         FROM rounded WHERE credit_account_rk <> debet_account_rk AND credit_amount > 0 AND debet_amount > 0)""",
     """SELECT a.id, b.id AS reversal_id, a.oper_date, a.debet_account_rk, a.credit_account_rk, a.debet_amount,
            (b.oper_date - a.oper_date)::INT AS days_between
@@ -62,7 +67,8 @@ REVERSAL_PAIRS = statement(
 
 BACKDATED_POSTINGS = statement(
     """entered AS (
-        SELECT id, oper_date, max(oper_date) OVER (ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS book_date
+        SELECT id, oper_date, max(oper_date) OVER (ORDER BY id
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS book_date
         FROM ft_posting_f)""",
     """SELECT *, (book_date - oper_date)::INT AS days_late, last_day(book_date) <> last_day(oper_date) AS earlier_month
     FROM entered WHERE oper_date < book_date""",

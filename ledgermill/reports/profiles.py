@@ -43,8 +43,8 @@ def approx_active_accounts(spark: SparkSession, path: str) -> DataFrame:
 def approx_amount_quantiles(spark: SparkSession, path: str) -> DataFrame:
     """The typical and extreme debit amounts per month and currency, for setting thresholds."""
     books = open_books(spark, path)
-    amounts = books.read(POSTINGS).where(F.isnotnull("debet_amount"))
-    known = join_account_version(amounts, books.read(ACCOUNTS), "oper_date", ["currency_rk"], prefix="debet_", how="inner")
+    amounts, accounts = books.read(POSTINGS).where(F.isnotnull("debet_amount")), books.read(ACCOUNTS)
+    known = join_account_version(amounts, accounts, "oper_date", ["currency_rk"], prefix="debet_", how="inner")
     quantiles = F.percentile_approx("debet_amount", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return known.groupBy(
         month_start(F.col("oper_date")).alias("month_start"), F.col("debet_currency_rk").alias("currency_rk")
@@ -72,7 +72,8 @@ def profile_table(rows: DataFrame, spec: TableSpec) -> DataFrame:
                 F.hll_sketch_estimate(sketch).alias("n_distinct"),
             )
         )
-    return rows.agg(F.array(*columns).alias("columns")).select(F.lit(spec.name).alias("table_name"), F.inline("columns"))
+    profile = rows.agg(F.array(*columns).alias("columns"))
+    return profile.select(F.lit(spec.name).alias("table_name"), F.inline("columns"))
 
 
 def profile_detail_tables(spark: SparkSession, path: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 RUN_SUMMARY = """
 WITH steps AS (
-    SELECT *, regexp_extract(message, '^run=([0-9]{1,18}) table=([a-z0-9_]+) step=([a-z]+)', ['run', 'name', 'step']) AS m
+    SELECT *, regexp_extract(message, '^run=([0-9]{1,18}) table=([a-z0-9_]+) step=([a-z]+)',
+           ['run', 'name', 'step']) AS m
     FROM etl_log)
 SELECT m.run::BIGINT AS run_id, m.name AS table_name, count(*) AS n_messages,
        count(*) FILTER (m.step = 'start') AS n_attempts,

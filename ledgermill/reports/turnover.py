@@ -59,7 +59,6 @@ def top_accounts_by_turnover(spark: SparkSession, path: str, places: int = 10) -
             "account_rk",
         )
         .agg(sum_money(F.col("debet_amount_rub") + F.col("credit_amount_rub")).alias("turnover_rub"))
-        .where(F.isnotnull("month_start") & F.isnotnull("ledger_account"))
     )
     group = ["month_start", "ledger_account"]
     # Kept apart from the totals, the ranking lets every task send on only its own best rows.

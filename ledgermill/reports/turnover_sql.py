@@ -20,16 +20,20 @@ TOP_ACCOUNTS_BY_TURNOVER = statement(
                {total("debet_amount_rub + credit_amount_rub")} AS turnover_rub
         FROM turnover JOIN account_on USING (on_date, account_rk) GROUP BY ALL)""",
     """SELECT month_start, ledger_account,
-           (row_number() OVER (PARTITION BY month_start, ledger_account ORDER BY turnover_rub DESC, account_rk))::INT AS place,
+           (row_number() OVER (PARTITION BY month_start, ledger_account
+               ORDER BY turnover_rub DESC, account_rk))::INT AS place,
            account_rk, turnover_rub,
-           turnover_rub::DOUBLE / nullif(sum(turnover_rub) OVER (PARTITION BY month_start, ledger_account), 0)::DOUBLE AS share
+           turnover_rub::DOUBLE / nullif(sum(turnover_rub) OVER (PARTITION BY month_start, ledger_account),
+           0)::DOUBLE AS share
     FROM monthly QUALIFY place <= 10""",
 )
 
 TURNOVER_SPIKES = statement(
     LEGS,
-    f"debits AS (SELECT account_rk, on_date, {total('amount')} AS debet_amount FROM legs WHERE side = 'debit' GROUP BY ALL)",
-    f"""SELECT d.account_rk, d.on_date, d.debet_amount, count(*)::INT AS prior_days, {total("h.debet_amount")} AS prior_amount
+    f"""debits AS (SELECT account_rk, on_date, {total('amount')} AS debet_amount FROM legs WHERE side = 'debit'
+        GROUP BY ALL)""",
+    f"""SELECT d.account_rk, d.on_date, d.debet_amount, count(*)::INT AS prior_days,
+           {total("h.debet_amount")} AS prior_amount
     FROM debits d JOIN debits h ON h.account_rk = d.account_rk AND h.on_date BETWEEN d.on_date - 30 AND d.on_date - 1
     GROUP BY ALL HAVING prior_days >= 5 AND prior_amount > 0 AND d.debet_amount * prior_days > 10 * prior_amount""",
 )

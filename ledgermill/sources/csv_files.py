@@ -134,11 +134,13 @@ class CsvFolder:
         return cls(lines, splits, separator)
 
     def files(self) -> DataFrame:
-        """One row per file. ``table_name`` is its name in lower case, without the ending."""
+        """One row per file, with its ``file_path``, ``encoding``, ``header`` and ``n_rows``.
+
+        ``table_name`` is its name in lower case without the ending, and ``file_no`` its rank among
+        the files of that name. ``n_bytes``, ``modified_at`` and ``fingerprint`` serve to know it again.
+        """
         first_splits = self.splits.where(F.col("lines_before") == 0)
-        return first_splits.select(
-            "file_path", "table_name", "file_no", "encoding", "header", "n_rows", "n_bytes", "modified_at", "fingerprint"
-        )
+        return first_splits.drop("uri", "split", "first_place", "lines_before", "table_lines_before")
 
     def where(self, condition: Column) -> CsvFolder:
         """Only the files that meet ``condition``, which may use the columns of :meth:`files`."""
@@ -200,10 +202,11 @@ class CsvFolder:
             self.separator,
         )
         layout_fault = F.when(~F.col("header_ok"), BAD_HEADER).when(F.size("fields") != F.size("header"), FIELD_COUNT)
-        keep = ["file_path", "line_no", "seq", "line", OMITTED, layout_fault.alias("layout_fault")]
+        keep = ["file_path", "file_no", "line_no", "seq", "line", OMITTED, layout_fault.alias("layout_fault")]
         reason = F.coalesce("layout_fault", "reason")
         return validate(own.text_rows(spec.columns, keep), spec).select(
             *spec.columns,
+            "file_no",
             "seq",
             OMITTED,
             F.col("file_path").alias("source"),

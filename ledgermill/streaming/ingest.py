@@ -10,7 +10,7 @@ from ledgermill.operators.merge import latest_per_key
 from ledgermill.operators.validation import bad_rows, fault_column, good_rows, validate_feed
 from ledgermill.plans.writes import distinct_days, side_by_side, stage_quarantine, stage_upsert
 from ledgermill.schemas import BALANCE_FEED, BALANCES, POSTING_FEED
-from ledgermill.sources.scratch import cached
+from ledgermill.sources.scratch import materialize
 from ledgermill.sources.warehouse import Change, Warehouse
 from ledgermill.streaming.runner import first_arrivals, start_stream
 from ledgermill.streaming.tables import ACCEPTED_POSTINGS, BALANCE_SEQS, REJECTED_POSTINGS
@@ -27,11 +27,12 @@ def stream_posting_ingest(warehouse: Warehouse, feed: DataFrame, every: str | No
         fresh = first_arrivals(warehouse, batch, [ACCEPTED_POSTINGS, REJECTED_POSTINGS])
         faults = (F.concat(F.lit(f"{name}:"), fault_column(name)) for name in POSTING_FEED.text_columns)
         typed = validate_feed(fresh, POSTING_FEED).withColumn("errors", F.concat_ws(",", *faults))
-        with cached(typed.select(*REJECTED_POSTINGS.columns, "reason")) as checked:
-            return [
-                warehouse.stage(ACCEPTED_POSTINGS, good_rows(checked)),
-                warehouse.stage(REJECTED_POSTINGS, bad_rows(checked)),
-            ]
+        checked = materialize(typed.select(*REJECTED_POSTINGS.columns, "reason"), "checked-rows")
+        return side_by_side(
+            warehouse,
+            lambda: warehouse.stage(ACCEPTED_POSTINGS, good_rows(checked)),
+            lambda: warehouse.stage(REJECTED_POSTINGS, bad_rows(checked)),
+        )
 
     return start_stream(warehouse, "posting_ingest", feed, stage, every)
 
@@ -47,18 +48,18 @@ def stream_balance_upserts(warehouse: Warehouse, feed: DataFrame, every: str | N
     key = list(BALANCES.key)
 
     def stage(batch: DataFrame) -> list[Change]:
-        with cached(validate_feed(batch, BALANCE_FEED)) as checked:
-            good = good_rows(checked).select(*BALANCES.columns, "seq")
-            applied = warehouse.read(BALANCE_SEQS, distinct_days(good, "on_date"))
-            compared = latest_per_key(good, key, ["seq"]).join(applied, key, "left")
-            is_newer = F.isnull("last_seq") | (F.col("seq") > F.col("last_seq"))
-            with cached(compared.where(is_newer).withColumn("last_seq", F.col("seq"))) as newer:
-                return side_by_side(
-                    warehouse,
-                    lambda: stage_upsert(warehouse, BALANCES, newer),
-                    lambda: stage_upsert(warehouse, BALANCE_SEQS, newer),
-                    lambda: stage_quarantine(warehouse, checked, BALANCES),
-                )
+        checked = materialize(validate_feed(batch, BALANCE_FEED).drop("delivered"), "checked-rows")
+        good = good_rows(checked).select(*BALANCES.columns, "seq")
+        applied = warehouse.read(BALANCE_SEQS, distinct_days(good, "on_date"))
+        compared = latest_per_key(good, key, ["seq"]).join(applied, key, "left")
+        is_newer = F.isnull("last_seq") | (F.col("seq") > F.col("last_seq"))
+        newer = materialize(compared.where(is_newer).withColumn("last_seq", F.col("seq")), "newer-balances")
+        return side_by_side(
+            warehouse,
+            lambda: stage_upsert(warehouse, BALANCES, newer),
+            lambda: stage_upsert(warehouse, BALANCE_SEQS, newer),
+            lambda: stage_quarantine(warehouse, checked, BALANCES),
+        )
 
     return start_stream(warehouse, "balance_upserts", feed, stage, every)
 

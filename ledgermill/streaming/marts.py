@@ -12,7 +12,7 @@ from ledgermill.functions import ASSET, LIABILITY, date_literal, month_start, si
 from ledgermill.operators.balances import supplied_balances
 from ledgermill.operators.form101 import classify_accounts, split_by_currency
 from ledgermill.operators.lookups import join_account_version
-from ledgermill.operators.turnover import daily_turnover, value_turnover
+from ledgermill.operators.turnover import add_turnovers, daily_turnover, value_turnover
 from ledgermill.periods import Period
 from ledgermill.plans.writes import distinct_days
 from ledgermill.schemas import ACCOUNTS, BALANCES, RATES, TURNOVER_MART
@@ -32,19 +32,13 @@ def stream_turnover_mart(
     the postings fall into batches. With ``f101_turnovers``, which must be set from the stream's
     first batch on, the monthly turnover columns of Form 101 are kept current too.
     """
-    amounts = ("credit_amount", "debet_amount")
 
     def stage(batch: DataFrame) -> list[Change]:
         days = distinct_days(batch, "oper_date")
         if not days:
             return []
         before = warehouse.read(TURNOVER_MART, days)
-        totals = (
-            daily_turnover(batch)
-            .unionByName(before, allowMissingColumns=True)
-            .groupBy(*TURNOVER_MART.key)
-            .agg(*(sum_money(F.col(name)).alias(name) for name in amounts))
-        )
+        totals = add_turnovers(before, daily_turnover(batch))
         valued = value_turnover(totals, warehouse.read(ACCOUNTS), warehouse.read(RATES), Period(days[0], days[-1]))
         turnover = warehouse.stage(TURNOVER_MART, valued, days)
         if not f101_turnovers:

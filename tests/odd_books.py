@@ -84,25 +84,28 @@ def _feed(random: Random, make_row, count: int) -> list[tuple]:
 
 def _log_entry(random: Random, number: int) -> tuple:
     step = f"run={random.choice(['7', '07', '8', '9' * 19])} table={random.choice(['a_1', 'b', 'C'])} step="
-    message = random.choice([step + random.choice(["start", "done", "failed\ntrace", "read rows=4"])] * 4 + [None, "x\n" + step])
+    step_message = step + random.choice(["start", "done", "failed\ntrace", "read rows=4"])
+    message = random.choice([step_message] * 4 + [None, "x\n" + step])
     time = datetime(2018, 3, 25) + timedelta(minutes=15 * random.randrange(60), microseconds=random.choice([0, 0, 1]))
     return number, random.choice([time] * 9 + [None]), random.choice(["INFO", "ERROR", " error ", None]), message
 
 
+def _history(random: Random, account_rk: int) -> list[tuple]:
+    """Account 1 is both the busiest and the most often reissued."""
+    intervals = versions(random, 60 if account_rk == 1 else random.choice([1, 2, 3, 6]), open_ends=False)
+    if random.random() < 0.4:
+        intervals.append((date(2015, 1, 1), date.max))
+    states = [account_state(random), account_state(random)]
+    return [(*interval, account_rk, *random.choice(states)) for interval in intervals]
+
+
 def generate(seed: int) -> dict:
     random = Random(seed)
     ids = sorted(random.sample([*range(-50, 600), *range(2**16 - 99, 2**16 + 99), *range(2**45, 2**45 + 99)], 700))
-    counts = {account_rk: 60 if account_rk == 1 else random.choice([1, 2, 3, 6]) for account_rk in KNOWN_ACCOUNTS}
-    accounts = [
-        (*interval, account_rk, *random.choice(states))
-        for account_rk, count in counts.items()
-        for states in [[account_state(random), account_state(random)]]
-        for interval in versions(random, count, open_ends=False) + [(date(2015, 1, 1), date.max)] * (account_rk % 3 == 0)
-    ]
     return {
         POSTINGS: [(number, *posting(random)) for number in ids],
         BALANCES: list({row[:2]: row for row in (balance(random) for _ in range(120))}.values()),
-        ACCOUNTS: accounts,
+        ACCOUNTS: [row for account_rk in KNOWN_ACCOUNTS for row in _history(random, account_rk)],
         CURRENCIES: [
             (key, *interval, "036", random.choice(["AAA", "bbb", None]))
             for key in CURRENCY_KEYS[:3]

@@ -17,7 +17,12 @@ TABLES = {
         (jan(1), jan(31), 4, "30110810000000000004", "А", ROUBLE, "643"),
     ],
     # Account 4 has no opening balance, and account 9 does not exist.
-    BALANCES: [(jan(0), 1, ROUBLE, 1000.0), (jan(0), 2, ROUBLE, 1570.0), (jan(0), 3, DOLLAR, 10.0), (jan(0), 9, ROUBLE, 77.0)],
+    BALANCES: [
+        (jan(0), 1, ROUBLE, 1000.0),
+        (jan(0), 2, ROUBLE, 1570.0),
+        (jan(0), 3, DOLLAR, 10.0),
+        (jan(0), 9, ROUBLE, 77.0),
+    ],
     POSTINGS: [
         (1, jan(9), 2, 1, 200.0, 200.0),
         (2, jan(9), 2, 1, 200.0, 200.0),
@@ -26,7 +31,9 @@ TABLES = {
     ],
     RATES: [(jan(-1), jan(9), DOLLAR, 57.0, "840"), (jan(10), None, DOLLAR, 58.5, "840")],
     CURRENCIES: [(ROUBLE, date(2017, 1, 1), None, "643", "RUB"), (DOLLAR, date(2017, 1, 1), None, "840", "USD")],
-    CHART: [{"chapter": "А", "ledger_account": number, "start_date": date(2008, 1, 1)} for number in (30102, 30110, 30111)],
+    CHART: [
+        {"chapter": "А", "ledger_account": number, "start_date": date(2008, 1, 1)} for number in (30102, 30110, 30111)
+    ],
 }
 
 TURNOVERS = [

@@ -35,7 +35,10 @@ def test_feeds_and_streams(bank, tmp_path):
 
 @pytest.mark.parametrize(
     "arguments, complaint",
-    [(["report", "orphan_facts", "--period", "2018-01"], "period"), (["marts", "2018-03"], "no balances for 2018-02-28")],
+    [
+        (["report", "orphan_facts", "--period", "2018-01"], "period"),
+        (["marts", "2018-03"], "no balances for 2018-02-28"),
+    ],
 )
 def test_mistakes_are_explained(bank, arguments, complaint):
     with pytest.raises(SystemExit, match=complaint):

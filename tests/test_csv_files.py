@@ -22,12 +22,13 @@ def test_the_plain_scan_refuses_a_torn_row(spark, tmp_path):
 
 def test_files_are_routed_by_name_in_any_case(spark, tmp_path):
     names = ["x y+%/FT_BALANCE_F.CSV", "ft_balance_f.csv.bak", "old_ft_balance_f.csv", "notes.txt"]
-    routed = dict(rows_of(route_files(spark, write_files(tmp_path, dict.fromkeys(names, "A"))), "file_path", "table_name"))
+    folder = write_files(tmp_path, dict.fromkeys(names, "A"))
+    routed = dict(rows_of(route_files(spark, folder), "file_path", "table_name"))
     assert routed == dict.fromkeys(names) | {names[0]: "ft_balance_f"}
 
 
 def test_one_bad_byte_makes_the_whole_file_latin(spark, tmp_path):
-    files = {"utf8.csv": "﻿NAME;N\r\nП;1\r\n", "latin.csv": b"n;name\n2;\xe9\n3;" + "П".encode()}
+    files = {"utf8.csv": "\ufeffNAME;N\r\nП;1\r\n", "latin.csv": b"n;name\n2;\xe9\n3;" + "П".encode()}
     assert rows_of(csv_scan_any_encoding(spark, write_files(tmp_path, files)), "n", "name") == [
         ("1", "П"),
         ("2", "é"),
@@ -69,7 +70,7 @@ def test_torn_rows_are_set_aside(spark, warehouse, tmp_path):
 
 def test_decimals_are_written_in_full(spark, tmp_path):
     amounts = ["0.00000000", "-0.00000001", "-12.50000000", "999999999999999.99999999"]
-    rows = frame(spark, "name string, amount decimal(23,8)", [(' a"b ', Decimal(text)) for text in amounts] + [("c", None)])
-    write_csv(rows, str(tmp_path / "out"))
+    rows = [(' a"b ', Decimal(text)) for text in amounts] + [("c", None)]
+    write_csv(frame(spark, "name string, amount decimal(23,8)", rows), str(tmp_path / "out"))
     lines = {line for file in (tmp_path / "out").glob("*.csv") for line in file.read_text().splitlines()}
     assert lines == {"NAME;AMOUNT", "c;", *(f' a"b ;{text}' for text in amounts)}

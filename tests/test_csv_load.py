@@ -20,8 +20,8 @@ BALANCE_FILES = {
 
 
 def test_a_bad_row_fails_its_file_but_not_the_later_ones(warehouse, tmp_path):
-    summary = plans.load_csv_folder(warehouse, write_files(tmp_path / "in", BALANCE_FILES), [BALANCES, CURRENCIES])
-    assert rows_of(summary) == [("ft_balance_f", 2, 2, 5, 2, 1), ("md_currency_d", 0, 0, 0, 0, 0)]
+    load = plans.load_csv_folder(warehouse, write_files(tmp_path / "in", BALANCE_FILES), [BALANCES, CURRENCIES])
+    assert rows_of(load.summary()) == [("ft_balance_f", 2, 2, 5, 2, 1), ("md_currency_d", 0, 0, 0, 0, 0)]
     assert rows_of(warehouse.read(BALANCES)) == [(jan(1), 1, 35, None)]
     assert "file=2/ft_balance_f.csv first=line_3:on_date:unreadable" in logged(warehouse, "ERROR")
     assert "file=4/ft_balance_f.csv first=bad_header" in logged(warehouse, "ERROR")
@@ -81,4 +81,5 @@ def test_an_empty_folder_loads_nothing_and_a_missing_one_is_logged(warehouse, tm
         plans.load_csv_folder(warehouse, str(tmp_path / "in"), [BALANCES])
     assert "step=failed" in logged(warehouse, "ERROR")
     (tmp_path / "in").mkdir()
-    assert rows_of(plans.load_csv_folder(warehouse, str(tmp_path / "in"), [BALANCES])) == [("ft_balance_f", 0, 0, 0, 0, 0)]
+    load = plans.load_csv_folder(warehouse, str(tmp_path / "in"), [BALANCES])
+    assert rows_of(load.summary()) == [("ft_balance_f", 0, 0, 0, 0, 0)]

@@ -12,12 +12,16 @@ from tests.helpers import Crash, Crashing, frame, jan, logged, rows_of, write_fi
 
 NOON = datetime(2018, 2, 1, 12)
 BALANCE_ROWS = [(1, NOON, "31.12.2017", "1", "34", "5"), (2, NOON, "31.12.2017", "1", None, "6,5")]
-POSTING_ROWS = [(seq, NOON, day, "1", "2", "5", "") for seq, day in ((9, "12.01.2018"), (9, "12.01.2018"), (8, "x"), (3, "13.01.2018"))]
+POSTING_ROWS = [
+    (seq, NOON, day, "1", "2", "5", "")
+    for seq, day in ((9, "12.01.2018"), (9, "12.01.2018"), (8, "x"), (3, "13.01.2018"))
+]
 
 
 def test_a_newer_bad_row_does_not_displace_a_good_one(spark, bank):
     result = plans.upsert_balances(bank, frame(spark, BALANCE_FEED, BALANCE_ROWS))
-    assert rows_of(result.drop("action")) == rows_of(bank.read(BALANCES)) == [(jan(0), 1, 34, 5.0), *small_bank.TABLES[BALANCES][1:]]
+    expected = [(jan(0), 1, 34, 5.0), *small_bank.TABLES[BALANCES][1:]]
+    assert rows_of(result.drop("action")) == rows_of(bank.read(BALANCES)) == expected
     assert "inserted=0 updated=1 unchanged=0 kept=3" in logged(bank)
     (rejected,) = bank.read(QUARANTINE).collect()
     assert (rejected.source, rejected.position, rejected.column_name) == ("balance_feed", 2, "balance_out")
@@ -25,8 +29,10 @@ def test_a_newer_bad_row_does_not_displace_a_good_one(spark, bank):
 
 
 def test_a_new_version_closes_the_one_before(spark, bank):
-    plans.merge_account_history(bank, frame(spark, ACCOUNT_FEED, [(1, NOON, "15.01.2018", "31.12.2099", "1", "40817", "П ", "34", "643")]))
-    assert rows_of(bank.read(ACCOUNTS).where("account_rk = 1"), "data_actual_end_date", "char_type")[0] == (jan(14), "А")
+    successor = (1, NOON, "15.01.2018", "28.02.2018", "1", "40817", "П ", "34", "643")
+    plans.merge_account_history(bank, frame(spark, ACCOUNT_FEED, [successor]))
+    history = bank.read(ACCOUNTS).where("account_rk = 1")
+    assert rows_of(history, "data_actual_end_date", "char_type") == [(jan(14), "А"), (jan(59), "П")]
 
 
 def test_appended_postings_are_numbered_by_seq_and_bad_ones_use_no_id(spark, bank):
@@ -36,7 +42,8 @@ def test_appended_postings_are_numbered_by_seq_and_bad_ones_use_no_id(spark, ban
 
 
 @pytest.mark.parametrize(
-    "job, feed, rows", [(plans.reload_postings, POSTING_FEED, POSTING_ROWS), (plans.upsert_balances, BALANCE_FEED, BALANCE_ROWS)]
+    "job, feed, rows",
+    [(plans.reload_postings, POSTING_FEED, POSTING_ROWS), (plans.upsert_balances, BALANCE_FEED, BALANCE_ROWS)],
 )
 def test_a_failed_job_changes_neither_table_nor_quarantine(spark, bank, job, feed, rows):
     with pytest.raises(Crash):

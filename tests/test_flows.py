@@ -77,7 +77,7 @@ def test_traced_funds(spark, books, payments):
         paid -= chain_ends
         for day, _, credit in chain_ends:
             endings[credit].append((day, hops))
-        chain_ends = {then for then in paid if any(then[1] == credit and then[0] >= day for day, _, credit in chain_ends)}
+        chain_ends = {then for then in paid for day, _, credit in chain_ends if then[1] == credit and then[0] >= day}
         hops += 1
     expected = [(account, *map(min, zip(*ends))) for account, ends in endings.items() if account not in UNREGISTERED]
     assert max(row[2] for row in expected) > 20

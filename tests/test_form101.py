@@ -12,7 +12,9 @@ from tests.small_bank import JANUARY, REPORT
 KEY_HEADER = "FROM_DATE;TO_DATE;CHAPTER;LEDGER_ACCOUNT;CHARACTERISTIC"
 # A made-up restatement: its last row has no chapter.
 RESTATEMENT = {
-    "dm_f101_round_f.csv": f"{KEY_HEADER};TURN_DEB_RUB;TURN_DEB_VAL\n01.01.2018;31.01.2018;А;30102;А;7;\n01.01.2018;31.01.2018;;1;А;1;1"
+    "dm_f101_round_f.csv": f"""{KEY_HEADER};TURN_DEB_RUB;TURN_DEB_VAL
+01.01.2018;31.01.2018;А;30102;А;7;
+01.01.2018;31.01.2018;;1;А;1;1"""
 }
 
 

@@ -59,7 +59,8 @@ def test_conversion_equals_exact_decimal_arithmetic(spark, pairs):
 
 
 def test_dates_are_read_only_in_the_two_forms(spark):
-    refused = ["31.02.2018", "7.3.2018", "30102", "0000-01-01", "2018-01-01 00:00", "2018-01-01\n", "01-01-2018", "", None]
+    refused = ["31.02.2018", "7.3.2018", "30102", "0000-01-01", "2018-01-01 00:00", "2018-01-01\n"]
+    refused += ["01-01-2018", "", None]
     accepted = {" 31.12.2017 ": date(2017, 12, 31), "0001-01-01": date.min, "31.12.9999": date.max}
     check(spark, parse_date, "string", accepted | dict.fromkeys(refused))
 

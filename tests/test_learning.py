@@ -23,7 +23,8 @@ def test_the_forecast_beats_the_daily_mean_on_the_held_out_month(spark, sample_b
 def test_the_forecast_does_not_look_at_the_month_it_predicts(spark, untidy_books, tmp_path):
     tables = odd_books.generate(seed=1)
     tables[POSTINGS] = [row for row in tables[POSTINGS] if row[1] < jan(60)]
-    with_march, without = (forecast_posting_volume(spark, path) for path in (untidy_books, write_extract(tmp_path, tables)))
+    with_march = forecast_posting_volume(spark, untidy_books)
+    without = forecast_posting_volume(spark, write_extract(tmp_path, tables))
     assert rows_of(with_march.drop("actual")) == rows_of(without.drop("actual")) != []
     assert set(rows_of(without, "actual")) == {(0,)}
 
@@ -83,9 +84,14 @@ def test_planted_oddities_score_highest_and_for_the_right_reason(spark):
         for payer in range(3)
         for _ in range(400)
     ]
-    planted = {"amount": (jan(9), 10, 0, 90_000.0), "day": (jan(14), 11, 1, 1000.0), "counterparty": (jan(9), 77, 2, 10_000.0)}
-    rows = [(n, day, credit, debit, amount, amount) for n, (day, credit, debit, amount) in enumerate([*planted.values(), *habitual])]
-    scored = score_postings(frame(spark, POSTINGS, rows), frame(spark, ACCOUNTS, []), frame(spark, RATES, [])).toPandas()
+    planted = {
+        "amount": (jan(9), 10, 0, 90_000.0),
+        "day": (jan(14), 11, 1, 1000.0),
+        "counterparty": (jan(9), 77, 2, 10_000.0),
+    }
+    rows = [(number, *row, row[-1]) for number, row in enumerate([*planted.values(), *habitual])]
+    no_accounts, no_rates = frame(spark, ACCOUNTS, []), frame(spark, RATES, [])
+    scored = score_postings(frame(spark, POSTINGS, rows), no_accounts, no_rates).toPandas()
     assert len(scored) == len(rows)
     assert sorted(scored.nlargest(3, "score")[["id", "reason"]].itertuples(index=False)) == list(enumerate(planted))
 

@@ -104,7 +104,8 @@ def test_late_postings_survive_a_stop_before_the_marts_are_rebuilt(spark, bank):
 def test_a_corrected_rate_rewrites_only_its_own_days(bank, tmp_path):
     plans.build_daily_marts(bank, JANUARY)
     before = set(bank.folders(TURNOVER_MART))
-    folder = write_files(tmp_path, {"md_exchange_rate_d.csv": "DATA_ACTUAL_DATE;CURRENCY_RK;REDUCED_COURCE\n10.01.2018;35;60"})
+    correction = "DATA_ACTUAL_DATE;CURRENCY_RK;REDUCED_COURCE\n10.01.2018;35;60"
+    folder = write_files(tmp_path, {"md_exchange_rate_d.csv": correction})
     assert rows_of(plans.reprice_after_rate_files(bank, folder)) == [(jan(10), 3, 58.5, 60, 234, 0, 240, 0)]
     assert rows_of(bank.read(TURNOVER_MART))[3] == (jan(10), 3, 4, 240, 0, 0)
     assert [folder[-10:] for folder in before & set(bank.folders(TURNOVER_MART))] == ["2018-01-09"]

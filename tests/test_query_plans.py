@@ -55,7 +55,7 @@ def test_the_top_accounts_are_picked_before_the_shuffle(spark, sample_books):
 
 def test_the_postings_of_a_busy_account_are_joined_by_several_tasks(spark, untidy_books):
     account = F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id"))
-    facts = spark.range(0, 90_000, numPartitions=8).select("id", account.alias("account_rk"), F.lit(jan(9)).alias("day"))
+    facts = spark.range(0, 90_000, numPartitions=8).withColumns({"account_rk": account, "day": F.lit(jan(9))})
     scaled_down = {
         "spark.sql.shuffle.partitions": "50",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",

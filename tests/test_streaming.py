@@ -80,7 +80,8 @@ def test_an_old_balance_that_comes_late_overwrites_nothing(deliver, bank):
 
 def test_lateness_is_counted_per_clock_hour(deliver, warehouse):
     late, early = posting(1, day="29.01.2018"), posting(2, NOON + HOUR - TICK, day="02.02.2018")
-    deliver(streaming.stream_feed_lateness, warehouse, POSTING_FEED, [posting(3, NOON + HOUR, debit=""), late], [late, early])
+    bad = posting(3, NOON + HOUR, debit="")
+    deliver(streaming.stream_feed_lateness, warehouse, POSTING_FEED, [bad, late], [late, early])
     assert rows_of(warehouse.read(tables.FEED_LATENESS)) == [(NOON, 2, 0, 1, 3), (NOON + HOUR, 1, 1, 0, None)]
 
 
@@ -97,7 +98,8 @@ def test_a_late_error_joins_two_incidents(deliver, warehouse):
     def error(number, time, message="table=a"):
         return number, time, " error", message
 
-    first = [error(2, NOON), error(3, NOON + HOUR), error(4, NOON + 1.5 * HOUR + TICK), error(5, NOON, None), error(6, None)]
+    first = [error(2, NOON), error(3, NOON + HOUR), error(4, NOON + 1.5 * HOUR + TICK)]
+    first += [error(5, NOON, message=None), error(6, time=None)]
     deliver(streaming.stream_log_incidents, warehouse, ETL_LOG, first, [error(1, NOON + HOUR / 2)])
     assert rows_of(warehouse.read(tables.LOG_INCIDENTS)) == [
         ("a", NOON, NOON + HOUR, 3, 1),

@@ -52,7 +52,8 @@ def test_widths_count_characters_and_forgive_blanks(spark):
 
 
 def test_the_first_fault_in_table_order_is_the_reason(spark):
-    rows = frame(spark, "balance_out string, account_rk string, on_date string", [("x", "", "2018-01-01"), ("1", "", "x")])
+    schema = "balance_out string, account_rk string, on_date string"
+    rows = frame(spark, schema, [("x", "", "2018-01-01"), ("1", "", "x")])
     assert rows_of(validate(rows, BALANCES), "column_name", "reason") == [
         ("account_rk", "missing"),
         ("on_date", "unreadable"),

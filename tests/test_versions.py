@@ -39,8 +39,8 @@ def test_spans_say_for_each_day_what_the_versions_say(spark, rates):
 def test_a_lookup_neither_drops_nor_repeats_a_fact(spark, rates, period):
     days = list(period or [*DAYS, date.min, date(2100, 1, 1), date.max])
     facts = [(day, currency) for day in days for currency in [*range(8), None]] * 2
-    found = join_exchange_rate(frame(spark, "day date, currency_rk bigint", facts), frame(spark, RATES, rates), "day", period)
-    found = found.collect()
+    dated = frame(spark, "day date, currency_rk bigint", facts)
+    found = join_exchange_rate(dated, frame(spark, RATES, rates), "day", period).collect()
     assert len(found) == len(facts)
     for day, currency, rate, missing in found:
         expected = rate_on(rates, currency, day)
@@ -62,7 +62,8 @@ def test_an_older_version_is_in_force_again_after_a_shorter_one(spark):
 def test_orphans_are_the_facts_outside_every_version(spark):
     accounts = frame(spark, ACCOUNTS, [(jan(2), jan(3), 1, "30102", "А", 34, "643")])
     facts = frame(spark, "day date, account_rk bigint", [*((jan(day), 1) for day in range(1, 5)), (jan(2), 2)])
-    assert rows_of(join_account_version(facts, accounts, "day", how="left_anti")) == [(jan(1), 1), (jan(2), 2), (jan(4), 1)]
+    orphans = join_account_version(facts, accounts, "day", how="left_anti")
+    assert rows_of(orphans) == [(jan(1), 1), (jan(2), 2), (jan(4), 1)]
     assert rows_of(join_account_version(facts, accounts, "day", how="inner"), "day") == [(jan(2),), (jan(3),)]
 
 

@@ -76,9 +76,9 @@ def test_compaction_merges_folders_and_reports_those_left_over(spark, filled):
     plans.compact_table(filled, BALANCES)
     assert (rows_of(filled.read(BALANCES)), len(filled.folders(BALANCES))) == (rows, 3)
 
-    unused = plans.unused_folders(filled, [BALANCES])
-    assert {folder for folder in folders if folder.startswith(tuple(unused))} == set(folders) - set(filled.folders(BALANCES))
-    assert not any(folder.startswith(tuple(unused)) for folder in filled.folders(BALANCES))
+    unused, in_use = tuple(plans.unused_folders(filled, [BALANCES])), set(filled.folders(BALANCES))
+    assert {folder for folder in folders if folder.startswith(unused)} == set(folders) - in_use
+    assert not any(folder.startswith(unused) for folder in in_use)
 
 
 def test_compacting_the_log_loses_no_message(warehouse):
