@@ -24,18 +24,17 @@ EDGES_PER_TASK = 500_000
 _PIECE = ["graph", "upstream", "downstream"]
 
 
-def strong_components(edges: DataFrame, edges_per_task: int | None = None) -> DataFrame:
+def strong_components(edges: DataFrame) -> DataFrame:
     """The nodes that lie on a circle: ``graph``, ``node``, ``component`` (its lowest node) and ``size``.
 
     ``edges`` has the columns ``graph``, ``src`` and ``dst``.
     """
-    limit = EDGES_PER_TASK if edges_per_task is None else edges_per_task
     links = edges.where(F.col("src") != F.col("dst")).select("graph", "src", "dst").distinct()
     pieces = materialize(links.withColumns({name: F.lit(0).cast("long") for name in _PIECE[1:]}), "circle-edges")
     members = []
     for level in count():
         sizes = pieces.groupBy(*_PIECE).count()
-        large, n_large = materialize_and_count(sizes.where(F.col("count") > limit), "circle-pieces")
+        large, n_large = materialize_and_count(sizes.where(F.col("count") > EDGES_PER_TASK), "circle-pieces")
         members.append(_solve_in_tasks(pieces.join(large, _PIECE, "left_anti")))
         if not n_large:
             break

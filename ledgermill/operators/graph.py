@@ -7,14 +7,11 @@ by an aggregate, which each task applies before the shuffle.
 
 from __future__ import annotations
 
-from datetime import date
-from functools import reduce
-from itertools import count
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.functions import date_literal
 from ledgermill.sources.scratch import cached, materialize, materialize_and_count, materialize_and_measure
 
 LINKS_PER_TASK = 1_000_000
@@ -28,25 +25,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     its shape, so even a long chain takes logarithmically many iterations. See Bögeholz, Brand and
     Todor, "In-database connected component analysis" (2020).
     """
-    merges = []
-    remaining, n_edges = edges.select("src", "dst"), None
-    for iteration in count():
-        if n_edges == 0:
-            break
-        ends = remaining.select(
-            F.explode(F.array("src", "dst")).alias("node"),
-            F.when(F.xxhash64(F.lit(iteration), "src") < F.xxhash64(F.lit(iteration), "dst"), F.col("src"))
-            .otherwise(F.col("dst"))
-            .alias("pick"),
-        )
-        picks = ends.groupBy("node").agg(F.min_by("pick", F.xxhash64(F.lit(iteration), "pick")).alias("component"))
-        merges.append(materialize(picks, "component-picks"))
-        merged = remaining.join(merges[-1].toDF("src", "one"), "src").join(merges[-1].toDF("dst", "other"), "dst")
-        between = merged.where(F.col("one") != F.col("other"))
-        remaining, n_edges = materialize_and_count(
-            between.select(F.least("one", "other").alias("src"), F.greatest("one", "other").alias("dst")).distinct(),
-            "component-edges",
-        )
+    merges, remaining, n_remaining = [], edges, None
+    while n_remaining != 0:
+        rank = partial(F.xxhash64, F.lit(len(merges)))
+        lower_end = F.when(rank("src") < rank("dst"), F.col("src")).otherwise(F.col("dst"))
+        ends = remaining.select(F.explode(F.array("src", "dst")).alias("node"), lower_end.alias("pick"))
+        picks = materialize(ends.groupBy("node").agg(F.min_by("pick", rank("pick")).alias("component")), "picks")
+        merges.append(picks)
+
+        merged = remaining.join(picks.toDF("src", "one"), "src").join(picks.toDF("dst", "other"), "dst")
+        between = merged.select(F.least("one", "other").alias("src"), F.greatest("one", "other").alias("dst"))
+        remaining, n_remaining = materialize_and_count(between.where(F.col("src") != F.col("dst")).distinct(), "edges")
 
     def through(later: DataFrame, earlier: DataFrame) -> DataFrame:
         joined = earlier.join(later.toDF("component", "final"), "component", "left")
@@ -102,37 +91,3 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
             )
             scores, unlinked_score = materialize_and_measure(updated, "rank-scores", unlinked)
     return scores.select("node", "score")
-
-
-def reach_in_time(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """The nodes that ``sources`` reach by paths on which the edges' ``day`` never goes back.
-
-    Gives each ``node`` that is no source, its ``earliest_date`` of arrival and its ``min_hops``.
-    Iteration k finds the earliest arrivals with at most k edges, and follows only the nodes whose
-    arrival has just improved. It runs until none has. Every few iterations the edges that can no
-    longer improve anything are dropped, so a long tail of small iterations scans little.
-    """
-    frontier, size = materialize_and_count(
-        sources.select("node", date_literal(date.min).alias("arrival"), F.lit(0).alias("hops")), "reach"
-    )
-    reached = [frontier]
-    usable = (F.col("src") == F.col("node")) & (F.col("day") >= F.col("arrival"))
-    no_better = (F.col("dst") == F.col("node")) & (F.col("day") >= F.col("arrival"))
-    for hops in count(1):
-        if not size:
-            break
-        known = reduce(DataFrame.unionByName, reached)
-        if len(reached) > 4:
-            known = materialize(_best_arrivals(known), "reach")
-            reached = [known]
-            edges = materialize(edges.join(known, no_better, "left_anti"), "reach-edges")
-        offers = edges.join(frontier, usable, "left_semi").groupBy("dst").agg(F.min("day").alias("day"))
-        improved = offers.join(known, no_better, "left_anti").withColumn("hops", F.lit(hops))
-        frontier, size = materialize_and_count(improved.toDF("node", "arrival", "hops"), "reach")
-        reached.append(frontier)
-    best = _best_arrivals(reduce(DataFrame.unionByName, reached))
-    return best.where(F.col("hops") > 0).toDF("node", "earliest_date", "min_hops")
-
-
-def _best_arrivals(reached: DataFrame) -> DataFrame:
-    return reached.groupBy("node").agg(F.min("arrival").alias("arrival"), F.min("hops").alias("hops"))

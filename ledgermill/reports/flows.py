@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.operators.circles import strong_components
-from ledgermill.operators.graph import connected_components, page_rank, reach_in_time
+from ledgermill.operators.graph import connected_components, page_rank
+from ledgermill.operators.reach import reach_in_time
 from ledgermill.operators.skew import splittable
 from ledgermill.schemas import ACCOUNTS, POSTINGS
 from ledgermill.sources.books import Books, open_books

@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from ledgermill.operators import circles, graph
+from ledgermill.operators import circles, graph, reach
 from ledgermill.reports import flows
 from ledgermill.schemas import ACCOUNTS, POSTINGS
 from tests.helpers import jan, rows_of, write_extract
@@ -62,14 +62,19 @@ def test_circles(spark, books, payments, monkeypatch, edges_per_task):
     expected = []
     for day in {row[0] for row in payments}:
         links = {(debit, credit) for on, debit, credit, amount in payments if on == day and (amount or 0) > 0}
-        reach = {account: reachable(links, account) for link in links for account in link}
-        for account in reach:
-            circle = {other for other in reach[account] if account in reach[other]}
+        ahead = {account: reachable(links, account) for link in links for account in link}
+        for account in ahead:
+            circle = {other for other in ahead[account] if account in ahead[other]}
             expected += [(day, account, min(circle), len(circle))] * (len(circle) > 1)
     assert rows_of(flows.circular_flows(spark, books)) == sorted(expected)
 
 
-def test_traced_funds(spark, books, payments):
+@pytest.mark.parametrize(
+    "finish_every, edges_per_task", [(1000, 0), (1, 1000), (3, 18)], ids=["by joins", "in tasks", "by both"]
+)
+def test_traced_funds(spark, books, payments, monkeypatch, finish_every, edges_per_task):
+    monkeypatch.setattr(reach, "FINISH_EVERY", finish_every)
+    monkeypatch.setattr(reach, "EDGES_PER_TASK", edges_per_task)
     paid = {row[:3] for row in payments if (row[3] or 0) > 0}
     endings, hops = defaultdict(list), 1
     chain_ends = {payment for payment in paid if payment[1] in UNREGISTERED}
