@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ledgermill.functions import sum_money, to_money
@@ -17,7 +17,7 @@ from ledgermill.plans.writes import side_by_side, stage_quarantine, stage_upsert
 from ledgermill.schemas import DETAIL_TABLES, LOADED_FILES, POSTINGS, TableSpec
 from ledgermill.sources.csv_files import BAD_HEADER, UTF8, CsvFolder, has_column, header_checks, route_files
 from ledgermill.sources.etl_log import ERROR, INFO, WARNING, RunLog
-from ledgermill.sources.scratch import materialize_and_measure
+from ledgermill.sources.scratch import materialize_and_measure, short_lived_scratch
 from ledgermill.sources.warehouse import Change, Warehouse
 
 REJECT_FILE, QUARANTINE_ROWS = "reject_file", "quarantine"
@@ -74,9 +74,9 @@ def load_csv_folder(
     """
     if on_error not in (REJECT_FILE, QUARANTINE_ROWS):
         raise ValueError(f"on_error must be {REJECT_FILE!r} or {QUARANTINE_ROWS!r}, not {on_error!r}")
-    with RunLog(warehouse, *(spec.name for spec in tables), folder=folder) as log:
+    with RunLog(warehouse, *(spec.name for spec in tables), folder=folder) as log, short_lived_scratch(warehouse.spark):
         listing = route_files(warehouse.spark, folder, tables) if paths is None else None
-        loaded = warehouse.read(LOADED_FILES).where("loaded")
+        loaded = _loads_in_effect(warehouse)
         if listing is not None and warehouse.folders(LOADED_FILES):
             paths = _new_or_touched(listing, loaded)
         if paths is None or paths:
@@ -104,6 +104,17 @@ def posting_control_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _loads_in_effect(warehouse: Warehouse) -> DataFrame:
+    """The loaded files whose rows still stand.
+
+    Appended postings always do. Upserted rows don't once their path has been loaded with other
+    content, so a file that is put back to an earlier state is applied again.
+    """
+    is_latest = F.col("run_id") == F.max("run_id").over(Window.partitionBy("file_path"))
+    loaded = warehouse.read(LOADED_FILES).where("loaded").withColumn("is_latest", is_latest)
+    return loaded.where(F.col("appended") | F.col("is_latest"))
+
+
 def _new_or_touched(listing: DataFrame, loaded: DataFrame) -> list[str]:
     """The files worth opening. One that was loaded with this very size and time stamp is not."""
     routed = listing.where(F.isnotnull("table_name"))
@@ -180,6 +191,7 @@ class _TableLoad:
                 "rows_read": F.col("n_rows"),
                 "rows_rejected": F.when(loaded, n_bad).otherwise(F.col("n_rows")),
                 "loaded": loaded,
+                "appended": ~has_column(self.spec.serial) if self.spec.serial else F.lit(False),
                 "first_fault": F.when(header_ok, F.col("fault")).otherwise(BAD_HEADER),
             }
         )

@@ -8,6 +8,7 @@ from ledgermill.periods import Period
 from ledgermill.plans.csv_load import QUARANTINE_ROWS, load_csv_folder
 from ledgermill.plans.form101 import build_f101, refresh_report_view
 from ledgermill.plans.marts import build_daily_marts
+from ledgermill.schemas import LOADED_FILES
 from ledgermill.sources.etl_log import RunLog
 from ledgermill.sources.warehouse import Warehouse
 
@@ -15,24 +16,28 @@ from ledgermill.sources.warehouse import Warehouse
 def close_month(warehouse: Warehouse, folder: str, month: date, allow_empty: bool = False) -> None:
     """Load ``folder``, build the marts and Form 101 for the month containing ``month``, and publish it.
 
-    After a stop, the same call goes on after the last finished stage. After a finished close it
-    starts over, taking in any new files; files that are already loaded are not applied again.
+    After a stop, the same call goes on after the last finished stage, unless new files have come
+    that outdate it. After a finished close it starts over. No file is ever applied twice.
     """
     period = Period.month(month)
     stages = {
-        "load": lambda: load_csv_folder(warehouse, folder, on_error=QUARANTINE_ROWS),
         "marts": lambda: build_daily_marts(warehouse, period, allow_empty),
         "report": lambda: build_f101(warehouse, period, rebuild_marts=False, allow_empty=allow_empty),
         "publish": lambda: refresh_report_view(warehouse),
     }
-    progress = f"month_close:{period.start}:{folder}"
+    mark = f"month_close:{period.start}"
     with RunLog(warehouse, "month_close", period=period) as log:
-        finished = warehouse.mark(progress, [])
+        # The load keeps its own record, file by file, and has nothing to do if it had finished.
+        load_csv_folder(warehouse, folder, on_error=QUARANTINE_ROWS)
+        n_files = warehouse.read(LOADED_FILES).where("loaded").count()
+        progress = warehouse.mark(mark)
+        finished = progress["finished"] if progress and progress["n_files"] == n_files else []
         if finished:
             log.info("resume", after=finished[-1])
         for name, run in stages.items():
             if name not in finished:
                 run()
                 finished.append(name)
-                warehouse.publish(marks={progress: finished if len(finished) < len(stages) else []})
+                progress = {"n_files": n_files, "finished": finished} if len(finished) < len(stages) else None
+                warehouse.publish(marks={mark: progress})
                 log.info("stage", finished=name)

@@ -17,7 +17,7 @@ from ledgermill.sources.warehouse import ALL_ROWS, Warehouse, empty
 def init_tables(warehouse: Warehouse, tables: Sequence[TableSpec] = ALL_TABLES, reset: bool = False) -> None:
     """Create the tables that don't exist yet, empty. Stored rows stay unless ``reset`` is set.
 
-    A reset also forgets how far earlier jobs and streams had come.
+    A reset empties every table of the warehouse, and forgets how far jobs and streams had come.
     """
     if reset:
         warehouse.reset()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from datetime import date
 from typing import TypeVar
 
@@ -32,7 +33,8 @@ def side_by_side(warehouse: Warehouse, *actions: Callable[[], Result]) -> list[R
     if len(actions) <= 1:
         return [action() for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(warehouse.spark)(action)) for action in actions]
+        inheriting = (inheritable_thread_target(warehouse.spark)(action) for action in actions)
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
         return [future.result() for future in running]
 
 

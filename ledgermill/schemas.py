@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
+BOOLEAN = T.BooleanType()
 DATE = T.DateType()
 TIME = T.TimestampNTZType()
 INT = T.IntegerType()
@@ -269,7 +270,8 @@ LOADED_FILES = TableSpec(
         Field("encoding", TEXT, required=True),
         Field("rows_read", BIGINT, required=True),
         Field("rows_rejected", BIGINT, required=True),
-        Field("loaded", T.BooleanType(), required=True),
+        Field("loaded", BOOLEAN, required=True),
+        Field("appended", BOOLEAN, required=True),
         Field("first_fault", TEXT),
     ),
     key=("run_id", "file_path"),

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -46,10 +49,23 @@ class Folder:
 
     def create_temporary(self, prefix: str) -> str:
         """Make a subfolder with a fresh name, which is removed when the application ends."""
-        made = self._new_path(self._path, f"{prefix}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(made)
+        made = self._create_unique(prefix)
         self._fs.deleteOnExit(made)
         return made.toString()
 
-    def _java(self, class_name: str):
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Make a subfolder with a fresh name, which is removed on leaving the block."""
+        made = self._create_unique(prefix)
+        try:
+            yield made.toString()
+        finally:
+            self._fs.delete(made, True)
+
+    def _create_unique(self, prefix: str) -> JavaObject:
+        made = self._new_path(self._path, f"{prefix}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(made)
+        return made
+
+    def _java(self, class_name: str) -> JavaClass:
         return getattr(self._jvm, class_name)

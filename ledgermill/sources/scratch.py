@@ -6,9 +6,10 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
 
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -18,21 +19,38 @@ from ledgermill.sources.filesystem import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _application_folders: dict[str, str] = {}
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
-def _local_folder(context: SparkContext) -> str:
-    if not context.master.startswith("local"):
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not shared and not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    return tempfile.gettempdir()
+    return shared or tempfile.gettempdir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh path in this application's own subfolder of the shared folder."""
-    context = spark.sparkContext
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir() or _local_folder(context)
+def _application_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
     if shared not in _application_folders:
         _application_folders[shared] = Folder(spark, shared).create_temporary("ledgermill")
-    return f"{_application_folders[shared]}/{label}-{uuid.uuid4().hex}"
+    return _application_folders[shared]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A fresh path in this application's own subfolder of the shared folder."""
+    return f"{_block_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialized inside the block on leaving it, not only when the application ends."""
+    with Folder(spark, _application_folder(spark)).temporary("block") as folder:
+        token = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -43,7 +61,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_measure(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, object]:
+def materialize_and_measure(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, Any]:
     """:func:`materialize`, with one aggregate over the rows taken in the same pass."""
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("measure")), label)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgermill.plans.writes import distinct_days
 from ledgermill.schemas import Feed, TableSpec
+from ledgermill.sources.scratch import short_lived_scratch
 from ledgermill.sources.warehouse import Change, Warehouse
 
 
@@ -45,7 +46,8 @@ def start_stream(
     def apply_batch(batch: DataFrame, number: int) -> None:
         progress = warehouse.mark(mark)
         if number > progress["batch"]:
-            warehouse.publish(*stage_batch(batch), marks={mark: {**progress, "batch": number}})
+            with short_lived_scratch(warehouse.spark):
+                warehouse.publish(*stage_batch(batch), marks={mark: {**progress, "batch": number}})
 
     writer = stream.writeStream.foreachBatch(apply_batch)
     writer = writer.option("checkpointLocation", f"{warehouse.root}/{warehouse.mark(mark)['checkpoint']}")

@@ -2,9 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import BooleanType
-
-from ledgermill.schemas import BALANCES, BIGINT, DATE, F101_MEASURES, INT, MONEY, POSTINGS, TEXT, TIME, Field, TableSpec
+from ledgermill.schemas import (
+    BALANCES,
+    BIGINT,
+    BOOLEAN,
+    DATE,
+    F101_MEASURES,
+    INT,
+    MONEY,
+    POSTINGS,
+    TEXT,
+    TIME,
+    Field,
+    TableSpec,
+)
 
 # Feed rows are stored by their day of arrival. A copy of a row has the same one as the original.
 _ARRIVAL = (Field("received_on", DATE), Field("received_at", TIME), Field("seq", BIGINT))
@@ -58,7 +69,7 @@ F101_TURNOVERS = TableSpec(
 FEED_ARRIVALS = TableSpec(
     "logs",
     "feed_arrivals",
-    (*_ARRIVAL, Field("is_bad", BooleanType()), Field("delay_days", INT)),
+    (*_ARRIVAL, Field("is_bad", BOOLEAN), Field("delay_days", INT)),
     key=("seq",),
     day_column="received_on",
 )

@@ -70,12 +70,19 @@ def test_a_restart_stores_every_posting_once_wherever_the_stop_fell(warehouse, t
 
 
 def test_a_file_is_known_by_its_content_not_by_its_time_stamp(warehouse, tmp_path):
-    for amount, expected in ((7, [7]), (7, [7]), (8, [7, 8])):
+    for amount, expected in ((7, [7]), (7, [7]), (8, [7, 8]), (7, [7, 8])):
         folder = write_files(tmp_path / "in", {"ft_posting_f.csv": f"{POSTING_HEADER}\n01.01.2018;1;2;{amount}"})
         plans.load_csv_folder(warehouse, folder, [POSTINGS])
         assert [row[-1] for row in rows_of(warehouse.read(POSTINGS))] == expected
 
 
+def test_a_file_that_is_put_back_to_an_earlier_state_is_applied_again(warehouse, tmp_path):
+    for amount in (7, 8, 7):
+        files = {"ft_balance_f.csv": f"ON_DATE;ACCOUNT_RK;BALANCE_OUT\n01.01.2018;1;{amount}"}
+        plans.load_csv_folder(warehouse, write_files(tmp_path / "in", files), [BALANCES])
+        assert rows_of(warehouse.read(BALANCES), "balance_out") == [(amount,)]
+
+
 def test_an_empty_folder_loads_nothing_and_a_missing_one_is_logged(warehouse, tmp_path):
     with pytest.raises(AnalysisException):
         plans.load_csv_folder(warehouse, str(tmp_path / "in"), [BALANCES])

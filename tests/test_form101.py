@@ -107,3 +107,12 @@ def test_the_month_close_goes_on_after_its_last_finished_stage_and_can_be_repeat
     plans.close_month(warehouse, folder, jan(15))
     assert rows_of(warehouse.read(F101_VIEW)) == REPORT
     assert warehouse.read(POSTINGS).count() == 4
+
+
+def test_a_file_that_comes_after_a_stop_outdates_the_finished_stages(warehouse, tmp_path):
+    files = small_bank.csv_files()
+    late_file = {"md_exchange_rate_d.csv": files.pop("md_exchange_rate_d.csv")}
+    with pytest.raises(Crash):
+        plans.close_month(Crashing(warehouse, F101), write_files(tmp_path / "in", files), jan(15))
+    plans.close_month(warehouse, write_files(tmp_path / "in", late_file), jan(15))
+    assert rows_of(warehouse.read(F101_VIEW)) == REPORT

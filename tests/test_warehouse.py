@@ -1,5 +1,6 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,7 +11,7 @@ from ledgermill.reports.runs import etl_run_summary
 from ledgermill.schemas import BALANCES, ETL_LOG, F101, POSTINGS
 from ledgermill.sources.books import Extract
 from ledgermill.sources.etl_log import RunLog, append_messages
-from ledgermill.sources.scratch import scratch_path
+from ledgermill.sources.scratch import materialize, scratch_path, short_lived_scratch
 from tests import small_bank
 from tests.helpers import frame, jan, logged, rows_of, settings
 
@@ -114,6 +115,15 @@ def test_scratch_data_goes_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_path(spark, "anything")
 
 
+def test_short_lived_scratch_removes_its_own_data_and_nothing_else(spark):
+    kept = materialize(spark.range(3), "kept")
+    with short_lived_scratch(spark):
+        file = Path(urlparse(materialize(spark.range(3), "brief").inputFiles()[0]).path)
+        assert file.exists()
+    assert not file.exists()
+    assert kept.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
