@@ -7,16 +7,26 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermill import plans, streaming
 from ledgermill.learning import anomalies, behaviour, volume
 from ledgermill.periods import Period
 from ledgermill.plans.csv_load import QUARANTINE_ROWS, REJECT_FILE
-from ledgermill.plans.form101 import REPLACE, UPSERT
+from ledgermill.plans.form101 import REPLACE, UPSERT, is_period
 from ledgermill.plans.marts import CHECKS
 from ledgermill.reports import accounts, balances, feeds, files, flows, form101, postings, profiles, runs, turnover
-from ledgermill.schemas import ACCOUNT_FEED, ALL_TABLES, BALANCE_FEED, DETAIL_TABLES, ETL_LOG, POSTING_FEED, POSTINGS
+from ledgermill.schemas import (
+    ACCOUNT_FEED,
+    ALL_TABLES,
+    BALANCE_FEED,
+    DETAIL_TABLES,
+    ETL_LOG,
+    F101_VIEW,
+    POSTING_FEED,
+    POSTINGS,
+)
 from ledgermill.session import get_session
 from ledgermill.sources.books import Extract, open_books
 from ledgermill.sources.warehouse import Warehouse
@@ -126,9 +136,10 @@ def _export_f101(warehouse: Warehouse, args: argparse.Namespace) -> None:
     plans.export_f101_csv(warehouse, args.period, args.folder)
 
 
-def _close_month(warehouse: Warehouse, args: argparse.Namespace) -> None:
+def _close_month(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Load a folder, build the marts and Form 101 for a month, and publish it."""
     plans.close_month(warehouse, args.folder, args.month.start, args.allow_empty)
+    return warehouse.read(F101_VIEW).where(is_period([Period.month(args.month.start)]))
 
 
 def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -144,7 +155,7 @@ def _unused(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a report or a model."""
-    return _call(REPORTS[args.name], spark, args.books, period=args.period, day=args.day)
+    return _call(REPORTS[args.name], spark, args.books, period=args.period, day=args.day, feeds=args.feeds)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -221,18 +232,27 @@ def _parser() -> argparse.ArgumentParser:
     add("name", choices=sorted(REPORTS), metavar="name", help="one of " + ", ".join(sorted(REPORTS)))
     add("--period", type=Period.parse)
     add("--day", type=date.fromisoformat)
+    add("--feeds", help="for f101_restatement: the folder with the posting and balance feeds")
     command(_sql, "books")("query")
     return parser
 
 
+def _open(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    """A mistyped path must not quietly become a second warehouse."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.run is not _init and not warehouse.has(POSTINGS):
+        raise SystemExit(f"there is no warehouse at {warehouse.root}; create one with the init command")
+    return warehouse
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or get_session()
     try:
-        result = args.run(Warehouse(spark, args.warehouse) if "warehouse" in args else spark, args)
-    except plans.CheckFailed as failure:
-        raise SystemExit(f"check failed: {failure}") from None
-    if result is not None and args.out:
-        result.write.parquet(args.out)
-    elif result is not None:
-        result.show(100, truncate=False)
+        result = args.run(_open(spark, args) if "warehouse" in args else spark, args)
+        if result is not None and args.out:
+            result.write.parquet(args.out)
+        elif result is not None:
+            result.show(100, truncate=False)
+    except (plans.CheckFailed, AnalysisException) as error:
+        raise SystemExit(f"ledgermill: {error}") from None

@@ -120,10 +120,15 @@ def _register_view(warehouse: Warehouse, log: RunLog) -> DataFrame:
     return view
 
 
-def export_f101_csv(warehouse: Warehouse, period: Period, folder: str) -> None:
-    """Write the stored report of ``period`` as CSV to the new ``folder``, and check that it loads back."""
+def export_f101_csv(warehouse: Warehouse, period: Period, folder: str, allow_empty: bool = False) -> None:
+    """Write the stored report of ``period`` as CSV to the new ``folder``, and check that it loads back.
+
+    A period without stored rows is refused, unless ``allow_empty`` is set.
+    """
     with RunLog(warehouse, F101.name, export=folder) as log:
         report = warehouse.read(F101).where(is_period([period]))
+        if not allow_empty and report.isEmpty():
+            raise CheckFailed(f"no report is stored for {period}")
         write_csv(report, folder)
         log.info("write", period=period)
         loaded = validate(csv_scan(warehouse.spark, folder), F101).select(*F101.columns)

@@ -133,7 +133,7 @@ def export_f101_csv(spark: SparkSession, path: str, period: Period = DEFAULT_MON
     """The data lines of the CSV files that would be submitted for ``period``."""
     warehouse, folder = trial_warehouse(spark, path), scratch_path(spark, "export")
     plans.build_f101(warehouse, period, allow_empty=True)
-    plans.export_f101_csv(warehouse, period, folder)
+    plans.export_f101_csv(warehouse, period, folder, allow_empty=True)
     lines = spark.read.text(folder).where(F.col("value") != SEPARATOR.join(F101.columns).upper())
     ledger_account = F.split("value", SEPARATOR)[F101.columns.index("ledger_account")]
     return lines.select(ledger_account.alias("ledger_account"), F.col("value").alias("line"))

@@ -82,9 +82,10 @@ class RunLog:
                 self._add(WARNING, "check", table, {name: count})
 
     def event(self, severity: str, step: str, table: Column | None = None, **facts: Column) -> Column:
-        """A message made from the columns of a row, for :meth:`log_each`."""
-        layout = " ".join([f"run={self.run_id} table=%s step={step}", *(f"{name}=%s" for name in facts)])
-        message = F.format_string(layout, F.lit(self._tables[0]) if table is None else table, *facts.values())
+        """A message made from the columns of a row, for :meth:`log_each`. It need not name a table."""
+        pairs = {"run": F.lit(self.run_id), "table": table, "step": F.lit(step), **facts}
+        given = {name: value for name, value in pairs.items() if value is not None}
+        message = F.format_string(" ".join(f"{name}=%s" for name in given), *given.values())
         return F.struct(F.lit(severity).alias("severity"), message.alias("message"))
 
     def log_each(self, events: DataFrame) -> None:

@@ -38,8 +38,16 @@ def test_feeds_and_streams(bank, tmp_path):
     [
         (["report", "orphan_facts", "--period", "2018-01"], "period"),
         (["marts", "2018-03"], "no balances for 2018-02-28"),
+        (["export-f101", "2018-05", "never-written"], "no report is stored"),
+        (["load-csv", "no-such-folder"], "does not exist"),
     ],
 )
 def test_mistakes_are_explained(bank, arguments, complaint):
     with pytest.raises(SystemExit, match=complaint):
         main([arguments[0], bank.root, *arguments[1:]])
+
+
+def test_only_init_creates_a_warehouse(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no warehouse at"):
+        main(["marts", str(tmp_path / "mistyped"), "2018-01"])
+    assert not (tmp_path / "mistyped").exists()
