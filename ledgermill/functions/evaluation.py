@@ -1,4 +1,4 @@
-"""Control over how often a costly expression is evaluated."""
+"""Control over how costly expressions are evaluated. Neither function changes a value."""
 
 from __future__ import annotations
 
@@ -13,3 +13,12 @@ def computed_once(value: Column) -> Column:
     expressions for each mention. It cannot move one below a generator.
     """
     return F.explode(F.array(value))
+
+
+def compiled_apart(value: Column) -> Column:
+    """``value``, in a form that makes Spark compile its select apart from the rest of the stage.
+
+    A whole stage becomes one Java method, and the JVM only interprets methods above 8000 bytes,
+    which is several times slower. A select with a lambda in it is generated as many small methods.
+    """
+    return F.transform(F.array(value), lambda same: same)[0]

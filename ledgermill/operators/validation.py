@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.functions import computed_once, parse_value
+from ledgermill.functions import compiled_apart, computed_once, parse_value
 from ledgermill.schemas import TEXT, Feed, Field, TableSpec
 
 MISSING, UNREADABLE, TOO_LONG = "missing", "unreadable", "too_long"
@@ -54,7 +54,8 @@ def conform_to_schema(rows: DataFrame, spec: TableSpec) -> DataFrame:
             text = value.cast(TEXT)
             value = parse_value(text, field.type)
             if field.type != TEXT:
-                texts[field.name] = text
+                # Marking one column is enough to set the whole select, with all its parsing, apart.
+                texts[field.name] = text if texts else compiled_apart(text)
         values.append(value.alias(field.name))
     typed = rows.select(*values, *extras, *(text.alias(f"_text_{name}") for name, text in texts.items()))
     faults = {name: F.when(F.isnull(name) & (F.trim(f"_text_{name}") != ""), UNREADABLE) for name in texts}

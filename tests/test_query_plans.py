@@ -1,6 +1,8 @@
 """What must be true of the physical plans for the queries to hold up on a cluster."""
 
 import re
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,8 +13,10 @@ from ledgermill.queries import steps
 from ledgermill.reports import form101, postings, turnover
 from ledgermill.schemas import ACCOUNTS, POSTINGS
 from ledgermill.sources.books import Extract
+from ledgermill.sources.csv_files import CsvFolder
 from ledgermill.sources.scratch import materialize
-from tests.helpers import jan, settings
+from tests import small_bank
+from tests.helpers import jan, settings, write_files
 from tests.test_queries_against_sql import REPORTS
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
@@ -49,6 +53,13 @@ def test_a_day_is_read_from_its_own_folder_alone(spark, warehouse, small_books):
     assert "oper_date=2018-01-09" in file
 
 
+def test_the_code_that_checks_posting_files_is_small_enough_for_the_jit_compiler(spark, tmp_path):
+    files = CsvFolder.read(spark, write_files(tmp_path, small_bank.csv_files()))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}), redirect_stdout(StringIO()) as generated:
+        files.table_rows(POSTINGS).explain("codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", generated.getvalue()))) < 8000
+
+
 def test_the_top_accounts_are_picked_before_the_shuffle(spark, sample_books):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(turnover.top_accounts_by_turnover(spark, sample_books)))
 
