@@ -13,7 +13,7 @@ from ledgermill.operators.turnover import posting_legs, value_turnover
 from ledgermill.operators.versions import facts_in_period
 from ledgermill.periods import Period
 from ledgermill.plans.feed_load import accept_feed, stage_new_postings
-from ledgermill.plans.marts import outdated_from, resume_daily_marts, stage_turnover
+from ledgermill.plans.marts import resume_daily_marts, stage_turnover
 from ledgermill.plans.writes import accept_rows, distinct_days, stage_upsert
 from ledgermill.schemas import ACCOUNTS, BALANCE_MART, BALANCE_MEASURES, POSTING_FEED, POSTINGS, RATES, TURNOVER_MART
 from ledgermill.sources.csv_files import CsvFolder
@@ -37,15 +37,14 @@ def rerun_backdated_postings(
 ) -> DataFrame:
     """Append late postings and rebuild both marts of ``period`` from the earliest day they touch.
 
-    The postings are published together with a note of the days that they outdate. If the job stops
-    after that, finish it with ``resume_daily_marts``. Returns the balances that they changed.
+    If the job stops after the postings are stored, finish it with ``resume_daily_marts``, which finds
+    the same days. Returns the balances that the postings changed.
     """
     before = warehouse.read(BALANCE_MART, period)
     with RunLog(warehouse, POSTINGS.name) as log:
         good, rejects = accept_feed(warehouse, log, feed, POSTING_FEED)
         appended = stage_new_postings(warehouse, log, good)
-        touched = [day for day in appended.days if day in period]
-        warehouse.publish(appended, rejects, marks=outdated_from(warehouse, min(touched)) if touched else None)
+        warehouse.publish(appended, rejects)
     rebuilt = resume_daily_marts(warehouse, period, allow_empty) or []
 
     late_legs = posting_legs(facts_in_period(warehouse.read_staged(appended), "oper_date", period))
@@ -64,7 +63,7 @@ def replace_turnover_period(warehouse: Warehouse, feed: DataFrame, period: Perio
     """Rebuild ``period`` of the turnover mart from redelivered postings alone.
 
     No old row of the period survives, also on days for which the feed has nothing. The stored
-    postings and balances are not touched.
+    postings and balances are not touched, and the next build of both marts goes by those postings.
     """
     with RunLog(warehouse, TURNOVER_MART.name, period=period) as log:
         good, rejects = accept_feed(warehouse, log, feed, POSTING_FEED)
@@ -76,7 +75,7 @@ def reprice_after_rate_files(warehouse: Warehouse, folder: str) -> DataFrame:
 
     Only days on which a rate changed are rewritten, and from the mart itself, so no posting is
     read. Rates and mart are published together. Stored balances from the first such day on are
-    marked for ``resume_daily_marts``. Returns the turnovers that changed, with both rates.
+    left to ``resume_daily_marts``. Returns the turnovers that changed, with both rates.
     """
     with RunLog(warehouse, RATES.name, folder=folder) as log:
         old_rates = warehouse.read(RATES)
@@ -90,7 +89,7 @@ def reprice_after_rate_files(warehouse: Warehouse, folder: str) -> DataFrame:
         stored = stored.withColumns(dict(zip(_old_names(_ROUBLE_TURNOVERS), map(F.col, _ROUBLE_TURNOVERS))))
         repriced = value_turnover(stored, warehouse.read(ACCOUNTS), new_rates)
         turnover = warehouse.stage(TURNOVER_MART, repriced, days)
-        warehouse.publish(rates, rejects, turnover, marks=outdated_from(warehouse, days[0]) if days else None)
+        warehouse.publish(rates, rejects, turnover)
         log.info("write", mart=TURNOVER_MART.name, days=len(days), rows=turnover.metrics["rows"])
 
     changed = _changed(repriced, _ROUBLE_TURNOVERS).withColumn("old_currency_rk", F.col("currency_rk"))

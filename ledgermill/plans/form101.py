@@ -36,7 +36,7 @@ def build_f101(
     """Compute the report for each of ``periods`` from the daily marts and store it in their place.
 
     The marts are first built anew. With ``rebuild_marts=False``, only days that are missing or
-    marked as out of date are. Rows that the report table cannot hold go to ``f101_rejects``.
+    out of date are. Rows that the report table cannot hold go to ``f101_rejects``.
     """
     periods = [periods] if isinstance(periods, Period) else list(periods)
     span = Period.covering(periods)

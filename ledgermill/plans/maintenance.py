@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from ledgermill.schemas import ALL_TABLES, TableSpec
@@ -27,7 +28,7 @@ def compact_table(warehouse: Warehouse, spec: TableSpec, min_folders: int = 2) -
             merged = warehouse.stage(spec, warehouse.read(spec), ALL_ROWS)
         else:
             return
-        warehouse.publish(merged)
+        warehouse.publish(replace(merged, same_rows=True))
         log.info("write", rows=merged.metrics["rows"])
 
 

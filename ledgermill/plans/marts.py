@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 from datetime import date, timedelta
 from functools import partial
 
@@ -21,22 +21,13 @@ from ledgermill.sources.warehouse import ALL_ROWS, Change, Warehouse
 # What the jobs count, in rows of a mart. Each is a warning, or an error if named in ``fail_on``.
 CHECKS = ("unknown_accounts", "missing_rates", "unknown_types")
 
-# Days whose stored rows may be out of date, and days that hold supplied rather than rolled balances.
-_UNFINISHED, _SEEDED = "unfinished_mart_days", "seeded_balance_days"
+# The days on which the balance mart holds supplied balances rather than rolled ones.
+_SEEDED = "seeded_balance_days"
+_ONE_DAY = timedelta(days=1)
 
 
-def _marked(warehouse: Warehouse, mark: str) -> set[date]:
-    return {date.fromisoformat(day) for day in warehouse.mark(mark, [])}
-
-
-def _as_mark(days: Iterable[date]) -> list[str]:
-    return sorted(day.isoformat() for day in days)
-
-
-def outdated_from(warehouse: Warehouse, first_day: date) -> dict[str, list[str]]:
-    """Marks to publish with a change that affects ``first_day``, and so every balance after it."""
-    rolled = warehouse.days(BALANCE_MART) - _marked(warehouse, _SEEDED)
-    return {_UNFINISHED: _as_mark(_marked(warehouse, _UNFINISHED) | {day for day in rolled if day >= first_day})}
+def _seeded_days(warehouse: Warehouse) -> set[date]:
+    return {date.fromisoformat(day) for day in warehouse.mark(_SEEDED, [])}
 
 
 def _report_checks(log: RunLog, change: Change, fail_on: Collection[str]) -> None:
@@ -68,8 +59,7 @@ def build_turnover_mart(warehouse: Warehouse, when: Period | date | None = None,
     """Store each account's daily turnovers for a date, a period or (by default) all dates."""
     period = Period.day(when) if isinstance(when, date) else when
     with RunLog(warehouse, TURNOVER_MART.name, period=period or "all") as log:
-        turnover = stage_turnover(warehouse, log, warehouse.read(POSTINGS, period), period, fail_on)
-        warehouse.publish(turnover, marks=outdated_from(warehouse, period.start if period else date.min))
+        warehouse.publish(stage_turnover(warehouse, log, warehouse.read(POSTINGS, period), period, fail_on))
 
 
 def build_daily_marts(
@@ -94,13 +84,9 @@ def resume_daily_marts(
     warehouse: Warehouse, period: Period, allow_empty: bool = False, fail_on: Collection[str] = ()
 ) -> Period | None:
     """Build both marts from the first day that is missing or out of date. Returns the days built."""
-    outdated = _marked(warehouse, _UNFINISHED)
-    finished = (warehouse.days(TURNOVER_MART) & warehouse.days(BALANCE_MART)) - outdated - _marked(warehouse, _SEEDED)
-    first_day = next((day for day in period if day not in finished), None)
+    first_day = first_outdated_day(warehouse, period)
     if first_day is None:
         return None
-    while first_day - timedelta(days=1) in outdated:
-        first_day -= timedelta(days=1)
     rest = Period(first_day, period.end)
     with RunLog(warehouse, BALANCE_MART.name, period=period) as log:
         log.info("resume", period=rest, days=len(rest))
@@ -108,6 +94,28 @@ def resume_daily_marts(
     return rest
 
 
+def first_outdated_day(warehouse: Warehouse, period: Period) -> date | None:
+    """The first day that the marts lack, or that was built before its postings or opening last changed.
+
+    It may lie before ``period``, among the days on which its opening rests. No data is read. Changes
+    to accounts and rates are not noticed, so rebuild the days that they concern.
+    """
+    tables = (POSTINGS, BALANCES, TURNOVER_MART, BALANCE_MART)
+    postings, supplied, turnover, balances = map(warehouse.changed_at, tables)
+    seeded = _seeded_days(warehouse)
+    rolled = (warehouse.days(TURNOVER_MART) & warehouse.days(BALANCE_MART)) - seeded
+
+    def is_current(day: date) -> bool:
+        eve = day - _ONE_DAY
+        opening = max(balances[eve], supplied[eve] if eve in seeded else 0)
+        return day in rolled and postings[day] <= turnover[day] <= balances[day] and opening <= balances[day]
+
+    start = period.start
+    while start - _ONE_DAY in rolled:
+        start -= _ONE_DAY
+    return next((day for day in Period(start, period.end) if not is_current(day)), None)
+
+
 def mart_control_totals(warehouse: Warehouse, period: Period) -> DataFrame:
     """Per day of ``period``, the row counts and rouble sums of both stored marts; 0 where there are none."""
     turnover = warehouse.read(TURNOVER_MART, period).withColumn("turnover_row", F.lit(1))
@@ -125,13 +133,13 @@ def mart_control_totals(warehouse: Warehouse, period: Period) -> DataFrame:
 def _build_daily_marts(
     warehouse: Warehouse, log: RunLog, period: Period, allow_empty: bool, fail_on: Collection[str]
 ) -> None:
-    seeded = _marked(warehouse, _SEEDED)
+    seeded = _seeded_days(warehouse)
     writes = [partial(stage_turnover, warehouse, log, warehouse.read(POSTINGS, period), period, fail_on)]
     if period.opening_date not in warehouse.days(BALANCE_MART) - seeded:
         writes.append(partial(_stage_seed, warehouse, log, period.opening_date, allow_empty))
         seeded.add(period.opening_date)
     turnover, *seeds = side_by_side(warehouse, *writes)
-    warehouse.publish(turnover, marks=outdated_from(warehouse, period.start))
+    warehouse.publish(turnover)
 
     opening = warehouse.read_staged(seeds[0]) if seeds else warehouse.read(BALANCE_MART, [period.opening_date])
     inputs = (opening, warehouse.read_staged(turnover), warehouse.read(ACCOUNTS))
@@ -142,11 +150,7 @@ def _build_daily_marts(
         unknown_types=F.count_if(~F.col("char_type").isin(ASSET, LIABILITY)),
     )
     _report_checks(log, balances, fail_on)
-    marks = {
-        _UNFINISHED: _as_mark(_marked(warehouse, _UNFINISHED) - set(period)),
-        _SEEDED: _as_mark(seeded - set(period)),
-    }
-    warehouse.publish(*seeds, balances, marks=marks)
+    warehouse.publish(*seeds, balances, marks={_SEEDED: sorted(day.isoformat() for day in seeded - set(period))})
 
 
 def _stage_seed(warehouse: Warehouse, log: RunLog, day: date, allow_empty: bool) -> Change:

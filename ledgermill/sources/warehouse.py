@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
@@ -36,13 +37,17 @@ Days = Collection[date]
 
 @dataclass(frozen=True)
 class Change:
-    """Rows that are written but not yet visible, and the stored rows that they will replace."""
+    """Rows that are written but not yet visible, and the stored rows that they will replace.
+
+    ``same_rows`` says that only the files differ, so that nothing built from the table is outdated.
+    """
 
     spec: TableSpec
     replaces: Days | Literal["all"]
     folders: Mapping[str, str] = field(default_factory=dict)
     metrics: Mapping[str, Any] = field(default_factory=dict)
     linked: str | None = None
+    same_rows: bool = False
 
     @property
     def days(self) -> list[date]:
@@ -103,6 +108,12 @@ class Warehouse:
         """The days that have been written to a table, including those that came out empty."""
         return {date.fromisoformat(day) for day in self._entry(spec).get("folders", {})}
 
+    def changed_at(self, spec: TableSpec) -> Mapping[date, int]:
+        """For any day, the number of the publication that last changed a table's rows on it."""
+        entry = self._entry(spec)
+        by_day = {date.fromisoformat(day): version for day, version in entry.get("changed_at", {}).items()}
+        return defaultdict(lambda: entry.get("replaced_at", 0), by_day)
+
     def location(self, spec: TableSpec) -> str:
         return f"{self.root}/{spec.layer}/{spec.name}"
 
@@ -157,7 +168,8 @@ class Warehouse:
         with self._lock:
             state = self._state()
             for change in changes:
-                state["tables"][change.spec.name] = _applied(state["tables"].get(change.spec.name, {}), change)
+                entry = state["tables"].get(change.spec.name, {})
+                state["tables"][change.spec.name] = _applied(entry, change, self._version + 1)
             state["marks"].update(marks or {})
             self._catalog.create_text(_version_file(self._version + 1), json.dumps(state))
 
@@ -192,7 +204,8 @@ class Warehouse:
 
     def _scan_linked(self, spec: TableSpec, entry: dict) -> DataFrame:
         rows = self.spark.read.schema(spec.schema).parquet(entry["linked"])
-        return rows.where(~F.col(spec.day_column).isin(entry["replaced"])) if entry.get("replaced") else rows
+        replaced_since = entry.get("unlinked_days")
+        return rows.where(~F.col(spec.day_column).isin(replaced_since)) if replaced_since else rows
 
 
 def _version_file(version: int) -> str:
@@ -203,15 +216,17 @@ def _highest(ids: Iterable[int | None]) -> int | None:
     return max((each for each in ids if each is not None), default=None)
 
 
-def _applied(entry: dict, change: Change) -> dict:
+def _applied(entry: dict, change: Change, version: int) -> dict:
     """A table's catalog entry after ``change``."""
     if change.replaces == ALL_ROWS:
-        entry, replaced = {"linked": change.linked}, []
+        entry, replaced = {"linked": change.linked, "replaced_at": version}, []
     else:
         entry, replaced = dict(entry), [day.isoformat() for day in change.replaces]
     if entry.get("linked"):
-        entry["replaced"] = sorted({*entry.get("replaced", []), *replaced})
-    folders = {**entry.get("folders", {}), **{day: [] for day in replaced}}
+        entry["unlinked_days"] = sorted({*entry.get("unlinked_days", []), *replaced})
+    if change.spec.day_column and not change.same_rows:
+        entry["changed_at"] = entry.get("changed_at", {}) | dict.fromkeys([*replaced, *change.folders], version)
+    folders = entry.get("folders", {}) | {day: [] for day in replaced}
     for day, folder in change.folders.items():
         folders[day] = [*folders.get(day, []), folder]
-    return {**entry, "folders": folders, "last_id": _highest([entry.get("last_id"), change.metrics.get("last_id")])}
+    return entry | {"folders": folders, "last_id": _highest([entry.get("last_id"), change.metrics.get("last_id")])}

@@ -5,6 +5,7 @@ import pytest
 from ledgermill import Period, plans
 from ledgermill.operators.balances import daily_balance, running_balances
 from ledgermill.plans import CheckFailed
+from ledgermill.plans.marts import first_outdated_day
 from ledgermill.queries import steps
 from ledgermill.schemas import ACCOUNTS, BALANCE_MART, BALANCES, POSTING_FEED, POSTINGS, RATES, TURNOVER_MART
 from ledgermill.sources.books import Extract
@@ -72,6 +73,22 @@ def test_corrected_opening_balances_are_picked_up(spark, bank):
     assert closing(bank)[0] == (jan(31), 1, 401, 401)
 
 
+def test_files_with_late_postings_or_openings_outdate_the_marts_but_compaction_does_not(bank, tmp_path):
+    plans.build_daily_marts(bank, JANUARY)
+    late = "OPER_DATE;CREDIT_ACCOUNT_RK;DEBET_ACCOUNT_RK;CREDIT_AMOUNT;DEBET_AMOUNT\n20.01.2018;2;1;5;5"
+    for delivery in "ab":
+        plans.load_csv_folder(bank, write_files(tmp_path, {f"{delivery}/ft_posting_f.csv": late}))
+    assert plans.resume_daily_marts(bank, JANUARY) == Period(jan(20), jan(31))
+    assert closing(bank)[0] == (jan(31), 1, 1410, 1410)
+
+    plans.compact_table(bank, POSTINGS)
+    assert len(bank.folders(POSTINGS)) == 1
+    assert first_outdated_day(bank, JANUARY) is None
+
+    plans.load_csv_folder(bank, write_files(tmp_path, {"ft_balance_f.csv": "ON_DATE;ACCOUNT_RK\n31.12.2017;4"}))
+    assert first_outdated_day(bank, Period.day(jan(31))) == jan(1)
+
+
 def test_a_period_without_opening_balances_needs_consent(bank):
     with pytest.raises(CheckFailed, match="no balances for 2018-01-08"):
         plans.close_one_day(bank, jan(9))
