@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgermill.operators.skew import splittable
 from ledgermill.sources.scratch import materialize, materialize_and_count, materialize_and_measure
 
-EDGES_PER_TASK = 500_000
+EDGES_PER_TASK = 2_000_000
 _PIECE = ["graph", "upstream", "downstream"]
 
 
