@@ -115,6 +115,11 @@ def _marts(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return plans.mart_control_totals(warehouse, args.period).orderBy("on_date")
 
 
+def _verify_marts(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """List the days on which the stored marts differ from what the detail tables give now."""
+    return plans.verify_marts(warehouse, args.period).orderBy("on_date", "mart")
+
+
 def _reprice(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Load corrected rate files and restate the turnovers that they affect."""
     return plans.reprice_after_rate_files(warehouse, args.folder)
@@ -209,6 +214,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--resume", action="store_true", help="start at the first day that is missing or out of date")
     add("--fail-on", nargs="+", choices=CHECKS, default=())
     add("--allow-empty", **allow_empty)
+    command(_verify_marts)("period", type=Period.parse)
     command(_reprice)("folder")
     add = command(_f101)
     add("periods", nargs="+", type=Period.parse)

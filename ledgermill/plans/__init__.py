@@ -11,13 +11,8 @@ from ledgermill.plans.feed_load import (
 )
 from ledgermill.plans.form101 import build_f101, export_f101_csv, load_f101, refresh_report_view
 from ledgermill.plans.maintenance import compact_table, unused_folders
-from ledgermill.plans.marts import (
-    build_daily_marts,
-    build_turnover_mart,
-    close_one_day,
-    mart_control_totals,
-    resume_daily_marts,
-)
+from ledgermill.plans.mart_checks import mart_control_totals, verify_marts
+from ledgermill.plans.marts import build_daily_marts, build_turnover_mart, close_one_day, resume_daily_marts
 from ledgermill.plans.month_close import close_month
 from ledgermill.plans.setup import adopt_tables, describe_tables, init_tables, register_views
 from ledgermill.plans.writes import CheckFailed, replace_period, truncate_reload
@@ -52,4 +47,5 @@ __all__ = [
     "truncate_reload",
     "unused_folders",
     "upsert_balances",
+    "verify_marts",
 ]

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.functions import ASSET, LIABILITY, date_literal, is_rouble, sum_money
+from ledgermill.functions import ASSET, LIABILITY, is_rouble
 from ledgermill.operators.balances import daily_balance, running_balances, seed_balances
 from ledgermill.operators.turnover import daily_turnover, value_turnover
 from ledgermill.periods import Period
@@ -98,7 +98,7 @@ def first_outdated_day(warehouse: Warehouse, period: Period) -> date | None:
     """The first day that the marts lack, or that was built before its postings or opening last changed.
 
     It may lie before ``period``, among the days on which its opening rests. No data is read. Changes
-    to accounts and rates are not noticed, so rebuild the days that they concern.
+    to accounts and rates are not noticed; ``verify_marts`` finds the days that those concern.
     """
     tables = (POSTINGS, BALANCES, TURNOVER_MART, BALANCE_MART)
     postings, supplied, turnover, balances = map(warehouse.changed_at, tables)
@@ -116,20 +116,6 @@ def first_outdated_day(warehouse: Warehouse, period: Period) -> date | None:
     return next((day for day in Period(start, period.end) if not is_current(day)), None)
 
 
-def mart_control_totals(warehouse: Warehouse, period: Period) -> DataFrame:
-    """Per day of ``period``, the row counts and rouble sums of both stored marts; 0 where there are none."""
-    turnover = warehouse.read(TURNOVER_MART, period).withColumn("turnover_row", F.lit(1))
-    balances = warehouse.read(BALANCE_MART, period).withColumn("balance_row", F.lit(1))
-    day = F.date_add(date_literal(period.start), F.col("id").cast("int"))
-    calendar = warehouse.spark.range(0, len(period), numPartitions=1).select(day.alias("on_date"))
-    rows = calendar.unionByName(turnover, allowMissingColumns=True).unionByName(balances, allowMissingColumns=True)
-    return rows.groupBy("on_date").agg(
-        F.count("turnover_row").alias("turnover_rows"),
-        F.count("balance_row").alias("balance_rows"),
-        *(sum_money(F.col(name)).alias(name) for name in ("debet_amount_rub", "credit_amount_rub", "balance_out_rub")),
-    )
-
-
 def _build_daily_marts(
     warehouse: Warehouse, log: RunLog, period: Period, allow_empty: bool, fail_on: Collection[str]
 ) -> None:

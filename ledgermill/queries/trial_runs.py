@@ -151,6 +151,14 @@ def merge_account_history(spark: SparkSession, path: str) -> DataFrame:
     return warehouse.read(ACCOUNTS)
 
 
+def marts_outdated_by_accounts(spark: SparkSession, path: str, period: Period = DEFAULT_QUARTER) -> DataFrame:
+    """Per mart and day, the stored rows that no longer hold once the account feed is merged in."""
+    warehouse = trial_warehouse(spark, path)
+    plans.build_daily_marts(warehouse, period, allow_empty=True)
+    plans.merge_account_history(warehouse, Extract(spark, path).read(ACCOUNT_FEED))
+    return plans.verify_marts(warehouse, period)
+
+
 def append_postings_with_ids(spark: SparkSession, path: str) -> DataFrame:
     """The posting table after the posting feed was appended under new ids."""
     warehouse = trial_warehouse(spark, path)

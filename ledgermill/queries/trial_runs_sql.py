@@ -2,6 +2,7 @@
 
 from ledgermill.operators.rules_sql import (
     JANUARY,
+    QUARTER,
     REPORT,
     ROLLED,
     TURNOVER,
@@ -89,6 +90,19 @@ MERGED_ACCOUNT_HISTORY = statement(
 )
 
 
+def _outdated(mart: str, query: str) -> str:
+    return f"""SELECT '{mart}' AS mart, on_date, count(*) FILTER (o.account_rk IS NULL) AS n_missing,
+           count(*) FILTER (n.account_rk IS NULL) AS n_surplus, count(*) - n_missing - n_surplus AS n_different
+    FROM ({query}) o FULL JOIN {on_other_tables(query, md_account_d="merged")} n USING (on_date, account_rk)
+    WHERE on_date {QUARTER} AND o IS DISTINCT FROM n GROUP BY on_date"""
+
+
+MARTS_OUTDATED_BY_ACCOUNTS = statement(
+    f"merged AS ({MERGED_ACCOUNT_HISTORY})",
+    _outdated("dm_account_turnover_f", TURNOVER_MART) + " UNION ALL " + _outdated("dm_account_balance_f", BALANCE_MART),
+)
+
+
 def postings_appended_in_order(order: str) -> str:
     return statement(
         feed_rows(POSTING_FEED),

@@ -89,6 +89,20 @@ def test_files_with_late_postings_or_openings_outdate_the_marts_but_compaction_d
     assert first_outdated_day(bank, Period.day(jan(31))) == jan(1)
 
 
+def test_verification_finds_the_days_that_changed_accounts_outdate(spark, bank):
+    plans.build_daily_marts(bank, JANUARY)
+    assert plans.verify_marts(bank, JANUARY).count() == 0
+
+    first, *others = small_bank.TABLES[ACCOUNTS]
+    closed_for_a_day = [(jan(1), jan(29), *first[2:]), (jan(31), jan(31), *first[2:])]
+    opened = (jan(31), jan(31), 5, *first[3:])
+    plans.truncate_reload(bank, ACCOUNTS, frame(spark, ACCOUNTS, [*closed_for_a_day, *others, opened]))
+    assert rows_of(plans.verify_marts(bank, JANUARY)) == [
+        ("dm_account_balance_f", jan(30), 0, 1, 0),
+        ("dm_account_balance_f", jan(31), 1, 0, 1),
+    ]
+
+
 def test_a_period_without_opening_balances_needs_consent(bank):
     with pytest.raises(CheckFailed, match="no balances for 2018-01-08"):
         plans.close_one_day(bank, jan(9))

@@ -98,6 +98,7 @@ STATEMENTS = {
     trial_runs.init_warehouse: trial_runs_sql.WAREHOUSE_TABLES,
     trial_runs.load_computed_f101: trial_runs_sql.STORED_F101,
     trial_runs.log_feed_checks: trial_runs_sql.LOG_AFTER_FEED_CHECKS,
+    trial_runs.marts_outdated_by_accounts: trial_runs_sql.MARTS_OUTDATED_BY_ACCOUNTS,
     trial_runs.merge_account_history: trial_runs_sql.MERGED_ACCOUNT_HISTORY,
     trial_runs.reload_postings: trial_runs_sql.RELOADED_POSTINGS,
     trial_runs.replace_turnover_period: trial_runs_sql.TURNOVER_WITH_REPLACED_PERIOD,

@@ -1,4 +1,4 @@
-"""Every batch here arrives after a restart. The rows are made up, and some are corrupted on purpose."""
+"""Most batches here arrive after a restart. The rows are made up, and some are corrupted on purpose."""
 
 from datetime import datetime, timedelta
 
@@ -60,6 +60,27 @@ def test_current_balances_ignore_old_postings_and_count_unapplied_sides(deliver,
         deliver(streaming.stream_account_balances, bank, POSTINGS, [], opening_date=jan(31))
 
 
+def test_two_running_streams_can_share_a_warehouse(spark, bank, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    postings = streaming.read_stream(spark, str(inbox), POSTINGS)
+    running = [
+        streaming.stream_turnover_mart(bank, postings, every="100 milliseconds"),
+        streaming.stream_account_balances(bank, postings, jan(0), every="100 milliseconds"),
+    ]
+    try:
+        for number, rows in enumerate([[FIRST, FOURTH], [SECOND, THIRD]]):
+            write_table(inbox / "_uploading", POSTINGS, rows)
+            (inbox / "_uploading").rename(inbox / f"{number}.parquet")
+            for query in running:
+                query.processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+    assert rows_of(bank.read(TURNOVER_MART)) == small_bank.TURNOVERS
+    assert rows_of(bank.read(tables.CURRENT_BALANCES), "balance_out") == [(8,), (77,), (234,), (1400,), (2084,)]
+
+
 def test_a_repeated_seq_is_dropped_however_late_it_comes(deliver, warehouse):
     good, bad, much_later = posting(1), posting(2, day="", amount="5,0"), posting(3, NOON + 9999 * HOUR)
     deliver(streaming.stream_posting_ingest, warehouse, POSTING_FEED, [good, good, bad, much_later], [bad, good])
