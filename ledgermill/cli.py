@@ -252,6 +252,7 @@ def _open(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and show its result or write it to ``--out``."""
     args = _parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or get_session()
     try:

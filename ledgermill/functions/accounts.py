@@ -18,6 +18,7 @@ def ledger_prefix(account_number: Column) -> Column:
 
 
 def is_rouble(currency_code: Column) -> Column:
+    """Whether an account with this code is kept in roubles rather than a foreign currency."""
     return currency_code.isin(*ROUBLE_CODES)
 
 

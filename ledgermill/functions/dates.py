@@ -16,6 +16,7 @@ def date_literal(day: date) -> Column:
 
 
 def in_period(day: Column, period: Period) -> Column:
+    """Whether ``day`` lies in ``period``, both ends included."""
     return day.between(date_literal(period.start), date_literal(period.end))
 
 

@@ -35,6 +35,7 @@ def zero_money() -> Column:
 
 
 def money_or_zero(amount: Column) -> Column:
+    """:func:`to_money`, with null counting as 0."""
     return F.coalesce(to_money(amount), zero_money())
 
 

@@ -33,6 +33,7 @@ def score_unusual_postings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def score_postings(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
+    """:func:`score_unusual_postings` for any set of postings, which are also what it learns from."""
     with_currency = join_account_version(posting_legs(postings), accounts, "on_date", ["currency_rk"])
     legs = materialize(
         join_exchange_rate(with_currency, rates, "on_date").select(

@@ -134,8 +134,10 @@ def row_counts() -> Column:
 
 
 def good_rows(checked: DataFrame) -> DataFrame:
+    """The rows in which :func:`validate` found no fault."""
     return checked.where(F.isnull("reason"))
 
 
 def bad_rows(checked: DataFrame) -> DataFrame:
+    """The rows in which :func:`validate` found a fault."""
     return checked.where(F.isnotnull("reason"))

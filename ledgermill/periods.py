@@ -30,6 +30,7 @@ class Period:
 
     @classmethod
     def covering(cls, periods: Iterable[Period]) -> Period:
+        """The shortest period that contains all of ``periods``."""
         starts, ends = zip(*((period.start, period.end) for period in periods))
         return cls(min(starts), max(ends))
 

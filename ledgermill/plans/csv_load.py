@@ -69,8 +69,10 @@ def load_csv_folder(
 
     Each table takes up to ``files_per_step`` files at a time and publishes their rows together with
     the record that they are loaded. A file whose path and content are on that record is passed
-    over, so the job can be restarted or repeated at any point. ``only`` is a condition on the
-    files to load, and ``paths`` names them outright.
+    over, so the job can be restarted or repeated at any point. A changed file counts as a new
+    delivery. If it holds postings without ids, all of them are appended, and a warning is logged.
+
+    ``only`` is a condition on the files to load, and ``paths`` names them outright.
     """
     if on_error not in (REJECT_FILE, QUARANTINE_ROWS):
         raise ValueError(f"on_error must be {REJECT_FILE!r} or {QUARANTINE_ROWS!r}, not {on_error!r}")
@@ -86,7 +88,7 @@ def load_csv_folder(
             loads = [_TableLoad(warehouse, log, pending, spec, on_error) for spec in tables]
             side_by_side(warehouse, *(partial(load.run, steps) for load in loads))
         finished = Load(warehouse, log.run_id, tables)
-        events = _file_events(log, finished.files())
+        events = _file_events(log, finished.files(), loaded)
         log.log_each(events if listing is None else events.unionByName(_skipped_events(log, listing)))
     return finished
 
@@ -198,7 +200,9 @@ class _TableLoad:
 
     def _upsert(self, rows: DataFrame) -> Change:
         change = stage_upsert(self.warehouse, self.spec, rows)
-        self.log.warn_of(self.spec.name, repeated_keys=change.metrics["repeated_keys"])
+        if change.metrics["repeated_keys"]:
+            repeats = {name: change.metrics[name] for name in ("repeated_keys", "most_repeated")}
+            self.log.warning("check", table=self.spec.name, **repeats)
         counts = {action: change.metrics[action] for action in (INSERTED, UPDATED, UNCHANGED)}
         self.log.info("write", table=self.spec.name, **counts)
         return change
@@ -210,16 +214,19 @@ class _TableLoad:
         return change
 
 
-def _file_events(log: RunLog, outcomes: DataFrame) -> DataFrame:
+def _file_events(log: RunLog, outcomes: DataFrame, earlier: DataFrame) -> DataFrame:
     event = partial(log.event, table=F.col("table_name"), file=F.col("file_path"))
     loaded, encoding, fault = F.col("loaded"), F.col("encoding"), F.col("first_fault")
+    earlier_run = F.col("earlier_run")
     events = F.array(
         event(INFO, "read", rows=F.col("rows_read"), rejected=F.col("rows_rejected")),
         F.when(encoding != UTF8, event(WARNING, "decode", encoding=encoding)),
-        F.when(fault.isNotNull() & loaded, event(WARNING, "quarantine", first=fault)),
+        F.when(loaded & fault.isNotNull(), event(WARNING, "quarantine", first=fault)),
+        F.when(loaded & F.col("appended") & earlier_run.isNotNull(), event(WARNING, "again", earlier_run=earlier_run)),
         F.when(loaded, event(INFO, "loaded")).otherwise(event(ERROR, "reject", first=fault)),
     )
-    return outcomes.select(F.inline(F.array_compact(events)))
+    last_runs = earlier.groupBy("file_path").agg(F.max("run_id").alias("earlier_run"))
+    return outcomes.join(last_runs, "file_path", "left").select(F.inline(F.array_compact(events)))
 
 
 def _skipped_events(log: RunLog, listing: DataFrame) -> DataFrame:

@@ -46,7 +46,8 @@ def distinct_days(rows: DataFrame, day: str) -> list[date]:
 def stage_upsert(warehouse: Warehouse, spec: TableSpec, batch: DataFrame) -> Change:
     """Merge ``batch`` into a table in order of its ``seq``, rewriting only the days that it touches.
 
-    The metrics count the rows of those days by action, and the ``repeated_keys`` of the batch.
+    The metrics count the rows of those days by action, and the ``repeated_keys`` of the batch, of
+    which ``most_repeated`` names one.
     """
     days = None
     if spec.day_column:
@@ -56,11 +57,14 @@ def stage_upsert(warehouse: Warehouse, spec: TableSpec, batch: DataFrame) -> Cha
             stored = warehouse.read(spec).join(batch.select(*spec.key).distinct(), list(spec.key), "left_semi")
             touched = touched.unionByName(stored.select(spec.day_column))
         days = distinct_days(touched, spec.day_column)
+    is_repeated = F.col("n_delivered") > 1
+    repetition = F.when(is_repeated, F.struct("n_delivered", F.concat_ws(",", *spec.key).alias("key")))
     return warehouse.stage(
         spec,
         upsert_by_key(warehouse.read(spec, days), batch, spec),
         ALL_ROWS if days is None else days,
-        repeated_keys=F.count_if(F.col("n_delivered") > 1),
+        repeated_keys=F.count_if(is_repeated),
+        most_repeated=F.max(repetition)["key"],
         **{action: F.count_if(F.col("action") == action) for action in ACTIONS},
     )
 

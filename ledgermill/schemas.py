@@ -61,6 +61,7 @@ class TableSpec:
 
     @property
     def value_fields(self) -> list[Field]:
+        """The fields that are not part of the key."""
         return [field for field in self.fields if field.name not in self.key]
 
     @property

@@ -24,6 +24,7 @@ class Extract:
         return self.folder.has(f"{table.name}.parquet")
 
     def read(self, table: TableSpec | Feed, days: Days | None = None) -> DataFrame:
+        """A table's rows, or those of some days only."""
         rows = self.spark.read.schema(table.schema).parquet(self.path(table))
         return rows if days is None else rows.where(on_days(F.col(table.day_column), days))
 

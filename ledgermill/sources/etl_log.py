@@ -75,11 +75,14 @@ class RunLog:
     def info(self, step: str, table: str | None = None, **facts: object) -> None:
         self._add(INFO, step, table, facts)
 
-    def warn_of(self, table: str | None = None, **counts: int) -> None:
+    def warning(self, step: str, table: str | None = None, **facts: object) -> None:
+        self._add(WARNING, step, table, facts)
+
+    def warn_of(self, **counts: int) -> None:
         """One warning for each of ``counts`` that is above zero."""
         for name, count in counts.items():
             if count:
-                self._add(WARNING, "check", table, {name: count})
+                self.warning("check", **{name: count})
 
     def event(self, severity: str, step: str, table: Column | None = None, **facts: Column) -> Column:
         """A message made from the columns of a row, for :meth:`log_each`. It need not name a table."""

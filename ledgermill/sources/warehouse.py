@@ -68,6 +68,7 @@ def link(spec: TableSpec, path: str) -> Change:
 
 
 def empty(spec: TableSpec) -> Change:
+    """Create a table, or leave an existing one without rows."""
     return Change(spec, ALL_ROWS)
 
 
@@ -102,6 +103,7 @@ class Warehouse:
         return rows.unionByName(linked if days is None else linked.where(on_days(F.col(spec.day_column), days)))
 
     def read_staged(self, change: Change) -> DataFrame:
+        """The rows that ``change`` wrote, whether or not it has been published."""
         return self._scan(change.spec, list(change.folders.values()))
 
     def days(self, spec: TableSpec) -> set[date]:

@@ -25,7 +25,7 @@ def test_a_bad_row_fails_its_file_but_not_the_later_ones(warehouse, tmp_path):
     assert rows_of(warehouse.read(BALANCES)) == [(jan(1), 1, 35, None)]
     assert "file=2/ft_balance_f.csv first=line_3:on_date:unreadable" in logged(warehouse, "ERROR")
     assert "file=4/ft_balance_f.csv first=bad_header" in logged(warehouse, "ERROR")
-    assert "repeated_keys=1" in logged(warehouse, "WARNING")
+    assert "repeated_keys=1 most_repeated=2018-01-01,1" in logged(warehouse, "WARNING")
     assert "step=skip file=notes.txt" in logged(warehouse, "WARNING")
     assert set(rows_of(etl_run_summary(warehouse.spark, warehouse.root), "status")) == {("done",)}
 
@@ -74,6 +74,7 @@ def test_a_file_is_known_by_its_content_not_by_its_time_stamp(warehouse, tmp_pat
         folder = write_files(tmp_path / "in", {"ft_posting_f.csv": f"{POSTING_HEADER}\n01.01.2018;1;2;{amount}"})
         plans.load_csv_folder(warehouse, folder, [POSTINGS])
         assert [row[-1] for row in rows_of(warehouse.read(POSTINGS))] == expected
+    assert logged(warehouse, "WARNING").count("step=again") == 1
 
 
 def test_a_file_that_is_put_back_to_an_earlier_state_is_applied_again(warehouse, tmp_path):
