@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
@@ -69,6 +70,15 @@ def test_circles(spark, books, payments, monkeypatch, edges_per_task):
     assert rows_of(flows.circular_flows(spark, books)) == sorted(expected)
 
 
+def test_a_long_circle_takes_far_fewer_iterations_than_it_has_accounts(spark, tmp_path, monkeypatch):
+    iterate = Mock(wraps=circles.materialize_and_measure)
+    monkeypatch.setattr(circles, "materialize_and_measure", iterate)
+    monkeypatch.setattr(circles, "EDGES_PER_TASK", 10)
+    books = books_with(tmp_path, [(jan(1), account, (account + 1) % 1000, 1.0) for account in range(1000)])
+    assert rows_of(flows.circular_flows(spark, books)) == [(jan(1), account, 0, 1000) for account in range(1000)]
+    assert iterate.call_count < 50
+
+
 @pytest.mark.parametrize(
     "finish_every, edges_per_task", [(1000, 0), (1, 1000), (3, 18)], ids=["by joins", "in tasks", "by both"]
 )
