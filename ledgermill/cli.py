@@ -160,7 +160,11 @@ def _unused(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a report or a model."""
-    return _call(REPORTS[args.name], spark, args.books, period=args.period, day=args.day, feeds=args.feeds)
+    report = REPORTS[args.name]
+    for option in ("period", "day"):
+        if option in inspect.signature(report).parameters and getattr(args, option) is None:
+            raise SystemExit(f"{args.name} needs --{option}")
+    return _call(report, spark, args.books, period=args.period, day=args.day, feeds=args.feeds)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

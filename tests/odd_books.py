@@ -25,6 +25,8 @@ CURRENCY_KEYS = [34, 35, 36, 37]
 LEDGER_ACCOUNTS = [301, 30102, 30110, 40817, 47423]
 AMOUNTS = [None, 0.0, -3.5, 5e-9, 4.9e-9, -5e-9, 1.000000015, 0.1, 0.1, 12.5, 12.5, 100.0, 19999.99, 1.5e6, 7e9]
 BOOKING_DAYS = [jan(day) for day in (-40, 0, 1, 2, 5, 8, 9, 10, 12, 15, 20, 25, 31, 32, 45, 46, 59, 60, 61, 85, 90, 91)]
+# The ends of the calendar, and a day that the change from the Julian calendar skipped.
+FAR_DAYS = [date.min, date(1582, 10, 10), date.max]
 BAD_TEXTS = [
     *(None, "", "  ", "x", "1,5", "1.", ".5", "NaN", "1e15", "1e400", "9" * 20, "١٢", "7\n", "\t7", "😀" * 21),
     *("30.02.2018", "7.3.2018", "0000-01-01", "2018-01-01 00:00", "48401", "ab" + " " * 30),
@@ -49,16 +51,17 @@ def posting(random: Random) -> tuple:
     debit = random.choice(ANY_ACCOUNTS[:14] + ANY_ACCOUNTS[-3:] + [1] * 8)
     amount = random.choice(AMOUNTS)
     other = random.choice([amount, amount, random.choice(AMOUNTS)])
-    return random.choice(BOOKING_DAYS), random.choice(ANY_ACCOUNTS[:16] + [1] * 4), debit, other, amount
+    day = random.choice(BOOKING_DAYS * 4 + FAR_DAYS)
+    return day, random.choice(ANY_ACCOUNTS[:16] + [1] * 4), debit, other, amount
 
 
 def balance(random: Random) -> tuple:
-    day = random.choice([jan(0), jan(0), jan(0), jan(31), jan(59), jan(-31)])
+    day = random.choice([jan(0), jan(0), jan(0), jan(31), jan(59), jan(-31)] * 5 + FAR_DAYS)
     return day, random.choice(ANY_ACCOUNTS), random.choice([*CURRENCY_KEYS, None]), random.choice(AMOUNTS)
 
 
 def account(random: Random) -> tuple:
-    start = jan(random.choice([-45, 1, 15, 40]))
+    start = random.choice([jan(-45), jan(1), jan(15), jan(40)] * 5 + FAR_DAYS)
     return start, random.choice([jan(20), date.max]), random.choice(ANY_ACCOUNTS[10:]), *account_state(random)
 
 
@@ -94,7 +97,7 @@ def _history(random: Random, account_rk: int) -> list[tuple]:
     """Account 1 is both the busiest and the most often reissued."""
     intervals = versions(random, 60 if account_rk == 1 else random.choice([1, 2, 3, 6]), open_ends=False)
     if random.random() < 0.4:
-        intervals.append((date(2015, 1, 1), date.max))
+        intervals.append((random.choice([date(2015, 1, 1), *FAR_DAYS]), date.max))
     states = [account_state(random), account_state(random)]
     return [(*interval, account_rk, *random.choice(states)) for interval in intervals]
 

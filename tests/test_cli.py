@@ -37,6 +37,7 @@ def test_feeds_and_streams(bank, tmp_path):
     "arguments, complaint",
     [
         (["report", "orphan_facts", "--period", "2018-01"], "period"),
+        (["report", "form_101"], "needs --period"),
         (["marts", "2018-03"], "no balances for 2018-02-28"),
         (["export-f101", "2018-05", "never-written"], "no report is stored"),
         (["load-csv", "no-such-folder"], "does not exist"),
