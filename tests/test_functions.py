@@ -1,3 +1,5 @@
+"""The account numbers and texts here are made up, and some are corrupted on purpose."""
+
 from datetime import date
 from decimal import ROUND_HALF_UP, Context, Decimal
 
