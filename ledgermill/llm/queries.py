@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from ledgermill.llm.corpus import read_table
 from ledgermill.llm.decontamination import Decontaminator
+from ledgermill.llm.jaccard import JaccardJoin
 from ledgermill.llm.language_id import train_language_profiles
 from ledgermill.llm.language_model import train_language_model
 from ledgermill.llm.mixing import Mix, mix_sources, repeating_weights
 from ledgermill.llm.quality import QualityClassifier, train_quality_classifier
 from ledgermill.llm.support.labels import CLASSIFIER_FOLDS, is_held_out, training_labels
 from ledgermill.llm.tokens import write_token_shards
+from ledgermill.llm.toxicity import train_toxicity_classifier
 from ledgermill.sources.scratch import scratch_path
 
 LANGUAGE_MODEL_FOLDS = 7
@@ -50,6 +52,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return plan_mix(read_table(spark, folder, "documents")).usage()
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic and its offending spans, from labels that are not held out."""
+    documents = read_table(spark, folder, "documents")
+    classifier = train_toxicity_classifier(documents, training_labels(read_table(spark, folder, "labels"), "toxic"))
+    return _with_fold(classifier.score(documents))
+
+
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, by profiles of the documents that are not held out."""
     documents = read_table(spark, folder, "documents")
@@ -61,6 +70,11 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     return write_and_check_tokens(read_table(spark, folder, "documents"))
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near duplicates and its number of links."""
+    return JaccardJoin(read_table(spark, folder, "documents")).groups()
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of being good, learned from the labels that are not held out."""
     documents = read_table(spark, folder, "documents")
