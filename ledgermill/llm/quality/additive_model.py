@@ -70,7 +70,7 @@ def fit_additive_model(rows: np.ndarray, labels: np.ndarray, boosting: Boosting
     _boost(singles, rows, labels, log_odds, boosting.cycles, boosting)
 
     def strength(term: Term) -> float:
-        return _best_quadrants(_histogram(term, term.cells(rows), labels, log_odds), boosting.damping)
+        return _pair_tree(_histogram(term, term.cells(rows), labels, log_odds), boosting.damping)[0]
 
     candidates = [_empty_term(pair, coarse) for pair in combinations(range(rows.shape[1]), 2)]
     pairs = sorted(candidates, key=strength, reverse=True)[: boosting.n_pairs]
@@ -101,7 +101,11 @@ def _boost(
     for _ in range(cycles):
         for term, cells in zip(terms, all_cells):
             histogram = _histogram(term, cells, labels, log_odds)
-            step = boosting.learning_rate * _tree(histogram, boosting.tree_depth, boosting.damping)
+            if len(term.features) == 1:
+                tree = _tree(histogram, boosting.tree_depth, boosting.damping)
+            else:
+                _, tree = _pair_tree(histogram, boosting.damping)
+            step = boosting.learning_rate * tree
             np.add(term.table, step, out=term.table)
             log_odds += step.take(cells)
 
@@ -114,27 +118,31 @@ def _histogram(term: Term, cells: np.ndarray, labels: np.ndarray, log_odds: np.n
 
 
 def _tree(histogram: np.ndarray, depth: int, damping: float) -> np.ndarray:
-    """The value in each cell of a greedy regression tree over the bins of ``histogram``."""
-    axes = range(histogram.ndim - 1)
-    total = histogram.sum(axis=tuple(axes))
-    best_gain, best_cut = _gain(total, damping), None
-    for axis in axes if depth else ():
-        below = histogram.sum(axis=tuple(other for other in axes if other != axis)).cumsum(axis=0)[:-1]
-        gains = _gain(below, damping) + _gain(total - below, damping)
-        if gains.max(initial=0) > best_gain:
-            best_gain, best_cut = gains.max(), (axis, gains.argmax() + 1)
-    if best_cut is None:
-        return np.full(histogram.shape[:-1], total[0] / (total[1] + damping))
-    axis, place = best_cut
-    return np.concatenate([_tree(side, depth - 1, damping) for side in np.split(histogram, [place], axis)], axis)
-
-
-def _best_quadrants(histogram: np.ndarray, damping: float) -> float:
-    """The most that one cut along each of two axes can gain."""
+    """The value in each bin of a greedy regression tree over one feature."""
+    total, below = histogram.sum(axis=0), histogram.cumsum(axis=0)[:-1]
+    gains = _gain(below, damping) + _gain(total - below, damping)
+    if not depth or gains.max(initial=0) <= _gain(total, damping):
+        return np.full(len(histogram), _leaf(total, damping))
+    return np.concatenate([_tree(side, depth - 1, damping) for side in np.split(histogram, [gains.argmax() + 1])])
+
+
+def _pair_tree(histogram: np.ndarray, damping: float) -> tuple[float, np.ndarray]:
+    """The gain of the best tree with one cut along each of two features, and its value in each cell.
+
+    Both cuts are chosen together, since in a pure interaction neither gains anything alone.
+    """
     low_low = histogram.cumsum(axis=0).cumsum(axis=1)
     low_high, high_low = low_low[:, -1:] - low_low, low_low[-1:] - low_low
-    high_high = low_low[-1, -1] - low_low - low_high - high_low
-    return sum(_gain(quadrant, damping) for quadrant in (low_low, low_high, high_low, high_high)).max()
+    quadrants = np.array([[low_low, low_high], [high_low, low_low[-1, -1] - low_low - low_high - high_low]])
+    gains = _gain(quadrants, damping).sum(axis=(0, 1))
+    row, column = np.unravel_index(gains.argmax(), gains.shape)
+    rows, columns = np.indices(gains.shape)
+    leaves = _leaf(quadrants[:, :, row, column], damping)
+    return gains.max(), leaves[(rows > row).astype(int), (columns > column).astype(int)]
+
+
+def _leaf(sums: np.ndarray, damping: float) -> np.ndarray:
+    return sums[..., 0] / (sums[..., 1] + damping)
 
 
 def _gain(sums: np.ndarray, damping: float) -> np.ndarray:

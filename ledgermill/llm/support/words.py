@@ -23,12 +23,13 @@ class Words:
 
     Text ``i`` has the words from ``offsets[i]`` up to ``offsets[i + 1]``. A null text has none. One
     of the ``detached`` characters that ends a word after an ASCII letter becomes a word of its own.
+    ``word_bytes`` must leave out the line feed, which is put between the texts.
     """
 
     def __init__(self, texts: pa.Array, word_bytes: bytes = NOT_BLANK, keep_case: bool = False, detached: bytes = b""):
-        separated = pc.binary_join_element_wise("", texts.cast(pa.string()).fill_null(""), " ")
+        separated = pc.binary_join_element_wise("", texts.cast(pa.string()).fill_null(""), "\n")
         data, self._text_offsets = unpack(separated if keep_case else pc.ascii_lower(separated), np.uint8)
-        self._data = data.tobytes() + b" " * 8
+        self._data = data.tobytes() + b"\n" * 8
         in_word = np.frombuffer(self._data.translate(word_bytes), bool)
         self._edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
         if detached:
