@@ -34,7 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth is benchmark text. Null and empty texts stay, repeated rows go or stay alike."""
+    """Drop documents of which a twentieth is benchmark text. Null and empty texts stay; repeated rows fare alike."""
     return Decontaminator(read_table(spark, sf_dir, "benchmark")).remove_documents(docs)
 
 

@@ -14,6 +14,7 @@ from ledgermill import plans, streaming
 from ledgermill.learning import anomalies, behaviour, volume
 from ledgermill.periods import Period
 from ledgermill.plans.csv_load import QUARANTINE_ROWS, REJECT_FILE
+from ledgermill.plans.file_repairs import REPAIRS_SCHEMA
 from ledgermill.plans.form101 import REPLACE, UPSERT, is_period
 from ledgermill.plans.marts import CHECKS
 from ledgermill.reports import accounts, balances, feeds, files, flows, form101, postings, profiles, runs, turnover
@@ -89,6 +90,29 @@ def _load_csv(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return plans.load_csv_folder(warehouse, args.folder, tables, args.on_error).summary()
 
 
+def _release(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Load the quarantined rows for which a Parquet table holds good repairs."""
+    return plans.release_quarantine(warehouse, warehouse.spark.read.schema(REPAIRS_SCHEMA).parquet(args.repairs))
+
+
+def _back_out(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Undo what the loaded files of a subfolder did."""
+    plans.back_out_delivery(warehouse, args.delivery)
+
+
+def _load_inferred(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Load any CSV files into tables called csv_<file name>, with types worked out from their values."""
+    plans.load_inferred_tables(warehouse, args.folder)
+    return plans.profile_inferred_tables(warehouse).orderBy("table_name", "column_name")
+
+
+def _load_feeds(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Load the Parquet feeds of accounts and balances, then the posting feed files of a folder."""
+    spark, keyed = warehouse.spark, ((ACCOUNT_FEED, args.accounts), (BALANCE_FEED, args.balances))
+    deliveries = [spark.read.schema(feed.schema).parquet(path) for feed, path in keyed]
+    streaming.load_feeds(warehouse, *deliveries, streaming.read_stream(spark, args.postings, POSTING_FEED))
+
+
 def _watch(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Load CSV files as they arrive in a folder."""
     tables = [TABLES[name] for name in args.tables]
@@ -131,6 +155,11 @@ def _f101(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return plans.refresh_report_view(warehouse)
 
 
+def _restate(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Rebuild what is out of date in a period's marts and monthly reports, and publish them."""
+    return plans.restate_f101(warehouse, args.period, args.allow_empty)
+
+
 def _load_f101(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Load Form 101 rows from CSV files."""
     plans.load_f101(warehouse, args.source, args.mode, args.any_name, args.allow_empty)
@@ -154,7 +183,7 @@ def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _unused(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """List the folders that no table uses any more."""
-    for folder in plans.unused_folders(warehouse, list(TABLES.values())):
+    for folder in plans.unused_folders(warehouse, [*TABLES.values(), *plans.inferred_tables(warehouse).values()]):
         print(folder)
 
 
@@ -169,7 +198,9 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Query the tables with Spark SQL."""
-    plans.register_views(open_books(spark, args.books), list(TABLES.values()))
+    books = open_books(spark, args.books)
+    inferred = plans.inferred_tables(books).values() if isinstance(books, Warehouse) else ()
+    plans.register_views(books, [*TABLES.values(), *(spec for spec in inferred if spec.name.isidentifier())])
     return spark.sql(args.query)
 
 
@@ -199,6 +230,13 @@ def _parser() -> argparse.ArgumentParser:
     add("folder")
     add("--tables", **tables)
     add("--on-error", choices=[REJECT_FILE, QUARANTINE_ROWS], default=REJECT_FILE)
+    command(_release)("repairs")
+    command(_back_out)("delivery")
+    command(_load_inferred)("folder")
+    add = command(_load_feeds)
+    add("accounts")
+    add("balances")
+    add("postings")
     add = command(_watch)
     add("folder")
     add("--tables", **tables)
@@ -224,6 +262,9 @@ def _parser() -> argparse.ArgumentParser:
     add("periods", nargs="+", type=Period.parse)
     add("--keep-marts", action="store_true", help="build only the days that the marts lack")
     add("--allow-empty", **allow_empty)
+    add = command(_restate)
+    add("period", type=Period.parse)
+    add("--allow-empty", **allow_empty)
     add = command(_load_f101)
     add("source")
     add("--mode", choices=[REPLACE, UPSERT], default=REPLACE)

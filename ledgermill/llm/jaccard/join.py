@@ -80,7 +80,7 @@ class JaccardJoin:
         return self._grouped().select("identity.doc_id", "n_shingles", "component_id", "n_links")
 
     def pairs(self) -> DataFrame:
-        """Each link between different sets: the lowest ids that have them, ``doc_id`` and ``other_id``, and ``jaccard``."""
+        """Each link between different sets: their lowest ids, ``doc_id`` and ``other_id``, and their ``jaccard``."""
         links = self._verified(Tiles.pairs, "one long, other long, jaccard double")
         ids = self._sets.select("set_id", "identity.doc_id")
         named = links.join(ids.toDF("one", "a"), "one").join(ids.toDF("other", "b"), "other")
@@ -117,8 +117,10 @@ class JaccardJoin:
             per_set = merged.select("set_id", F.coalesce("component", "node").alias("node"), "n_links")
 
         n_links = F.nvl("n_links", F.lit(0)) + F.col("copies") - 1
-        sets = self._sets.join(per_set, "set_id", "left").withColumns({"node": F.nvl("node", "set_id"), "n_links": n_links})
-        linked = materialize(sets.where("n_links > 0").select("digest", "check", "identity", "node", "n_links"), "linked")
+        sets = self._sets.join(per_set, "set_id", "left").select(
+            "digest", "check", "identity", F.nvl("node", "set_id").alias("node"), n_links.alias("n_links")
+        )
+        linked = materialize(sets.where("n_links > 0"), "linked-sets")
         leaders = linked.groupBy("node").agg(F.min("identity").alias("leader"))
         return linked.join(splittable(leaders, "node"), "node").select("digest", "check", "leader", "n_links")
 
@@ -189,14 +191,16 @@ def _able_to_link(sets: DataFrame, texts: DataFrame, n_screened: int, similarity
 
 def _blocks(sets: DataFrame, n_sets: int, texts: DataFrame, block_bytes: int) -> DataFrame:
     """One row per ``block``, with its ``weight`` and its ``members``. Any choice of blocks gives the same links."""
-    anchored = materialize(sets.select("set_id", "identity", "copies", "weight").join(_anchors(sets), "set_id"), "anchors")
+    anchored = sets.select("set_id", "identity", "copies", "weight").join(_anchors(sets), "set_id")
+    anchored = materialize(anchored, "anchors")
     n_blocks = anchored.groupBy("anchor").agg(F.ceil(F.sum("weight") / block_bytes).alias("n_blocks"))
     block = F.xxhash64("anchor", F.pmod(F.xxhash64("identity"), "n_blocks"))
     placed = anchored.join(splittable(n_blocks, "anchor"), "anchor").withColumn("block", block)
 
     is_wanted = BlockedBloomFilter(sets.select("identity"), n_sets).might_hold(F.col("identity"))
     members = texts.where(is_wanted).join(placed, "identity")
-    packed = members.groupBy("block").agg(F.collect_set(F.struct("set_id", "block", "copies", "weight", "text")).alias("members"))
+    member = F.struct("set_id", "block", "copies", "weight", "text")
+    packed = members.groupBy("block").agg(F.collect_set(member).alias("members"))
     weight = F.aggregate("members.weight", F.lit(0).cast("long"), lambda total, one: total + one)
     return packed.select("block", weight.alias("weight"), "members")
 
@@ -246,16 +250,18 @@ def _meetings(blocks: DataFrame, n_shingles: int, similarity: Similarity) -> Dat
         return (lookups(part) for batch in batches for part in _by_weight(batch))
 
     shared = shared_keys(blocks, index_entries, _SIGNATURES_PER_SHINGLE * n_shingles)
-    index = materialize(shared.select(F.col("owner").alias("block"), F.explode("keys").alias("signature")), "signatures")
+    index = materialize(shared.selectExpr("owner AS block", "explode(keys) AS signature"), "signatures")
     lengths = splittable(index.groupBy("signature").agg(F.count(F.lit(1)).alias("n")), "signature")
-    priced = index.join(lengths, "signature").groupBy("block").agg(F.collect_list(F.struct("signature", "n")).alias("lists"))
-    found = map_batches(blocks.join(priced, "block"), all_lookups, "seeker long, signature long").join(index, "signature")
+    lists = F.collect_list(F.struct("signature", "n")).alias("lists")
+    priced = blocks.join(index.join(lengths, "signature").groupBy("block").agg(lists), "block")
+    found = map_batches(priced, all_lookups, "seeker long, signature long").join(index, "signature")
     ends = F.least("seeker", "block").alias("one"), F.greatest("seeker", "block").alias("other")
     return found.where("seeker != block").select(*ends).distinct()
 
 
 def _tiles(blocks: DataFrame, meetings: DataFrame) -> DataFrame:
-    halves = materialize(meetings, "meetings").withColumn("block", F.explode(F.array("one", "other"))).join(blocks, "block")
+    meetings = materialize(meetings, "meetings")
+    halves = meetings.withColumn("block", F.explode(F.array("one", "other"))).join(blocks, "block")
     both = F.sum("weight").alias("weight"), F.flatten(F.collect_list("members")).alias("members")
     return blocks.drop("block").unionByName(halves.groupBy("one", "other").agg(*both).drop("one", "other"))
 

@@ -65,7 +65,8 @@ class ShingleSets:
 
     def exact(self) -> tuple[np.ndarray, np.ndarray]:
         """The sets and their offsets, with shingles numbered by their words and not by hash."""
-        numbers, _, offsets = distinct_by_row(self._words.number_windows(self._starts, self._lengths), self._window_offsets)
+        numbers = self._words.number_windows(self._starts, self._lengths)
+        numbers, _, offsets = distinct_by_row(numbers, self._window_offsets)
         return numbers, offsets
 
     def index_entries(self) -> tuple[np.ndarray, np.ndarray]:

@@ -28,7 +28,9 @@ class Tiles:
         self._tile_offsets = offsets_of(members.value_lengths().to_numpy())
         self._tile_of = rows_of(self._tile_offsets)
         flat = members.flatten()
-        self._set_ids, self._blocks, self._copies = (flat.field(name).to_numpy() for name in ("set_id", "block", "copies"))
+        self._set_ids = flat.field("set_id").to_numpy()
+        self._blocks = flat.field("block").to_numpy()
+        self._copies = flat.field("copies").to_numpy()
         self._sets = ShingleSets(flat.field("text"), similarity)
 
     def pairs(self) -> pa.RecordBatch:
@@ -44,7 +46,7 @@ class Tiles:
         np.add.at(n_links, other, self._copies[one])
         groups, lowest, linked = _connect(len(n_links), one, other), self._set_ids.copy(), np.flatnonzero(n_links)
         np.minimum.at(lowest, groups, self._set_ids)
-        return pa.record_batch({"set_id": self._set_ids[linked], "root": lowest[groups[linked]], "n_links": n_links[linked]})
+        return pa.record_batch({"set_id": self._set_ids, "root": lowest[groups], "n_links": n_links}).take(linked)
 
     def _links(self) -> tuple[np.ndarray, ...]:
         shingles, sizes = self._shared_shingles()

@@ -57,7 +57,7 @@ class LanguageProfiles:
         spark = documents.sparkSession
         shared = spark.sparkContext.broadcast(self)
         result_type = "struct<lang_pred: string, score: double, distance: bigint>"
-        nearest = text_function(spark, lambda texts: shared.value.nearest(texts, profile_size), result_type, _SLICE_BYTES)
+        nearest = text_function(spark, lambda part: shared.value.nearest(part, profile_size), result_type, _SLICE_BYTES)
         return documents.select("doc_id", nearest("text").alias("nearest")).select("doc_id", "nearest.*")
 
     def nearest(self, texts: pa.Array, profile_size: int) -> pa.StructArray:
@@ -65,7 +65,8 @@ class LanguageProfiles:
         sizes = np.diff(offsets)
         columns, own_ranks = self.grams.find(grams), ranges(0, sizes)
         worst = sizes * self.penalty
-        distances = [row_sums(np.minimum(abs(ranks[columns] - own_ranks), self.penalty), offsets) for ranks in self.ranks]
+        out_of_place = (np.minimum(abs(ranks[columns] - own_ranks), self.penalty) for ranks in self.ranks)
+        distances = [row_sums(places, offsets) for places in out_of_place]
         distances = np.array([*distances, worst])
         best = np.where(has_letter, distances.argmin(axis=0), len(self.languages))
         distance = distances[best, np.arange(len(texts))]
@@ -90,7 +91,8 @@ def train_language_profiles(documents: DataFrame, profile_size: int = LANGUAGE_P
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     grams, columns = np.unique(table["gram"].to_numpy().view(np.uint64), return_inverse=True)
     ranks = np.full((len(languages), len(grams) + 1), np.iinfo(np.int32).max, np.int32)
-    ranks[pc.index_in(table["lang"], pa.array(languages, pa.string())).to_numpy(), columns] = table["rank"].to_numpy() - 1
+    rows = pc.index_in(table["lang"], pa.array(languages, pa.string())).to_numpy()
+    ranks[rows, columns] = table["rank"].to_numpy() - 1
     return LanguageProfiles(languages, HashIndex.of(grams), ranks, profile_size)
 
 
@@ -153,5 +155,6 @@ def _gram_counts(trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 @cache
 def _character_kinds() -> np.ndarray:
     kinds, names = np.full(sys.maxunicode + 1, _OTHER, np.uint8), {"M": _MARK, "L": _LETTER}
-    kinds[: 1 << _CHAR_BITS] = [names.get(unicodedata.category(chr(code))[0], _OTHER) for code in range(1 << _CHAR_BITS)]
+    categories = map(unicodedata.category, map(chr, range(1 << _CHAR_BITS)))
+    kinds[: 1 << _CHAR_BITS] = [names.get(category[0], _OTHER) for category in categories]
     return kinds

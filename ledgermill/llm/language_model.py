@@ -104,13 +104,14 @@ class HiddenMarkovModel:
         """
         spark = documents.sparkSession
         tables = spark.sparkContext.broadcast((self.vocabulary, self.parameters))
-        result_type = "struct<n_words: bigint, n_common: bigint, log_counts: double, log_lift: double, rare: array<string>>"
+        result_type = "struct<n_words: long, n_common: long, log_counts: double, log_lift: double, rare: array<string>>"
         read = text_function(spark, lambda texts: _read(texts, *tables.value), result_type, _SLICE_BYTES)
-        numbered = documents.select("doc_id", F.monotonically_increasing_id().alias("row_no"), read("text").alias("read"))
+        row_no = F.monotonically_increasing_id().alias("row_no")
+        numbered = documents.select("doc_id", row_no, read("text").alias("read"))
         texts = materialize(numbered.select("doc_id", "row_no", "read.*"), "scored-texts")
 
         rare = texts.select("row_no", F.explode("rare").alias("word")).join(self.rare_words, "word")
-        rare = rare.groupBy("row_no").agg(F.count("n").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("log_rare"))
+        rare = rare.groupBy("row_no").agg(F.count("n").alias("n_rare"), F.expr("sum(log10(n + 1)) AS log_rare"))
         joined = texts.drop("rare").join(rare, "row_no", "left").fillna(0, ["n_rare", "log_rare"])
         n_tokens = F.col("n_words") + 1
         log_counts = F.col("log_counts") + F.col("log_rare") + math.log10(self.n_texts + 1)

@@ -137,7 +137,8 @@ def _blocks(sized: DataFrame, sources: DataFrame, block_words: int, seed: int) -
     epochs = F.explode(F.sequence(F.lit(0), _div(quota - 1, F.col("source_size"))))
     kept = ["source", "source_rank", "row_no", "identity", "doc_id", "size"]
     shuffled = ["epoch", F.xxhash64(F.lit(seed), "epoch", "identity"), "identity", "row_no"]
-    laid_out = with_sum_before(wanted.select(*kept, quota, epochs.alias("epoch")), "start", size, shuffled, ["source_rank"])
+    passes = wanted.select(*kept, quota, epochs.alias("epoch"))
+    laid_out = with_sum_before(passes, "start", size, shuffled, ["source_rank"])
 
     end = F.least(start + size, quota)
     blocks = F.explode(F.sequence(_div(start, block_words), _div(end - 1, block_words)))

@@ -41,7 +41,10 @@ class QualityClassifier:
 
 
 def train_quality_classifier(
-    documents: DataFrame, labels: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS, boosting: Boosting = Boosting()
+    documents: DataFrame,
+    labels: DataFrame,
+    max_documents: int = MAX_TRAINING_DOCUMENTS,
+    boosting: Boosting = Boosting(),
 ) -> QualityClassifier:
     """Fit to the documents that have a ``label`` of 0 or 1 under their ``doc_id`` in ``labels``.
 

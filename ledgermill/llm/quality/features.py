@@ -45,12 +45,15 @@ def text_features(texts: pa.Array) -> np.ndarray:
     raw, words, lines = data.tobytes(), Words(texts), Words(texts, _IN_LINE)
     hashes, lengths = words.hashes(), words.byte_lengths
     phrase_starts, phrase_lengths, phrase_offsets = words.windows(_PHRASE_WORDS)
+    phrases = WindowHashes(hashes).at(phrase_starts, phrase_lengths)
     _, word_counts, type_offsets = distinct_by_row(hashes, words.offsets)
     is_doubled = np.append(hashes == np.roll(hashes, 1), False)
     is_doubled[words.offsets] = False
     n_words = np.maximum(words.counts, 1)
 
-    features = {name: _mean(np.frombuffer(raw.translate(table), bool), byte_offsets) for name, table in _BYTE_TABLES.items()}
+    features = {
+        name: _mean(np.frombuffer(raw.translate(table), bool), byte_offsets) for name, table in _BYTE_TABLES.items()
+    }
     features |= {
         "n_words": words.counts,
         "mean_word_length": _mean(lengths, words.offsets),
@@ -60,7 +63,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
         "doubled_word_share": _mean(is_doubled[:-1], words.offsets),
         "top_word_share": reduce_rows(np.maximum, word_counts - 1, type_offsets) / n_words,
         "repeated_word_share": (words.counts - np.diff(type_offsets)) / n_words,
-        "repeated_phrase_share": _repeated_share(WindowHashes(hashes).at(phrase_starts, phrase_lengths), phrase_offsets),
+        "repeated_phrase_share": _repeated_share(phrases, phrase_offsets),
         "repeated_line_share": _repeated_share(lines.hashes(), lines.offsets),
     }
     return np.column_stack([features[name] for name in FEATURE_NAMES]).astype(np.float32)

@@ -100,7 +100,8 @@ def write_and_check_tokens(
     """
     tokenizer_file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     destination = destination or scratch_path(documents.sparkSession, "tokens")
-    return write_token_shards(documents, destination, tokenizer_file, END_ID).documents(F.crc32("ids").alias("ids_crc32"))
+    shards = write_token_shards(documents, destination, tokenizer_file, END_ID)
+    return shards.documents(F.crc32("ids").alias("ids_crc32"))
 
 
 def _with_fold(scores: DataFrame, n_folds: int = CLASSIFIER_FOLDS) -> DataFrame:

@@ -2,6 +2,13 @@
 
 _LOWER_TEXT = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
+
+def _windows(width: int) -> str:
+    """Every ``width`` of the ``words`` in a row, or all of them if they are fewer."""
+    starts = f"range(1, greatest(len(words) - {width - 1}, 1) + 1)"
+    return f"unnest([array_to_string(words[i : i + {width - 1}], ' ') FOR i IN {starts}])"
+
+
 CONTAMINATION_REPORT = rf"""
 WITH texts AS (
     SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM documents
@@ -9,8 +16,7 @@ WITH texts AS (
     SELECT item_id::VARCHAR AS item_id, regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM benchmark
 ), windows AS (
-    SELECT item_id, least(len(words), 13) AS width,
-           unnest([array_to_string(words[i : i + 12], ' ') FOR i IN range(1, greatest(len(words) - 12, 1) + 1)]) AS phrase
+    SELECT item_id, least(len(words), 13) AS width, {_windows(13)} AS phrase
     FROM items WHERE len(words) > 0
 ), phrases AS (
     SELECT doc_id, unnest(range(1, len(words) - width + 2)) AS start,
@@ -19,7 +25,7 @@ WITH texts AS (
 ), hits AS (
     SELECT doc_id, count(DISTINCT word_no) AS n_hit, count(DISTINCT item_id) AS n_items,
            string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS item_ids
-    FROM (SELECT doc_id, item_id, unnest(range(start, start + width)) AS word_no FROM phrases JOIN windows USING (phrase))
+    FROM (SELECT *, unnest(range(start, start + width)) AS word_no FROM phrases JOIN windows USING (phrase))
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
@@ -31,14 +37,14 @@ NEAR_DUPLICATE_GROUPS = rf"""
 WITH RECURSIVE texts AS (
     SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, '[^\x20\x09-\x0D]+') AS words FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id,
-           unnest([array_to_string(words[i : i + 4], ' ') FOR i IN range(1, greatest(len(words) - 4, 1) + 1)]) AS shingle
+    SELECT DISTINCT doc_id, {_windows(5)} AS shingle
     FROM texts WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(*) AS n_shingles FROM shingles GROUP BY doc_id
 ), links AS (
     SELECT one.doc_id, other.doc_id AS other_id
-    FROM (FROM shingles JOIN sizes USING (doc_id)) one JOIN (FROM shingles JOIN sizes USING (doc_id)) other USING (shingle)
+    FROM (FROM shingles JOIN sizes USING (doc_id)) one
+    JOIN (FROM shingles JOIN sizes USING (doc_id)) other USING (shingle)
     WHERE one.doc_id != other.doc_id
     GROUP BY one.doc_id, other.doc_id, one.n_shingles, other.n_shingles
     HAVING 100 * count(*) >= 75 * (one.n_shingles + other.n_shingles - count(*))

@@ -125,7 +125,8 @@ class Chains:
         products = np.eye(len(transitions), dtype=weights.dtype)[:, :, None] * weights[:, lanes]
         for step, width in zip(self._steps[1:], np.searchsorted(lanes, self._widths[1:]).tolist()):
             product = onward @ products[:, :, :width]
-            np.multiply(product, weights[:, step][:, lanes[:width]] / product.sum(axis=(0, 1)), out=products[:, :, :width])
+            scaled = weights[:, step][:, lanes[:width]] / product.sum(axis=(0, 1))
+            np.multiply(product, scaled, out=products[:, :, :width])
         return products
 
     def _log_sums(self, scales: np.ndarray) -> np.ndarray:

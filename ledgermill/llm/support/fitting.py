@@ -17,7 +17,10 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def minimize(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, iterations: int, tolerance: float = 1e-5
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
+    start: np.ndarray,
+    iterations: int,
+    tolerance: float = 1e-5,
 ) -> np.ndarray:
     """Minimize a smooth convex ``objective``, which returns its value and gradient, by L-BFGS."""
     point, (value, gradient) = start, objective(start)

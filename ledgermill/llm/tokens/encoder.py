@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from functools import cached_property
 from itertools import chain
 
@@ -50,7 +49,7 @@ class TextEncoder:
     @cached_property
     def _ends_word(self) -> np.ndarray:
         """For each id, whether it is the last of a word."""
-        suffix, vocabulary = json.loads(self._definition)["model"].get("end_of_word_suffix"), self._tokenizer.get_vocab()
+        suffix, vocabulary = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
         ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         return ends_word

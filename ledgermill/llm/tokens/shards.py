@@ -89,7 +89,8 @@ class TokenShards:
         def count_in(shard: Shard) -> Iterator[dict]:
             yield {"token_id": wanted, "n": shard.tokens.count(wanted)}
 
-        return _map_shards(self._shards, count_in, "token_id long, n long").groupBy("token_id").agg(F.sum("n").alias("n"))
+        per_shard = _map_shards(self._shards, count_in, "token_id long, n long")
+        return per_shard.groupBy("token_id").agg(F.sum("n").alias("n"))
 
     def occurrences(self, token_ids: Sequence[int]) -> DataFrame:
         """``position``, ``token_id``, ``doc_id`` and ``offset`` in that document of every occurrence."""
@@ -106,7 +107,7 @@ class TokenShards:
         """The tokens at ``positions``, described as by :meth:`occurrences`. Only their shards are unpacked."""
         wanted = np.unique(np.array(positions, np.int64))
         start, listed = F.col("shard_start"), F.lit(wanted.tolist()).cast("array<long>")
-        holders = self.manifest.where(F.exists(listed, lambda place: place.between(start, start + F.col("n_tokens") - 1)))
+        holders = self.manifest.where(F.exists(listed, lambda at: at.between(start, start + F.col("n_tokens") - 1)))
         numbers = [row["shard"] for row in holders.collect()]
 
         def read_from(shard: Shard, shard_start: int) -> Iterator[dict]:

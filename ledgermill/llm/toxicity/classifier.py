@@ -43,9 +43,11 @@ class ToxicityClassifier:
         """
         spark = documents.sparkSession
         shared = spark.sparkContext.broadcast(self)
-        judge = text_function(spark, lambda texts: shared.value.judge(texts), f"struct<score: double, spans: {SPANS_TYPE}>")
+        result_type = f"struct<score: double, spans: {SPANS_TYPE}>"
+        judge = text_function(spark, lambda texts: shared.value.judge(texts), result_type)
         predicted = (F.col("judged.score") >= threshold).cast("int").alias("predicted")
-        return documents.select("doc_id", judge("text").alias("judged")).select("doc_id", "judged.score", predicted, "judged.spans")
+        judged = documents.select("doc_id", judge("text").alias("judged"))
+        return judged.select("doc_id", "judged.score", predicted, "judged.spans")
 
     def judge(self, texts: pa.Array) -> pa.StructArray:
         words = Words(texts, ALPHANUMERIC)
@@ -71,7 +73,7 @@ def train_toxicity_classifier(
     labelled = labelled_sample(documents, labels, max_documents).groupBy("text").agg(F.max("label").alias("label"))
     counts = F.struct(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0))
     sample, (n_toxic, n_clean) = materialize_and_measure(labelled, "toxicity-sample", counts)
-    tagged = label_words(sample, n_toxic, n_clean) if tagged_texts is None else tagged_texts.select("text", "toxic_words")
+    tagged = label_words(sample, n_toxic, n_clean) if tagged_texts is None else tagged_texts["text", "toxic_words"]
     tagger = _fit_tagger(tagged.orderBy(F.xxhash64("text", "toxic_words")).limit(max_tagged_texts).toArrow())
     return ToxicityClassifier(tagger, _calibrate(tagger, sample))
 

@@ -54,7 +54,9 @@ class SpanTagger:
         return chains.in_text_order(_posterior(chains, scores, self.weights).marginals[1])
 
 
-def fit_span_tagger(words: Words, tags: np.ndarray, l2_penalty: float = L2_PENALTY, iterations: int = ITERATIONS) -> SpanTagger:
+def fit_span_tagger(
+    words: Words, tags: np.ndarray, l2_penalty: float = L2_PENALTY, iterations: int = ITERATIONS
+) -> SpanTagger:
     """Fit to texts whose words have the boolean ``tags``. A feature seen only once on a clean word is left out."""
     hashes = word_features(words)
     values, counts = distinct(np.append(hashes, hashes[:, tags]))

@@ -93,7 +93,8 @@ def _count_documents(batches: Batches) -> Batches:
             for lot in slices(texts, 8 << 20):
                 held = [distinct_by_row(*_spellings(texts[lot][part]))[0] for part in slices(texts[lot])]
                 cues, counts = distinct(np.concatenate(held))
-                yield pa.record_batch({"cue": cues.view(np.int64), "toxic": counts * label, "clean": counts * (1 - label)})
+                columns = {"cue": cues.view(np.int64), "toxic": counts * label, "clean": counts * (1 - label)}
+                yield pa.record_batch(columns)
 
 
 def _documents_by_cue(toxic: DataFrame, cues: HashIndex) -> tuple[np.ndarray, np.ndarray]:
@@ -106,7 +107,8 @@ def _documents_by_cue(toxic: DataFrame, cues: HashIndex) -> tuple[np.ndarray, np
         sizes = np.minimum(np.diff(offsets), _STRONGEST_CUES_PER_DOCUMENT)
         return list_array(offsets_of(sizes), ranks[ranges(offsets[:-1], sizes)])
 
-    lists = toxic.select(text_function(toxic.sparkSession, strongest, "array<long>")("text")).toArrow()[0].combine_chunks()
+    strongest_cues = text_function(toxic.sparkSession, strongest, "array<long>")
+    lists = toxic.select(strongest_cues("text")).toArrow()[0].combine_chunks()
     ranks = lists.flatten().to_numpy()
     return lists.value_parent_indices().to_numpy()[np.argsort(ranks)], offsets_by_row(ranks, cues.size)
 
@@ -116,10 +118,12 @@ def _stretches(words: Words, is_toxic: np.ndarray, cues: HashIndex) -> pa.Record
     features = spelling_features(words)
     has_cue = (cues.find(features.ravel()) >= 0).reshape(features.shape).any(axis=0)
     bounds = np.append(np.flatnonzero(ranges(0, words.counts) % STRETCH_WORDS == 0), len(words))
-    kept = np.flatnonzero((row_sums(has_cue, bounds) > 0) | (mix(row_sums(features[0], bounds)) % _PLAIN_STRETCHES == 0))
+    is_drawn = mix(row_sums(features[0], bounds)) % _PLAIN_STRETCHES == 0
+    kept = np.flatnonzero((row_sums(has_cue, bounds) > 0) | is_drawn)
 
     sizes = np.diff(bounds)[kept]
     numbers, offsets = ranges(bounds[kept], sizes), offsets_of(sizes)
     tags = (has_cue & is_toxic[rows_of(words.offsets)])[numbers]
     texts = pc.binary_join(list_array(offsets, words.strings(numbers)), " ")
-    return pa.record_batch({"text": texts, "toxic_words": list_array(offsets_of(row_sums(tags, offsets)), ranges(0, sizes)[tags])})
+    toxic_words = list_array(offsets_of(row_sums(tags, offsets)), ranges(0, sizes)[tags])
+    return pa.record_batch({"text": texts, "toxic_words": toxic_words})

@@ -1,27 +1,24 @@
-"""Strongly connected components of many separate graphs, each of any size.
+"""Strongly connected components of many separate graphs, each of any size, by joins alone.
 
-The edges are kept in *pieces* that no component crosses; at first each graph is one piece. A piece
-whose counted size fits one task is solved there. A larger one is cut up with joins: every node
-learns the lowest-ranked node that reaches it and the lowest-ranked one that it reaches. The nodes
-of a component agree in both, so these labels give smaller pieces, and the nodes whose two labels
-are equal are exactly that node's component.
+Nodes that lack a way in or a way out are trimmed first. Every other node then learns the
+lowest-ranked node that reaches it and the lowest-ranked one that it reaches. Nodes whose two labels
+are equal are exactly that node's component. The nodes of any other component agree in both labels,
+so edges between differently labelled nodes are dropped, and what is left is searched again under a
+new ranking.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import count
+from functools import partial, reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.operators.skew import splittable
 from ledgermill.sources.scratch import materialize, materialize_and_count, materialize_and_measure
 
-EDGES_PER_TASK = 2_000_000
-_PIECE = ["graph", "upstream", "downstream"]
+# Trimming goes on while a step leaves less than this share of the edges.
+_WORTH_TRIMMING = 0.8
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -30,128 +27,58 @@ def strong_components(edges: DataFrame) -> DataFrame:
     ``edges`` has the columns ``graph``, ``src`` and ``dst``.
     """
     links = edges.where(F.col("src") != F.col("dst")).select("graph", "src", "dst").distinct()
-    pieces = materialize(links.withColumns({name: F.lit(0).cast("long") for name in _PIECE[1:]}), "circle-edges")
-    members = []
-    for level in count():
-        sizes = pieces.groupBy(*_PIECE).count()
-        large, n_large = materialize_and_count(sizes.where(F.col("count") > EDGES_PER_TASK), "circle-pieces")
-        members.append(_solve_in_tasks(pieces.join(large, _PIECE, "left_anti")))
-        if not n_large:
-            break
-        finished, pieces = _cut(pieces.join(large, _PIECE, "left_semi"), level)
-        members.append(finished)
-    return reduce(DataFrame.unionByName, members)
-
-
-def _cut(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    """The components that one labelling finds, and the other edges in their new, smaller pieces."""
-    core = _trim(edges.select("graph", "src", "dst"))
-    labels = _label(core, seed)
-    on_circle = labels.where(F.col("upstream") == F.col("downstream"))
-    circles = on_circle.groupBy("graph", "upstream").agg(
-        F.min("node").alias("component"), F.count(F.lit(1)).alias("size")
-    )
-    finished = on_circle.join(splittable(circles.where(F.col("size") > 1), "upstream"), ["graph", "upstream"])
-
-    undecided = labels.where(F.col("upstream") != F.col("downstream"))
-    inside = core.join(undecided.withColumnRenamed("node", "src"), ["graph", "src"]).join(
-        undecided.withColumnRenamed("node", "dst"), [*_PIECE, "dst"], "left_semi"
-    )
-    return finished.select("graph", "node", "component", "size"), materialize(inside, "circle-edges")
-
-
-def _trim(edges: DataFrame) -> DataFrame:
+    (links, n_links), members = materialize_and_count(links, "circle-edges"), []
+    while n_links or not members:
+        core = _trim(links, n_links)
+        labels = _label(core, seed=len(members))
+        members.append(labels.where("upstream = downstream"))
+        undecided = labels.where("upstream != downstream")
+        inside = core.join(undecided.withColumnRenamed("node", "src"), ["graph", "src"]).join(
+            undecided.withColumnRenamed("node", "dst"), ["graph", "upstream", "downstream", "dst"], "left_semi"
+        )
+        links, n_links = materialize_and_count(inside.select("graph", "src", "dst"), "circle-edges")
+
+    nodes = reduce(DataFrame.unionByName, members)
+    circles = nodes.groupBy("graph", "upstream").agg(F.min("node").alias("component"), F.count(F.lit(1)).alias("size"))
+    on_circle = nodes.join(splittable(circles.where(F.col("size") > 1), "upstream"), ["graph", "upstream"])
+    return on_circle.select("graph", "node", "component", "size")
+
+
+def _trim(edges: DataFrame, n_edges: int) -> DataFrame:
     """Drop edges at nodes that lack a way in or a way out, for as long as that shrinks the graph fast."""
-    edges, size = materialize_and_count(edges, "circle-trim")
     while True:
         ends = edges.select("graph", F.posexplode(F.array("src", "dst")).alias("end", "node"))
-        both_ways = ends.groupBy("graph", "node").agg((F.min("end") != F.max("end")).alias("both")).where("both")
-        passable = materialize(both_ways.drop("both"), "circle-nodes")
+        passable = ends.groupBy("graph", "node").agg((F.min("end") != F.max("end")).alias("both")).where("both")
         for end in ("src", "dst"):
-            edges = edges.join(passable.toDF("graph", end), ["graph", end], "left_semi")
-        before, (edges, size) = size, materialize_and_count(edges, "circle-trim")
-        if size * 2 >= before:
+            edges = edges.join(passable.withColumnRenamed("node", end), ["graph", end], "left_semi")
+        n_before, (edges, n_edges) = n_edges, materialize_and_count(edges, "circle-trim")
+        if n_edges >= _WORTH_TRIMMING * n_before:
             return edges
 
 
 def _label(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node with the lowest-ranked node ``upstream`` and ``downstream`` of it, itself included.
+    """Each node with the lowest rank ``upstream`` and ``downstream`` of it, its own included.
 
-    Besides its neighbour's label, a node takes the label of its own label. This shortcut carries
-    labels along a long path in logarithmically many iterations.
+    Both directions travel in one table, so an iteration is one join and one aggregate. Besides its
+    neighbour's label, a node takes the label of its own label. This shortcut carries labels along a
+    long path in logarithmically many iterations. No two nodes have the same rank.
     """
-    node = F.col("node")
-    nodes = edges.select("graph", F.explode(F.array("src", "dst")).alias("node")).distinct()
-    labels, changed = materialize_and_count(nodes.withColumns({"upstream": node, "downstream": node}), "circle-labels")
-    directions = {"upstream": ("src", "dst"), "downstream": ("dst", "src")}
-
-    def lowest_ranked(name: str) -> Column:
-        return F.min_by(name, F.when(F.isnotnull(name), F.xxhash64(F.lit(seed), name)))
-
-    while changed:
-        offers = labels.withColumns({f"old_{name}": F.col(name) for name in directions})
-        for name, (giver, taker) in directions.items():
-            routes = edges.select("graph", giver, taker).union(labels.select("graph", name, "node"))
-            given = routes.join(labels.select("graph", node.alias(giver), name), ["graph", giver])
-            offered = given.select("graph", F.col(taker).alias("node"), name)
-            offers = offers.unionByName(offered, allowMissingColumns=True)
-        best = offers.groupBy("graph", "node").agg(
-            *(lowest_ranked(name).alias(name) for name in directions),
-            *(F.max(f"old_{name}").alias(f"old_{name}") for name in directions),
-        )
-        moved = (F.col("upstream") != F.col("old_upstream")) | (F.col("downstream") != F.col("old_downstream"))
-        labels, changed = materialize_and_measure(best, "circle-labels", F.count_if(moved))
-        labels = labels.select("graph", "node", *directions)
-    return labels
-
-
-def _solve_in_tasks(pieces: DataFrame) -> DataFrame:
-    # Both helpers are local so that they are shipped with the task, and executors need no install.
-    def roots(starts: list[int], targets: list[int]) -> list[int]:
-        """Path-based search for strong components (Gabow, 2000), without recursion."""
-        n_nodes = len(starts) - 1
-        position, root, next_edge = [-1] * n_nodes, [-1] * n_nodes, starts[:-1]
-        unassigned, boundaries = [], []
-        for first in range(n_nodes):
-            path = [first] if position[first] < 0 else []
-            while path:
-                node = path[-1]
-                if position[node] < 0:
-                    position[node] = len(unassigned)
-                    boundaries.append(position[node])
-                    unassigned.append(node)
-                if next_edge[node] < starts[node + 1]:
-                    target = targets[next_edge[node]]
-                    next_edge[node] += 1
-                    if position[target] < 0:
-                        path.append(target)
-                    elif root[target] < 0:
-                        while boundaries[-1] > position[target]:
-                            boundaries.pop()
-                    continue
-                path.pop()
-                if boundaries[-1] == position[node]:
-                    for member in unassigned[boundaries.pop() :]:
-                        root[member] = node
-                    del unassigned[position[node] :]
-        return root
-
-    def solve(piece: pa.Table) -> pa.Table:
-        ends = np.concatenate([piece["src"].to_numpy(), piece["dst"].to_numpy()])
-        nodes, numbers = np.unique(ends, return_inverse=True)
-        src, dst = np.split(numbers, 2)
-        starts = np.concatenate([[0], np.cumsum(np.bincount(src, minlength=len(nodes)))])
-        found = roots(starts.tolist(), dst[np.argsort(src)].tolist())
-        _, lowest, component, sizes = np.unique(found, return_index=True, return_inverse=True, return_counts=True)
-        shared = sizes[component] > 1
-        return pa.table(
-            {
-                "graph": pa.repeat(piece["graph"][0], int(shared.sum())),
-                "node": nodes[shared],
-                "component": nodes[lowest[component[shared]]],
-                "size": sizes[component[shared]],
-            }
-        )
-
-    schema = f"graph {pieces.schema['graph'].dataType.simpleString()}, node bigint, component bigint, size bigint"
-    return pieces.groupBy(*_PIECE).applyInArrow(solve, schema)
+    rank, forward, place = partial(F.xxhash64, F.lit(seed)), F.col("forward"), ["graph", "forward"]
+    both_ways = edges.withColumn("forward", F.explode(F.lit([True, False])))
+    giver, taker = (F.when(forward, rank(a)).otherwise(rank(b)) for a, b in (("src", "dst"), ("dst", "src")))
+    routes = both_ways.select(*place, giver.alias("giver"), taker.alias("rank"))
+    nodes = both_ways.select(*place, F.explode(F.array("src", "dst")).alias("node"), giver.alias("giver"))
+    first = nodes.groupBy(*place, "node").agg(F.least(F.min("giver"), rank("node")).alias("label"))
+
+    labels, n_moved = materialize_and_count(first.withColumn("rank", rank("node")), "circle-labels")
+    while n_moved:
+        shortcuts = labels.where("label != rank").select(*place, "label", "rank")
+        offers = routes.union(shortcuts).join(labels.selectExpr(*place, "rank AS giver", "label"), [*place, "giver"])
+        held = labels.selectExpr(*place, "rank", "label", "node", "label AS old_label")
+        best = held.unionByName(offers.drop("giver"), allowMissingColumns=True).groupBy(*place, "rank")
+        best = best.agg(*(F.min(name).alias(name) for name in ("label", "node", "old_label")))
+        labels, n_moved = materialize_and_measure(best, "circle-labels", F.expr("count_if(label < old_label)"))
+
+    upstream, downstream = (F.min(F.when(forward == way, F.col("label"))) for way in (True, False))
+    by_node = labels.groupBy("graph", "node").agg(upstream.alias("upstream"), downstream.alias("downstream"))
+    return materialize(by_node, "circle-labels")

@@ -100,16 +100,17 @@ def join_exchange_rate(
     """Add ``<prefix>rate``, roubles per unit of ``<prefix>currency_rk`` on ``day``.
 
     Where no rate is in force, or it is null, the rate is 1 and ``<prefix>rate_missing`` is true.
+    A rate that is too large is an error only if some fact needs it.
     """
     spans = in_force_spans(rates, RATES, ["reduced_cource"], period)
-    spans = spans.withColumn("rate", to_rate(F.col("reduced_cource"))).drop("reduced_cource")
-    key, rate = f"{prefix}currency_rk", F.col(f"{prefix}rate")
+    spans = spans.withColumn("rate", F.col("reduced_cource").try_cast(RATE))
+    key, rate, given = f"{prefix}currency_rk", F.col(f"{prefix}rate"), f"{prefix}reduced_cource"
     if _within_a_year(period):
         joined = join_spans(facts, spans, key, day, prefix, by_week=True)
     else:
         joined = join_history(facts, spans, key, day, prefix)
-    applied = F.coalesce(rate, F.lit(1).cast(RATE))
-    return joined.withColumns({f"{prefix}rate": applied, f"{prefix}rate_missing": rate.isNull()})
+    applied = F.coalesce(rate, to_rate(F.col(given)), F.lit(1).cast(RATE))
+    return joined.withColumns({f"{prefix}rate": applied, f"{prefix}rate_missing": F.isnull(given)}).drop(given)
 
 
 def chart_by_prefix(chart: DataFrame) -> DataFrame:

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.operators.ordering import running_count, running_totals
-from ledgermill.operators.validation import OMITTED, default_value
+from ledgermill.operators.validation import OMITTED
 from ledgermill.schemas import TableSpec
 
 INSERTED, UPDATED, UNCHANGED, KEPT = ACTIONS = ("inserted", "updated", "unchanged", "kept")
+DELETED = "deleted"
+STORED = "stored"
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -25,38 +27,64 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return latest.select(*key, "_latest.*").select(*rows.columns)
 
 
-def upsert_by_key(target: DataFrame, batch: DataFrame, spec: TableSpec, order: str = "seq") -> DataFrame:
-    """``target`` as it would be after applying the rows of ``batch`` one by one in ``order``.
+def changed_rows(
+    target: DataFrame, batch: DataFrame, spec: TableSpec, order: str = "seq", **aggregates: Column
+) -> DataFrame:
+    """For each key of ``batch``, its row after the batch's rows were applied to ``target`` one by one in ``order``.
+
+    A row overwrites the columns it has, with nulls too. Columns that ``batch`` lacks, or that a row
+    lists in ``omitted``, keep their value; for a new key they get their default. The result adds
+    ``action``, ``n_delivered`` (the key's rows in the batch) and, as ``stored``, the other columns of
+    the key's row in ``target``. Only rows of ``target`` that match are grouped with the batch.
 
-    A row overwrites the columns it has, with nulls too. Columns that ``batch`` lacks, or that a
-    row lists in ``omitted``, keep their value; for a new key they get their default. The result
-    adds ``action`` (one of :data:`ACTIONS`) and ``n_delivered``, the key's rows in the batch.
+    ``aggregates`` over a key's batch rows are added too. If one named ``remains`` is false, the key is deleted.
     """
-    delivered = [field for field in spec.value_fields if field.name in batch.columns]
-    last_values = []
-    for field in delivered:
-        has_value = ~F.array_contains(OMITTED, field.name) if OMITTED in batch.columns else F.lit(True)
-        last_values.append(F.max_by(field.name, F.when(has_value, F.col(order))).alias(f"_new_{field.name}"))
-        last_values.append(F.bool_or(has_value).alias(f"_has_{field.name}"))
-    latest = batch.groupBy(*spec.key).agg(F.count(F.lit(1)).alias("n_delivered"), *last_values)
-
-    is_stored = F.col("_stored").isNotNull()
-    values = {}
+    key = list(spec.key)
+    others = (name for name in target.columns if name not in key)
+    matched = target.join(batch.select(*key).distinct(), key, "left_semi").select(*key, F.struct(*others).alias(STORED))
+
+    values, last_values = {}, []
     for field in spec.value_fields:
-        value = F.col(field.name)
-        if field.default is not None:
-            value = F.when(is_stored, value).otherwise(default_value(field))
-        if field in delivered:
-            value = F.when(F.col(f"_has_{field.name}"), F.col(f"_new_{field.name}")).otherwise(value)
-        values[field.name] = value
+        name = field.name
+        default = f"CAST({field.default or 'NULL'} AS {field.type.simpleString()})"
+        values[name] = f"if({STORED} IS NULL, {default}, {STORED}.{name})"
+        if name in batch.columns:
+            place = f"if(array_contains({OMITTED}, '{name}'), NULL, {order})" if OMITTED in batch.columns else order
+            last_values += [f"max_by({name}, {place}) AS _new_{name}", f"count({place}) > 0 AS _has_{name}"]
+            values[name] = f"if(_has_{name}, _new_{name}, {values[name]})"
+    aggregates = {"n_delivered": F.count(order), "remains": F.lit(True), **aggregates}
+    grouped = (
+        batch.unionByName(matched, allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(
+            F.first(STORED, ignorenulls=True).alias(STORED),
+            *map(F.expr, last_values),
+            *(aggregate.alias(name) for name, aggregate in aggregates.items()),
+        )
+    )
+    merged = grouped.selectExpr(*key, *(f"{value} AS {name}" for name, value in values.items()), STORED, *aggregates)
+    is_same = F.expr(" AND ".join(f"{name} <=> {STORED}.{name}" for name in values))
     action = (
-        F.when(F.col("n_delivered").isNull(), KEPT)
-        .when(~is_stored, INSERTED)
-        .when(F.struct(*values) == F.struct(*(value.alias(name) for name, value in values.items())), UNCHANGED)
+        F.when(F.isnull(STORED), F.when(F.col("remains"), INSERTED).otherwise(UNCHANGED))
+        .when(~F.col("remains"), DELETED)
+        .when(is_same, UNCHANGED)
         .otherwise(UPDATED)
     )
-    joined = target.withColumn("_stored", F.lit(True)).join(latest, list(spec.key), "full")
-    return joined.withColumns({**values, "action": action}).select(*spec.columns, "action", "n_delivered")
+    return merged.select(*spec.columns, action.alias("action"), STORED, *aggregates).drop("remains")
+
+
+def with_kept_rows(changed: DataFrame, target: DataFrame, spec: TableSpec) -> DataFrame:
+    """The whole table: :func:`changed_rows`, and the other rows of ``target`` with the action ``kept``."""
+    kept = target.join(changed, list(spec.key), "left_anti").withColumn("action", F.lit(KEPT))
+    return changed.drop(STORED).unionByName(kept.select(*spec.columns, "action"), allowMissingColumns=True)
+
+
+def upsert_by_key(target: DataFrame, batch: DataFrame, spec: TableSpec, order: str = "seq") -> DataFrame:
+    """``target`` after ``batch`` was applied as by :func:`changed_rows`, with ``action`` and ``n_delivered``.
+
+    The target meets only the batch's keys, so it is not shuffled while those can be broadcast.
+    """
+    return with_kept_rows(changed_rows(target, batch, spec, order), target, spec)
 
 
 def assign_ids(batch: DataFrame, order: Sequence[str], last_id: int, id_column: str = "id") -> DataFrame:

@@ -53,23 +53,24 @@ def running_totals(
     order: Sequence[str],
     totals: Mapping[str, Total],
     group: Sequence[str] = (),
-    hot: Sequence[int] | None = None,
+    sizes_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add a column for each of ``totals``, taken over the group's rows up to and including this one.
 
     The ``order`` columns must not be null and must tell a group's rows apart. The last integer
     among them is cut into blocks, so those before it should have few values, like a date. Pass
-    ``hot`` if ``hot_groups`` can be had more cheaply from another frame.
+    ``sizes_from`` if the groups can be measured more cheaply on another frame.
     """
     rows = rows.withColumns({name: total.value for name, total in totals.items()})
     if not group:
         return _in_blocks(rows, [], order, totals, BLOCK_BITS, Window.currentRow)
-    hot = hot_groups(rows, group) if hot is None else hot
-    if not hot:
+    hot = hot_groups(rows if sizes_from is None else sizes_from, group)
+    if hot is None:
         return _in_window(rows, group, order, totals, Window.currentRow)
-    is_hot = F.xxhash64(*group).isin(list(hot))
-    small = _in_window(rows.where(~is_hot), group, order, totals, Window.currentRow)
-    return small.unionByName(_in_blocks(rows.where(is_hot), group, order, totals, BLOCK_BITS, Window.currentRow))
+    is_listed = F.xxhash64(*group) == F.col("group_hash")
+    small, large = rows.join(hot, is_listed, "left_anti"), rows.join(hot, is_listed, "left_semi")
+    in_blocks = _in_blocks(large, group, order, totals, BLOCK_BITS, Window.currentRow)
+    return _in_window(small, group, order, totals, Window.currentRow).unionByName(in_blocks)
 
 
 def _in_window(

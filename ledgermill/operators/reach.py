@@ -1,22 +1,18 @@
-"""Reachability along edges whose dates never go back."""
+"""Reachability along edges whose dates never go back, by joins alone."""
 
 from __future__ import annotations
 
-from collections import defaultdict
 from datetime import date
+from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions import date_literal
-from ledgermill.operators.graph import connected_components
-from ledgermill.sources.scratch import materialize, materialize_and_count
+from ledgermill.sources.scratch import materialize, materialize_and_count, materialize_and_measure
 
-EDGES_PER_TASK = 500_000
-# After every so many hops the useless edges are dropped, and the small pieces left are finished.
+# After every so many iterations the routes that can no longer improve anything are dropped.
 PRUNE_EVERY = 4
-FINISH_EVERY = 24
 
 
 def reach_in_time(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -24,61 +20,59 @@ def reach_in_time(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
     Gives each ``node`` that is no source, its ``earliest_date`` of arrival and its ``min_hops``.
 
-    Iteration k finds the earliest arrivals with at most k edges, following only the nodes whose
-    arrival has just improved, until none has. Edges that can no longer improve anything are dropped
-    on the way, so the graph falls apart. If the search drags on, as it does along a long chain, each
-    piece whose counted size fits a task is searched to its end there.
+    Each iteration follows the routes that leave the nodes whose arrival has just improved, in date or
+    in hops, until none has. A route spans a whole chain of nodes that have no other way in, so such a
+    chain costs logarithmically many steps, not one per hop.
     """
-    starts = sources.select("node", date_literal(date.min).alias("arrival"), F.lit(0).alias("hops"))
-    frontier, size = materialize_and_count(starts, "reach")
-    known, hops = frontier, 0
-    while size:
-        hops += 1
-        usable = edges.join(frontier, _arrived_by_then("src"), "left_semi")
-        offers = usable.groupBy("dst").agg(F.min("day").alias("day"))
-        improved = offers.join(known, _arrived_by_then("dst"), "left_anti").withColumn("hops", F.lit(hops))
+    routes = _routes(edges.where("src != dst").join(sources, F.col("dst") == F.col("node"), "left_anti"))
+    known = frontier = sources.select("node", date_literal(date.min).alias("arrival"), F.lit(0).alias("hops"))
+    for iteration in count(1):
+        taken = routes.join(frontier, (F.col("src") == F.col("node")) & (F.col("arrival") <= F.col("first_day")))
+        offers = taken.groupBy("dst", (F.col("hops") + F.col("length")).alias("length")).agg(F.min("day").alias("day"))
+        improved = offers.join(known, _is_no_better(F.col("length")), "left_anti").select("dst", "day", "length")
         frontier, size = materialize_and_count(improved.toDF(*known.columns), "reach")
-        known = known.unionByName(frontier)
-        if size and hops % PRUNE_EVERY == 0:
-            known = materialize(_best_arrivals(known), "reach")
-            edges = materialize(edges.join(known, _arrived_by_then("dst"), "left_anti"), "reach-edges")
-        if size and hops % FINISH_EVERY == 0:
-            finished, edges = _finish_small_pieces(edges, frontier, hops)
-            known = known.unionByName(finished)
-    return _best_arrivals(known).where(F.col("hops") > 0).toDF("node", "earliest_date", "min_hops")
-
-
-def _arrived_by_then(end: str) -> Column:
-    """Joins an edge to an arrival at its ``end`` on or before the edge's day."""
-    return (F.col(end) == F.col("node")) & (F.col("arrival") <= F.col("day"))
-
-
-def _best_arrivals(arrivals: DataFrame) -> DataFrame:
-    return arrivals.groupBy("node").agg(F.min("arrival").alias("arrival"), F.min("hops").alias("hops"))
-
-
-def _finish_small_pieces(edges: DataFrame, frontier: DataFrame, hops: int) -> tuple[DataFrame, DataFrame]:
-    """All further arrivals within the small connected pieces of ``edges``, and the edges of the others."""
-
-    def search(piece: pa.Table) -> pa.Table:
-        leaving, improved = defaultdict(list), {}
-        for src, dst, day, arrival in zip(*piece.select(["src", "dst", "day", "arrival"]).to_pydict().values()):
-            leaving[src].append((day, dst))
-            if arrival:
-                improved[src] = arrival
-        earliest, first_hop, hop = {}, {}, hops
-        while improved:
-            followed, improved, hop = improved, {}, hop + 1
-            for node, arrival in followed.items():
-                for day, dst in leaving[node]:
-                    if arrival <= day and (dst not in earliest or day < earliest[dst]):
-                        earliest[dst] = improved[dst] = day
-                        first_hop.setdefault(dst, hop)
-        found = {"node": list(earliest), "arrival": list(earliest.values()), "hops": list(first_hop.values())}
-        return pa.table(found, pa.schema({"node": pa.int64(), "arrival": pa.date32(), "hops": pa.int32()}))
-
-    pieces = materialize(edges.join(connected_components(edges).toDF("src", "piece"), "src"), "reach-edges")
-    large = materialize(pieces.groupBy("piece").count().where(F.col("count") > EDGES_PER_TASK), "reach-pieces")
-    small = pieces.join(large, "piece", "left_anti").join(frontier, F.col("src") == F.col("node"), "left")
-    finished = small.groupBy("piece").applyInArrow(search, "node bigint, arrival date, hops int")
-    return materialize(finished, "reach"), pieces.join(large, "piece", "left_semi").drop("piece")
+        if not size:
+            break
+        known = known.union(frontier)
+        if iteration % PRUNE_EVERY == 0:
+            known = materialize(known, "reach")
+            routes = materialize(routes.join(known, _is_no_better(F.col("length") + iteration), "left_anti"), "routes")
+    best = known.groupBy("node").agg(F.min("arrival").alias("earliest_date"), F.min("hops").alias("min_hops"))
+    return best.where("min_hops > 0")
+
+
+def _is_no_better(n_hops: Column) -> Column:
+    """Joins an arrival at ``dst`` on ``day`` to a known one that is no later and took no more hops."""
+    return (F.col("dst") == F.col("node")) & (F.col("arrival") <= F.col("day")) & (F.col("hops") <= n_hops)
+
+
+def _routes(edges: DataFrame) -> DataFrame:
+    """Each edge, extended backwards for as long as its start has just one edge coming in.
+
+    A route leaves ``src`` on ``first_day`` and reaches ``dst`` on ``day`` after ``length`` edges. The only
+    ways in are extended by each other first, which doubles their length in every step.
+    """
+    routes = edges.selectExpr("dst", "src", "day AS first_day", "day", "1 AS length")
+    ways_in = routes.groupBy("dst").agg(F.count("src").alias("n"), *(F.min(c).alias(c) for c in routes.columns[1:]))
+    only_ways, n_growing = materialize_and_count(ways_in.where("n = 1").drop("n"), "only-ways")
+    while n_growing:
+        n_before, extended = n_growing, _extended(only_ways, only_ways)
+        only_ways, n_growing = materialize_and_measure(extended, "only-ways", F.count_if("has_grown"))
+        if n_growing == n_before:
+            # Routes that all still grow run in circles that nothing leads into.
+            only_ways, n_growing = only_ways.where("NOT has_grown"), 0
+    return materialize(_extended(routes, only_ways).drop("has_grown"), "routes")
+
+
+def _extended(routes: DataFrame, only_ways: DataFrame) -> DataFrame:
+    """``routes`` with the only way into their start put in front. One that would then go back in time is dropped."""
+    before = only_ways.select(F.col("dst").alias("src"), F.struct("src", "first_day", "day", "length").alias("way"))
+    joined = routes.join(before, "src", "left").where("way IS NULL OR way.day <= first_day")
+    return joined.selectExpr(
+        "coalesce(way.src, src) AS src",
+        "dst",
+        "coalesce(way.first_day, first_day) AS first_day",
+        "day",
+        "length + coalesce(way.length, 0) AS length",
+        "way IS NOT NULL AS has_grown",
+    )

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions import to_money
 from ledgermill.operators.ordering import running_sum, running_totals
+from ledgermill.operators.skew import splittable
 
 _SIDES = ("debet_account_rk", "debet_amount", "credit_account_rk", "credit_amount")
 _MIRRORED = (*_SIDES[2:], *_SIDES[:2])
 _KIND = ["low_account", "low_amount", "high_account", "high_amount"]
 # The smallest amount that is above zero once rounded. A test on the stored double reaches the scan.
 _LEAST_AMOUNT = 5e-9
+ROWS_PER_LOT = 256
 
 
 def reversible(postings: DataFrame) -> DataFrame:
@@ -84,7 +86,7 @@ def mirror_pairs_within(new: DataFrame, earlier: DataFrame, within: timedelta) -
         slot.alias("slot"),
         F.struct("seq", "received_at", "is_new").alias("mirror"),
     )
-    near = new.withColumn("slot", F.explode(F.sequence(slot - 1, slot + 1))).join(mirrors, [*_SIDES, "slot"])
+    near = _join_in_lots(new.withColumn("slot", F.explode(F.sequence(slot - 1, slot + 1))), mirrors, [*_SIDES, "slot"])
 
     is_close = F.abs(F.col("received_at") - F.col("mirror.received_at")) <= F.lit(within)
     is_first = F.col("seq") < F.col("mirror.seq")
@@ -100,3 +102,20 @@ def mirror_pairs_within(new: DataFrame, earlier: DataFrame, within: timedelta) -
         "credit_account_rk",
         "debet_amount",
     )
+
+
+def _join_in_lots(rows: DataFrame, partners: DataFrame, key: list[str]) -> DataFrame:
+    """An inner join in which a key's many ``rows`` are dealt into lots that each meet all its ``partners``.
+
+    Adaptive execution goes by the size of the input, so it would leave a key with few rows but very
+    many pairs in one task. A fixed number of partitions keeps it from merging the lots again.
+    """
+    counts = rows.groupBy(*key).agg(F.ceil(F.count(F.lit(1)) / ROWS_PER_LOT).alias("n_lots"))
+    crowded, n_lots = splittable(counts.where("n_lots > 1"), key[-1]), F.nvl("n_lots", F.lit(1))
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(side: DataFrame, lot: Column) -> DataFrame:
+        return side.join(crowded, key, "left").withColumn("lot", lot).drop("n_lots").repartition(n_tasks, *key, "lot")
+
+    every_lot = F.explode(F.sequence(F.lit(0), n_lots - 1))
+    return dealt(rows, F.pmod(F.xxhash64("seq"), n_lots)).join(dealt(partners, every_lot), [*key, "lot"])

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgermill.sources.scratch import materialize_and_count
+
 HOT_GROUP_ROWS = 250_000
-# A group that is not among this many largest holds less than one row in as many.
-_LARGEST_GROUPS = 10_000
 _SAMPLED_ROWS_PER_HOT_GROUP = 100
 
 
@@ -23,13 +23,13 @@ def splittable(lookup: DataFrame, key: str) -> DataFrame:
     return lookup.withColumn(key, F.explode(F.array(key)))
 
 
-def hot_groups(rows: DataFrame, group: Sequence[str], min_rows: int | None = None) -> list[int]:
-    """Hashes of the groups that look too large for one task.
+def hot_groups(rows: DataFrame, group: Sequence[str], min_rows: int | None = None) -> DataFrame | None:
+    """The ``group_hash`` of every group that looks too large for one task, or None if there is no such group.
 
     They are judged from a sample. That only decides how a group is computed, never its result.
     """
     min_rows = min_rows or HOT_GROUP_ROWS
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / min_rows)
-    counts = rows.sample(fraction=fraction, seed=0).groupBy(F.xxhash64(*group).alias("hash")).count()
-    largest = counts.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count")).take(_LARGEST_GROUPS)
-    return [row["hash"] for row in largest]
+    counts = rows.sample(fraction=fraction, seed=0).groupBy(F.xxhash64(*group).alias("group_hash")).count()
+    hot, n_hot = materialize_and_count(counts.where(F.col("count") >= min_rows * fraction).drop("count"), "hot-groups")
+    return hot if n_hot else None

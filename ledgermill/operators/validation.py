@@ -115,13 +115,14 @@ def validate(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return checked.select("*", computed_once(first_fault).alias("reason"), first_column.alias("column_name"))
 
 
-def validate_feed(rows: DataFrame, feed: Feed) -> DataFrame:
-    """:func:`validate` a feed, counting rows with equal ``seq`` once.
+def validate_feed(rows: DataFrame, feed: Feed, has_copies: bool = True) -> DataFrame:
+    """:func:`validate` a feed, counting rows with equal ``seq`` once, which takes a shuffle if it ``has_copies``.
 
     ``delivered`` keeps the text as it came. ``source``, ``position`` and, for bad rows, ``line``
     are what the quarantine stores.
     """
-    once = rows.dropDuplicates(["seq"]).withColumn("delivered", F.struct(*feed.text_columns))
+    once = rows.dropDuplicates(["seq"]) if has_copies else rows
+    once = once.withColumn("delivered", F.struct(*feed.text_columns))
     as_json = F.to_json("delivered", {"ignoreNullFields": "false"})
     return validate(once, feed.target).withColumns(
         {"source": F.lit(feed.name), "position": F.col("seq"), "line": F.when(F.isnotnull("reason"), as_json)}

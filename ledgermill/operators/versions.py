@@ -4,7 +4,7 @@ A version covers the days from its start through its end. A null end is open, an
 the start covers nothing. Of the versions that cover a day, the one that starts last is *in force*.
 
 The start is part of each table's key, so an entity has at most one version per calendar day.
-That bounds every window in this module, however large the table is.
+That bounds every window and list in this module, however large the table is.
 """
 
 from __future__ import annotations
@@ -21,6 +21,35 @@ from ledgermill.periods import Period
 from ledgermill.schemas import ACCOUNTS, TableSpec
 
 
+def _let(body: str, **values: str) -> str:
+    """SQL for ``body`` in which each of ``values`` is computed once. A value may use those before it."""
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
+
+
+# Sweeps one entity's ``_history`` over the days on which a version starts or has just ended. On each,
+# a binary search finds the last version that has started, and a second one steps back over those
+# that have ended. For that, ``reach[k][i]`` is the latest end of the 2**k versions up to the i-th.
+_SWEEP = _let(
+    versions="sort_array(_history)",
+    levels="sequence(length(bin(size(versions))) - 1, 0, -1)",
+    reach="""aggregate(reverse(levels), array(versions.last_day), (found, k) -> array_append(
+        found, transform(found[k], (latest, i) -> greatest(latest, get(found[k], i - (1 << k))))))""",
+    events="""transform(
+        sort_array(array_union(versions.first_day, transform(versions, v -> date_add(v.last_day, 1)))),
+        day -> named_struct('day', day, 'version', aggregate(
+            levels,
+            aggregate(levels, -1, (i, k) -> if(get(versions, i + (1 << k)).first_day <= day, i + (1 << k), i)),
+            (i, k) -> if(get(reach[k], i) < day, i - (1 << k), i))))""",
+    changes="filter(events, (event, i) -> NOT event.version <=> get(events, i - 1).version)",
+    body="""transform(changes, (change, i) -> named_struct(
+        'valid_from', change.day,
+        'valid_to', date_sub(get(changes, i + 1).day, 1),
+        'state', get(versions, change.version).state))""",
+)
+
+
 def _end_or_last_day(spec: TableSpec) -> Column:
     return F.coalesce(spec.versioning.end, date_literal(date.max))
 
@@ -77,35 +106,15 @@ def in_force_spans(
     """
     entity = spec.versioning.entity
     first, last = (date_literal(day) for day in ((period.start, period.end) if period else (date.min, date.max)))
-    covering = versions.where(_covers_any_day(spec, first, last)).select(
-        entity,
-        F.col(spec.versioning.start).alias("_start"),
-        F.least(_end_or_last_day(spec), last).alias("_end"),
-        F.struct(*columns).alias("_state"),
-    )
-    by_start = Window.partitionBy(entity).orderBy("_start")
-    ordered = covering.withColumns(
-        {
-            "_until": F.coalesce(F.date_sub(F.lead("_start").over(by_start), 1), last),
-            "_outlasts_next": F.col("_end") > F.lead("_end").over(by_start),
-        }
+    version = F.struct(
+        F.col(spec.versioning.start).alias("first_day"),
+        F.least(_end_or_last_day(spec), last).alias("last_day"),
+        F.struct(*columns).alias("state"),
     )
-    # Only a version that outlasts its successor can come back into force, and few do.
-    waiting = F.collect_list(F.when(F.col("_outlasts_next"), F.struct("_end", "_state")))
-    ordered = ordered.withColumn("_waiting", waiting.over(by_start.rowsBetween(Window.unboundedPreceding, -1)))
-
-    def span(start: Column, end: Column, state: Column) -> Column:
-        return F.struct(start.alias("valid_from"), F.least(end, "_until").alias("valid_to"), state.alias("state"))
-
-    def resume(spans: Column, older: Column) -> Column:
-        covered = F.element_at(spans, -1)["valid_to"]
-        rest = span(F.date_add(covered, 1), older["_end"], older["_state"])
-        return F.when(F.least(older["_end"], "_until") > covered, F.concat(spans, F.array(rest))).otherwise(spans)
-
-    # Until the next version starts, this one is in force first, then the waiting ones, newest first.
-    own = F.array(span(F.col("_start"), F.col("_end"), F.col("_state")))
-    spans = ordered.select(entity, F.inline(F.aggregate(F.reverse("_waiting"), own, resume)))
-    return spans.where(F.col("valid_to") >= first).select(
+    covering = versions.where(_covers_any_day(spec, first, last))
+    histories = covering.groupBy(entity).agg(F.collect_list(version).alias("_history"))
+    spans = histories.select(entity, F.inline(F.expr(_SWEEP)))
+    return spans.where(F.isnotnull("state") & (F.col("valid_to") >= first)).select(
         entity, F.greatest("valid_from", first).alias("valid_from"), "valid_to", "state.*"
     )
 
@@ -142,14 +151,12 @@ def compact_history(versions: DataFrame, spec: TableSpec) -> DataFrame:
     return merged.withColumnRenamed("run_from", versioning.start).select(*spec.columns)
 
 
-def close_superseded_versions(versions: DataFrame, spec: TableSpec, touched: Column) -> DataFrame:
-    """End each version before the next one starts, for the entities that have a ``touched`` row."""
+def close_superseded_versions(versions: DataFrame, spec: TableSpec) -> DataFrame:
+    """End each version before the next one of its entity starts."""
     versioning = spec.versioning
     by_start = Window.partitionBy(versioning.entity).orderBy(versioning.start)
-    history = by_start.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     day_before_next = F.date_sub(F.lead(versioning.start).over(by_start), 1)
-    latest_end = F.when(F.bool_or(touched).over(history), day_before_next)
-    return versions.withColumn(versioning.end, F.least(versioning.end, latest_end))
+    return versions.withColumn(versioning.end, F.least(versioning.end, day_before_next))
 
 
 def version_issues(versions: DataFrame, spec: TableSpec) -> DataFrame:

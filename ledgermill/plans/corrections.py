@@ -12,10 +12,10 @@ from ledgermill.operators.lookups import join_exchange_rate
 from ledgermill.operators.turnover import posting_legs, value_turnover
 from ledgermill.operators.versions import facts_in_period
 from ledgermill.periods import Period
-from ledgermill.plans.feed_load import accept_feed, stage_new_postings
-from ledgermill.plans.marts import resume_daily_marts, stage_turnover
+from ledgermill.plans.feed_load import accept_feed, append_postings
+from ledgermill.plans.marts import current_turnover_days, resume_daily_marts, stage_turnover
 from ledgermill.plans.writes import accept_rows, distinct_days, stage_upsert
-from ledgermill.schemas import ACCOUNTS, BALANCE_MART, BALANCE_MEASURES, POSTING_FEED, POSTINGS, RATES, TURNOVER_MART
+from ledgermill.schemas import ACCOUNTS, BALANCE_MART, BALANCE_MEASURES, POSTING_FEED, RATES, TURNOVER_MART
 from ledgermill.sources.csv_files import CsvFolder
 from ledgermill.sources.etl_log import RunLog
 from ledgermill.sources.scratch import materialize
@@ -37,17 +37,14 @@ def rerun_backdated_postings(
 ) -> DataFrame:
     """Append late postings and rebuild both marts of ``period`` from the earliest day they touch.
 
-    If the job stops after the postings are stored, finish it with ``resume_daily_marts``, which finds
-    the same days. Returns the balances that the postings changed.
+    If the job stops, run it again: it adds no posting twice and finds the same days. Returns the
+    balances that this run changed.
     """
     before = warehouse.read(BALANCE_MART, period)
-    with RunLog(warehouse, POSTINGS.name) as log:
-        good, rejects = accept_feed(warehouse, log, feed, POSTING_FEED)
-        appended = stage_new_postings(warehouse, log, good)
-        warehouse.publish(appended, rejects)
+    late = append_postings(warehouse, feed).withColumnRenamed("seq", "id")
     rebuilt = resume_daily_marts(warehouse, period, allow_empty) or []
 
-    late_legs = posting_legs(facts_in_period(warehouse.read_staged(appended), "oper_date", period))
+    late_legs = posting_legs(facts_in_period(late, "oper_date", period))
     affected = late_legs.groupBy(F.col("account_rk").alias("affected_rk")).agg(F.min("on_date").alias("affected_from"))
     affected = materialize(affected, "affected-accounts")
     is_affected = (F.col("account_rk") == F.col("affected_rk")) & (F.col("on_date") >= F.col("affected_from"))
@@ -75,15 +72,16 @@ def reprice_after_rate_files(warehouse: Warehouse, folder: str) -> DataFrame:
 
     Only days on which a rate changed are rewritten, and from the mart itself, so no posting is
     read. Rates and mart are published together. Stored balances from the first such day on are
-    left to ``resume_daily_marts``. Returns the turnovers that changed, with both rates.
+    left to ``resume_daily_marts``, as are days that were out of date before. Returns the turnovers
+    that changed, with both rates.
     """
     with RunLog(warehouse, RATES.name, folder=folder) as log:
         old_rates = warehouse.read(RATES)
         delivered = CsvFolder.read(warehouse.spark, folder, [RATES]).table_rows(RATES)
         good, rejects = accept_rows(warehouse, log, delivered, RATES)
         rates = stage_upsert(warehouse, RATES, good)
-        new_rates = warehouse.read_staged(rates)
-        days = _days_with_other_rate(old_rates, new_rates, warehouse.days(TURNOVER_MART))
+        new_rates = warehouse.read_after(rates)
+        days = _days_with_other_rate(old_rates, new_rates, current_turnover_days(warehouse))
 
         stored = warehouse.read(TURNOVER_MART, days)
         stored = stored.withColumns(dict(zip(_old_names(_ROUBLE_TURNOVERS), map(F.col, _ROUBLE_TURNOVERS))))

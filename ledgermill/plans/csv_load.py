@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import chain
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions import sum_money, to_money
-from ledgermill.operators.merge import INSERTED, UNCHANGED, UPDATED
-from ledgermill.operators.validation import OMITTED, bad_rows, good_rows
-from ledgermill.plans.writes import side_by_side, stage_quarantine, stage_upsert
-from ledgermill.schemas import DETAIL_TABLES, LOADED_FILES, POSTINGS, TableSpec
-from ledgermill.sources.csv_files import BAD_HEADER, UTF8, CsvFolder, has_column, header_checks, route_files
+from ledgermill.operators.merge import DELETED, INSERTED, UNCHANGED, UPDATED
+from ledgermill.operators.validation import bad_rows, good_rows
+from ledgermill.plans.file_history import files_in_effect, files_on_record, free_id_offset, stage_replay
+from ledgermill.plans.writes import side_by_side, stage_delete
+from ledgermill.schemas import DELIVERED_ROWS, DETAIL_TABLES, LOADED_FILES, POSTINGS, QUARANTINE, TableSpec
+from ledgermill.sources.csv_files import BAD_HEADER, UTF8, CsvFolder, has_column, header_checks, routed, table_of
 from ledgermill.sources.etl_log import ERROR, INFO, WARNING, RunLog
-from ledgermill.sources.scratch import materialize_and_measure, short_lived_scratch
+from ledgermill.sources.filesystem import Folder, ListedFile
+from ledgermill.sources.scratch import materialize_and_measure, no_rows, short_lived_scratch
 from ledgermill.sources.warehouse import Change, Warehouse
 
 REJECT_FILE, QUARANTINE_ROWS = "reject_file", "quarantine"
 OnError = Literal["reject_file", "quarantine"]
+EMPTY_FILE = "empty_file"
+_FOLDERS = "csv_folders"
 
 
 @dataclass(frozen=True)
@@ -46,8 +51,9 @@ class Load:
             "rows_rejected",
         )
         for spec in self.tables:
-            stored = self.warehouse.read(spec).agg(F.count(F.lit(1)).alias("rows_after"))
-            counted = counted.unionByName(stored.withColumn("table_name", F.lit(spec.name)), allowMissingColumns=True)
+            stored = self.warehouse.read(spec).selectExpr(f"'{spec.name}' AS table_name", "1L AS rows_after")
+            at_least_one = self.warehouse.spark.sql(f"SELECT '{spec.name}', 0L")
+            counted = counted.unionByName(stored.union(at_least_one), allowMissingColumns=True)
         sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counted.columns[1:])
         return counted.groupBy("table_name").agg(*sums)
 
@@ -58,39 +64,30 @@ def load_csv_folder(
     tables: Sequence[TableSpec] = DETAIL_TABLES,
     on_error: OnError = REJECT_FILE,
     only: Column | None = None,
-    paths: Sequence[str] | None = None,
     files_per_step: int = 10_000,
+    warn_of_others: bool = True,
 ) -> Load:
     """Apply the files named ``<table>.csv`` under ``folder``, in order of path, then line.
 
     Rows are upserted by their table's key. Postings from files without an id column are appended
     under new ids. A bad header or row fails its whole file, unless ``on_error`` is ``quarantine``,
-    which sets only the bad rows aside.
+    which sets only the bad rows aside. ``only`` is a condition on the files to load.
 
-    Each table takes up to ``files_per_step`` files at a time and publishes their rows together with
-    the record that they are loaded. A file whose path and content are on that record is passed
-    over, so the job can be restarted or repeated at any point. A changed file counts as a new
-    delivery. If it holds postings without ids, all of them are appended, and a warning is logged.
-
-    ``only`` is a condition on the files to load, and ``paths`` names them outright.
+    Up to ``files_per_step`` files at a time are published together with the record that they are
+    loaded, so the job can be restarted at any point. Loading a folder again gives what loading it
+    afresh would: a known file is passed over, a changed one takes the place of its earlier content,
+    and a late one takes its place in the order. A file that is gone from the folder stays loaded.
     """
     if on_error not in (REJECT_FILE, QUARANTINE_ROWS):
         raise ValueError(f"on_error must be {REJECT_FILE!r} or {QUARANTINE_ROWS!r}, not {on_error!r}")
-    with RunLog(warehouse, *(spec.name for spec in tables), folder=folder) as log, short_lived_scratch(warehouse.spark):
-        listing = route_files(warehouse.spark, folder, tables) if paths is None else None
-        loaded = _loads_in_effect(warehouse)
-        if listing is not None and warehouse.folders(LOADED_FILES):
-            paths = _new_or_touched(listing, loaded)
-        if paths is None or paths:
-            delivered = CsvFolder.read(warehouse.spark, folder, tables, paths)
-            pending = (delivered if only is None else delivered.where(only)).without(loaded)
-            steps = _plan_steps(pending, files_per_step)
-            loads = [_TableLoad(warehouse, log, pending, spec, on_error) for spec in tables]
-            side_by_side(warehouse, *(partial(load.run, steps) for load in loads))
-        finished = Load(warehouse, log.run_id, tables)
-        events = _file_events(log, finished.files(), loaded)
-        log.log_each(events if listing is None else events.unionByName(_skipped_events(log, listing)))
-    return finished
+    with RunLog(warehouse, *(spec.name for spec in tables), folder=folder) as log:
+        root = Folder(warehouse.spark, folder)
+        for files, others in _steps(root.files(), tables, files_per_step):
+            log.add(WARNING, "skip", ({"file": file.file_path} for file in others if warn_of_others))
+            if files:
+                with short_lived_scratch(warehouse.spark):
+                    _Step(warehouse, log, root.path, tables, on_error).load(files, only)
+    return Load(warehouse, log.run_id, tables)
 
 
 def posting_control_totals(warehouse: Warehouse) -> DataFrame:
@@ -106,129 +103,199 @@ def posting_control_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _loads_in_effect(warehouse: Warehouse) -> DataFrame:
-    """The loaded files whose rows still stand.
+def _steps(
+    listing: Iterator[ListedFile], tables: Sequence[TableSpec], size: int
+) -> Iterator[tuple[list[ListedFile], list[ListedFile]]]:
+    """The files of ``tables`` and the other files, at most ``size`` of either at a time."""
+    files, others = [], []
+    for file in listing:
+        (files if table_of(file, tables) else others).append(file)
+        if size in (len(files), len(others)):
+            yield files, others
+            files, others = [], []
+    yield files, others
+
+
+class _Step:
+    """Loads some files of a folder in one publication. The tables are worked on side by side."""
+
+    def __init__(self, warehouse: Warehouse, log: RunLog, folder: str, tables: Sequence[TableSpec], on_error: OnError):
+        self.warehouse, self.log, self.folder, self.tables, self.on_error = warehouse, log, folder, tables, on_error
+        self.folders = list(dict.fromkeys([*warehouse.mark(_FOLDERS, []), folder]))
+        self.folder_no = self.folders.index(folder)
+        # Files of the first folder ever loaded go by their relative paths, and all others by their full ones.
+        self.source_prefix = f"{folder}/" if self.folder_no else ""
+        self.source = F.concat(F.lit(self.source_prefix), "file_path")
+        self.has_history = bool(warehouse.folders(LOADED_FILES))
+
+    def load(self, files: list[ListedFile], only: Column | None) -> None:
+        empty = [file for file in files if not file.n_bytes]
+        if empty:
+            self._finish(self._stage_record(self._empty_outcomes(empty)), [])
+        files = self._new_or_touched([file for file in files if file.n_bytes])
+        if not files:
+            return
+        pending = self._pending(CsvFolder.read(self.warehouse.spark, self.folder, files=files), only)
+        tables = [spec for spec in self.tables if spec.name in dict(pending.layouts)]
+        if not tables:
+            return
+        checks = side_by_side(self.warehouse, *(partial(_CheckedFiles.of, self, pending, spec) for spec in tables))
+        applied = reduce(DataFrame.union, (checked.files.where("applied").select("source") for checked in checks))
+        in_effect, replaced_tables = self._earlier_files(applied)
+
+        writes = [partial(self._stage_quarantine, checks, applied)]
+        for checked in checks:
+            spec = checked.spec
+            if not spec.serial or (spec.name, True) in pending.layouts or spec.name in replaced_tables:
+                writes.append(partial(self._stage_keyed_rows, checked, in_effect, applied))
+            if spec.serial and (spec.name, False) in pending.layouts:
+                writes.append(partial(self._stage_appended_rows, checked))
+        record, *changes = side_by_side(self.warehouse, lambda: self._stage_record(_outcomes(checks)), *writes)
+        self._finish(record, [*(checked.rows for checked in checks), *chain.from_iterable(changes)])
+
+    def _new_or_touched(self, files: list[ListedFile]) -> list[ListedFile]:
+        """The files worth opening. One that is on record with this very size and time stamp is not."""
+        if not self.has_history:
+            return files
+        listing = routed(self.warehouse.spark, files, self.tables).withColumn("source", self.source)
+        unseen = listing.join(files_on_record(self.warehouse), ["source", "n_bytes", "modified_at"], "left_anti")
+        paths = {row.path for row in unseen.select("path").collect()}
+        return [file for file in files if file.path in paths]
+
+    def _pending(self, delivered: CsvFolder, only: Column | None) -> CsvFolder:
+        """The files whose content is new. Postings without ids are also known again in a folder that has moved."""
+        if only is None and not self.has_history:
+            return delivered
+        is_appended = F.col("applied") & (F.col("table_name") == POSTINGS.name) & ~has_column(POSTINGS.serial)
+        known = files_on_record(self.warehouse).where((F.col("folder_no") == self.folder_no) | is_appended)
+        return (delivered if only is None else delivered.where(only)).without(known).stored()
+
+    def _earlier_files(self, applied: DataFrame) -> tuple[DataFrame | None, list[str]]:
+        """The files in effect so far, if any, and the tables of those among them that are now replaced."""
+        if not self.has_history:
+            return None, []
+        files = files_in_effect(self.warehouse).join(applied.withColumn("is_replaced", F.lit(True)), "source", "left")
+        replaced_tables = F.collect_set(F.when(F.col("is_replaced"), F.col("table_name")))
+        return materialize_and_measure(files, "files-in-effect", replaced_tables)
+
+    def _stage_keyed_rows(
+        self, checked: _CheckedFiles, in_effect: DataFrame | None, applied: DataFrame
+    ) -> list[Change]:
+        rows = checked.accepted().where(F.isnotnull(checked.spec.key[0]))
+        return list(stage_replay(self.warehouse, checked.spec, self.log.run_id, rows, in_effect, applied))
+
+    def _stage_appended_rows(self, checked: _CheckedFiles) -> list[Change]:
+        serial = checked.spec.serial
+        rows = checked.accepted().where(F.isnull(serial)).withColumn(serial, F.col("seq") + checked.id_offset)
+        return [self.warehouse.stage(checked.spec, rows, read_at=checked.read_at)]
+
+    def _stage_quarantine(self, checks: list[_CheckedFiles], applied: DataFrame) -> list[Change]:
+        """Put the bad rows in the place of those that their files had before."""
+        changes = [stage_delete(self.warehouse, QUARANTINE, applied)] if self.warehouse.folders(QUARANTINE) else []
+        if self.on_error == QUARANTINE_ROWS:
+            changes.append(self.warehouse.stage(QUARANTINE, _rejected_rows(checks)))
+        return changes
 
-    Appended postings always do. Upserted rows don't once their path has been loaded with other
-    content, so a file that is put back to an earlier state is applied again.
-    """
-    is_latest = F.col("run_id") == F.max("run_id").over(Window.partitionBy("file_path"))
-    loaded = warehouse.read(LOADED_FILES).where("loaded").withColumn("is_latest", is_latest)
-    return loaded.where(F.col("appended") | F.col("is_latest"))
-
-
-def _new_or_touched(listing: DataFrame, loaded: DataFrame) -> list[str]:
-    """The files worth opening. One that was loaded with this very size and time stamp is not."""
-    routed = listing.where(F.isnotnull("table_name"))
-    unseen = routed.join(loaded, ["file_path", "n_bytes", "modified_at"], "left_anti")
-    return [row.path for row in unseen.select("path").collect()]
-
-
-def _plan_steps(pending: CsvFolder, files_per_step: int) -> list[Row]:
-    """Per table and step: the range of file numbers, and whether files have an id column or lack it."""
-    step = F.floor((F.col("file_no") - 1) / files_per_step)
-    steps = pending.files().groupBy("table_name", step.alias("step"))
-    return sorted(
-        steps.agg(
-            F.min("file_no").alias("first_file"),
-            F.max("file_no").alias("last_file"),
-            F.bool_or(has_column("id")).alias("with_ids"),
-            F.bool_or(~has_column("id")).alias("without_ids"),
-        ).collect()
-    )
+    def _empty_outcomes(self, files: list[ListedFile]) -> DataFrame:
+        facts = {"fingerprint": "", "encoding": UTF8, "first_fault": EMPTY_FILE}
+        facts |= {"rows_read": 0, "rows_rejected": 0, "loaded": False, "applied": False}
+        listing = routed(self.warehouse.spark, files, self.tables)
+        listing = listing.withColumns({name: F.lit(value) for name, value in facts.items()})
+        return listing.unionByName(no_rows(self.warehouse.spark, LOADED_FILES.schema), allowMissingColumns=True)
 
+    def _stage_record(self, outcomes: DataFrame) -> Change:
+        facts = {"run_id": self.log.run_id, "folder_no": self.folder_no, "source": self.source, "withdrawn": False}
+        record = outcomes.withColumns({name: F.lit(value) for name, value in facts.items()})
+        return self.warehouse.stage(LOADED_FILES, record)
 
-@dataclass
-class _TableLoad:
-    """The part of a load that concerns one table. Tables don't depend on each other."""
+    def _finish(self, record: Change, changes: list[Change]) -> None:
+        self.warehouse.publish(record, *changes, marks={_FOLDERS: self.folders})
+        self.log.log_each(_file_events(self.log, self.warehouse.read_staged(record)))
+        for change in changes:
+            if change.spec in self.tables:
+                _log_write(self.log, change)
 
-    warehouse: Warehouse
-    log: RunLog
-    pending: CsvFolder
-    spec: TableSpec
-    on_error: OnError
 
-    def run(self, all_steps: Sequence[Row]) -> None:
-        steps = [step for step in all_steps if step.table_name == self.spec.name]
-        if not steps:
-            return
-        # New ids start above every id in the files, so that no correction can hit an appended row.
-        highest_id = F.max(self.spec.serial or F.lit(0))
-        checked, reserved_id = materialize_and_measure(self.pending.table_rows(self.spec), "checked-rows", highest_id)
-        for step in steps:
-            in_step = F.col("file_no").between(step.first_file, step.last_file)
-            self._load(step, self.pending.where(in_step), checked.where(in_step), reserved_id or 0)
-
-    def _load(self, step: Row, files: CsvFolder, checked: DataFrame, reserved_id: int) -> None:
-        record = self.warehouse.stage(LOADED_FILES, self._outcomes(files, checked))
-        writes = []
-        if self.on_error == QUARANTINE_ROWS:
-            accepted = good_rows(checked)
-            writes.append(partial(stage_quarantine, self.warehouse, checked, self.spec))
-        else:
-            sound_files = self.warehouse.read_staged(record).where("loaded")
-            accepted = checked.join(sound_files, F.col("source") == F.col("file_path"), "left_semi")
-
-        needs_id = F.array_contains(OMITTED, self.spec.serial) if self.spec.serial else F.lit(False)
-        if step.with_ids or not self.spec.serial:
-            writes.append(partial(self._upsert, accepted.where(~needs_id)))
-        # The append is published after the upsert, which replaces whole days.
-        if step.without_ids and self.spec.serial:
-            writes.append(partial(self._append, accepted.where(needs_id), reserved_id))
-        self.warehouse.publish(record, *side_by_side(self.warehouse, *writes))
-
-    def _outcomes(self, files: CsvFolder, checked: DataFrame) -> DataFrame:
-        fault = F.concat_ws(":", F.concat(F.lit("line_"), "position"), "column_name", "reason")
-        faults = (
-            bad_rows(checked)
-            .groupBy(F.col("source").alias("file_path"))
-            .agg(F.count(F.lit(1)).alias("n_bad"), F.min_by(fault, "position").alias("fault"))
-        )
-        header_ok, n_bad = header_checks(self.spec)["header_ok"], F.coalesce("n_bad", F.lit(0))
-        loaded = header_ok if self.on_error == QUARANTINE_ROWS else header_ok & (n_bad == 0)
-        own_files = files.files().where(F.col("table_name") == self.spec.name)
-        return own_files.join(faults, "file_path", "left").withColumns(
-            {
-                "run_id": F.lit(self.log.run_id),
-                "rows_read": F.col("n_rows"),
-                "rows_rejected": F.when(loaded, n_bad).otherwise(F.col("n_rows")),
-                "loaded": loaded,
-                "appended": ~has_column(self.spec.serial) if self.spec.serial else F.lit(False),
-                "first_fault": F.when(header_ok, F.col("fault")).otherwise(BAD_HEADER),
-            }
-        )
-
-    def _upsert(self, rows: DataFrame) -> Change:
-        change = stage_upsert(self.warehouse, self.spec, rows)
-        if change.metrics["repeated_keys"]:
-            repeats = {name: change.metrics[name] for name in ("repeated_keys", "most_repeated")}
-            self.log.warning("check", table=self.spec.name, **repeats)
-        counts = {action: change.metrics[action] for action in (INSERTED, UPDATED, UNCHANGED)}
-        self.log.info("write", table=self.spec.name, **counts)
-        return change
+@dataclass(frozen=True)
+class _CheckedFiles:
+    """One table's files in a step, and their ``rows``, typed, checked and staged."""
 
-    def _append(self, rows: DataFrame, reserved_id: int) -> Change:
-        new_id = F.col("seq") + max(self.warehouse.last_id(self.spec), reserved_id)
-        change = self.warehouse.stage(self.spec, rows.withColumn(self.spec.serial, new_id))
-        self.log.info("write", table=self.spec.name, appended=change.metrics["rows"])
-        return change
+    step: _Step
+    spec: TableSpec
+    files: DataFrame
+    rows: Change
+    id_offset: int
+    read_at: int
+
+    @classmethod
+    def of(cls, step: _Step, pending: CsvFolder, spec: TableSpec) -> _CheckedFiles:
+        warehouse, run_id = step.warehouse, F.lit(step.log.run_id)
+        rows = warehouse.stage(
+            DELIVERED_ROWS[spec],
+            pending.table_rows(spec, step.source_prefix).withColumns({"run_id": run_id, "load_id": run_id}),
+            rebalance=False,
+            flawed=F.collect_set(F.when(F.isnotnull("reason"), F.col("source"))),
+            highest_id=F.max(spec.serial or F.lit(0)),
+            n_lines=F.max("seq"),
+        )
+        read_at, id_offset = warehouse.version(), 0
+        if spec.serial and (spec.name, False) in pending.layouts:
+            highest_id, n_ids = rows.metrics["highest_id"], rows.metrics["n_lines"] or 0
+            id_offset = free_id_offset(warehouse, spec, warehouse.read_staged(rows), highest_id, n_ids)
+
+        header_ok = header_checks(spec)["header_ok"]
+        is_sound = header_ok & ~step.source.isin(rows.metrics["flawed"])
+        loaded, applied = (header_ok, F.lit(True)) if step.on_error == QUARANTINE_ROWS else (is_sound, is_sound)
+        facts = {"source": step.source, "header_ok": header_ok, "loaded": loaded, "applied": applied}
+        files = pending.files().where(F.col("table_name") == spec.name).withColumns(facts)
+        return cls(step, spec, files.withColumn("id_offset", F.lit(id_offset)), rows, id_offset, read_at)
+
+    def accepted(self) -> DataFrame:
+        rows = good_rows(self.step.warehouse.read_staged(self.rows)).withColumn("folder_no", F.lit(self.step.folder_no))
+        is_flawed = F.col("source").isin(self.rows.metrics["flawed"])
+        return rows if self.step.on_error == QUARANTINE_ROWS else rows.where(~is_flawed)
+
+    def rejected(self) -> DataFrame:
+        rows = bad_rows(self.step.warehouse.read_staged(self.rows))
+        return rows.withColumn("table_name", F.lit(self.spec.name)).select(*QUARANTINE.columns)
+
+
+def _rejected_rows(checks: list[_CheckedFiles]) -> DataFrame:
+    return reduce(DataFrame.union, (checked.rejected() for checked in checks))
+
+
+def _outcomes(checks: list[_CheckedFiles]) -> DataFrame:
+    first_fault = F.min_by(F.concat_ws(":", F.concat(F.lit("line_"), "position"), "column_name", "reason"), "position")
+    faults = _rejected_rows(checks).groupBy("source").agg(F.count(F.lit(1)).alias("n_bad"), first_fault.alias("fault"))
+    files = reduce(DataFrame.union, (checked.files for checked in checks))
+    return files.join(faults, "source", "left").withColumns(
+        {
+            "rows_read": F.col("n_rows"),
+            "rows_rejected": F.when(F.col("loaded"), F.nvl("n_bad", F.lit(0))).otherwise(F.col("n_rows")),
+            "first_fault": F.when(F.col("header_ok"), F.col("fault")).otherwise(BAD_HEADER),
+        }
+    )
 
 
-def _file_events(log: RunLog, outcomes: DataFrame, earlier: DataFrame) -> DataFrame:
+def _file_events(log: RunLog, outcomes: DataFrame) -> DataFrame:
     event = partial(log.event, table=F.col("table_name"), file=F.col("file_path"))
     loaded, encoding, fault = F.col("loaded"), F.col("encoding"), F.col("first_fault")
-    earlier_run = F.col("earlier_run")
     events = F.array(
         event(INFO, "read", rows=F.col("rows_read"), rejected=F.col("rows_rejected")),
         F.when(encoding != UTF8, event(WARNING, "decode", encoding=encoding)),
         F.when(loaded & fault.isNotNull(), event(WARNING, "quarantine", first=fault)),
-        F.when(loaded & F.col("appended") & earlier_run.isNotNull(), event(WARNING, "again", earlier_run=earlier_run)),
         F.when(loaded, event(INFO, "loaded")).otherwise(event(ERROR, "reject", first=fault)),
     )
-    last_runs = earlier.groupBy("file_path").agg(F.max("run_id").alias("earlier_run"))
-    return outcomes.join(last_runs, "file_path", "left").select(F.inline(F.array_compact(events)))
-
-
-def _skipped_events(log: RunLog, listing: DataFrame) -> DataFrame:
-    skipped = listing.where(F.isnull("table_name"))
-    return skipped.select(F.inline(F.array(log.event(WARNING, "skip", file=F.col("file_path")))))
+    return outcomes.select(F.inline(F.array_compact(events)))
+
+
+def _log_write(log: RunLog, change: Change) -> None:
+    table, facts = change.spec.name, change.metrics
+    if INSERTED not in facts:
+        log.info("write", table, appended=facts["rows"])
+        return
+    if facts["repeated_keys"]:
+        log.warning("check", table, repeated_keys=facts["repeated_keys"], most_repeated=facts["most_repeated"])
+    if facts[DELETED]:
+        log.warning("replace", table, deleted=facts[DELETED])
+    log.info("write", table, **{action: facts[action] for action in (INSERTED, UPDATED, UNCHANGED)})

@@ -6,22 +6,54 @@ the table and the quarantine together, so that a failure leaves both as they wer
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.operators.merge import ACTIONS, KEPT, assign_ids, upsert_by_key
+from ledgermill.operators.merge import INSERTED, UNCHANGED, UPDATED, assign_ids, upsert_by_key, with_kept_rows
 from ledgermill.operators.validation import row_counts, validate_feed
 from ledgermill.operators.versions import close_superseded_versions
-from ledgermill.plans.writes import accept_rows, stage_reload, stage_upsert
-from ledgermill.schemas import ACCOUNT_FEED, ACCOUNTS, BALANCE_FEED, BALANCES, POSTING_FEED, POSTINGS, Feed
+from ledgermill.plans.writes import (
+    accept_rows,
+    distinct_days,
+    side_by_side,
+    stage_reload,
+    stage_upsert,
+    upsert_and_list,
+)
+from ledgermill.schemas import (
+    ACCEPTED_POSTINGS,
+    ACCOUNT_FEED,
+    ACCOUNTS,
+    BALANCE_FEED,
+    BALANCES,
+    POSTING_FEED,
+    POSTINGS,
+    Feed,
+    TableSpec,
+)
 from ledgermill.sources.etl_log import ERROR, INFO, RunLog, append_messages
+from ledgermill.sources.scratch import materialize
 from ledgermill.sources.warehouse import ALL_ROWS, Change, Warehouse
 
 
+def first_arrivals(warehouse: Warehouse, rows: DataFrame, seen_in: Sequence[TableSpec]) -> DataFrame:
+    """The feed ``rows`` whose seq is in none of the tables ``seen_in``, with ``received_on``.
+
+    A copy carries the original's time of first arrival. So however late it comes, only the stored
+    rows of that one day need to be compared.
+    """
+    fresh = rows.withColumn("received_on", F.col("received_at").cast("date"))
+    seen_in = [spec for spec in seen_in if warehouse.folders(spec)]
+    days = distinct_days(fresh, "received_on") if seen_in else []
+    for spec in seen_in:
+        fresh = fresh.join(warehouse.read(spec, days), "seq", "left_anti")
+    return fresh
+
+
 def accept_feed(warehouse: Warehouse, log: RunLog, rows: DataFrame, feed: Feed) -> tuple[DataFrame, Change]:
     """Check a delivery. Gives its good rows, typed, and the staged quarantine of its bad ones."""
     return accept_rows(warehouse, log, validate_feed(rows, feed), feed.target)
@@ -35,41 +67,49 @@ def upsert_balances(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     before = warehouse.read(BALANCES)
     with RunLog(warehouse, BALANCES.name) as log:
         good, rejects = accept_feed(warehouse, log, feed, BALANCE_FEED)
-        merged = stage_upsert(warehouse, BALANCES, good)
+        merged, changed = upsert_and_list(warehouse, BALANCES, good)
         warehouse.publish(merged, rejects)
-        counts = {action: merged.metrics[action] for action in ACTIONS}
-        counts[KEPT] += warehouse.read(BALANCES).count() - merged.metrics["rows"]
-        log.info("write", **counts)
-    return upsert_by_key(before, good, BALANCES).drop("n_delivered")
+        counts = {action: merged.metrics[action] for action in (INSERTED, UPDATED, UNCHANGED)}
+        log.info("write", **counts, kept=before.count() - counts[UPDATED] - counts[UNCHANGED])
+    return with_kept_rows(changed, before, BALANCES).drop("n_delivered")
 
 
 def merge_account_history(warehouse: Warehouse, feed: DataFrame) -> None:
     """Upsert account versions, then end every version of those accounts before the next one starts."""
     with RunLog(warehouse, ACCOUNTS.name) as log:
         good, rejects = accept_feed(warehouse, log, feed, ACCOUNT_FEED)
-        merged = upsert_by_key(warehouse.read(ACCOUNTS), good, ACCOUNTS)
-        closed = close_superseded_versions(merged, ACCOUNTS, touched=F.col("action") != KEPT)
-        history = warehouse.stage(ACCOUNTS, closed, ALL_ROWS)
+        touched = warehouse.read(ACCOUNTS).join(good.select("account_rk").distinct(), "account_rk", "left_semi")
+        closed = close_superseded_versions(upsert_by_key(touched, good, ACCOUNTS), ACCOUNTS)
+        versions = materialize(closed.select(*ACCOUNTS.columns, F.lit(0).alias("seq")), "closed-versions")
+        history = stage_upsert(warehouse, ACCOUNTS, versions)
         warehouse.publish(history, rejects)
-        log.info("write", rows=history.metrics["rows"])
+        log.info("write", inserted=history.metrics[INSERTED], updated=history.metrics[UPDATED])
+
+
+def stage_new_postings(warehouse: Warehouse, fresh: DataFrame) -> list[Change]:
+    """Number :func:`first_arrivals` in order of seq, on from the highest stored id.
+
+    Stages the postings, and then the record that their feed rows have been taken.
+    """
+    read_at = warehouse.version()
 
+    def stage_postings() -> Change:
+        return warehouse.stage(POSTINGS, assign_ids(fresh, ["seq"], warehouse.last_id(POSTINGS)), read_at=read_at)
 
-def stage_new_postings(warehouse: Warehouse, log: RunLog, postings: DataFrame) -> Change:
-    """Number ``postings`` in order of seq, on from the highest stored id, and stage them."""
-    appended = warehouse.stage(POSTINGS, assign_ids(postings, ["seq"], warehouse.last_id(POSTINGS)))
-    log.info("write", appended=appended.metrics["rows"])
-    return appended
+    return side_by_side(warehouse, stage_postings, lambda: warehouse.stage(ACCEPTED_POSTINGS, fresh))
 
 
-def append_postings(warehouse: Warehouse, feed: DataFrame) -> None:
-    """Append delivered postings under consecutive new ids.
+def append_postings(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+    """Append delivered postings under consecutive new ids, and return the feed's good rows.
 
-    Postings have no key of their own, so a feed that is appended twice is stored twice. Use
-    :func:`reload_postings` or the streaming ingest for a source that repeats itself.
+    A row is known by its seq and day of arrival, so appending it again adds nothing.
     """
     with RunLog(warehouse, POSTINGS.name) as log:
         good, rejects = accept_feed(warehouse, log, feed, POSTING_FEED)
-        warehouse.publish(stage_new_postings(warehouse, log, good), rejects)
+        appended, accepted = stage_new_postings(warehouse, first_arrivals(warehouse, good, [ACCEPTED_POSTINGS]))
+        warehouse.publish(appended, accepted, rejects)
+        log.info("write", appended=appended.metrics["rows"])
+    return good.select("seq", *POSTING_FEED.text_columns)
 
 
 def reload_postings(warehouse: Warehouse, feed: DataFrame, allow_empty: bool = False) -> None:
@@ -79,8 +119,12 @@ def reload_postings(warehouse: Warehouse, feed: DataFrame, allow_empty: bool = F
     """
     with RunLog(warehouse, POSTINGS.name) as log:
         good, rejects = accept_feed(warehouse, log, feed, POSTING_FEED)
-        reloaded = stage_reload(warehouse, POSTINGS, good.withColumn("id", F.col("seq")), allow_empty)
-        warehouse.publish(reloaded, rejects)
+        reloaded, accepted = side_by_side(
+            warehouse,
+            lambda: stage_reload(warehouse, POSTINGS, good.withColumn("id", F.col("seq")), allow_empty),
+            lambda: warehouse.stage(ACCEPTED_POSTINGS, first_arrivals(warehouse, good, []), ALL_ROWS),
+        )
+        warehouse.publish(reloaded, accepted, rejects)
         log.info("write", rows=reloaded.metrics["rows"])
 
 

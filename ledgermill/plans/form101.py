@@ -8,15 +8,17 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgermill.errors import CheckFailed
 from ledgermill.functions import date_literal
 from ledgermill.operators.form101 import balance_days, check_report, f101_report
 from ledgermill.operators.merge import latest_per_key
 from ledgermill.operators.validation import bad_rows, check_text_length, good_rows, validate
 from ledgermill.periods import Period
 from ledgermill.plans.marts import build_daily_marts, resume_daily_marts
-from ledgermill.plans.writes import CheckFailed, accept_rows, side_by_side, stage_reload, stage_upsert
+from ledgermill.plans.writes import accept_rows, side_by_side, stage_reload, stage_upsert
 from ledgermill.schemas import ACCOUNTS, BALANCE_MART, CHART, F101, F101_REJECTS, F101_VIEW, TURNOVER_MART, TableSpec
 from ledgermill.sources.csv_files import CsvFolder, csv_scan, write_csv
+from ledgermill.sources.editions import publish_edition
 from ledgermill.sources.etl_log import RunLog
 from ledgermill.sources.scratch import materialize
 from ledgermill.sources.warehouse import ALL_ROWS, Change, Warehouse
@@ -83,10 +85,10 @@ def load_f101(
             report = stage_reload(warehouse, F101, latest, allow_empty)
         else:
             report = stage_upsert(warehouse, F101, good)
-        view = warehouse.stage(F101_VIEW, warehouse.read_staged(report), ALL_ROWS)
+        view = warehouse.stage(F101_VIEW, warehouse.read_after(report), ALL_ROWS)
         warehouse.publish(report, view, rejects)
         log.info("write", rows=report.metrics["rows"])
-        _register_view(warehouse, log)
+        _offer_view(warehouse, log)
 
 
 def _report_rows(warehouse: Warehouse, source: DataFrame | str, any_name: bool) -> DataFrame:
@@ -106,17 +108,34 @@ def _report_rows(warehouse: Warehouse, source: DataFrame | str, any_name: bool)
 def refresh_report_view(warehouse: Warehouse) -> DataFrame:
     """Copy the report table to ``mv_101_report``, the stored copy that readers see, and return that.
 
-    The copy is also registered under its name for ``spark.sql``. A failed refresh leaves the old one.
+    The copy is also registered under its name for ``spark.sql``, and published at
+    :func:`published_report_path`. A failed refresh leaves the old one.
     """
     with RunLog(warehouse, F101_VIEW.name) as log:
         warehouse.publish(warehouse.stage(F101_VIEW, warehouse.read(F101), ALL_ROWS))
-        return _register_view(warehouse, log)
+        return _offer_view(warehouse, log)
 
 
-def _register_view(warehouse: Warehouse, log: RunLog) -> DataFrame:
+def published_report_path(warehouse: Warehouse) -> str:
+    """A folder of plain Parquet that holds the readers' copy and nothing else, for any session or tool."""
+    return f"{warehouse.root}/published/{F101_VIEW.name}"
+
+
+def restate_f101(warehouse: Warehouse, period: Period, allow_empty: bool = False) -> DataFrame:
+    """Bring the marts and the report of each month of ``period`` up to date, and publish the report.
+
+    The outdated days are found from the warehouse alone, whatever changed the detail tables. Returns
+    the readers' copy.
+    """
+    build_f101(warehouse, period.months(), rebuild_marts=False, allow_empty=allow_empty)
+    return refresh_report_view(warehouse)
+
+
+def _offer_view(warehouse: Warehouse, log: RunLog) -> DataFrame:
     view = warehouse.read(F101_VIEW)
     view.createOrReplaceTempView(F101_VIEW.name)
-    log.info("refresh", view=F101_VIEW.name)
+    publish_edition(view, published_report_path(warehouse))
+    log.info("refresh", view=F101_VIEW.name, location=published_report_path(warehouse))
     return view
 
 

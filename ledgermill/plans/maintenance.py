@@ -2,44 +2,69 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date
 
-from ledgermill.schemas import ALL_TABLES, TableSpec
-from ledgermill.sources.etl_log import RunLog
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgermill.schemas import ALL_TABLES, ETL_LOG, TableSpec
+from ledgermill.sources.etl_log import RunLog, close_log_folder
 from ledgermill.sources.filesystem import Folder
-from ledgermill.sources.warehouse import ALL_ROWS, Warehouse
+from ledgermill.sources.scratch import literal_rows
+from ledgermill.sources.warehouse import ALL_ROWS, FILE, Warehouse
+
+ROWS_PER_FILE = 4_000_000
+
+
+def file_counts(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
+    """``n_files`` and ``n_rows`` of a table's data, per day if it is partitioned."""
+    days = warehouse.read(spec, with_file=True).groupBy(*filter(None, [spec.day_column]))
+    return days.agg(F.count_distinct(FILE).alias("n_files"), F.count(FILE).alias("n_rows"))
 
 
-def compact_table(warehouse: Warehouse, spec: TableSpec, min_folders: int = 2) -> None:
-    """Merge the small files that appends leave behind. The table's rows don't change.
+def compact_table(warehouse: Warehouse, spec: TableSpec, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Merge the small files that appends and streams leave into files of about ``rows_per_file``.
 
-    Of a partitioned table, only the days that lie in ``min_folders`` folders or more are rewritten.
+    What the table says doesn't change, though the increments of streams are added up for good. Only
+    days with more files than they need are rewritten, so a second run does nothing. The old files
+    stay in use until the new ones are complete.
     """
     with RunLog(warehouse, spec.name, job="compact") as log:
-        folders = warehouse.folders(spec)
+        if spec == ETL_LOG:
+            close_log_folder(warehouse)
+        read_at, spark = warehouse.version(), warehouse.spark
+        counts = file_counts(warehouse, spec).withColumn("n_needed", F.ceil(F.col("n_rows") / rows_per_file))
+        per_day = counts.collect()
+        crowded = [day for day in per_day if day.n_files > day.n_needed]
+        n_before = sum(day.n_files for day in per_day)
+        if not crowded:
+            log.info("write", files_before=n_before, files_after=n_before)
+            return
+
+        n_files = sum(day.n_needed for day in crowded)
         if spec.day_column:
-            per_day = Counter(folder.rpartition("=")[2] for folder in folders)
-            days = [date.fromisoformat(day) for day, count in per_day.items() if count >= min_folders]
-            merged = warehouse.stage(spec, warehouse.read(spec, days), days)
-        elif len(folders) >= min_folders:
-            merged = warehouse.stage(spec, warehouse.read(spec), ALL_ROWS)
+            replaces = [day[spec.day_column] for day in crowded]
+            rows = warehouse.read(spec, replaces).join(literal_rows(spark, crowded, counts.schema), spec.day_column)
+            n_tasks = min(n_files, max(spark.sparkContext.defaultParallelism, n_files - len(crowded)))
+            rows = rows.repartition(n_tasks, spec.day_column, F.pmod(F.xxhash64(*spec.key), "n_needed"))
         else:
-            return
-        warehouse.publish(replace(merged, same_rows=True))
-        log.info("write", rows=merged.metrics["rows"])
+            replaces, rows = ALL_ROWS, warehouse.read(spec).repartition(n_files)
+        merged = warehouse.stage(spec, rows, replaces, read_at=read_at, rebalance=False)
+        warehouse.publish(replace(merged, changed_days=()))
+        n_after = n_before - sum(day.n_files for day in crowded) + len(warehouse.read_staged(merged).inputFiles())
+        log.info("write", files_before=n_before, files_after=n_after)
 
 
 def unused_folders(warehouse: Warehouse, tables: Sequence[TableSpec] = ALL_TABLES) -> list[str]:
-    """The folders whose rows have been replaced, or were never published.
+    """The folders and single files whose rows have been replaced, or were never published.
 
     No job deletes stored data, since a reader may still be using it. Hand this list to whatever
     enforces your retention rules, at a time when no job is running.
     """
     unused = []
     for spec in tables:
+        unused += warehouse.dropped_files(spec)
         in_use, location = set(warehouse.folders(spec)), warehouse.location(spec)
         partly_in_use = {folder.rpartition("/")[0] for folder in in_use}
         for write in (f"{location}/{name}" for name in Folder(warehouse.spark, location).names()):

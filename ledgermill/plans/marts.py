@@ -9,12 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgermill.errors import CheckFailed
 from ledgermill.functions import ASSET, LIABILITY, is_rouble
-from ledgermill.operators.balances import daily_balance, running_balances, seed_balances
+from ledgermill.operators.balances import daily_balance, running_balances, value_balances
+from ledgermill.operators.skew import splittable
 from ledgermill.operators.turnover import daily_turnover, value_turnover
 from ledgermill.periods import Period
-from ledgermill.plans.writes import CheckFailed, side_by_side
-from ledgermill.schemas import ACCOUNTS, BALANCE_MART, BALANCES, POSTINGS, RATES, TURNOVER_MART
+from ledgermill.plans.writes import side_by_side
+from ledgermill.schemas import ACCOUNTS, BALANCE_MART, BALANCES, CURRENCIES, POSTINGS, RATES, TURNOVER_MART
 from ledgermill.sources.etl_log import RunLog
 from ledgermill.sources.warehouse import ALL_ROWS, Change, Warehouse
 
@@ -65,13 +67,18 @@ def build_turnover_mart(warehouse: Warehouse, when: Period | date | None = None,
 def build_daily_marts(
     warehouse: Warehouse, period: Period, allow_empty: bool = False, fail_on: Collection[str] = ()
 ) -> None:
-    """Store turnovers and closing balances for every day of ``period``, and leave other days alone.
+    """Store turnovers and closing balances for every day of ``period``.
 
-    Balances roll on from the mart's previous day. If the mart has not computed that day, the
-    balances supplied for it are stored as the opening. It is an error if there are none, unless
+    Balances roll on from the mart's previous day. If that is out of date, the build begins at the
+    first outdated day; all other days are left alone. If the mart has not computed the previous day,
+    the balances supplied for it are stored as the opening. It is an error if there are none, unless
     ``allow_empty`` lets all accounts start from zero.
     """
     with RunLog(warehouse, BALANCE_MART.name, period=period) as log:
+        first_day = first_outdated_day(warehouse, period)
+        if first_day and first_day < period.start:
+            period = Period(first_day, period.end)
+            log.warning("extend", outdated_from=first_day)
         _build_daily_marts(warehouse, log, period, allow_empty, fail_on)
 
 
@@ -95,20 +102,19 @@ def resume_daily_marts(
 
 
 def first_outdated_day(warehouse: Warehouse, period: Period) -> date | None:
-    """The first day that the marts lack, or that was built before its postings or opening last changed.
+    """The first day that the marts lack, or that was built before anything it rests on last changed.
 
-    It may lie before ``period``, among the days on which its opening rests. No data is read. Changes
-    to accounts and rates are not noticed; ``verify_marts`` finds the days that those concern.
+    It may lie before ``period``, among the days on which its opening rests. No data is read.
     """
-    tables = (POSTINGS, BALANCES, TURNOVER_MART, BALANCE_MART)
-    postings, supplied, turnover, balances = map(warehouse.changed_at, tables)
-    seeded = _seeded_days(warehouse)
+    tables = (BALANCES, ACCOUNTS, RATES, TURNOVER_MART, BALANCE_MART)
+    supplied, accounts, rates, turnover, balances = map(warehouse.changed_at, tables)
+    seeded, current_turnover = _seeded_days(warehouse), current_turnover_days(warehouse)
     rolled = (warehouse.days(TURNOVER_MART) & warehouse.days(BALANCE_MART)) - seeded
 
     def is_current(day: date) -> bool:
         eve = day - _ONE_DAY
-        opening = max(balances[eve], supplied[eve] if eve in seeded else 0)
-        return day in rolled and postings[day] <= turnover[day] <= balances[day] and opening <= balances[day]
+        inputs = [turnover(day), accounts(day), rates(day), balances(eve), supplied(eve) if eve in seeded else 0]
+        return day in rolled and day in current_turnover and max(inputs) <= balances(day)
 
     start = period.start
     while start - _ONE_DAY in rolled:
@@ -116,13 +122,19 @@ def first_outdated_day(warehouse: Warehouse, period: Period) -> date | None:
     return next((day for day in Period(start, period.end) if not is_current(day)), None)
 
 
+def current_turnover_days(warehouse: Warehouse) -> set[date]:
+    """The days of the turnover mart that were built after their postings, accounts and rates last changed."""
+    built, *inputs = map(warehouse.changed_at, (TURNOVER_MART, POSTINGS, ACCOUNTS, RATES))
+    return {day for day in warehouse.days(TURNOVER_MART) if all(changed(day) <= built(day) for changed in inputs)}
+
+
 def _build_daily_marts(
     warehouse: Warehouse, log: RunLog, period: Period, allow_empty: bool, fail_on: Collection[str]
 ) -> None:
     seeded = _seeded_days(warehouse)
     writes = [partial(stage_turnover, warehouse, log, warehouse.read(POSTINGS, period), period, fail_on)]
     if period.opening_date not in warehouse.days(BALANCE_MART) - seeded:
-        writes.append(partial(_stage_seed, warehouse, log, period.opening_date, allow_empty))
+        writes.append(partial(_stage_seed, warehouse, log, period.opening_date, allow_empty, fail_on))
         seeded.add(period.opening_date)
     turnover, *seeds = side_by_side(warehouse, *writes)
     warehouse.publish(turnover)
@@ -139,10 +151,22 @@ def _build_daily_marts(
     warehouse.publish(*seeds, balances, marks={_SEEDED: sorted(day.isoformat() for day in seeded - set(period))})
 
 
-def _stage_seed(warehouse: Warehouse, log: RunLog, day: date, allow_empty: bool) -> Change:
-    supplied = seed_balances(warehouse.read(BALANCES, Period.day(day)), warehouse.read(RATES), day)
-    seed = warehouse.stage(BALANCE_MART, supplied, Period.day(day))
+def _stage_seed(warehouse: Warehouse, log: RunLog, day: date, allow_empty: bool, fail_on: Collection[str]) -> Change:
+    """An opening may predate its account's first version, so an account counts as known if it has any."""
+    period, accounts = Period.day(day), warehouse.read(ACCOUNTS)
+    codes = accounts.unionByName(warehouse.read(CURRENCIES), allowMissingColumns=True)
+    roubles = codes.where(is_rouble(F.col("currency_code"))).selectExpr("currency_rk", "true AS in_roubles").distinct()
+    known = accounts.selectExpr("account_rk", "true AS is_known").distinct()
+    supplied = value_balances(warehouse.read(BALANCES, period), warehouse.read(RATES), period)
+    seed = warehouse.stage(
+        BALANCE_MART,
+        supplied.join(known, "account_rk", "left").join(splittable(roubles, "currency_rk"), "currency_rk", "left"),
+        period,
+        unknown_accounts=F.count_if(F.isnull("is_known")),
+        missing_rates=F.count_if(F.col("rate_missing") & F.isnull("in_roubles")),
+    )
     if not seed.metrics["rows"] and not allow_empty:
         raise CheckFailed(f"there are no balances for {day}, neither computed nor supplied")
-    log.info("seed", day=day, rows=seed.metrics["rows"])
+    log.info("seed", day=day)
+    _report_checks(log, seed, fail_on)
     return seed

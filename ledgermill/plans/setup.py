@@ -8,10 +8,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.plans.writes import side_by_side
+from ledgermill.errors import CheckFailed
+from ledgermill.plans.writes import side_by_side, stage_reload
 from ledgermill.schemas import ALL_TABLES, CORE_TABLES, TableSpec
 from ledgermill.sources.books import Books
-from ledgermill.sources.warehouse import ALL_ROWS, Warehouse, empty
+from ledgermill.sources.etl_log import ERROR, append_messages
+from ledgermill.sources.warehouse import Warehouse, empty
 
 
 def init_tables(warehouse: Warehouse, tables: Sequence[TableSpec] = ALL_TABLES, reset: bool = False) -> None:
@@ -25,9 +27,17 @@ def init_tables(warehouse: Warehouse, tables: Sequence[TableSpec] = ALL_TABLES,
 
 
 def adopt_tables(warehouse: Warehouse, books: Books, tables: Sequence[TableSpec] = CORE_TABLES) -> None:
-    """Copy those of ``tables`` that ``books`` has into the warehouse, unchanged and all at once."""
-    copies = (partial(warehouse.stage, spec, books.read(spec), ALL_ROWS) for spec in tables if books.has(spec))
-    warehouse.publish(*side_by_side(warehouse, *copies))
+    """Copy those of ``tables`` that ``books`` has into the warehouse, unchanged and all at once.
+
+    If one of them breaks its constraints, none is taken over and the refusal is logged.
+    """
+    copies = (partial(stage_reload, warehouse, spec, books.read(spec), True) for spec in tables if books.has(spec))
+    try:
+        warehouse.publish(*side_by_side(warehouse, *copies))
+    except CheckFailed as refusal:
+        # A run that succeeds logs nothing, since the log is one of the tables that it takes over.
+        append_messages(warehouse, [(ERROR, f"step=adopt error={refusal}")])
+        raise
 
 
 def describe_tables(books: Books, tables: Sequence[TableSpec] = CORE_TABLES) -> DataFrame:
@@ -50,4 +60,4 @@ def register_views(books: Books, tables: Sequence[TableSpec] = ALL_TABLES) -> No
     """Make the tables, as they are now, available to ``spark.sql`` under their names."""
     for spec in tables:
         if books.has(spec):
-            books.read(spec).createOrReplaceTempView(spec.name)
+            books.read(spec).createOrReplaceTempView(f"`{spec.name}`")

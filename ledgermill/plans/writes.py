@@ -1,38 +1,36 @@
-"""The ways in which jobs change a table: upsert, replace a period, replace all, set rows aside."""
+"""The ways in which jobs change a table: append, upsert, replace a period, replace all, set rows aside."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from dataclasses import replace
 from datetime import date
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from ledgermill.operators.merge import ACTIONS, upsert_by_key
+from ledgermill.errors import CheckFailed, ConstraintViolated
+from ledgermill.operators.merge import DELETED, INSERTED, STORED, UNCHANGED, UPDATED, changed_rows
 from ledgermill.operators.validation import OMITTED, bad_rows, good_rows, row_counts
-from ledgermill.operators.versions import facts_in_period
 from ledgermill.periods import Period
-from ledgermill.schemas import QUARANTINE, TableSpec
+from ledgermill.schemas import ARRIVAL, QUARANTINE, TableSpec
 from ledgermill.sources.etl_log import RunLog
 from ledgermill.sources.scratch import materialize_and_measure
-from ledgermill.sources.warehouse import ALL_ROWS, Change, Warehouse
+from ledgermill.sources.warehouse import ALL_ROWS, FILE, Change, Warehouse, lacks_required_value, on_days
 
 Result = TypeVar("Result")
-
-
-class CheckFailed(ValueError):
-    """The data breaks a rule that the job enforces. The table was left as it was."""
+_JOBS_AT_ONCE = 12
 
 
 def side_by_side(warehouse: Warehouse, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark jobs at the same time, so that small ones don't wait for large ones."""
     if len(actions) <= 1:
         return [action() for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
         inheriting = (inheritable_thread_target(warehouse.spark)(action) for action in actions)
         running = [pool.submit(copy_context().run, action) for action in inheriting]
         return [future.result() for future in running]
@@ -43,60 +41,143 @@ def distinct_days(rows: DataFrame, day: str) -> list[date]:
     return sorted(rows.agg(F.collect_set(day)).first()[0])
 
 
-def stage_upsert(warehouse: Warehouse, spec: TableSpec, batch: DataFrame) -> Change:
-    """Merge ``batch`` into a table in order of its ``seq``, rewriting only the days that it touches.
+def possible_matches(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """The stored rows that could have a key of ``rows``, each with its file. Other days are not read."""
+    by_day = spec.day_column in spec.key
+    return warehouse.read(spec, distinct_days(rows, spec.day_column) if by_day else None, with_file=True)
 
-    The metrics count the rows of those days by action, and the ``repeated_keys`` of the batch, of
-    which ``most_repeated`` names one.
-    """
-    days = None
-    if spec.day_column:
-        touched = batch.select(spec.day_column)
-        if spec.day_column not in spec.key:
-            # A correction can move a row to another day, so the day it leaves is rewritten too.
-            stored = warehouse.read(spec).join(batch.select(*spec.key).distinct(), list(spec.key), "left_semi")
-            touched = touched.unionByName(stored.select(spec.day_column))
-        days = distinct_days(touched, spec.day_column)
-    is_repeated = F.col("n_delivered") > 1
+
+def upsert_facts(spec: TableSpec) -> Column:
+    """Aggregate over ``changed_rows``: what :func:`stage_changed_rows` needs to know about them."""
+    action, is_repeated = F.col("action"), F.col("n_delivered") > 1
     repetition = F.when(is_repeated, F.struct("n_delivered", F.concat_ws(",", *spec.key).alias("key")))
-    return warehouse.stage(
-        spec,
-        upsert_by_key(warehouse.read(spec, days), batch, spec),
-        ALL_ROWS if days is None else days,
-        repeated_keys=F.count_if(is_repeated),
-        most_repeated=F.max(repetition)["key"],
-        **{action: F.count_if(F.col("action") == action) for action in ACTIONS},
+    day, days = spec.versioning.start if spec.versioning else spec.day_column, F.array()
+    if day:
+        # A correction can move a row to another day, so the day that it leaves changes too.
+        old_day = day if day in spec.key else f"{STORED}.{day}"
+        days = F.array_union(*(F.collect_set(F.when(action != UNCHANGED, F.col(name))) for name in (day, old_day)))
+    return F.struct(
+        *(F.count_if(action == name).alias(name) for name in (INSERTED, UPDATED, UNCHANGED, DELETED)),
+        F.count_if(is_repeated).alias("repeated_keys"),
+        F.max(repetition)["key"].alias("most_repeated"),
+        F.collect_set(F.when(action.isin(UPDATED, DELETED), F.col(STORED)[FILE])).alias("files"),
+        days.cast("array<string>").alias("days"),
     )
 
 
+def stage_changed_rows(warehouse: Warehouse, spec: TableSpec, changed: DataFrame, facts: Row, read_at: int) -> Change:
+    """Store ``changed_rows``. Only files with a row that is updated or deleted are rewritten.
+
+    The metrics count the keys by action, and the ``repeated_keys`` of the batch, of which
+    ``most_repeated`` names one. ``rows`` is how many were written.
+    """
+    metrics, action = facts.asDict(), F.col("action")
+    files, days = metrics.pop("files"), sorted(map(date.fromisoformat, metrics.pop("days")))
+    if not files and not metrics[INSERTED]:
+        return Change(spec, (), metrics=metrics | {"rows": 0}, read_at=read_at)
+    carried = warehouse.read_files(spec, files).join(changed.where(action != UNCHANGED), list(spec.key), "left_anti")
+    rows = changed.where(action.isin(INSERTED, UPDATED)).select(*spec.columns).unionByName(carried)
+    staged = warehouse.stage(spec, rows, read_at=read_at, rebalance=bool(spec.day_column))
+    changed_days = days[:1] if spec.versioning else days
+    return replace(staged, drops=files, changed_days=changed_days, metrics=metrics | staged.metrics)
+
+
+def upsert_and_list(warehouse: Warehouse, spec: TableSpec, batch: DataFrame) -> tuple[Change, DataFrame]:
+    """:func:`stage_upsert`, and the batch's keys as ``changed_rows`` describes them."""
+    read_at = warehouse.version()
+    changed = changed_rows(possible_matches(warehouse, spec, batch), batch, spec)
+    changed, facts = materialize_and_measure(changed, "changed-rows", upsert_facts(spec))
+    return stage_changed_rows(warehouse, spec, changed, facts, read_at), changed
+
+
+def stage_upsert(warehouse: Warehouse, spec: TableSpec, batch: DataFrame) -> Change:
+    """Merge ``batch`` into a table in order of its ``seq``."""
+    return upsert_and_list(warehouse, spec, batch)[0]
+
+
+def stage_delete(warehouse: Warehouse, spec: TableSpec, matching: DataFrame) -> Change:
+    """Take out the rows that equal one of ``matching`` in all its columns. Only their files are rewritten."""
+    read_at = warehouse.version()
+    found = warehouse.read(spec, with_file=True).join(matching, matching.columns, "left_semi")
+    files, n_deleted = found.agg(F.collect_set(FILE), F.count(FILE)).first()
+    if not files:
+        return Change(spec, (), metrics={DELETED: 0})
+    rest = warehouse.read_files(spec, files).join(matching, matching.columns, "left_anti")
+    staged = warehouse.stage(spec, rest, read_at=read_at)
+    return replace(staged, drops=files, metrics={**staged.metrics, DELETED: n_deleted})
+
+
 def stage_quarantine(warehouse: Warehouse, checked: DataFrame, spec: TableSpec | None = None) -> Change:
     """Set aside the bad rows of a delivery for ``spec``, except those that already are."""
     rejected = bad_rows(checked.withColumn("table_name", F.lit(spec.name)) if spec else checked)
     return warehouse.stage(QUARANTINE, rejected.join(warehouse.read(QUARANTINE), list(QUARANTINE.key), "left_anti"))
 
 
+def run_checks(checked: DataFrame, spec: TableSpec) -> tuple[DataFrame, int, int]:
+    """Compute the checks of a delivery once. Gives the checked rows, their number and that of the bad ones."""
+    needed = {*spec.columns, OMITTED, *QUARANTINE.columns, *(field.name for field in ARRIVAL)}
+    checked = checked.select(*(name for name in checked.columns if name in needed))
+    checked, (n_rows, n_bad) = materialize_and_measure(checked, "checked-rows", row_counts())
+    return checked, n_rows, n_bad
+
+
 def accept_rows(warehouse: Warehouse, log: RunLog, checked: DataFrame, spec: TableSpec) -> tuple[DataFrame, Change]:
-    """Run the checks of a delivery once. Gives its good rows and the staged quarantine of its bad ones."""
-    needed = checked.select(*spec.columns, "seq", OMITTED, *QUARANTINE.columns[1:])
-    checked, (n_rows, n_bad) = materialize_and_measure(needed, "checked-rows", row_counts())
+    """Run the checks of a delivery. Gives its good rows and the staged quarantine of its bad ones."""
+    checked, n_rows, n_bad = run_checks(checked, spec)
     log.info("read", rows=n_rows, rejected=n_bad)
     log.warn_of(rejected=n_bad)
-    return good_rows(checked), stage_quarantine(warehouse, checked, spec)
+    return good_rows(checked), stage_quarantine(warehouse, checked, spec) if n_bad else Change(QUARANTINE, ())
+
+
+def enforce_constraints(spec: TableSpec, rows: DataFrame, stored: DataFrame | None = None) -> None:
+    """Refuse ``rows`` if one lacks a required value, or if a key repeats among them or is in ``stored``."""
+    key = list(spec.key)
+    keys = rows.select(*key, lacks_required_value(spec).alias("_lacking"))
+    if stored is not None:
+        taken = stored.join(keys.select(*key).distinct(), key, "left_semi").select(*key)
+        keys = keys.unionByName(taken, allowMissingColumns=True)
+    per_key = keys.groupBy(*key).agg(F.count(F.lit(1)).alias("n_rows"), F.count_if("_lacking").alias("n_lacking"))
+    is_repeated = F.expr(" AND ".join(["n_rows > 1", *(f"{name} IS NOT NULL" for name in key)]))
+    null_rows, repeated_keys = per_key.agg(F.sum("n_lacking"), F.count_if(is_repeated)).first()
+    if null_rows or repeated_keys:
+        raise ConstraintViolated(spec.name, null_rows, repeated_keys)
 
 
 def stage_reload(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, allow_empty: bool) -> Change:
     """Stage a delivery as a table's whole content. One without rows is more likely a mistake than meant."""
+    enforce_constraints(spec, rows)
     change = warehouse.stage(spec, rows, ALL_ROWS)
     if not change.metrics["rows"] and not allow_empty:
         raise CheckFailed(f"the delivery has no good rows and would empty {spec.name}")
     return change
 
 
+def append_rows(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> None:
+    """Add typed ``rows`` that have keys of their own, unless they break the table's constraints."""
+    with RunLog(warehouse, spec.name, job="append") as log:
+        read_at = warehouse.version()
+        enforce_constraints(spec, rows, possible_matches(warehouse, spec, rows))
+        _publish(warehouse, log, warehouse.stage(spec, rows, read_at=read_at))
+
+
 def replace_period(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, period: Period) -> None:
-    """Make ``rows`` the table's content for ``period``. Days for which there are none become empty."""
-    warehouse.publish(warehouse.stage(spec, facts_in_period(rows, spec.day_column, period), period))
+    """Make ``rows`` the table's content for ``period``, unless they break the table's constraints.
+
+    Days for which there are none become empty. Rows of other days are ignored, but undated ones are not.
+    """
+    with RunLog(warehouse, spec.name, job="replace", period=period) as log:
+        in_period = on_days(F.col(spec.day_column), period)
+        rows = rows.where(in_period | F.isnull(spec.day_column))
+        enforce_constraints(spec, rows, None if spec.day_column in spec.key else warehouse.read(spec).where(~in_period))
+        _publish(warehouse, log, warehouse.stage(spec, rows, period))
 
 
 def truncate_reload(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> None:
-    """Make ``rows`` the table's whole content. They may be computed from the table itself."""
-    warehouse.publish(warehouse.stage(spec, rows, ALL_ROWS))
+    """Make ``rows`` the table's whole content, unless they break its constraints. They may come from the table."""
+    with RunLog(warehouse, spec.name, job="reload") as log:
+        _publish(warehouse, log, stage_reload(warehouse, spec, rows, allow_empty=True))
+
+
+def _publish(warehouse: Warehouse, log: RunLog, change: Change) -> None:
+    warehouse.publish(change)
+    log.info("write", rows=change.metrics["rows"])

@@ -24,6 +24,7 @@ from ledgermill.operators.validation import (
     check_text_length,
     check_unique_key,
     conform_to_schema,
+    fault_column,
     good_rows,
     validate_feed,
 )
@@ -80,8 +81,9 @@ def typed_balance_feed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def missing_account_values(spark: SparkSession, path: str) -> DataFrame:
-    """The account feed with the nulls in its required columns flagged."""
-    return check_not_null(_delivered(spark, path, ACCOUNT_FEED), ACCOUNTS)
+    """The account feed in the types of the account table, with null or empty required values flagged."""
+    typed = conform_to_schema(_delivered(spark, path, ACCOUNT_FEED), ACCOUNTS)
+    return check_not_null(typed, ACCOUNTS).select("seq", *ACCOUNTS.columns, *map(fault_column, ACCOUNTS.columns))
 
 
 def fitted_account_texts(spark: SparkSession, path: str) -> DataFrame:

@@ -55,10 +55,10 @@ TYPED_BALANCE_FEED = statement(
     + " FROM typed",
 )
 
-MISSING_ACCOUNT_VALUES = (
-    "SELECT * EXCLUDE (received_at), "
-    + ", ".join(f"CASE WHEN {name} IS NULL THEN 'missing' END AS {name}_fault" for name in ACCOUNTS.columns)
-    + " FROM account_feed"
+MISSING_ACCOUNT_VALUES = statement(
+    feed_rows(ACCOUNT_FEED),
+    f"""SELECT seq, {", ".join(ACCOUNTS.columns)}, {", ".join(f"{name}_fault" for name in ACCOUNTS.columns)}
+    FROM checked_account_feed JOIN (SELECT seq FROM account_feed) USING (seq)""",
 )
 
 FITTED_ACCOUNT_TEXTS = statement(

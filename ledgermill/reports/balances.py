@@ -14,7 +14,6 @@ from ledgermill.functions import (
     date_literal,
     is_rouble,
     ledger_prefix,
-    month_start,
     signed_by_type,
     sum_money,
     to_money,
@@ -29,7 +28,6 @@ from ledgermill.operators.lookups import (
     join_spans,
 )
 from ledgermill.operators.ordering import running_sum, running_totals
-from ledgermill.operators.skew import hot_groups
 from ledgermill.operators.turnover import daily_turnover, posting_legs, turnover_mart
 from ledgermill.operators.versions import in_force_spans, span_days, versions_on_date, with_run_start
 from ledgermill.periods import DEFAULT_QUARTER, Period
@@ -261,7 +259,7 @@ def account_statements(spark: SparkSession, path: str, period: Period = DEFAULT_
         order=["on_date", "id", "is_credit"],
         totals={"line_no": running_sum(F.isnotnull("side").cast("long")), "balance_after": running_sum(F.col("move"))},
         group=["account_rk"],
-        hot=hot_groups(legs, ["account_rk"]),
+        sizes_from=legs,
     )
     return statements.where(F.isnotnull("side")).select(
         "account_rk",

@@ -47,8 +47,10 @@ def trace_funds(spark: SparkSession, path: str) -> DataFrame:
     books = open_books(spark, path)
     payments = materialize(_payments(books).distinct(), "payments")
     payers = payments.select(F.col("src").alias("account_rk")).distinct()
-    sources = payers.join(books.read(ACCOUNTS), "account_rk", "left_anti").toDF("node")
-    return reach_in_time(payments, sources).withColumnRenamed("node", "account_rk")
+    registered = books.read(ACCOUNTS).select("account_rk")
+    sources = materialize(payers.join(registered, "account_rk", "left_anti").toDF("node"), "sources")
+    reached = reach_in_time(payments, sources).withColumnRenamed("node", "account_rk")
+    return reached.join(registered, "account_rk", "left_semi")
 
 
 def circular_flows(spark: SparkSession, path: str) -> DataFrame:

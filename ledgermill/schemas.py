@@ -6,7 +6,8 @@ spellings ``debet`` and ``reduced_cource``, because delivered files are matched
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
@@ -17,6 +18,7 @@ INT = T.IntegerType()
 BIGINT = T.LongType()
 DOUBLE = T.DoubleType()
 TEXT = T.StringType()
+NAMES = T.ArrayType(TEXT)
 MONEY = T.DecimalType(23, 8)
 # The widest rate whose product with MONEY is still exact in 38 digits.
 RATE = T.DecimalType(14, 8)
@@ -24,7 +26,10 @@ RATE = T.DecimalType(14, 8)
 
 @dataclass(frozen=True)
 class Field:
-    """A column. ``width`` counts characters; ``default`` is SQL used when the column is omitted."""
+    """A column. ``width`` counts characters; ``default`` is SQL used when the column is omitted.
+
+    ``fold`` is the aggregate that combines a key's rows in a table to which streams add increments.
+    """
 
     name: str
     type: T.DataType
@@ -32,6 +37,7 @@ class Field:
     width: int | None = None
     padded: bool = False
     default: str | None = None
+    fold: str = "sum"
 
 
 @dataclass(frozen=True)
@@ -69,6 +75,10 @@ class TableSpec:
         return T.StructType([T.StructField(field.name, field.type) for field in self.fields])
 
 
+def _optional(fields: Iterable[Field]) -> list[Field]:
+    return [replace(field, required=False) for field in fields]
+
+
 POSTINGS = TableSpec(
     "ds",
     "ft_posting_f",
@@ -238,7 +248,7 @@ F101_VIEW = TableSpec("dm", "mv_101_report", F101.fields, F101.key)
 
 # Computed report rows that break the report table's constraints.
 F101_REJECTS = TableSpec(
-    "logs", "f101_rejects", (*F101.fields, Field("reason", TEXT)), key=(*F101.key, "characteristic")
+    "logs", "f101_rejects", (*_optional(F101.fields), Field("reason", TEXT)), key=(*F101.key, "characteristic")
 )
 
 # Delivered rows that could not be stored. A row is found by file path and line number, or by
@@ -257,7 +267,10 @@ QUARANTINE = TableSpec(
     key=("table_name", "source", "position", "line"),
 )
 
-# Every attempt to load a file, with its outcome.
+# Every attempt to load a file, with its outcome, and every withdrawal of one. ``file_path`` is relative
+# to the loaded folder, and folders are numbered as they are first loaded. ``source`` names the file
+# in other tables. ``applied`` says that its good rows were taken, and ``id_offset`` turns the ``seq``
+# of its postings without ids into their ids.
 LOADED_FILES = TableSpec(
     "logs",
     "loaded_files",
@@ -272,13 +285,64 @@ LOADED_FILES = TableSpec(
         Field("rows_read", BIGINT, required=True),
         Field("rows_rejected", BIGINT, required=True),
         Field("loaded", BOOLEAN, required=True),
-        Field("appended", BOOLEAN, required=True),
+        Field("applied", BOOLEAN, required=True),
+        Field("withdrawn", BOOLEAN, required=True),
+        Field("folder_no", INT, required=True),
+        Field("source", TEXT, required=True),
+        Field("header", NAMES),
+        Field("id_offset", BIGINT),
         Field("first_fault", TEXT),
     ),
     key=("run_id", "file_path"),
 )
 
-ALL_TABLES = (*CORE_TABLES, F101_VIEW, F101_REJECTS, QUARANTINE, LOADED_FILES)
+# Every row that a file brought, typed and checked. ``load_id`` is the run that loaded the file, and
+# ``run_id`` the one that stored the row, which is a later one for a repair.
+DELIVERED_ROWS = {
+    spec: TableSpec(
+        "logs",
+        f"{spec.name}_delivered",
+        (
+            *(Field(name, BIGINT) for name in ("run_id", "load_id", "position", "seq")),
+            *(Field(name, TEXT) for name in ("source", "line", "reason", "column_name")),
+            Field("omitted", NAMES),
+            *_optional(spec.fields),
+        ),
+        key=("run_id", "source", "position"),
+    )
+    for spec in DETAIL_TABLES
+}
+
+# What each run made of the keys that its files touched, and what was ``stored`` before. Where that
+# did not come from files, the row ``is_base``: it is what withdrawing the files goes back to.
+ROW_CHANGES = {
+    spec: TableSpec(
+        "logs",
+        f"{spec.name}_changes",
+        (
+            Field("run_id", BIGINT),
+            Field("action", TEXT),
+            *_optional(spec.fields),
+            Field("stored", T.StructType([T.StructField(field.name, field.type) for field in spec.value_fields])),
+            Field("is_base", BOOLEAN),
+        ),
+        key=("run_id", *spec.key),
+    )
+    for spec in DETAIL_TABLES
+}
+
+# Feed rows are stored by their day of arrival. A copy of a row has the same one as the original.
+ARRIVAL = (Field("received_on", DATE), Field("received_at", TIME), Field("seq", BIGINT))
+
+# The feed rows that have become postings, so that none does twice.
+ACCEPTED_POSTINGS = TableSpec(
+    "ds", "accepted_postings", (*ARRIVAL, *_optional(POSTINGS.value_fields)), key=("seq",), day_column="received_on"
+)
+
+ALL_TABLES = (
+    *(*CORE_TABLES, F101_VIEW, F101_REJECTS, QUARANTINE, LOADED_FILES, ACCEPTED_POSTINGS),
+    *(*DELIVERED_ROWS.values(), *ROW_CHANGES.values()),
+)
 
 
 @dataclass(frozen=True)

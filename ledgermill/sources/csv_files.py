@@ -11,26 +11,42 @@ files are read as lines, in splits like any large text file, and are taken apart
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import BinaryType, DecimalType, StructField, StructType, TimestampType
 
 from ledgermill.operators.validation import OMITTED, validate
-from ledgermill.schemas import DETAIL_TABLES, TEXT, TableSpec
-from ledgermill.sources.filesystem import Folder
-from ledgermill.sources.scratch import materialize
+from ledgermill.schemas import BIGINT, DETAIL_TABLES, TEXT, TableSpec
+from ledgermill.sources.filesystem import Folder, ListedFile, escape_glob
+from ledgermill.sources.scratch import literal_rows, materialize, materialize_and_measure, no_rows, scratch_path
 
 SEPARATOR = ";"
 UTF8, FALLBACK_ENCODING = "UTF-8", "ISO-8859-1"
 BAD_HEADER, FIELD_COUNT = "bad_header", "field_count"
 
+_COPY = "copy"
+# How far apart monotonically_increasing_id() starts its tasks.
+_PLACES_PER_TASK = 1 << 33
+_STAMP = {"n_bytes": BIGINT, "modified_at": TimestampType()}
+_ROUTED_SCHEMA, _LINES_SCHEMA = (
+    StructType([StructField(*column) for column in columns.items()])
+    for columns in (
+        {"file_path": TEXT, "path": TEXT, **_STAMP, "table_name": TEXT},
+        {"uri": TEXT, "file_name": TEXT, **_STAMP, "split": BIGINT, "place": BIGINT, "raw": BinaryType()},
+    )
+)
+
+
+def is_csv(file: ListedFile) -> bool:
+    return file.name.lower().endswith(".csv")
 
-def file_name_glob(tables: Sequence[TableSpec] | None = None) -> str:
-    """A glob for the files named after ``tables``, or for all CSV files, in any letter case."""
-    names = [f"{spec.name}.csv" for spec in tables] if tables else ["*.csv"]
+
+def file_name_glob(tables: Sequence[TableSpec]) -> str:
+    """A glob for the files named after ``tables``, in any letter case."""
+    names = [f"{spec.name}.csv" for spec in tables]
     return "{" + re.sub("[a-z]", lambda letter: f"[{letter[0]}{letter[0].upper()}]", ",".join(names)) + "}"
 
 
@@ -45,7 +61,7 @@ def _relative(path: Column, root: Folder) -> Column:
 
 
 def _stem(path: Column) -> Column:
-    return F.nullif(F.regexp_extract(F.lower(path), r"([^/]*)\.csv\z", 1), F.lit(""))
+    return F.regexp_extract(F.lower(path), r"([^/]*)\.csv\z", 1)
 
 
 def _names(names: Sequence[str]) -> Column:
@@ -64,25 +80,37 @@ def header_checks(spec: TableSpec) -> dict[str, Column]:
     }
 
 
-def route_files(spark: SparkSession, folder: str, tables: Sequence[TableSpec] = DETAIL_TABLES) -> DataFrame:
-    """Every file under ``folder`` with the table that its name points to, or null. None is opened.
+def table_of(file: ListedFile, tables: Sequence[TableSpec]) -> str | None:
+    """The name of that one of ``tables`` which the file is named after."""
+    return next((spec.name for spec in tables if file.name.lower() == f"{spec.name}.csv"), None)
 
-    ``file_path`` is relative to the folder and ``path`` is the full one.
-    """
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(_literal_path(folder))
-    stem = _stem(F.col("path"))
-    return listing.select(
-        _relative(F.col("path"), Folder(spark, folder)).alias("file_path"),
-        F.when(stem.isin([spec.name for spec in tables]), stem).alias("table_name"),
-        F.col("length").alias("n_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-        "path",
-    )
 
+def routed(spark: SparkSession, files: Iterable[ListedFile], tables: Sequence[TableSpec]) -> DataFrame:
+    return literal_rows(spark, [(*file, table_of(file, tables)) for file in files], _ROUTED_SCHEMA)
 
-def _literal_path(path: str) -> str:
-    """Spark takes paths for globs, so the characters that are special there must be escaped."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+def route_files(spark: SparkSession, folder: str, tables: Sequence[TableSpec] = DETAIL_TABLES) -> DataFrame:
+    """Every file under ``folder``, whatever its name or size, with its ``table_name`` or null. None is opened."""
+    return routed(spark, Folder(spark, folder).files(), tables)
+
+
+def _raw_lines(spark: SparkSession, files: Iterable[ListedFile], copies: Folder) -> DataFrame:
+    """Spark cannot open a file whose own name starts with ``_`` or a dot, so it is given a copy of each such file."""
+    paths = []
+    for file in files:
+        is_hidden = file.name.startswith(("_", "."))
+        paths.append(copies.receive_copy(file.path, f"{file.file_path}/{_COPY}") if is_hidden else file.path)
+    if not paths:
+        return no_rows(spark, _LINES_SCHEMA)
+    return spark.read.text(list(map(escape_glob, paths)), lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.lower("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_size").alias("n_bytes"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").cast("binary").alias("raw"),
+    )
 
 
 @dataclass(frozen=True)
@@ -90,12 +118,14 @@ class CsvFolder:
     """A snapshot of some CSV files.
 
     ``lines`` holds their raw lines. ``splits`` has one row per input split, with the facts of its
-    file and the offsets that turn a position in the split into a line number.
+    file and the offsets that turn a position in the split into a line number. ``layouts`` has the
+    name of each table that occurs, with whether some file of it has an id column or lacks one.
     """
 
     lines: DataFrame
     splits: DataFrame
     separator: str
+    layouts: frozenset[tuple[str, bool]] = frozenset()
 
     @classmethod
     def read(
@@ -103,41 +133,39 @@ class CsvFolder:
         spark: SparkSession,
         folder: str,
         tables: Sequence[TableSpec] | None = None,
-        paths: Sequence[str] | None = None,
+        files: Iterable[ListedFile] | None = None,
         separator: str = SEPARATOR,
         as_table: TableSpec | None = None,
     ) -> CsvFolder:
-        """Read the CSV files under ``folder``: all, or only those of ``tables``, or only ``paths``.
+        """Read the CSV files under ``folder``: all, or only those of ``tables``, or only ``files``.
 
         With ``as_table``, they all count as files of that table, whatever their names.
         """
-        text = spark.read.text(
-            [_literal_path(path) for path in paths or [folder]],
-            lineSep="\n",
-            recursiveFileLookup=True,
-            pathGlobFilter=file_name_glob(tables),
-        )
+        root, copies = Folder(spark, folder), Folder(spark, scratch_path(spark, "hidden-files"))
+        if files is None:
+            files = (file for file in root.files() if (table_of(file, tables) if tables else is_csv(file)))
+        lines = _raw_lines(spark, files, copies)
+        if as_table:
+            lines = lines.withColumn("file_name", F.lit(f"{as_table.name}.csv"))
         # Positions depend on how this one scan was cut into splits, so they are written down once.
-        lines = materialize(
-            text.select(
-                F.col("_metadata.file_path").alias("uri"),
-                (F.lit(f"{as_table.name}.csv") if as_table else F.lower("_metadata.file_name")).alias("file_name"),
-                F.col("_metadata.file_size").alias("n_bytes"),
-                F.col("_metadata.file_modification_time").alias("modified_at"),
-                F.col("_metadata.file_block_start").alias("split"),
-                F.monotonically_increasing_id().alias("place"),
-                F.col("value").cast("binary").alias("raw"),
-            ),
-            "csv-lines",
-        )
-        splits = materialize(_describe_splits(lines, Folder(spark, folder), separator), "csv-splits")
-        return cls(lines, splits, separator)
+        lines = materialize(lines, "csv-lines")
+        path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+        original = F.regexp_replace(_relative(path, copies), f"/{_COPY}$", "")
+        file_path = F.when(path.startswith(copies.path), original).otherwise(_relative(path, root))
+        names = {"file_path": file_path, "table_name": F.lit(as_table.name) if as_table else _stem(file_path)}
+        return cls(lines, _describe_splits(lines, names, separator), separator).stored()
+
+    def stored(self) -> CsvFolder:
+        """The same files, with their facts written down and their ``layouts`` known."""
+        layouts = F.collect_set(F.struct("table_name", has_column("id")))
+        splits, found = materialize_and_measure(self.splits, "csv-splits", layouts)
+        return replace(self, splits=splits, layouts=frozenset(map(tuple, found)))
 
     def files(self) -> DataFrame:
         """One row per file, with its ``file_path``, ``encoding``, ``header`` and ``n_rows``.
 
-        ``table_name`` is its name in lower case without the ending, and ``file_no`` its rank among
-        the files of that name. ``n_bytes``, ``modified_at`` and ``fingerprint`` serve to know it again.
+        ``table_name`` is its name in lower case without the ending. ``n_bytes``, ``modified_at`` and
+        ``fingerprint`` serve to know it again.
         """
         first_splits = self.splits.where(F.col("lines_before") == 0)
         return first_splits.drop("uri", "split", "first_place", "lines_before", "table_lines_before")
@@ -163,11 +191,12 @@ class CsvFolder:
         )
         return decoded.withColumn("fields", F.split("line", re.escape(self.separator)))
 
-    def fields(self) -> DataFrame:
+    def fields(self, *keep: str) -> DataFrame:
         """One row per field of the rows that have as many fields as their header. Empty is null."""
         whole = self.rows().where(F.size("fields") == F.size("header"))
-        exploded = whole.select("file_path", "line_no", "header", F.posexplode("fields").alias("index", "value"))
+        exploded = whole.select("*", F.posexplode("fields").alias("index", "value"))
         return exploded.select(
+            *keep,
             "file_path",
             "line_no",
             (F.col("index") + 1).alias("field_no"),
@@ -177,44 +206,66 @@ class CsvFolder:
 
     def torn_rows(self) -> DataFrame:
         """The rows that :meth:`fields` leaves out, in the columns of the quarantine."""
-        torn = self.rows().where(F.size("fields") != F.size("header"))
-        return torn.select(
-            "table_name",
-            F.col("file_path").alias("source"),
-            F.col("line_no").alias("position"),
-            "line",
-            F.lit(FIELD_COUNT).alias("reason"),
-            F.lit(None).cast("string").alias("column_name"),
-        )
+        return rejected(self.rows().where(F.size("fields") != F.size("header")), FIELD_COUNT)
 
     def text_rows(self, columns: Sequence[str], keep: Sequence[str | Column] = ()) -> DataFrame:
         """The data rows with a text column for each of ``columns``, found by each file's own header."""
-        indexes = F.transform(F.lit(list(columns)), lambda name: (F.array_position("header", name) - 1).cast("int"))
-        rows = replace(self, splits=self.splits.withColumn("indexes", indexes)).rows()
-        texts = (F.expr(f"nullif(get(fields, indexes[{place}]), '')").alias(name) for place, name in enumerate(columns))
-        return rows.select(*keep, *texts)
-
-    def table_rows(self, spec: TableSpec) -> DataFrame:
-        """The rows of the files named after ``spec``, typed and checked. A bad row has a ``reason``."""
-        own = CsvFolder(
-            self.lines.where(F.col("file_name") == f"{spec.name}.csv"),
-            self.splits.where(F.col("table_name") == spec.name).withColumns(header_checks(spec)),
-            self.separator,
-        )
-        layout_fault = F.when(~F.col("header_ok"), BAD_HEADER).when(F.size("fields") != F.size("header"), FIELD_COUNT)
-        keep = ["file_path", "file_no", "line_no", "seq", "line", OMITTED, layout_fault.alias("layout_fault")]
-        reason = F.coalesce("layout_fault", "reason")
-        return validate(own.text_rows(spec.columns, keep), spec).select(
-            *spec.columns,
-            "file_no",
-            "seq",
-            OMITTED,
-            F.col("file_path").alias("source"),
-            F.col("line_no").alias("position"),
-            F.when(reason.isNotNull(), F.col("line")).alias("line"),
-            reason.alias("reason"),
-            F.when(F.isnull("layout_fault"), F.col("column_name")).alias("column_name"),
-        )
+        return replace(self, splits=_with_indexes(self.splits, columns)).rows().select(*keep, *_texts(columns))
+
+    def table_rows(self, spec: TableSpec, source_prefix: str = "") -> DataFrame:
+        """The rows of the files named after ``spec``, typed and checked. A bad row has a ``reason``.
+
+        A row is known by its ``source``, the ``file_path`` after a prefix, and its ``position`` there.
+        """
+        lines = self.lines.where(F.col("file_name") == f"{spec.name}.csv")
+        splits = with_layout(self.splits.where(F.col("table_name") == spec.name), spec)
+        splits = splits.withColumn("source", F.concat(F.lit(source_prefix), "file_path"))
+        rows = replace(self, lines=lines, splits=splits).rows()
+        return check_fields(rows.withColumnRenamed("line_no", "position"), spec, ["seq"])
+
+
+def rejected(rows: DataFrame, reason: str) -> DataFrame:
+    """Some of :meth:`CsvFolder.rows` in the columns of the quarantine."""
+    return rows.select(
+        "table_name",
+        F.col("file_path").alias("source"),
+        F.col("line_no").alias("position"),
+        "line",
+        F.lit(reason).alias("reason"),
+        F.lit(None).cast("string").alias("column_name"),
+    )
+
+
+def header_names(line: Column, separator: str = SEPARATOR) -> Column:
+    return F.transform(F.split(line, re.escape(separator)), lambda name: F.lower(F.trim(name)))
+
+
+def with_layout(headers: DataFrame, spec: TableSpec) -> DataFrame:
+    """Add what :func:`check_fields` needs to know about a ``header``."""
+    return _with_indexes(headers, spec.columns).withColumns(header_checks(spec))
+
+
+def check_fields(rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """Type and check rows that have a ``source``, ``position``, ``line``, its ``fields`` and their layout."""
+    layout_fault = F.when(~F.col("header_ok"), BAD_HEADER).when(F.size("fields") != F.size("header"), FIELD_COUNT)
+    keep, reason = [*keep, OMITTED, "source", "position"], F.coalesce("layout_fault", "reason")
+    texts = rows.select(*keep, "line", layout_fault.alias("layout_fault"), *_texts(spec.columns))
+    return validate(texts, spec).select(
+        *spec.columns,
+        *keep,
+        F.when(reason.isNotNull(), F.col("line")).alias("line"),
+        reason.alias("reason"),
+        F.when(F.isnull("layout_fault"), F.col("column_name")).alias("column_name"),
+    )
+
+
+def _with_indexes(headers: DataFrame, columns: Sequence[str]) -> DataFrame:
+    indexes = F.transform(F.lit(list(columns)), lambda name: (F.array_position("header", name) - 1).cast("int"))
+    return headers.withColumn("indexes", indexes)
+
+
+def _texts(columns: Sequence[str]) -> list[Column]:
+    return [F.expr(f"nullif(get(fields, indexes[{place}]), '')").alias(name) for place, name in enumerate(columns)]
 
 
 def _has_text(raw: Column) -> Column:
@@ -226,22 +277,28 @@ def _decode(raw: Column, encoding: Column) -> Column:
     return F.when(encoding == UTF8, raw.cast("string")).otherwise(F.decode(raw, FALLBACK_ENCODING))
 
 
-def _describe_splits(lines: DataFrame, root: Folder, separator: str) -> DataFrame:
-    """The windows here see one row per input split, which is as many as the scan had pieces."""
+def _describe_splits(lines: DataFrame, names: dict[str, Column], separator: str) -> DataFrame:
+    """The windows here see one row per input split, which is as many as the scan had pieces.
+
+    A file's fingerprint sums each line's hash times its line number, so it tells the order of the
+    lines, yet doesn't depend on where the splits fall.
+    """
+    line_hash, place_in_task = F.xxhash64("raw").cast("decimal(19,0)"), F.col("place") % _PLACES_PER_TASK
     splits = lines.groupBy("uri", "file_name", "n_bytes", "modified_at", "split").agg(
         F.min("place").alias("first_place"),
         F.min_by("raw", "place").alias("first_line"),
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(_has_text(F.col("raw"))).alias("n_filled"),
         F.bool_and(F.is_valid_utf8(F.col("raw").cast("string"))).alias("is_utf8"),
-        F.sum(F.crc32("raw")).alias("checksum"),
+        F.sum(line_hash).alias("hash_sum"),
+        (F.sum(line_hash * place_in_task) - F.sum(line_hash) * (F.min(place_in_task) - 1)).alias("weighted_sum"),
     )
-    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    splits = splits.withColumns({"file_path": _relative(path, root), "table_name": _stem(F.col("file_name"))})
+    splits = splits.withColumns(names)
 
     table = Window.partitionBy("table_name").orderBy("file_path")
     file = Window.partitionBy("table_name", "file_path")
-    splits = splits.select(
+    lines_before = F.sum("n_lines").over(file.orderBy("split")) - F.col("n_lines")
+    splits = splits.withColumn("lines_before", lines_before).select(
         "uri",
         "split",
         "first_place",
@@ -249,18 +306,16 @@ def _describe_splits(lines: DataFrame, root: Folder, separator: str) -> DataFram
         "table_name",
         "n_bytes",
         "modified_at",
-        F.dense_rank().over(table).alias("file_no"),
         (F.sum("n_lines").over(table) - F.sum("n_lines").over(file)).alias("table_lines_before"),
-        (F.sum("n_lines").over(file.orderBy("split")) - F.col("n_lines")).alias("lines_before"),
+        "lines_before",
         F.when(F.bool_and("is_utf8").over(file), UTF8).otherwise(FALLBACK_ENCODING).alias("encoding"),
         F.min_by("first_line", "split").over(file).alias("header"),
         F.sum("n_filled").over(file).alias("n_rows"),
-        F.sum(F.col("checksum").cast("decimal(28,0)")).over(file).alias("fingerprint"),
+        F.sum(F.col("weighted_sum") + F.col("hash_sum") * F.col("lines_before")).over(file).alias("fingerprint"),
     )
-    names = F.split(_decode(F.col("header"), F.col("encoding")), re.escape(separator))
     return splits.withColumns(
         {
-            "header": F.transform(names, lambda name: F.lower(F.trim(name))),
+            "header": header_names(_decode(F.col("header"), F.col("encoding")), separator),
             "n_rows": F.col("n_rows") - _has_text(F.col("header")).cast("int"),
             "fingerprint": F.concat_ws("-", "n_rows", "fingerprint"),
         }

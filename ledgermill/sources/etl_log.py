@@ -1,24 +1,34 @@
-"""The queryable log of every job's steps."""
+"""The queryable log of every job's steps.
+
+A step is stored before the next one begins, so a run that is killed shows how far it came. That
+must cost neither a Spark job nor a publication. So the log has one *open* folder, which is published
+once, and each step adds a small numbered Parquet file to it.
+"""
 
 from __future__ import annotations
 
+import threading
 import time
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timezone
 from types import TracebackType
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledgermill.operators.validation import apply_defaults
-from ledgermill.schemas import BIGINT, ETL_LOG
-from ledgermill.sources.scratch import literal_rows
-from ledgermill.sources.warehouse import Warehouse
+from ledgermill.schemas import ETL_LOG
+from ledgermill.sources.filesystem import Folder
+from ledgermill.sources.warehouse import UNPARTITIONED, Change, Warehouse
 
 INFO, WARNING, ERROR = "INFO", "WARNING", "ERROR"
 
-_EVENT_SCHEMA = StructType([StructField("position", BIGINT), *ETL_LOG.schema[1:]])
+_OPEN_FOLDER = "open_log_folder"
+_numbering = threading.RLock()
 
 
 def is_error(severity: Column) -> Column:
@@ -33,50 +43,89 @@ def append_etl_log(warehouse: Warehouse, events: DataFrame) -> None:
     that order. Others are numbered where they lie, with gaps, which needs no shuffle.
     """
     position = F.col("position") if "position" in events.columns else F.monotonically_increasing_id()
-    numbered = events.withColumn("id", position + (warehouse.last_id(ETL_LOG) + 1))
-    warehouse.publish(warehouse.stage(ETL_LOG, apply_defaults(numbered, ETL_LOG)))
+    with _numbering:
+        numbered = events.withColumn("id", position + (_end_of_log(warehouse)[2] + 1))
+        warehouse.publish(warehouse.stage(ETL_LOG, apply_defaults(numbered, ETL_LOG), rebalance=False))
 
 
 def append_messages(warehouse: Warehouse, messages: Sequence[tuple[str, str]]) -> None:
-    """Append pairs of severity and message under consecutive ids."""
-    schema = StructType([field for field in _EVENT_SCHEMA if field.name != "log_time"])
-    events = [(position, *message) for position, message in enumerate(messages)]
-    append_etl_log(warehouse, literal_rows(warehouse.spark, events, schema))
+    """Append a few pairs of severity and message under consecutive ids, visible at once."""
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    with _numbering:
+        while messages:
+            folder, n_files, last_id = _end_of_log(warehouse)
+            rows = [dict(zip(ETL_LOG.columns, (n, now, *pair))) for n, pair in enumerate(messages, last_id + 1)]
+            content = pa.BufferOutputStream()
+            pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(ETL_LOG.schema)), content)
+            try:
+                return folder.create(_file_name(n_files + 1), content.getvalue().to_pybytes())
+            except FileExistsError:
+                if not folder.has(_file_name(n_files + 1)):
+                    raise
+
+
+def close_log_folder(warehouse: Warehouse) -> None:
+    """Let the next message open a new folder, so that the files written so far can be merged."""
+    with _numbering:
+        closed = Change(ETL_LOG, (), metrics={"last_id": _end_of_log(warehouse)[2]})
+        warehouse.publish(closed, marks={_OPEN_FOLDER: None})
+
+
+def _end_of_log(warehouse: Warehouse) -> tuple[Folder, int, int]:
+    """The open folder, its number of files and the log's highest id."""
+    name, location = warehouse.mark(_OPEN_FOLDER), warehouse.location(ETL_LOG)
+    if f"{location}/{name}" not in warehouse.folders(ETL_LOG):
+        name = f"write={uuid.uuid4()}"
+        Folder(warehouse.spark, f"{location}/{name}").make()
+        opened = Change(ETL_LOG, (), {UNPARTITIONED: name}, {"last_id": warehouse.last_id(ETL_LOG)})
+        warehouse.publish(opened, marks={_OPEN_FOLDER: name})
+    folder, ids = Folder(warehouse.spark, f"{location}/{name}"), [warehouse.last_id(ETL_LOG, linked_too=False)]
+    n_files = folder.last_number(_file_name)
+    if n_files:
+        ids += pq.ParquetFile(pa.BufferReader(folder.read(_file_name(n_files)))).read(["id"])[0].to_pylist()
+    return folder, n_files, max(ids)
+
+
+def _file_name(number: int) -> str:
+    return f"{number:010d}.parquet"
 
 
 class RunLog:
     """Logs one run of a job on some tables, as ``run=17 table=ft_posting_f step=read rows=840``.
 
-    Used as a context manager. The start is stored at once, so a run that was killed shows as
-    unfinished. The other steps are stored on leaving the block, also when it raises. A step that
-    names no table is put down to the first.
+    Used as a context manager, which logs the start, and on leaving the block its end or its failure.
+    Every step is stored at once. One that names no table is put down to the first.
     """
 
     def __init__(self, warehouse: Warehouse, *tables: str, **facts: object):
         self.run_id = time.time_ns() // 1000
         self._warehouse = warehouse
         self._tables = tables
-        self._events: list[tuple[datetime, str, str]] = []
-        for table in tables:
-            self.info("start", table, **facts)
+        self._facts = facts
 
     def __enter__(self) -> RunLog:
-        self._flush()
+        self.add(INFO, "start", ({"table": table, **self._facts} for table in self._tables))
         return self
 
     def __exit__(self, kind: type | None, error: BaseException | None, traceback: TracebackType | None) -> None:
-        for table in self._tables:
-            if error is None:
-                self.info("done", table)
-            else:
-                self._add(ERROR, "failed", table, {"error": f"{kind.__name__}: {error}"})
-        self._flush()
+        if error is None:
+            self.add(INFO, "done", ({"table": table} for table in self._tables))
+        else:
+            self.add(ERROR, "failed", ({"table": each, "error": f"{kind.__name__}: {error}"} for each in self._tables))
 
     def info(self, step: str, table: str | None = None, **facts: object) -> None:
-        self._add(INFO, step, table, facts)
+        self.add(INFO, step, [{"table": table or self._tables[0], **facts}])
 
     def warning(self, step: str, table: str | None = None, **facts: object) -> None:
-        self._add(WARNING, step, table, facts)
+        self.add(WARNING, step, [{"table": table or self._tables[0], **facts}])
+
+    def add(self, severity: str, step: str, events: Iterable[Mapping[str, object]]) -> None:
+        """One message for the facts of each of ``events``, which need not name a ``table``."""
+        messages = []
+        for facts in events:
+            pairs = {"run": self.run_id, "table": None, "step": step, **facts}.items()
+            messages.append((severity, " ".join(f"{name}={value}" for name, value in pairs if value is not None)))
+        append_messages(self._warehouse, messages)
 
     def warn_of(self, **counts: int) -> None:
         """One warning for each of ``counts`` that is above zero."""
@@ -93,16 +142,4 @@ class RunLog:
 
     def log_each(self, events: DataFrame) -> None:
         """Store a whole DataFrame of ``severity`` and ``message``, such as one message per file."""
-        self._flush()
         append_etl_log(self._warehouse, events)
-
-    def _add(self, severity: str, step: str, table: str | None, facts: dict[str, object]) -> None:
-        pairs = {"run": self.run_id, "table": table or self._tables[0], "step": step, **facts}
-        message = " ".join(f"{name}={value}" for name, value in pairs.items())
-        self._events.append((datetime.now(timezone.utc).replace(tzinfo=None), severity, message))
-
-    def _flush(self) -> None:
-        events = [(position, *event) for position, event in enumerate(self._events)]
-        self._events = []
-        if events:
-            append_etl_log(self._warehouse, literal_rows(self._warehouse.spark, events, _EVENT_SCHEMA))

@@ -2,14 +2,36 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import datetime, timezone
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaClass, JavaObject
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
+class ListedFile(NamedTuple):
+    """``file_path`` is relative to the listed folder and ``path`` is the full one."""
+
+    file_path: str
+    path: str
+    n_bytes: int
+    modified_at: datetime
+
+    @property
+    def name(self) -> str:
+        return self.file_path.rpartition("/")[2]
+
+
+def escape_glob(path: str) -> str:
+    """Spark takes paths for globs, so the characters that are special there must be escaped."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
@@ -29,23 +51,64 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
-    def read_text(self, name: str) -> str:
+    def files(self) -> Iterator[ListedFile]:
+        """Every file at any depth, in order of path, one folder's listing at a time.
+
+        Spark's own listing would leave out files of no bytes and names that start with ``_`` or a dot.
+        """
+        if not self._fs.exists(self._path):
+            raise AnalysisException(f"Path does not exist: {self.path}")
+        return self._files_under(self._path, "")
+
+    def _files_under(self, folder: JavaObject, prefix: str) -> Iterator[ListedFile]:
+        listing = self._fs.listStatus(folder)
+        entries = {entry.getPath().toString() + "/" * entry.isDirectory(): entry for entry in listing}
+        for path, entry in sorted(entries.items()):
+            relative = prefix + path.rstrip("/").rpartition("/")[2]
+            if path.endswith("/"):
+                yield from self._files_under(entry.getPath(), f"{relative}/")
+            else:
+                modified_at = datetime.fromtimestamp(entry.getModificationTime() / 1000, timezone.utc)
+                yield ListedFile(relative, path, entry.getLen(), modified_at)
+
+    def last_number(self, name_of: Callable[[int], str], known: int = 0) -> int:
+        """The last of some files that are numbered from 1 without gaps. Growing strides need no listing."""
+        stride = 1
+        while stride:
+            known, stride = (known + stride, stride * 2) if self.has(name_of(known + stride)) else (known, stride // 2)
+        return known
+
+    def read(self, name: str) -> bytes:
         stream = self._fs.open(self._new_path(self._path, name))
         try:
-            return self._java("org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create(self, name: str, content: bytes) -> None:
         """Make a new small file appear whole or not at all. It is an error if the name is taken."""
-        draft = self._new_path(self._path, f".{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+        draft = f".{uuid.uuid4().hex}.draft"
+        stream = self._fs.create(self._new_path(self._path, draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        if self.has(name) or not self._fs.rename(draft, self._new_path(self._path, name)):
-            raise FileExistsError(f"{self.path}/{name} was written by another job")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not taken, so that nothing is replaced."""
+        if self.has(new_name) or not self._fs.rename(*(self._new_path(self._path, each) for each in (name, new_name))):
+            raise FileExistsError(f"{self.path}/{new_name} was written by another job")
+
+    def receive_copy(self, path: str, name: str) -> str:
+        """Copy the file at ``path`` here, under a ``name`` that is not taken, and return the copy's path."""
+        source, target, settings = self._new_path(path), self._new_path(f"{self.path}/{name}"), self._fs.getConf()
+        copy = self._java("org.apache.hadoop.fs.FileUtil").copy
+        copy(source.getFileSystem(settings), source, self._fs, target, False, False, settings)
+        return target.toString()
+
+    def make(self) -> None:
+        self._fs.mkdirs(self._path)
 
     def create_temporary(self, prefix: str) -> str:
         """Make a subfolder with a fresh name, which is removed when the application ends."""

@@ -90,5 +90,5 @@ def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType)
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty relation. The optimizer removes the joins and unions that it takes part in."""
-    columns = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
-    return spark.sql(f"SELECT {columns} WHERE false")
+    columns = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS value" for field in schema)
+    return spark.sql(f"SELECT {columns} WHERE false").toDF(*schema.names)

@@ -4,7 +4,8 @@ Overwriting Parquet in place loses the table if the job fails, or if it reads wh
 So a job first *stages* its rows in a new folder, ``<layer>/<table>/write=<id>/<day>``, and then
 *publishes* them by adding one small file to ``_catalog`` that lists the folders now in use.
 Several tables and a job's progress marks can be published together, which is what lets every job
-restart without losing or repeating a row. One job writes to a warehouse at a time.
+restart without losing or repeating a row. A change is refused if the rows that it was computed from
+have been changed in the meantime.
 """
 
 from __future__ import annotations
@@ -12,16 +13,17 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections import defaultdict
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from functools import lru_cache
 from typing import Any, Literal
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermill.errors import ConstraintViolated, WriteConflict
 from ledgermill.functions import in_period
 from ledgermill.periods import Period
 from ledgermill.schemas import TableSpec
@@ -30,7 +32,9 @@ from ledgermill.sources.scratch import no_rows
 
 CATALOG_FOLDER = "_catalog"
 ALL_ROWS = "all"
-_UNPARTITIONED = ""
+FILE = "_file"
+UNPARTITIONED = ""
+_INCREMENTS = "write=add-"
 
 Days = Collection[date]
 
@@ -39,7 +43,9 @@ Days = Collection[date]
 class Change:
     """Rows that are written but not yet visible, and the stored rows that they will replace.
 
-    ``same_rows`` says that only the files differ, so that nothing built from the table is outdated.
+    Besides whole days it can replace single files, which it ``drops``. ``changed_days`` narrows down
+    the days whose rows really differ; for a table of versions, the first such day is enough.
+    ``read_at`` is the version of the warehouse that the rows were computed from, if that matters.
     """
 
     spec: TableSpec
@@ -47,7 +53,9 @@ class Change:
     folders: Mapping[str, str] = field(default_factory=dict)
     metrics: Mapping[str, Any] = field(default_factory=dict)
     linked: str | None = None
-    same_rows: bool = False
+    drops: Collection[str] = ()
+    changed_days: Days | None = None
+    read_at: int | None = None
 
     @property
     def days(self) -> list[date]:
@@ -82,25 +90,34 @@ class Warehouse:
         self._version = 0
         self._lock = threading.RLock()
         # A catalog file never changes, so the latest one is read only once.
-        self._read_catalog = lru_cache(maxsize=1)(self._catalog.read_text)
+        self._read_catalog = lru_cache(maxsize=1)(self._catalog.read)
 
     def has(self, spec: TableSpec) -> bool:
         return spec.name in self._state()["tables"]
 
-    def read(self, spec: TableSpec, days: Days | None = None) -> DataFrame:
-        """A table's rows, or those of some days only, in which case no other folder is listed."""
-        entry = self._entry(spec)
-        folders = [
-            folder
-            for day, day_folders in entry.get("folders", {}).items()
-            if days is None or date.fromisoformat(day) in days
-            for folder in day_folders
-        ]
-        rows = self._scan(spec, folders)
-        if not entry.get("linked"):
-            return rows
-        linked = self._scan_linked(spec, entry)
-        return rows.unionByName(linked if days is None else linked.where(on_days(F.col(spec.day_column), days)))
+    def version(self) -> int:
+        """The number of the latest publication."""
+        with self._lock:
+            self._version = self._catalog.last_number(_version_file, self._version)
+            return self._version
+
+    def read(self, spec: TableSpec, days: Days | None = None, with_file: bool = False) -> DataFrame:
+        """A table's rows, or those of some days only, in which case no other folder is listed.
+
+        ``with_file`` gives the rows as they are stored, increments not yet added up, and names each
+        one's file in the column :data:`FILE`.
+        """
+        return self._read(spec, self._entry(spec), days, with_file)
+
+    def read_files(self, spec: TableSpec, files: Collection[str]) -> DataFrame:
+        """The rows of some of the table's files."""
+        entry, folders = self._entry(spec), set(map(_folder_of, files))
+        entry["folders"] = {day: sorted(folders.intersection(own)) for day, own in entry.get("folders", {}).items()}
+        return self._read(spec, entry, None, True).where(F.col(FILE).isin(list(files))).drop(FILE)
+
+    def read_after(self, change: Change) -> DataFrame:
+        """The whole table as it will be once ``change`` is published."""
+        return self._read(change.spec, _applied(self._entry(change.spec), change, 0), None, False)
 
     def read_staged(self, change: Change) -> DataFrame:
         """The rows that ``change`` wrote, whether or not it has been published."""
@@ -110,25 +127,27 @@ class Warehouse:
         """The days that have been written to a table, including those that came out empty."""
         return {date.fromisoformat(day) for day in self._entry(spec).get("folders", {})}
 
-    def changed_at(self, spec: TableSpec) -> Mapping[date, int]:
-        """For any day, the number of the publication that last changed a table's rows on it."""
-        entry = self._entry(spec)
-        by_day = {date.fromisoformat(day): version for day, version in entry.get("changed_at", {}).items()}
-        return defaultdict(lambda: entry.get("replaced_at", 0), by_day)
+    def changed_at(self, spec: TableSpec) -> Callable[[date], int]:
+        """For any day, the number of the publication that last changed what a table says about it."""
+        return _changed_at(spec, self._entry(spec))
 
     def location(self, spec: TableSpec) -> str:
-        return f"{self.root}/{spec.layer}/{spec.name}"
+        return f"{self.root}/{spec.layer}/{quote(spec.name, safe='').replace('%', '+')}"
 
     def folders(self, spec: TableSpec) -> list[str]:
         """The paths of the folders under the table's location that are in use."""
         by_day = self._entry(spec).get("folders", {})
         return [f"{self.location(spec)}/{folder}" for folders in by_day.values() for folder in folders]
 
-    def last_id(self, spec: TableSpec) -> int:
-        """The highest generated id in a table, or 0 if it is empty."""
+    def dropped_files(self, spec: TableSpec) -> list[str]:
+        """The paths of the replaced files inside those folders."""
+        return [f"{self.location(spec)}/{file}" for file in self._entry(spec).get("dropped", []) if _is_own(file)]
+
+    def last_id(self, spec: TableSpec, linked_too: bool = True) -> int:
+        """The highest generated id in a table, or 0 if it is empty. Only linked data has to be read for it."""
         entry = self._entry(spec)
         ids = [entry.get("last_id")]
-        if entry.get("linked"):
+        if entry.get("linked") and linked_too:
             ids.append(self._scan_linked(spec, entry).agg(F.max(spec.serial)).first()[0])
         return _highest(ids) or 0
 
@@ -137,79 +156,133 @@ class Warehouse:
         return self._state()["marks"].get(name, default)
 
     def stage(
-        self, spec: TableSpec, rows: DataFrame, replaces: Days | Literal["all"] = (), **metrics: Column
+        self,
+        spec: TableSpec,
+        rows: DataFrame,
+        replaces: Days | Literal["all"] = (),
+        *,
+        read_at: int | None = None,
+        increments: bool = False,
+        rebalance: bool = True,
+        **metrics: Column,
     ) -> Change:
         """Write ``rows`` to a new folder, to replace some days, all rows or (by default) nothing.
 
-        ``metrics`` are aggregates over ``rows``, taken during the write. They may use columns
-        that the table doesn't store. The metric ``rows`` is always there.
+        ``increments`` are combined with their keys' stored rows whenever the table is read. Rebalancing
+        gives few files per day, yet spreads a very large day over many tasks. ``metrics`` are aggregates
+        over ``rows``, taken during the write, and may use columns that the table doesn't store. The
+        metric ``rows`` is always there. A null in a required column is refused.
         """
-        metrics["rows"] = F.count(F.lit(1))
+        read_at = self.version() if read_at is None and replaces else read_at
+        metrics |= {"rows": F.count(F.lit(1)), "null_rows": F.count_if(lacks_required_value(spec))}
         if spec.serial:
             metrics["last_id"] = F.max(spec.serial)
-        folder = f"write={uuid.uuid4()}"
+        folder = f"{_INCREMENTS if increments else 'write='}{uuid.uuid4()}"
         path = f"{self.location(spec)}/{folder}"
         partitioning = [spec.day_column] if spec.day_column else []
         observation = Observation()
-        # Rebalancing gives few files per day, yet spreads a very large day over many tasks.
-        balanced = rows.hint("rebalance", *partitioning)
-        observed = balanced.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
-        observed.selectExpr(*spec.columns).to(spec.schema).write.partitionBy(partitioning).parquet(path)
+        rows = rows.hint("rebalance", *partitioning) if rebalance else rows
+        observed = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
+        observed.selectExpr(*_quoted(spec)).to(spec.schema).write.partitionBy(partitioning).parquet(path)
+        found = observation.get
+        if found["null_rows"]:
+            raise ConstraintViolated(spec.name, found["null_rows"])
         if not spec.day_column:
-            folders = {_UNPARTITIONED: folder} if observation.get["rows"] else {}
-            return Change(spec, replaces, folders, observation.get)
+            return Change(spec, replaces, {UNPARTITIONED: folder} if found["rows"] else {}, found, read_at=read_at)
         folders = {name.split("=")[1]: f"{folder}/{name}" for name in Folder(self.spark, path).names() if "=" in name}
         if replaces and replaces != ALL_ROWS:
             strays = sorted(day for day in folders if date.fromisoformat(day) not in replaces)
             if strays:
                 raise ValueError(f"rows for {spec.name} lie outside the days they replace, first on {strays[0]}")
-        return Change(spec, replaces, folders, observation.get)
+        return Change(spec, replaces, folders, found, read_at=read_at)
 
     def publish(self, *changes: Change, marks: Mapping[str, Any] | None = None) -> None:
-        """Make all of ``changes`` and ``marks`` visible in one step."""
+        """Make all of ``changes`` and ``marks`` visible in one step, or none of them."""
         with self._lock:
             state = self._state()
+            for change in changes:
+                if _is_overtaken(state["tables"].get(change.spec.name, {}), change):
+                    raise WriteConflict(f"{change.spec.name} was changed by another job in the meantime")
             for change in changes:
                 entry = state["tables"].get(change.spec.name, {})
                 state["tables"][change.spec.name] = _applied(entry, change, self._version + 1)
             state["marks"].update(marks or {})
-            self._catalog.create_text(_version_file(self._version + 1), json.dumps(state))
+            self._catalog.create(_version_file(self._version + 1), json.dumps(state).encode())
 
     def reset(self) -> None:
         """Empty every table and forget all marks. The files stay where they are, unused."""
         with self._lock:
             state = {"tables": {name: {} for name in self._state()["tables"]}, "marks": {}}
-            self._catalog.create_text(_version_file(self._version + 1), json.dumps(state))
+            self._catalog.create(_version_file(self._version + 1), json.dumps(state).encode())
 
     def _state(self) -> dict:
-        with self._lock:
-            # Files are numbered without gaps, so growing strides find the last one without a listing.
-            stride = 1
-            while stride:
-                if self._catalog.has(_version_file(self._version + stride)):
-                    self._version, stride = self._version + stride, stride * 2
-                else:
-                    stride //= 2
-            if not self._version:
-                return {"tables": {}, "marks": {}}
-            return json.loads(self._read_catalog(_version_file(self._version)))
+        version = self.version()
+        return json.loads(self._read_catalog(_version_file(version))) if version else {"tables": {}, "marks": {}}
 
     def _entry(self, spec: TableSpec) -> dict:
         return self._state()["tables"].get(spec.name, {})
 
-    def _scan(self, spec: TableSpec, folders: list[str]) -> DataFrame:
+    def _read(self, spec: TableSpec, entry: dict, days: Days | None, with_file: bool) -> DataFrame:
+        plain, unfolded, dropped = [], [], entry.get("dropped", [])
+        for day, folders in entry.get("folders", {}).items():
+            if days is None or date.fromisoformat(day) in days:
+                has_increments = any(folder.startswith(_INCREMENTS) for folder in folders)
+                (unfolded if has_increments and not with_file else plain).extend(folders)
+        rows = self._scan(spec, plain, dropped, with_file)
+        if unfolded:
+            rows = rows.unionByName(_folded(spec, self._scan(spec, unfolded, dropped)))
+        if not entry.get("linked"):
+            return rows
+        linked = self._scan_linked(spec, entry, with_file)
+        return rows.unionByName(linked if days is None else linked.where(on_days(F.col(spec.day_column), days)))
+
+    def _scan(
+        self, spec: TableSpec, folders: list[str], dropped: Collection[str] = (), with_file: bool = False
+    ) -> DataFrame:
         if not folders:
-            return no_rows(self.spark, spec.schema)
+            return no_rows(self.spark, spec.schema.add(FILE, "string") if with_file else spec.schema)
         location = self.location(spec)
-        reader = self.spark.read.schema(spec.schema).option("basePath", location)
-        return reader.parquet(*(f"{location}/{folder}" for folder in folders)).selectExpr(*spec.columns)
+        reader = self.spark.read.schema(spec.schema).options(basePath=location, recursiveFileLookup=not spec.day_column)
+        rows = reader.parquet(*(f"{location}/{folder}" for folder in folders))
+        file = f"substring_index(_metadata.file_path, '/', {-3 if spec.day_column else -2})"
+        return _in_use(spec, rows, file, list(filter(_is_own, dropped)), with_file)
 
-    def _scan_linked(self, spec: TableSpec, entry: dict) -> DataFrame:
+    def _scan_linked(self, spec: TableSpec, entry: dict, with_file: bool = False) -> DataFrame:
         rows = self.spark.read.schema(spec.schema).parquet(entry["linked"])
+        dropped = [file for file in entry.get("dropped", []) if not _is_own(file)]
+        rows = _in_use(spec, rows, "_metadata.file_path", dropped, with_file)
         replaced_since = entry.get("unlinked_days")
         return rows.where(~F.col(spec.day_column).isin(replaced_since)) if replaced_since else rows
 
 
+def lacks_required_value(spec: TableSpec) -> Column:
+    return F.expr(" OR ".join(["false", *(f"{column.name} IS NULL" for column in spec.fields if column.required)]))
+
+
+def _quoted(spec: TableSpec) -> list[str]:
+    return [f"`{name.replace('`', '``')}`" for name in spec.columns]
+
+
+def _in_use(spec: TableSpec, rows: DataFrame, file: str, dropped: list[str], with_file: bool) -> DataFrame:
+    """Spark applies a filter on the file's name to its list of files, so dropped ones are never opened."""
+    rows = rows.where(~F.expr(file).isin(dropped)) if dropped else rows
+    return rows.selectExpr(*_quoted(spec), *([f"{file} AS {FILE}"] if with_file else []))
+
+
+def _folded(spec: TableSpec, rows: DataFrame) -> DataFrame:
+    totals = (F.call_function(each.fold, each.name).cast(each.type).alias(each.name) for each in spec.value_fields)
+    return rows.groupBy(*spec.key).agg(*totals)
+
+
+def _is_own(file: str) -> bool:
+    """A table's own files are named from its location on, and linked ones by their full path."""
+    return file.startswith("write=")
+
+
+def _folder_of(file: str) -> str:
+    return file.rpartition("/")[0]
+
+
 def _version_file(version: int) -> str:
     return f"{version:010d}.json"
 
@@ -218,17 +291,45 @@ def _highest(ids: Iterable[int | None]) -> int | None:
     return max((each for each in ids if each is not None), default=None)
 
 
+def _changed_at(spec: TableSpec, entry: dict) -> Callable[[date], int]:
+    by_day = {date.fromisoformat(day): version for day, version in entry.get("changed_at", {}).items()}
+    replaced_at = entry.get("replaced_at", 0)
+    if spec.versioning:
+        return lambda day: max((version for first, version in by_day.items() if first <= day), default=replaced_at)
+    return lambda day: by_day.get(day, replaced_at)
+
+
+def _is_overtaken(entry: dict, change: Change) -> bool:
+    """Jobs that replace different days of a table don't disturb each other. Any other two may."""
+    if change.read_at is None:
+        return False
+    if change.replaces and change.replaces != ALL_ROWS:
+        return max(map(_changed_at(change.spec, entry), [*change.replaces, *change.days])) > change.read_at
+    return entry.get("written_at", 0) > change.read_at
+
+
 def _applied(entry: dict, change: Change, version: int) -> dict:
     """A table's catalog entry after ``change``."""
-    if change.replaces == ALL_ROWS:
-        entry, replaced = {"linked": change.linked, "replaced_at": version}, []
+    replaced = [] if change.replaces == ALL_ROWS else [day.isoformat() for day in change.replaces]
+    if change.changed_days is not None:
+        changed = [day.isoformat() for day in change.changed_days]
+    elif change.replaces == ALL_ROWS:
+        entry, changed = {"replaced_at": version}, []
     else:
-        entry, replaced = dict(entry), [day.isoformat() for day in change.replaces]
-    if entry.get("linked"):
-        entry["unlinked_days"] = sorted({*entry.get("unlinked_days", []), *replaced})
-    if change.spec.day_column and not change.same_rows:
-        entry["changed_at"] = entry.get("changed_at", {}) | dict.fromkeys([*replaced, *change.folders], version)
+        changed = [day or date.min.isoformat() for day in (*replaced, *change.folders)]
+    if change.replaces == ALL_ROWS:
+        entry = entry | {"linked": change.linked, "folders": {}, "dropped": []}
+
     folders = entry.get("folders", {}) | {day: [] for day in replaced}
     for day, folder in change.folders.items():
         folders[day] = [*folders.get(day, []), folder]
-    return entry | {"folders": folders, "last_id": _highest([entry.get("last_id"), change.metrics.get("last_id")])}
+    in_use = {folder for own in folders.values() for folder in own}
+    dropped = (*entry.get("dropped", []), *change.drops)
+    return entry | {
+        "folders": folders,
+        "dropped": [file for file in dropped if not _is_own(file) or _folder_of(file) in in_use],
+        "unlinked_days": sorted({*entry.get("unlinked_days", []), *replaced}) if entry.get("linked") else [],
+        "changed_at": entry.get("changed_at", {}) | dict.fromkeys(changed, version),
+        "written_at": version if change.replaces or change.folders or change.drops else entry.get("written_at", 0),
+        "last_id": _highest([entry.get("last_id"), change.metrics.get("last_id")]),
+    }

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgermill.plans.csv_load import QUARANTINE_ROWS, load_csv_folder
 from ledgermill.schemas import DETAIL_TABLES, TableSpec
-from ledgermill.sources.csv_files import file_name_glob
+from ledgermill.sources.csv_files import file_name_glob, table_of
+from ledgermill.sources.filesystem import Folder
 from ledgermill.sources.warehouse import Change, Warehouse
 from ledgermill.streaming.runner import start_stream
 
@@ -21,19 +22,21 @@ def stream_csv_folder(
 ) -> StreamingQuery:
     """Load the files of ``tables`` as they arrive, whole, in ``folder``. Bad rows go to the quarantine.
 
-    The stream carries only the names of new files. Their content goes through the batch loader,
-    which reads large files in splits and publishes rows together with the record of loaded files.
+    The stream only notices that files have come. Each batch then runs the batch loader on the folder,
+    which opens just the new and changed files, and publishes their rows together with their record.
+    Spark doesn't watch subfolders whose names start with ``_`` or a dot. Their files are loaded with
+    the next batch, or when the stream is started.
     """
     spark = warehouse.spark
-    # Without the age option, a file whose time stamp is a week behind the newest would be ignored.
+    # Without the age option, a file whose time stamp is a week behind the newest would start no batch.
     options = {"recursiveFileLookup": True, "pathGlobFilter": file_name_glob(tables), "maxFileAge": "36500d"}
     listing = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA).options(**options).load(folder)
 
-    def load(batch: DataFrame) -> list[Change]:
-        paths = [row.path for row in batch.collect()]
-        if paths:
-            load_csv_folder(warehouse, folder, tables, on_error=QUARANTINE_ROWS, paths=paths)
+    def load(*_: object) -> list[Change]:
+        load_csv_folder(warehouse, folder, tables, on_error=QUARANTINE_ROWS, warn_of_others=False)
         return []
 
+    if any(table_of(file, tables) and re.search("(^|/)[_.]", file.file_path) for file in Folder(spark, folder).files()):
+        load()
     name = "-".join(["csv_folder", *(spec.name for spec in tables)])
     return start_stream(warehouse, name, listing.select("path"), load, every)

@@ -6,35 +6,78 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgermill.operators.merge import latest_per_key
+from ledgermill.operators.merge import INSERTED, UNCHANGED, UPDATED, latest_per_key
 from ledgermill.operators.validation import bad_rows, fault_column, good_rows, validate_feed
-from ledgermill.plans.writes import distinct_days, side_by_side, stage_quarantine, stage_upsert
-from ledgermill.schemas import BALANCE_FEED, BALANCES, POSTING_FEED
-from ledgermill.sources.scratch import materialize
+from ledgermill.plans.feed_load import first_arrivals, stage_new_postings
+from ledgermill.plans.writes import distinct_days, run_checks, side_by_side, stage_quarantine, stage_upsert
+from ledgermill.schemas import ACCEPTED_POSTINGS, ACCOUNT_FEED, BALANCE_FEED, BALANCES, POSTING_FEED, Feed
+from ledgermill.sources.etl_log import RunLog
+from ledgermill.sources.scratch import materialize, materialize_and_count, materialize_and_measure, short_lived_scratch
 from ledgermill.sources.warehouse import Change, Warehouse
-from ledgermill.streaming.runner import first_arrivals, start_stream
-from ledgermill.streaming.tables import ACCEPTED_POSTINGS, BALANCE_SEQS, REJECTED_POSTINGS
+from ledgermill.streaming.runner import start_stream
+from ledgermill.streaming.tables import BALANCE_SEQS, REJECTED_POSTINGS
 
 
-def stream_posting_ingest(warehouse: Warehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
+def load_feeds(warehouse: Warehouse, accounts: DataFrame, balances: DataFrame, postings: DataFrame) -> None:
+    """Upsert the account and balance feeds, then append what the stream ``postings`` holds, in one run.
+
+    Each feed, and each batch of postings, is read, checked and written, and each of these steps is in
+    the log before the next begins. Bad rows are set aside. After a stop, the same call passes over
+    the feeds and batches that were written.
+    """
+    with RunLog(warehouse, POSTING_FEED.name, ACCOUNT_FEED.name, BALANCE_FEED.name) as log:
+        for feed, rows in ((ACCOUNT_FEED, accounts), (BALANCE_FEED, balances)):
+            with short_lived_scratch(warehouse.spark):
+                _upsert_once(warehouse, log, feed, rows)
+        stream_posting_ingest(warehouse, postings, log=log).awaitTermination()
+
+
+def _upsert_once(warehouse: Warehouse, log: RunLog, feed: Feed, rows: DataFrame) -> None:
+    """A delivery is known again by its content, so a new one is never taken for one that is done."""
+    content = F.struct(F.count(F.lit(1)), F.bit_xor(F.xxhash64(F.to_json(F.struct(*rows.columns)))))
+    rows, (n_rows, digest) = materialize_and_measure(rows.dropDuplicates(["seq"]), "feed", content)
+    mark = f"last_loaded:{feed.name}"
+    if warehouse.mark(mark) == [n_rows, digest]:
+        log.info("skip", feed.name)
+        return
+    log.info("read", feed.name, rows=n_rows)
+    checked, _, n_bad = run_checks(validate_feed(rows, feed, has_copies=False), feed.target)
+    log.info("check", feed.name, rows=n_bad)
+    merged, rejects = side_by_side(
+        warehouse,
+        lambda: stage_upsert(warehouse, feed.target, good_rows(checked)),
+        lambda: stage_quarantine(warehouse, checked, feed.target),
+    )
+    warehouse.publish(merged, rejects, marks={mark: [n_rows, digest]})
+    log.info("write", feed.name, rows=sum(merged.metrics[action] for action in (INSERTED, UPDATED, UNCHANGED)))
+
+
+def stream_posting_ingest(
+    warehouse: Warehouse, feed: DataFrame, every: str | None = None, log: RunLog | None = None
+) -> StreamingQuery:
     """Type and check delivered postings, and store each seq exactly once.
 
-    Good rows go to ``accepted_postings``. Bad ones go to ``rejected_postings``, with the text as
-    delivered and all their faults.
+    Good rows go to ``accepted_postings`` and, under new ids, to the posting table. Bad ones go to
+    ``rejected_postings``, with the text as delivered and all their faults.
     """
 
-    def stage(batch: DataFrame) -> list[Change]:
+    def stage(batch: DataFrame, batch_log: RunLog) -> list[Change]:
         fresh = first_arrivals(warehouse, batch, [ACCEPTED_POSTINGS, REJECTED_POSTINGS])
+        fresh, n_rows = materialize_and_count(fresh.dropDuplicates(["seq"]), "feed")
+        batch_log.info("read", rows=n_rows)
         faults = (F.concat(F.lit(f"{name}:"), fault_column(name)) for name in POSTING_FEED.text_columns)
-        typed = validate_feed(fresh, POSTING_FEED).withColumn("errors", F.concat_ws(",", *faults))
-        checked = materialize(typed.select(*REJECTED_POSTINGS.columns, "reason"), "checked-rows")
-        return side_by_side(
+        typed = validate_feed(fresh, POSTING_FEED, has_copies=False).withColumn("errors", F.concat_ws(",", *faults))
+        typed = typed.select(*REJECTED_POSTINGS.columns, "reason")
+        checked, n_bad = materialize_and_measure(typed, "checked-rows", F.count("reason"))
+        batch_log.info("check", rows=n_bad)
+        accepted, rejected = side_by_side(
             warehouse,
-            lambda: warehouse.stage(ACCEPTED_POSTINGS, good_rows(checked)),
+            lambda: stage_new_postings(warehouse, good_rows(checked)),
             lambda: warehouse.stage(REJECTED_POSTINGS, bad_rows(checked)),
         )
+        return [*accepted, rejected]
 
-    return start_stream(warehouse, "posting_ingest", feed, stage, every)
+    return start_stream(warehouse, "posting_ingest", feed, stage, every, log)
 
 
 def ingested_postings(warehouse: Warehouse) -> DataFrame:
@@ -47,7 +90,7 @@ def stream_balance_upserts(warehouse: Warehouse, feed: DataFrame, every: str | N
     """Upsert delivered balances. A row never overwrites one with a higher seq, however late it comes."""
     key = list(BALANCES.key)
 
-    def stage(batch: DataFrame) -> list[Change]:
+    def stage(batch: DataFrame, _: RunLog) -> list[Change]:
         checked = materialize(validate_feed(batch, BALANCE_FEED).drop("delivered"), "checked-rows")
         good = good_rows(checked).select(*BALANCES.columns, "seq")
         applied = warehouse.read(BALANCE_SEQS, distinct_days(good, "on_date"))

@@ -2,54 +2,88 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgermill.functions import ASSET, LIABILITY, date_literal, month_start, signed_by_type, sum_money
+from ledgermill.functions import ASSET, LIABILITY, date_literal, month_start, signed_by_type, sum_money, to_money
 from ledgermill.operators.balances import supplied_balances
 from ledgermill.operators.form101 import classify_accounts, split_by_currency
 from ledgermill.operators.lookups import join_account_version
-from ledgermill.operators.turnover import add_turnovers, daily_turnover, value_turnover
+from ledgermill.operators.turnover import daily_turnover, value_turnover
 from ledgermill.periods import Period
-from ledgermill.plans.writes import distinct_days
-from ledgermill.schemas import ACCOUNTS, BALANCES, RATES, TURNOVER_MART
-from ledgermill.sources.warehouse import ALL_ROWS, Change, Warehouse
+from ledgermill.plans.marts import current_turnover_days
+from ledgermill.plans.writes import side_by_side
+from ledgermill.schemas import ACCOUNTS, BALANCES, POSTINGS, RATES, TURNOVER_MART, TURNOVER_MEASURES
+from ledgermill.sources.etl_log import RunLog
+from ledgermill.sources.scratch import materialize, materialize_and_measure
+from ledgermill.sources.warehouse import ALL_ROWS, Change, Days, Warehouse
 from ledgermill.streaming.runner import start_stream
 from ledgermill.streaming.tables import CURRENT_BALANCES, F101_TURNOVERS
 
 _OPENED = "current_balances_opened_on"
+_AMOUNTS = ("credit_amount", "debet_amount")
 
 
 def stream_turnover_mart(
     warehouse: Warehouse, postings: DataFrame, f101_turnovers: bool = False, every: str | None = None
 ) -> StreamingQuery:
-    """Add each batch of ``postings`` to the turnover mart, rewriting only the days that it touches.
+    """Store each batch of ``postings`` and add it to the turnover mart. Ids that a day already has count once.
 
-    A day's rouble turnover is converted anew from its new total, so the mart doesn't depend on how
-    the postings fall into batches. With ``f101_turnovers``, which must be set from the stream's
-    first batch on, the monthly turnover columns of Form 101 are kept current too.
+    A batch writes one increment per account and day that it touches. The rouble increment is the new
+    daily total converted, less the old one, so the mart doesn't depend on how the postings fall into
+    batches. A day that was out of date is built anew. With ``f101_turnovers``, which must be set from
+    the stream's first batch on, the monthly turnover columns of Form 101 are kept current too.
     """
 
-    def stage(batch: DataFrame) -> list[Change]:
-        days = distinct_days(batch, "oper_date")
+    def stage(batch: DataFrame, log: RunLog) -> list[Change]:
+        read_at = warehouse.version()
+        days, lowest_id, highest_id = batch.agg(F.collect_set("oper_date"), F.min("id"), F.max("id")).first()
         if not days:
             return []
-        before = warehouse.read(TURNOVER_MART, days)
-        totals = add_turnovers(before, daily_turnover(batch))
-        valued = value_turnover(totals, warehouse.read(ACCOUNTS), warehouse.read(RATES), Period(days[0], days[-1]))
-        turnover = warehouse.stage(TURNOVER_MART, valued, days)
-        if not f101_turnovers:
-            return [turnover]
-        return [turnover, _stage_f101_turnovers(warehouse, before, warehouse.read_staged(turnover), days)]
+        known = warehouse.read(POSTINGS, days).where(F.col("id").between(lowest_id, highest_id))
+        fresh = materialize(batch.join(known, "id", "left_anti"), "new-postings")
+        current = current_turnover_days(warehouse).intersection(days)
+        outdated = warehouse.days(TURNOVER_MART).intersection(days) - current
+        uncounted = fresh.unionByName(warehouse.read(POSTINGS, set(days) - current))
+        increments = _turnover_increments(warehouse, uncounted, current, Period(min(days), max(days)))
+
+        writes = [
+            lambda: warehouse.stage(TURNOVER_MART, increments, increments=True, read_at=read_at),
+            lambda: warehouse.stage(POSTINGS, fresh, read_at=read_at),
+        ]
+        if f101_turnovers:
+            going = warehouse.read(TURNOVER_MART, outdated)
+            writes.append(lambda: _stage_f101_turnovers(warehouse, going, increments, days))
+        turnover, *others = side_by_side(warehouse, *writes)
+        log.warn_of(outdated_days=len(outdated))
+        return [replace(turnover, replaces=outdated), *others]
 
     return start_stream(warehouse, "turnover_mart", postings, stage, every)
 
 
-def _stage_f101_turnovers(warehouse: Warehouse, before: DataFrame, after: DataFrame, days: list[date]) -> Change:
-    """Move the monthly totals by the difference between the old and new rows of ``days``."""
+def _accounts_of(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """Only the histories that a batch needs are resolved."""
+    return warehouse.read(ACCOUNTS).join(rows, "account_rk", "left_semi")
+
+
+def _turnover_increments(warehouse: Warehouse, postings: DataFrame, days: Days, period: Period) -> DataFrame:
+    """What ``postings`` add to the mart's rows. Only on ``days`` does the mart's present content count."""
+    key, sums = list(TURNOVER_MART.key), materialize(daily_turnover(postings), "daily-sums")
+    before = warehouse.read(TURNOVER_MART, days, with_file=True).join(sums, key, "left_semi")
+    olds = before.selectExpr(*key, *_AMOUNTS, *(f"{name} AS old_{name}" for name in TURNOVER_MEASURES))
+    both = sums.drop("n_sides").unionByName(olds, allowMissingColumns=True)
+    totals = both.groupBy(*key).agg(*(sum_money(F.col(name)).alias(name) for name in olds.columns[len(key) :]))
+    valued = value_turnover(totals, _accounts_of(warehouse, sums), warehouse.read(RATES), period)
+    differences = (to_money(F.col(name) - F.col(f"old_{name}")).alias(name) for name in TURNOVER_MEASURES)
+    return materialize(valued.select(*key, *differences), "increments")
+
+
+def _stage_f101_turnovers(warehouse: Warehouse, going: DataFrame, coming: DataFrame, days: list[date]) -> Change:
+    """Move the monthly totals by the mart rows of ``days`` that come, less those that go."""
 
     def signed(turnover: DataFrame, sign: int) -> DataFrame:
         return turnover.select(
@@ -60,7 +94,7 @@ def _stage_f101_turnovers(warehouse: Warehouse, before: DataFrame, after: DataFr
         )
 
     figures, key = ("turn_deb", "turn_cre"), ["from_date", "account_rk"]
-    moved = signed(after, 1).unionByName(signed(before, -1)).groupBy(*key)
+    moved = signed(coming, 1).unionByName(signed(going, -1)).groupBy(*key)
     per_account = moved.agg(*(sum_money(F.col(name)).alias(name) for name in figures))
     classified = classify_accounts(warehouse.read(ACCOUNTS), [Period.month(day) for day in days])
     differences = (
@@ -82,7 +116,7 @@ def stream_account_balances(
     """Keep ``dm_current_balance``: the balances supplied for ``opening_date`` plus all later postings.
 
     A side whose account is not in force on its day, or has no valid type, moves nothing and is
-    counted in ``n_unapplied``.
+    counted in ``n_unapplied``. A batch writes one increment per account that it touches.
     """
     if warehouse.mark(_OPENED) is None:
         opening = supplied_balances(warehouse.read(BALANCES, [opening_date]), opening_date).withColumns(
@@ -93,26 +127,21 @@ def stream_account_balances(
     elif warehouse.mark(_OPENED) != opening_date.isoformat():
         raise ValueError(f"the current balances were opened on {warehouse.mark(_OPENED)}, not {opening_date}")
 
-    def stage(batch: DataFrame) -> list[Change]:
+    def stage(batch: DataFrame, _: RunLog) -> list[Change]:
         daily = daily_turnover(batch.where(F.col("oper_date") > date_literal(opening_date)))
-        char_type = F.col("char_type")
-        moves = join_account_version(daily, warehouse.read(ACCOUNTS), "on_date", ["char_type"]).select(
-            "account_rk",
-            signed_by_type(char_type, F.col("debet_amount") - F.col("credit_amount")).alias("balance_out"),
-            "n_sides",
-            F.when(char_type.isin(ASSET, LIABILITY), 0).otherwise(F.col("n_sides")).alias("n_unapplied"),
-            F.col("on_date").alias("last_oper_date"),
-        )
-        totals = (
-            moves.unionByName(warehouse.read(CURRENT_BALANCES))
-            .groupBy("account_rk")
-            .agg(
-                sum_money(F.col("balance_out")).alias("balance_out"),
-                F.sum("n_sides").alias("n_sides"),
-                F.sum("n_unapplied").alias("n_unapplied"),
-                F.max("last_oper_date").alias("last_oper_date"),
-            )
+        span = F.concat_ws("..", F.min("on_date"), F.max("on_date"))
+        daily, span = materialize_and_measure(daily, "daily-sums", span)
+        if not span:
+            return []
+        char_type, n_sides = F.col("char_type"), F.col("n_sides")
+        accounts = _accounts_of(warehouse, daily)
+        typed = join_account_version(daily, accounts, "on_date", ["char_type"], Period.parse(span))
+        increments = typed.groupBy("account_rk").agg(
+            sum_money(signed_by_type(char_type, F.col("debet_amount") - F.col("credit_amount"))).alias("balance_out"),
+            F.sum(n_sides).alias("n_sides"),
+            F.sum(F.when(char_type.isin(ASSET, LIABILITY), 0).otherwise(n_sides)).alias("n_unapplied"),
+            F.max("on_date").alias("last_oper_date"),
         )
-        return [warehouse.stage(CURRENT_BALANCES, totals, ALL_ROWS)]
+        return [warehouse.stage(CURRENT_BALANCES, increments, increments=True, rebalance=False)]
 
     return start_stream(warehouse, "account_balances", postings, stage, every)

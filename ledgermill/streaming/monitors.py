@@ -11,10 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgermill.operators.reversals import mirror_pairs_within, reversible
 from ledgermill.operators.validation import good_rows, validate_feed
+from ledgermill.plans.feed_load import first_arrivals
 from ledgermill.schemas import POSTING_FEED
-from ledgermill.sources.etl_log import is_error
+from ledgermill.sources.etl_log import RunLog, is_error
 from ledgermill.sources.warehouse import ALL_ROWS, Change, Warehouse
-from ledgermill.streaming.runner import first_arrivals, start_stream
+from ledgermill.streaming.runner import start_stream
 from ledgermill.streaming.tables import (
     FEED_ARRIVALS,
     FEED_LATENESS,
@@ -27,7 +28,7 @@ from ledgermill.streaming.tables import (
 def stream_feed_lateness(warehouse: Warehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep ``feed_lateness``: per hour of arrival, how many postings came, were bad or were back-dated."""
 
-    def stage(batch: DataFrame) -> list[Change]:
+    def stage(batch: DataFrame, _: RunLog) -> list[Change]:
         checked = validate_feed(first_arrivals(warehouse, batch, [FEED_ARRIVALS]), POSTING_FEED)
         delay = F.when(F.isnull("reason"), F.datediff("received_on", "oper_date"))
         arrivals = warehouse.stage(
@@ -62,13 +63,13 @@ def stream_reversal_alerts(
     """Append to ``reversal_alerts`` each pair of postings that mirror each other and arrive close together."""
     reach = math.ceil(within / timedelta(days=1))
 
-    def stage(batch: DataFrame) -> list[Change]:
+    def stage(batch: DataFrame, _: RunLog) -> list[Change]:
         checked = validate_feed(first_arrivals(warehouse, batch, [REVERSAL_CANDIDATES]), POSTING_FEED)
         candidates = warehouse.stage(REVERSAL_CANDIDATES, reversible(good_rows(checked)))
         near_days = {day + timedelta(days=offset) for day in candidates.days for offset in range(-reach, reach + 1)}
         earlier = warehouse.read(REVERSAL_CANDIDATES, near_days)
         alerts = mirror_pairs_within(warehouse.read_staged(candidates), earlier, within)
-        return [candidates, warehouse.stage(REVERSAL_ALERTS, alerts)]
+        return [warehouse.stage(REVERSAL_ALERTS, alerts), candidates]
 
     return start_stream(warehouse, "reversal_alerts", feed, stage, every)
 
@@ -89,7 +90,7 @@ def stream_log_incidents(
         F.min("first_id").alias("first_id"),
     )
 
-    def stage(batch: DataFrame) -> list[Change]:
+    def stage(batch: DataFrame, _: RunLog) -> list[Change]:
         named = F.nullif(F.regexp_extract("message", "table=([a-z0-9_]+)", 1), F.lit(""))
         errors = batch.where(is_error(F.col("severity")) & F.isnotnull("log_time")).select(
             F.coalesce(named, F.lit("unknown")).alias("table_name"),

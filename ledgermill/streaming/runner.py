@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgermill.plans.writes import distinct_days
 from ledgermill.schemas import Feed, TableSpec
+from ledgermill.sources.etl_log import RunLog
 from ledgermill.sources.scratch import short_lived_scratch
 from ledgermill.sources.warehouse import Change, Warehouse
 
@@ -29,14 +29,17 @@ def start_stream(
     warehouse: Warehouse,
     name: str,
     stream: DataFrame,
-    stage_batch: Callable[[DataFrame], Sequence[Change]],
+    stage_batch: Callable[[DataFrame, RunLog], Sequence[Change]],
     every: str | None = None,
+    log: RunLog | None = None,
 ) -> StreamingQuery:
     """Publish what ``stage_batch`` makes of each batch, together with that batch's number.
 
     Spark replays the last batch if it stopped before noting it as done. The published number shows
     that it has already been applied. The query runs at the interval ``every``, such as
     ``"1 minute"``, or by default takes what is there and ends.
+
+    Each batch is logged with the rows of its first change: as a run of its own, or as part of ``log``.
     """
     mark = f"stream:{name}"
     if warehouse.mark(mark) is None:
@@ -46,23 +49,13 @@ def start_stream(
     def apply_batch(batch: DataFrame, number: int) -> None:
         progress = warehouse.mark(mark)
         if number > progress["batch"]:
-            with short_lived_scratch(warehouse.spark):
-                warehouse.publish(*stage_batch(batch), marks={mark: {**progress, "batch": number}})
+            run = nullcontext(log) if log else RunLog(warehouse, name, batch=number)
+            with run as batch_log, short_lived_scratch(warehouse.spark):
+                changes = stage_batch(batch, batch_log)
+                warehouse.publish(*changes, marks={mark: {**progress, "batch": number}})
+                if changes:
+                    batch_log.info("write", rows=changes[0].metrics["rows"], batch=number)
 
     writer = stream.writeStream.foreachBatch(apply_batch)
     writer = writer.option("checkpointLocation", f"{warehouse.root}/{warehouse.mark(mark)['checkpoint']}")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
-
-
-def first_arrivals(warehouse: Warehouse, batch: DataFrame, seen_in: Sequence[TableSpec]) -> DataFrame:
-    """The feed rows of ``batch`` whose seq is in none of the tables ``seen_in``, with ``received_on``.
-
-    A copy carries the original's time of first arrival. So however late it comes, only the stored
-    rows of that one day need to be compared.
-    """
-    dated = batch.withColumn("received_on", F.col("received_at").cast("date"))
-    days = distinct_days(dated, "received_on")
-    fresh = dated.dropDuplicates(["seq"])
-    for spec in seen_in:
-        fresh = fresh.join(warehouse.read(spec, days), "seq", "left_anti")
-    return fresh

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from ledgermill.schemas import (
+    ACCEPTED_POSTINGS,
+    ARRIVAL,
     BALANCES,
     BIGINT,
     BOOLEAN,
@@ -10,20 +12,12 @@ from ledgermill.schemas import (
     F101_MEASURES,
     INT,
     MONEY,
-    POSTINGS,
     TEXT,
     TIME,
     Field,
     TableSpec,
 )
 
-# Feed rows are stored by their day of arrival. A copy of a row has the same one as the original.
-_ARRIVAL = (Field("received_on", DATE), Field("received_at", TIME), Field("seq", BIGINT))
-
-ACCEPTED_POSTINGS = TableSpec(
-    "ds", "accepted_postings", (*_ARRIVAL, *POSTINGS.value_fields), key=("seq",), day_column="received_on"
-)
-
 REJECTED_POSTINGS = TableSpec(
     "logs",
     "rejected_postings",
@@ -49,7 +43,7 @@ CURRENT_BALANCES = TableSpec(
         Field("balance_out", MONEY),
         Field("n_sides", BIGINT),
         Field("n_unapplied", BIGINT),
-        Field("last_oper_date", DATE),
+        Field("last_oper_date", DATE, fold="max"),
     ),
     key=("account_rk",),
 )
@@ -69,7 +63,7 @@ F101_TURNOVERS = TableSpec(
 FEED_ARRIVALS = TableSpec(
     "logs",
     "feed_arrivals",
-    (*_ARRIVAL, Field("is_bad", BOOLEAN), Field("delay_days", INT)),
+    (*ARRIVAL, Field("is_bad", BOOLEAN), Field("delay_days", INT)),
     key=("seq",),
     day_column="received_on",
 )
@@ -91,7 +85,7 @@ REVERSAL_CANDIDATES = TableSpec(
     "logs",
     "reversal_candidates",
     (
-        *_ARRIVAL,
+        *ARRIVAL,
         Field("debet_account_rk", BIGINT),
         Field("credit_account_rk", BIGINT),
         Field("debet_amount", MONEY),
@@ -128,7 +122,6 @@ LOG_INCIDENTS = TableSpec(
 )
 
 STREAM_TABLES = (
-    ACCEPTED_POSTINGS,
     REJECTED_POSTINGS,
     BALANCE_SEQS,
     CURRENT_BALANCES,

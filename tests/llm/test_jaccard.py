@@ -16,14 +16,15 @@ def made_up_corpus():
     random, texts = Random(8), []
     for n_words in [*range(5, 70), 120, 135, 260, 500]:
         original = prose(random, n_words)
-        texts += [original, edited(random, original, 1 + n_words // 50), f"{original} {prose(random, 1 + n_words // 4)}"]
+        texts += [original, edited(random, original, 1 + n_words // 50)]
+        texts.append(f"{original} {prose(random, 1 + n_words // 4)}")
     popular, boilerplate, drifting = prose(random, 150), prose(random, 60), prose(random, 200)
     texts += [edited(random, popular, random.randrange(6)) for _ in range(150)] + [popular.upper()] * 40
     texts += [f"{boilerplate} {prose(random, random.randrange(1, 40))}" for _ in range(60)]
     for _ in range(25):
         texts.append(drifting := edited(random, drifting, 3))
     # 12 of 16 shingles is exactly the threshold; 11 of 15 is just below it.
-    texts += [" ".join(f"{name}{n}" for n in range(size)) for name, size in [("a", 16), ("a", 20), ("b", 15), ("b", 19)]]
+    texts += [" ".join(f"{name}{n}" for n in range(size)) for name, size in zip("aabb", (16, 20, 15, 19))]
     random.shuffle(texts)
     return [*enumerate(texts), *ODD_ROWS, (8000, edited(random, LONG_TEXT, 500)), (8001, None)]
 
@@ -93,7 +94,8 @@ def test_any_allocation_finds_every_smaller_partner(monkeypatch, percent, spare_
     texts = [edited(random, text, random.randrange(2 + len(text) // 30)) for text in originals for _ in range(6)]
     sets, costs = ShingleSets(pa.array(texts), Similarity(percent, 1)), np.random.default_rng(0)
     indexed, sought = ([set() for _ in texts] for _ in range(2))
-    for found, entries in ((indexed, sets.index_entries()), (sought, sets.probes(lambda rows, _: costs.integers(9, size=len(rows))))):
+    probes = sets.probes(lambda rows, _: costs.integers(9, size=len(rows)))
+    for found, entries in ((indexed, sets.index_entries()), (sought, probes)):
         for row, signature in zip(*entries):
             found[row].add(signature)
     links = links_of([shingles(text, 1) for text in texts], percent)

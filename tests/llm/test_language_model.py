@@ -39,7 +39,8 @@ def test_counts_and_base_scores_are_exact(model, scores):
         counts = [COUNTS[token] for token in [*blank_words(text), None]]
         row = scores[doc_id, len(counts)]
         assert row.n_known == sum(count > 0 for count in counts)
-        assert row.base_score == pytest.approx(sum(math.log10((c + 1) / (COUNTS.total() + len(COUNTS) + 1)) for c in counts))
+        total = COUNTS.total() + len(COUNTS) + 1
+        assert row.base_score == pytest.approx(sum(math.log10((count + 1) / total) for count in counts))
 
 
 def test_scores_equal_the_forward_recursion_step_by_step(model, scores):

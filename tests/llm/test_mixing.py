@@ -26,7 +26,8 @@ def expected_targets():
     ranked = sorted(sizes, key=lambda source: (source is None, source))
     free, targets = {source: rank % 3 + 1 for rank, source in enumerate(ranked)}, {}
     while True:
-        shares = {s: (sizes.total() - sum(targets.values())) * weight / sum(free.values()) for s, weight in free.items()}
+        left = sizes.total() - sum(targets.values())
+        shares = {source: left * weight / sum(free.values()) for source, weight in free.items()}
         capped = {source: 3 * sizes[source] for source in free if shares[source] > 3 * sizes[source]}
         if not capped:
             return targets | shares
@@ -45,7 +46,7 @@ def mix(documents):
 
 def test_each_source_gives_its_target_and_no_document_more_than_three_epochs(mix):
     usage, targets, taken = mix.usage().collect(), expected_targets(), Counter()
-    assert Counter((row.doc_id, row.size) for row in usage) == Counter((n, len(blank_words(t))) for n, t, _ in DOCUMENTS)
+    assert Counter(row[:2] for row in usage) == Counter((n, len(blank_words(text))) for n, text, _ in DOCUMENTS)
     for row in usage:
         taken[row.source] += row.taken
         assert row.target == pytest.approx(targets[row.source])

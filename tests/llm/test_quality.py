@@ -71,6 +71,7 @@ def test_an_interaction_is_learned_that_no_single_feature_shows():
 
 def test_empty_tables(spark, classifier):
     assert classifier.score(frame(spark, [])).count() == 0
-    untrained, documents = train_quality_classifier(frame(spark, []), frame(spark, [], LABELS)), frame(spark, [(1, "a")])
+    untrained = train_quality_classifier(frame(spark, []), frame(spark, [], LABELS))
+    documents = frame(spark, [(1, "a")])
     assert counted(untrained.score(documents)) == {(1, 0.5, 0): 1}
     assert untrained.keep_good(documents).count() == 1

@@ -92,6 +92,7 @@ def test_bloom_filter_never_rejects_a_key_however_small_it_must_be(spark, max_by
 
 def test_the_labelled_sample_is_bounded_and_skips_unusable_labels(spark):
     documents = frame(spark, [(n, f"text {n}") for n in range(6)])
-    labels = frame(spark, [(0, 0), (1, 0), (1, 1), (2, None), (3, 7), (4, 1), (77, 1), (None, 1)], "doc_id long, label int")
+    rows = [(0, 0), (1, 0), (1, 1), (2, None), (3, 7), (4, 1), (77, 1), (None, 1)]
+    labels = frame(spark, rows, "doc_id long, label int")
     assert sorted(counted(labelled_sample(documents, labels, 10), "doc_id", "label")) == [(0, 0), (1, 1), (4, 1)]
     assert labelled_sample(documents, labels, 2).count() == 2

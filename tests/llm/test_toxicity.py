@@ -68,8 +68,9 @@ def test_annotated_words_teach_context(spark):
     tagged = [("you dirty rat", [1, 2]), ("a dirty plate", []), ("the lab rat", None), (None, [5])] * 40
     documents = frame(spark, [(n, text) for n, (text, _) in enumerate(tagged[:3])])
     labels = frame(spark, [(0, 1), (1, 0), (2, 0)], LABELS)
-    classifier = train_toxicity_classifier(documents, labels, frame(spark, tagged, "text string, toxic_words array<int>"))
-    spans = {row.doc_id: [(span.start, span.end) for span in row.spans] for row in classifier.score(documents).collect()}
+    annotations = frame(spark, tagged, "text string, toxic_words array<int>")
+    scored = train_toxicity_classifier(documents, labels, annotations).score(documents)
+    spans = {row.doc_id: [(span.start, span.end) for span in row.spans] for row in scored.collect()}
     assert spans == {0: [(4, 13)], 1: [], 2: []}
 
 

@@ -23,7 +23,7 @@ URLS = [
     *(
         f"{scheme}{host}{path}"
         for scheme in ("https://", "", "view:http://")
-        for host in ("net", "Example.NET", "a.example.net", "myexample.net", "example.net:80", "b.example.org", "É.cnet", "")
+        for host in "net,Example.NET,a.example.net,myexample.net,example.net:80,b.example.org,É.cnet,".split(",")
         for path in ("", "/", "/en", "/en/", "/EN/", "/en/private?x=/de#y", "?/en/", "#/", "/de/a://net/")
     ),
     None,
@@ -73,4 +73,5 @@ def test_canonical_form(spark):
 def test_empty_tables(spark):
     url_filter = UrlFilter(frame(spark, [], RULE_SCHEMA))
     assert url_filter.judge(frame(spark, [], PAGES)).count() == 0
-    assert counted(url_filter.judge(frame(spark, [(1, "http://net/")], PAGES))) == {(1, "net", "/", None, "allow", False): 1}
+    judged = url_filter.judge(frame(spark, [(1, "http://net/")], PAGES))
+    assert counted(judged) == {(1, "net", "/", None, "allow", False): 1}

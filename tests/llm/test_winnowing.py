@@ -48,7 +48,8 @@ def test_every_shared_passage_of_twelve_tokens_is_found_where_it_is(spark):
         one, other = (f"{prose(random, place)} {passage} {prose(random, 20)}" for place in places)
         rows.append((*places, one, other.upper().replace(" ", ", ")))
     pairs = frame(spark, rows, "here int, there int, one string, other string")
-    for here, there, one, other in pairs.select("here", "there", winnow(F.col("one")), winnow(F.col("other"))).collect():
+    fingerprints = pairs.select("here", "there", winnow(F.col("one")), winnow(F.col("other")))
+    for here, there, one, other in fingerprints.collect():
         inside = {(pick.position - here, pick.hash) for pick in one if here <= pick.position <= here + 7}
         assert inside & {(pick.position - there, pick.hash) for pick in other}
 

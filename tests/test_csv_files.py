@@ -4,10 +4,10 @@ from decimal import Decimal
 
 import pytest
 
-from ledgermill.reports.files import route_csv_files, scan_csv_files
+from ledgermill.reports.files import csv_column_types, csv_date_columns, route_csv_files, scan_csv_files
 from ledgermill.schemas import QUARANTINE
 from ledgermill.sources.csv_files import CsvFolder, csv_scan, csv_scan_any_encoding, route_files, write_csv
-from tests.helpers import frame, rows_of, settings, write_files
+from tests.helpers import frame, jan, rows_of, settings, write_files
 
 
 def test_text_is_scanned_unchanged(spark, tmp_path):
@@ -74,3 +74,25 @@ def test_decimals_are_written_in_full(spark, tmp_path):
     write_csv(frame(spark, "name string, amount decimal(23,8)", rows), str(tmp_path / "out"))
     lines = {line for file in (tmp_path / "out").glob("*.csv") for line in file.read_text().splitlines()}
     assert lines == {"NAME;AMOUNT", "c;", *(f' a"b ;{text}' for text in amounts)}
+
+
+def test_files_that_spark_would_hide_are_listed_and_read(spark, tmp_path):
+    files = {"_a.csv": "N\n1", "x/.b.csv": "N\n2", "_y/c.csv": "N\n3", "empty.csv": ""}
+    folder = write_files(tmp_path, files)
+    assert dict(rows_of(route_files(spark, folder), "file_path", "n_bytes")) == {k: len(v) for k, v in files.items()}
+    assert rows_of(scan_csv_files(spark, folder), "value", "file_path") == list(zip("123", files))
+
+
+def test_types_and_dates_are_judged_from_all_values(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": "CODE;N;X;DAY;NONE\n643;1;1;01.01.2018;\n036; -2 ;1.5;2018-01-03; "})
+    assert rows_of(csv_column_types(spark, folder), "field_no", "n_values", "inferred_type") == [
+        (1, 2, "string"),
+        (2, 2, "bigint"),
+        (3, 2, "double"),
+        (4, 2, "date"),
+        (5, 0, "string"),
+    ]
+    assert rows_of(csv_date_columns(spark, folder), "column_name", "date_format", "max_date") == [
+        ("day", "dd.MM.yyyy", jan(1)),
+        ("day", "yyyy-MM-dd", jan(3)),
+    ]

@@ -69,12 +69,61 @@ def test_a_restart_stores_every_posting_once_wherever_the_stop_fell(warehouse, t
     assert "power cut" in logged(warehouse, "ERROR")
 
 
-def test_a_file_is_known_by_its_content_not_by_its_time_stamp(warehouse, tmp_path):
-    for amount, expected in ((7, [7]), (7, [7]), (8, [7, 8]), (7, [7, 8])):
-        folder = write_files(tmp_path / "in", {"ft_posting_f.csv": f"{POSTING_HEADER}\n01.01.2018;1;2;{amount}"})
+def test_a_file_is_known_by_its_content_not_by_its_time_stamp_or_its_folder(warehouse, tmp_path):
+    ids = []
+    for place, amount in (("in", 7), ("in", 7), ("moved", 7), ("next day", 8)):
+        folder = write_files(tmp_path / place, {"ft_posting_f.csv": f"{POSTING_HEADER}\n01.01.2018;1;2;{amount}"})
         plans.load_csv_folder(warehouse, folder, [POSTINGS])
-        assert [row[-1] for row in rows_of(warehouse.read(POSTINGS))] == expected
-    assert logged(warehouse, "WARNING").count("step=again") == 1
+        ids.append(rows_of(warehouse.read(POSTINGS), "id"))
+    assert ids[0] == ids[1] == ids[2] == ids[3][:1]
+    assert rows_of(warehouse.read(POSTINGS), "debet_amount") == [(7,), (8,)]
+
+
+def test_a_repaired_posting_file_replaces_its_earlier_rows(warehouse, tmp_path):
+    for second in ("six", "6"):
+        files = {"ft_posting_f.csv": f"{POSTING_HEADER}\n01.01.2018;1;2;5\n01.01.2018;1;2;{second}"}
+        plans.load_csv_folder(warehouse, write_files(tmp_path / "in", files), [POSTINGS], on_error="quarantine")
+    assert rows_of(warehouse.read(POSTINGS), "debet_amount") == [(5,), (6,)]
+    assert warehouse.read(QUARANTINE).count() == 0
+    assert "step=replace deleted=1" in logged(warehouse, "WARNING")
+
+
+def test_the_same_lines_in_another_order_are_another_content(warehouse, tmp_path):
+    for first, last in ((1, 2), (2, 1)):
+        files = {"ft_balance_f.csv": f"ON_DATE;ACCOUNT_RK;BALANCE_OUT\n01.01.2018;1;{first}\n01.01.2018;1;{last}\n"}
+        plans.load_csv_folder(warehouse, write_files(tmp_path / "in", files), [BALANCES])
+        assert rows_of(warehouse.read(BALANCES), "balance_out") == [(last,)]
+
+
+def test_a_repaired_earlier_file_does_not_beat_a_later_one(warehouse, tmp_path):
+    write_files(tmp_path / "in", {"b/ft_balance_f.csv": "ON_DATE;ACCOUNT_RK;BALANCE_OUT\n01.01.2018;1;2"})
+    for amount in ("one", "1"):
+        files = {"a/ft_balance_f.csv": f"ON_DATE;ACCOUNT_RK;CURRENCY_RK;BALANCE_OUT\n01.01.2018;1;34;{amount}"}
+        plans.load_csv_folder(warehouse, write_files(tmp_path / "in", files), [BALANCES])
+    assert rows_of(warehouse.read(BALANCES)) == [(jan(1), 1, 34, 2.0)]
+
+
+@pytest.mark.parametrize("day", ["01.01.2018", "no date"])
+def test_the_highest_possible_id_leaves_room_for_new_postings(warehouse, tmp_path, day):
+    files = {
+        "a/ft_posting_f.csv": f"ID;{POSTING_HEADER}\n{2**63 - 1};{day};1;2;3",
+        "b/ft_posting_f.csv": f"{POSTING_HEADER}\n02.01.2018;1;2;4\n02.01.2018;1;2;4",
+    }
+    plans.load_csv_folder(warehouse, write_files(tmp_path / "in", files), [POSTINGS])
+    assert rows_of(plans.posting_control_totals(warehouse))[-1] == (jan(2), 2, 2, 0, 8)
+
+
+def test_no_file_is_passed_over_in_silence(warehouse, tmp_path):
+    files = {
+        "_late/ft_balance_f.csv": "ON_DATE;ACCOUNT_RK\n01.01.2018;1",
+        ".old/x/ft_balance_f.csv": "ON_DATE;ACCOUNT_RK\n01.01.2018;2",
+        "ft_balance_f.csv": "",
+        "_ft_balance_f.csv": "ON_DATE;ACCOUNT_RK\n01.01.2018;3",
+    }
+    load = plans.load_csv_folder(warehouse, write_files(tmp_path / "in", files), [BALANCES])
+    assert rows_of(load.summary()) == [("ft_balance_f", 2, 1, 2, 0, 2)]
+    assert "file=ft_balance_f.csv first=empty_file" in logged(warehouse, "ERROR")
+    assert "step=skip file=_ft_balance_f.csv" in logged(warehouse, "WARNING")
 
 
 def test_a_file_that_is_put_back_to_an_earlier_state_is_applied_again(warehouse, tmp_path):

@@ -11,7 +11,8 @@ from ledgermill.reports import flows
 from ledgermill.schemas import ACCOUNTS, POSTINGS
 from tests.helpers import jan, rows_of, write_extract
 
-UNREGISTERED = {0, 1, 100}
+# Account -1 only ever receives.
+UNREGISTERED = {-1, 0, 1, 100}
 
 
 @pytest.fixture(scope="module")
@@ -57,9 +58,7 @@ def test_linked_groups(spark, books, payments):
     assert rows_of(flows.linked_account_groups(spark, books)) == expected
 
 
-@pytest.mark.parametrize("edges_per_task", [circles.EDGES_PER_TASK, 6], ids=["days fit a task", "days must be cut"])
-def test_circles(spark, books, payments, monkeypatch, edges_per_task):
-    monkeypatch.setattr(circles, "EDGES_PER_TASK", edges_per_task)
+def test_circles(spark, books, payments):
     expected = []
     for day in {row[0] for row in payments}:
         links = {(debit, credit) for on, debit, credit, amount in payments if on == day and (amount or 0) > 0}
@@ -73,18 +72,24 @@ def test_circles(spark, books, payments, monkeypatch, edges_per_task):
 def test_a_long_circle_takes_far_fewer_iterations_than_it_has_accounts(spark, tmp_path, monkeypatch):
     iterate = Mock(wraps=circles.materialize_and_measure)
     monkeypatch.setattr(circles, "materialize_and_measure", iterate)
-    monkeypatch.setattr(circles, "EDGES_PER_TASK", 10)
     books = books_with(tmp_path, [(jan(1), account, (account + 1) % 1000, 1.0) for account in range(1000)])
     assert rows_of(flows.circular_flows(spark, books)) == [(jan(1), account, 0, 1000) for account in range(1000)]
     assert iterate.call_count < 50
 
 
-@pytest.mark.parametrize(
-    "finish_every, edges_per_task", [(1000, 0), (1, 1000), (3, 18)], ids=["by joins", "in tasks", "by both"]
-)
-def test_traced_funds(spark, books, payments, monkeypatch, finish_every, edges_per_task):
-    monkeypatch.setattr(reach, "FINISH_EVERY", finish_every)
-    monkeypatch.setattr(reach, "EDGES_PER_TASK", edges_per_task)
+def test_a_long_chain_takes_far_fewer_iterations_than_it_has_accounts(spark, tmp_path, monkeypatch):
+    steps = [Mock(wraps=getattr(reach, name)) for name in ("materialize_and_count", "materialize_and_measure")]
+    monkeypatch.setattr(reach, "materialize_and_count", steps[0])
+    monkeypatch.setattr(reach, "materialize_and_measure", steps[1])
+    chain = [(jan(1 + hop // 100), 100 + hop, 101 + hop, 1.0) for hop in range(1000)]
+    too_early = [(jan(2), 1100, 2000, 1.0), (jan(20), 2000, 2001, 1.0)]
+    unreached_ring = [(jan(1), 3000 + place, 3000 + (place + 1) % 5, 1.0) for place in range(5)]
+    books = books_with(tmp_path, [*chain, *too_early, *unreached_ring])
+    assert rows_of(flows.trace_funds(spark, books)) == [(credit, day, credit - 100) for day, _, credit, _ in chain]
+    assert sum(step.call_count for step in steps) < 20
+
+
+def test_traced_funds(spark, books, payments):
     paid = {row[:3] for row in payments if (row[3] or 0) > 0}
     endings, hops = defaultdict(list), 1
     chain_ends = {payment for payment in paid if payment[1] in UNREGISTERED}
@@ -95,7 +100,7 @@ def test_traced_funds(spark, books, payments, monkeypatch, finish_every, edges_p
         chain_ends = {then for then in paid for day, _, credit in chain_ends if then[1] == credit and then[0] >= day}
         hops += 1
     expected = [(account, *map(min, zip(*ends))) for account, ends in endings.items() if account not in UNREGISTERED]
-    assert max(row[2] for row in expected) > 20
+    assert max(row[2] for row in expected) > 20 and -1 in endings
     assert rows_of(flows.trace_funds(spark, books)) == sorted(expected)
 
 

@@ -6,8 +6,9 @@ from ledgermill import Period, plans
 from ledgermill.operators.balances import daily_balance, running_balances
 from ledgermill.plans import CheckFailed
 from ledgermill.plans.marts import first_outdated_day
+from ledgermill.plans.writes import stage_upsert
 from ledgermill.queries import steps
-from ledgermill.schemas import ACCOUNTS, BALANCE_MART, BALANCES, POSTING_FEED, POSTINGS, RATES, TURNOVER_MART
+from ledgermill.schemas import ACCOUNTS, BALANCE_MART, BALANCES, F101, POSTING_FEED, POSTINGS, RATES, TURNOVER_MART
 from ledgermill.sources.books import Extract
 from ledgermill.sources.scratch import materialize
 from tests import small_bank
@@ -142,3 +143,38 @@ def test_a_corrected_rate_rewrites_only_its_own_days(bank, tmp_path):
     assert [folder[-10:] for folder in before & set(bank.folders(TURNOVER_MART))] == ["2018-01-09"]
     plans.resume_daily_marts(bank, JANUARY)
     assert closing(bank)[2] == (jan(31), 3, 8, 444)
+
+
+def test_retrying_late_postings_adds_none_twice(spark, bank):
+    plans.build_daily_marts(bank, JANUARY)
+    late = frame(spark, POSTING_FEED, [(1, datetime(2018, 2, 3), "31.01.2018", "2", "1", "10", "10")])
+    with pytest.raises(Crash):
+        plans.rerun_backdated_postings(Crashing(bank, BALANCE_MART), late, JANUARY)
+    changed = plans.rerun_backdated_postings(bank, late, JANUARY)
+    assert rows_of(changed) == [(jan(31), 1, 1400, 1400, 1410, 1410), (jan(31), 2, 2084, 2084, 2094, 2094)]
+    assert bank.read(POSTINGS).count() == 5
+
+
+def test_opening_balances_are_checked_like_postings(spark, bank):
+    plans.truncate_reload(bank, RATES, frame(spark, RATES, [(jan(1), None, small_bank.DOLLAR, 57.0, "840")]))
+    with pytest.raises(CheckFailed, match="1 rows with unknown_accounts and 1 rows with missing_rates"):
+        plans.build_daily_marts(bank, JANUARY, fail_on=["missing_rates", "unknown_accounts"])
+    assert "missing_rates=1" in logged(bank, "WARNING")
+    assert bank.read(BALANCE_MART).count() == 0
+
+
+@pytest.mark.parametrize(
+    "table, row, first_day, openings",
+    [
+        (POSTINGS, (5, jan(15), 2, 1, 10.0, 10.0), jan(15), [1410, 684, 2094]),
+        (RATES, (jan(10), None, small_bank.DOLLAR, 60.0, "840"), jan(10), [1400, 678, 2084]),
+        (ACCOUNTS, (jan(5), jan(31), 1, "30102810000000000001", "П", 34, "643"), jan(5), [600, 684, 2084]),
+    ],
+    ids=["posting", "rate", "account"],
+)
+def test_a_report_never_opens_with_outdated_balances(spark, bank, table, row, first_day, openings):
+    plans.build_daily_marts(bank, Period(jan(1), jan(20)))
+    bank.publish(stage_upsert(bank, table, frame(spark, table, [row]).selectExpr("*", "1 AS seq")))
+    assert first_outdated_day(bank, JANUARY) == first_day
+    plans.build_f101(bank, Period(jan(21), jan(31)))
+    assert [total for _, total in rows_of(bank.read(F101), "ledger_account", "balance_in_total")] == openings

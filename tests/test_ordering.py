@@ -46,11 +46,16 @@ def test_totals_over_a_whole_table(spark, rows):
 
 
 @pytest.mark.parametrize("min_rows, n_hot", [(1, 4), (90, 1), (10**6, 0)])
-def test_totals_per_group_do_not_depend_on_which_groups_count_as_hot(spark, rows, min_rows, n_hot):
-    hot = hot_groups(frame(spark, SCHEMA, rows), ["team"], min_rows)
-    assert len(hot) == n_hot
+def test_totals_per_group_do_not_depend_on_which_groups_count_as_hot(spark, rows, monkeypatch, min_rows, n_hot):
+    monkeypatch.setattr(skew, "HOT_GROUP_ROWS", min_rows)
+    hot = hot_groups(frame(spark, SCHEMA, rows), ["team"])
+    assert (0 if hot is None else hot.count()) == n_hot
     expected = one_by_one(rows, lambda row: row[0] or "", lambda row: row[1:3])
-    assert totalled(spark, rows, ["day", "id"], group=["team"], hot=hot) == expected
+    assert totalled(spark, rows, ["day", "id"], group=["team"]) == expected
+
+
+def test_there_is_no_limit_to_the_number_of_hot_groups(spark):
+    assert hot_groups(spark.range(30_000), ["id"], min_rows=1).count() == 30_000
 
 
 def test_an_order_without_an_integer_is_refused(spark, rows):

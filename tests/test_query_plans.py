@@ -60,6 +60,15 @@ def test_the_code_that_checks_posting_files_is_small_enough_for_the_jit_compiler
     assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", generated.getvalue()))) < 8000
 
 
+def test_an_upsert_shuffles_only_the_stored_rows_that_the_batch_touches(spark, sample_books):
+    plan = plan_of(steps.upserted_accounts(spark, sample_books))
+    *before_scans, _ = plan.split("FileScan parquet [data_actual_date")
+    above_scans = [part.rsplit("Exchange hashpartitioning", 1)[-1] for part in before_scans]
+    assert "FullOuter" not in plan
+    assert len(above_scans) == 2
+    assert all(re.search("BroadcastHashJoin.*Left(Semi|Anti)", part) for part in above_scans)
+
+
 def test_the_top_accounts_are_picked_before_the_shuffle(spark, sample_books):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(turnover.top_accounts_by_turnover(spark, sample_books)))
 

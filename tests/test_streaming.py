@@ -1,16 +1,28 @@
 """Most batches here arrive after a restart. The rows are made up, and some are corrupted on purpose."""
 
+import re
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ledgermill import Warehouse, streaming
-from ledgermill.schemas import BALANCE_FEED, BALANCES, ETL_LOG, POSTING_FEED, POSTINGS, QUARANTINE, TURNOVER_MART
+from ledgermill import Warehouse, plans, streaming
+from ledgermill.operators import reversals
+from ledgermill.schemas import (
+    ACCOUNT_FEED,
+    BALANCE_FEED,
+    BALANCES,
+    ETL_LOG,
+    F101,
+    POSTING_FEED,
+    POSTINGS,
+    QUARANTINE,
+    TURNOVER_MART,
+)
 from ledgermill.streaming import tables
 from ledgermill.streaming.ingest import balances_with_seq, ingested_postings
 from tests import small_bank
-from tests.helpers import Crashing, jan, logged, rows_of, write_files, write_table
+from tests.helpers import Crash, Crashing, frame, jan, logged, rows_of, write_files, write_table
 
 NOON = datetime(2018, 2, 1, 12)
 HOUR, TICK = timedelta(hours=1), timedelta(microseconds=1)
@@ -35,13 +47,63 @@ def posting(seq, received_at=NOON, day="01.02.2018", credit="1", debit="2", amou
 
 
 @pytest.mark.parametrize("after", [False, True])
-def test_a_batch_counts_once_wherever_the_stream_died(deliver, bank, after):
+def test_a_batch_counts_once_wherever_the_stream_died(spark, deliver, bank, after):
+    plans.truncate_reload(bank, POSTINGS, frame(spark, POSTINGS, []))
     job, options = streaming.stream_turnover_mart, {"f101_turnovers": True}
     with pytest.raises(StreamingQueryException, match="power cut"):
         deliver(job, Crashing(bank, TURNOVER_MART, after=after), POSTINGS, [FOURTH, FIRST], **options)
     deliver(job, Warehouse(bank.spark, bank.root), POSTINGS, [SECOND, THIRD], [], **options)
     assert rows_of(bank.read(TURNOVER_MART)) == small_bank.TURNOVERS
     assert rows_of(bank.read(tables.F101_TURNOVERS)) == [(row[0], *row[3:5], *row[8:14]) for row in small_bank.REPORT]
+    assert "table=turnover_mart step=failed" in logged(bank, "ERROR")
+
+
+def test_streamed_postings_survive_a_batch_run_and_reach_the_report(spark, bank, tmp_path):
+    def stream(job, table, rows):
+        write_table(tmp_path / table.name / f"{rows[0][0]}.parquet", table, rows)
+        job(bank, streaming.read_stream(spark, str(tmp_path / table.name), table)).awaitTermination()
+
+    plans.truncate_reload(bank, POSTINGS, frame(spark, POSTINGS, []))
+    stream(streaming.stream_turnover_mart, POSTINGS, [FIRST, FOURTH])
+    stream(streaming.stream_posting_ingest, POSTING_FEED, [posting(1, NOON, "09.01.2018", "2", "1", "200")])
+    stream(streaming.stream_turnover_mart, POSTINGS, [THIRD, FOURTH])
+    assert rows_of(bank.read(TURNOVER_MART)) == small_bank.TURNOVERS
+    plans.build_f101(bank, small_bank.JANUARY, rebuild_marts=False)
+    assert rows_of(bank.read(F101)) == small_bank.REPORT
+
+
+@pytest.mark.parametrize(
+    "job, table, options",
+    [
+        (streaming.stream_turnover_mart, TURNOVER_MART, {}),
+        (streaming.stream_account_balances, tables.CURRENT_BALANCES, {"opening_date": jan(0)}),
+    ],
+    ids=["turnovers", "balances"],
+)
+def test_the_rows_written_follow_the_batch_not_the_table(deliver, warehouse, job, table, options):
+    large = [(number, jan(9), number, number + 1, 1.0, 1.0) for number in range(999)]
+    deliver(job, warehouse, POSTINGS, large, [(1000, jan(9), 1, 2, 5.0, 5.0)], **options)
+    assert "rows=1000 batch=0" in logged(warehouse) and "rows=2 batch=1" in logged(warehouse)
+    rows = rows_of(warehouse.read(table))
+    plans.compact_table(warehouse, table)
+    assert len(rows) == 1000
+    assert rows_of(warehouse.read(table, with_file=True), *table.columns) == rows
+
+
+def test_a_feed_load_logs_each_step_and_a_restart_passes_over_what_is_written(spark, bank, tmp_path):
+    accounts = frame(spark, ACCOUNT_FEED, [(1, NOON, "01.02.2018", "28.02.2018", "5", "40817", "П", "34", "643")])
+    balances = frame(spark, BALANCE_FEED, [(seq, NOON, "31.12.2017", "1", "", text) for seq, text in enumerate("12x")])
+    write_table(tmp_path / "inbox" / "1.parquet", POSTING_FEED, [posting(1), posting(1), posting(2, day="")])
+    feeds = accounts, balances, streaming.read_stream(spark, str(tmp_path / "inbox"), POSTING_FEED)
+    with pytest.raises(Crash):
+        streaming.load_feeds(Crashing(bank, BALANCES), *feeds)
+    streaming.load_feeds(bank, *feeds)
+    assert re.findall(r"(\w+)_feed step=(read|check|write) rows=(\d+)", logged(bank)) == [
+        (feed, step, n)
+        for feed, counts in (("account", "101"), ("balance", "31"), ("balance", "311"), ("posting", "211"))
+        for step, n in zip(("read", "check", "write"), counts)
+    ]
+    assert (bank.read(POSTINGS).count(), rows_of(bank.read(BALANCES))[0]) == (5, (jan(0), 1, None, 2.0))
 
 
 def test_current_balances_ignore_old_postings_and_count_unapplied_sides(deliver, bank):
@@ -115,6 +177,14 @@ def test_mirrors_are_found_across_batches_up_to_exactly_a_day_apart(deliver, war
     assert rows_of(warehouse.read(tables.REVERSAL_ALERTS)) == [(1, 5, 1, 2, 5), (5, 6, 2, 1, 5)]
 
 
+def test_a_crowd_of_equal_postings_is_split_without_losing_a_pair(deliver, warehouse, monkeypatch):
+    monkeypatch.setattr(reversals, "ROWS_PER_LOT", 4)
+    crowd = [posting(seq) if seq % 2 else posting(seq, credit="2", debit="1") for seq in range(60)]
+    deliver(streaming.stream_reversal_alerts, warehouse, POSTING_FEED, crowd)
+    expected = [(one, other) for one in range(60) for other in range(one + 1, 60, 2)]
+    assert rows_of(warehouse.read(tables.REVERSAL_ALERTS), "seq", "reversal_seq") == expected
+
+
 def test_a_late_error_joins_two_incidents(deliver, warehouse):
     def error(number, time, message="table=a"):
         return number, time, " error", message

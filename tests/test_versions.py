@@ -71,3 +71,23 @@ def test_a_compacted_history_has_no_overlaps_and_stays_as_it_is(spark):
     compact = compact_history(frame(spark, ACCOUNTS, odd_books.generate(seed=4)[ACCOUNTS]), ACCOUNTS)
     assert set(rows_of(version_issues(compact, ACCOUNTS), "issue")) == {("gap",)}
     assert rows_of(compact_history(compact, ACCOUNTS)) == rows_of(compact)
+
+
+def test_a_long_history_of_nested_versions_is_swept_quickly(spark):
+    n = 20_000
+    nested = spark.range(n).selectExpr(
+        "date_add(DATE '1900-01-01', int(id)) AS data_actual_date",
+        f"date_add(DATE '1900-01-01', {2 * n - 2} - int(id)) AS data_actual_end_date",
+        "1L AS currency_rk",
+        "double(id) AS reduced_cource",
+    )
+    spans = rows_of(in_force_spans(nested, RATES, ["reduced_cource"]), "valid_from", "reduced_cource")
+    assert [rate for _, rate in spans] == [*range(n), *reversed(range(n - 1))]
+
+
+def test_a_rate_that_is_too_large_stops_only_those_who_need_it(spark):
+    rates = frame(spark, RATES, [(jan(1), None, 1, 2.0, None), (jan(1), None, 2, 1e6, None)])
+    facts = frame(spark, "day date, currency_rk bigint", [(jan(1), 1), (jan(1), 2)])
+    assert rows_of(join_exchange_rate(facts.where("currency_rk = 1"), rates, "day")) == [(jan(1), 1, 2, False)]
+    with pytest.raises(Exception, match="OUT_OF_RANGE|does not fit"):
+        join_exchange_rate(facts, rates, "day").collect()

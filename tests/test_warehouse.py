@@ -7,13 +7,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ledgermill import Period, Warehouse, plans
+from ledgermill.plans.writes import stage_upsert
 from ledgermill.reports.runs import etl_run_summary
 from ledgermill.schemas import BALANCES, ETL_LOG, F101, POSTINGS
 from ledgermill.sources.books import Extract
 from ledgermill.sources.etl_log import RunLog, append_messages
 from ledgermill.sources.scratch import materialize, scratch_path, short_lived_scratch
 from tests import small_bank
-from tests.helpers import frame, jan, logged, rows_of, settings
+from tests.helpers import frame, jan, logged, rows_of, settings, write_extract
 
 STORED = [(jan(day), 1, 34, float(day)) for day in (1, 2, 3)]
 
@@ -56,6 +57,67 @@ def test_a_table_can_be_replaced_by_rows_computed_from_itself(filled):
     assert rows_of(filled.read(BALANCES)) == STORED[2:]
 
 
+@pytest.mark.parametrize(
+    "rows, faults",
+    [
+        ([(jan(2), 5, 34, 1.0)] * 2, (0, 1)),
+        ([(None, 5, 34, 1.0), (jan(2), None, 34, 1.0), (jan(2), None, 34, 2.0)], (3, 0)),
+    ],
+    ids=["repeated key", "nulls"],
+)
+def test_every_way_of_writing_refuses_rows_that_break_the_constraints(spark, filled, tmp_path, rows, faults):
+    extract = Extract(spark, write_extract(tmp_path / "extract", {BALANCES: rows}))
+    writes = [
+        lambda: plans.append_rows(filled, BALANCES, extract.read(BALANCES)),
+        lambda: plans.truncate_reload(filled, BALANCES, extract.read(BALANCES)),
+        lambda: plans.replace_period(filled, BALANCES, extract.read(BALANCES), Period.day(jan(2))),
+        lambda: plans.adopt_tables(filled, extract),
+    ]
+    for write in writes:
+        with pytest.raises(plans.ConstraintViolated) as refusal:
+            write()
+        assert (refusal.value.null_rows, refusal.value.repeated_keys) == faults
+    assert rows_of(filled.read(BALANCES)) == STORED
+    assert logged(filled, "ERROR").count("ft_balance_f would hold") == 4
+
+
+def test_a_key_that_is_already_stored_is_refused_whatever_its_day(spark, bank):
+    moved = frame(spark, POSTINGS, [(4, jan(20), 1, 2, 1.0, 1.0)])
+    with pytest.raises(plans.ConstraintViolated, match="1 repeated keys"):
+        plans.append_rows(bank, POSTINGS, moved)
+    with pytest.raises(plans.ConstraintViolated, match="1 repeated keys"):
+        plans.replace_period(bank, POSTINGS, moved, Period.day(jan(20)))
+
+
+def test_of_two_writers_that_started_from_the_same_rows_the_second_is_refused(spark, filled):
+    def upsert(account):
+        batch = frame(spark, BALANCES, [(jan(1), account, 34, 9.0)]).selectExpr("*", "1 AS seq")
+        return stage_upsert(filled, BALANCES, batch)
+
+    first, second = upsert(1), upsert(2)
+    same_day, other_day = (filled.stage(BALANCES, frame(spark, BALANCES, []), [jan(day)]) for day in (1, 3))
+    filled.publish(first)
+    for overtaken in (second, same_day):
+        with pytest.raises(plans.WriteConflict):
+            Warehouse(spark, filled.root).publish(overtaken)
+    filled.publish(other_day)
+    filled.publish(upsert(2))
+    assert rows_of(filled.read(BALANCES)) == [(jan(1), 1, 34, 9.0), (jan(1), 2, 34, 9.0), STORED[1]]
+
+
+def test_a_small_correction_rewrites_only_the_files_that_it_changes(spark, warehouse):
+    def postings(rows):
+        return frame(spark, POSTINGS, [(number, jan(day), 1, 2, 1.0, 1.0) for number, day in rows])
+
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "100"}):
+        plans.append_rows(warehouse, POSTINGS, postings((number, 1) for number in range(2000)))
+    change = stage_upsert(warehouse, POSTINGS, postings([(7, 2), (1500, 1), (5000, 1)]).selectExpr("*", "1 AS seq"))
+    warehouse.publish(change)
+    assert change.metrics["rows"] == 101
+    assert rows_of(plans.posting_control_totals(warehouse), "n_postings", "n_ids") == [(1, 1), (2000, 2000)]
+    assert len(plans.unused_folders(warehouse, [POSTINGS])) == 1
+
+
 def test_a_failed_write_leaves_the_old_rows(filled):
     failing = filled.read(BALANCES).withColumn("currency_rk", F.assert_true(F.col("balance_out") < 3).cast("long"))
     with pytest.raises(PySparkException):
@@ -77,6 +139,11 @@ def test_compaction_merges_folders_and_reports_those_left_over(spark, filled):
     plans.compact_table(filled, BALANCES)
     assert (rows_of(filled.read(BALANCES)), len(filled.folders(BALANCES))) == (rows, 3)
 
+    assert "files_before=4 files_after=3" in logged(filled)
+    compacted = filled.folders(BALANCES)
+    plans.compact_table(filled, BALANCES)
+    assert filled.folders(BALANCES) == compacted
+
     unused, in_use = tuple(plans.unused_folders(filled, [BALANCES])), set(filled.folders(BALANCES))
     assert {folder for folder in folders if folder.startswith(unused)} == set(folders) - in_use
     assert not any(folder.startswith(unused) for folder in in_use)
@@ -94,12 +161,12 @@ def test_the_log_tells_finished_failed_and_killed_runs_apart(spark, warehouse):
     with pytest.raises(KeyError), RunLog(warehouse, "fails") as log:
         log.warn_of(orphans=2, nothing=0)
         raise KeyError("no such column")
-    RunLog(warehouse, "killed").__enter__()
+    RunLog(warehouse, "killed").__enter__().info("read", rows=7)
 
     assert rows_of(etl_run_summary(spark, warehouse.root), "table_name", "n_messages", "n_errors", "status") == [
         ("fails", 3, 1, "failed"),
         ("finishes", 3, 0, "done"),
-        ("killed", 1, 0, "unfinished"),
+        ("killed", 2, 0, "unfinished"),
     ]
     assert "no such column" in logged(warehouse, "ERROR")
 
