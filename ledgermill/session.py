@@ -12,6 +12,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Splitting the join partition of a busy account is always worth one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load or a stream's batch generates more classes than the 100 that Spark keeps, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolated sessions, each class that generated code names is first sought over the network.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column slows down the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
