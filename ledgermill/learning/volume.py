@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgermill.functions import date_literal
 from ledgermill.operators.lookups import join_account_version
 from ledgermill.operators.versions import facts_in_period
-from ledgermill.periods import DEFAULT_QUARTER, Period
+from ledgermill.periods import Period
 from ledgermill.schemas import ACCOUNTS, POSTINGS
 from ledgermill.sources.books import open_books
 from ledgermill.sources.scratch import materialize
@@ -45,7 +45,7 @@ class Rhythm:
         return self.weekday_levels[day.weekday()] * (self.month_end_factor if _is_month_end(day) else 1.0)
 
 
-def forecast_posting_volume(spark: SparkSession, path: str, period: Period = DEFAULT_QUARTER) -> DataFrame:
+def forecast_posting_volume(spark: SparkSession, path: str, period: Period) -> DataFrame:
     """Forecast the daily postings per chart section for the last month of ``period`` from the months before.
 
     All sections share the bank's rhythm, which is far less noisy than their own, and each keeps its

@@ -64,8 +64,3 @@ class Period:
 
     def __str__(self) -> str:
         return f"{self.start}..{self.end}"
-
-
-# What reports cover when the caller names no period.
-DEFAULT_QUARTER = Period(date(2018, 1, 1), date(2018, 3, 31))
-DEFAULT_MONTH = Period.month(DEFAULT_QUARTER.start)

@@ -35,7 +35,8 @@ from ledgermill.operators.versions import (
     versions_in_period,
     versions_on_date,
 )
-from ledgermill.periods import DEFAULT_QUARTER, Period
+from ledgermill.periods import Period
+from ledgermill.queries.sample_reports import SAMPLE_QUARTER
 from ledgermill.queries.trial_runs import trial_warehouse
 from ledgermill.reports.form101 import report_marts
 from ledgermill.schemas import (
@@ -124,7 +125,7 @@ def posting_months(spark: SparkSession, path: str) -> DataFrame:
     return postings.withColumn("month", period_bounds(F.col("oper_date"))).select("id", "oper_date", "month.*")
 
 
-def postings_of_period(spark: SparkSession, path: str, period: Period = DEFAULT_QUARTER) -> DataFrame:
+def postings_of_period(spark: SparkSession, path: str, period: Period = SAMPLE_QUARTER) -> DataFrame:
     """The postings booked in ``period``."""
     return facts_in_period(open_books(spark, path).read(POSTINGS), "oper_date", period)
 
@@ -152,23 +153,23 @@ def account_currency_kinds(spark: SparkSession, path: str) -> DataFrame:
     return accounts.select(*ACCOUNTS.key, "currency_code", is_rouble(F.col("currency_code")).alias("is_rouble"))
 
 
-def accounts_in_force(spark: SparkSession, path: str, day: date = DEFAULT_QUARTER.end) -> DataFrame:
+def accounts_in_force(spark: SparkSession, path: str, day: date = SAMPLE_QUARTER.end) -> DataFrame:
     """Each account's version in force on ``day``."""
     return versions_on_date(open_books(spark, path).read(ACCOUNTS), ACCOUNTS, day)
 
 
-def accounts_of_period(spark: SparkSession, path: str, period: Period = DEFAULT_QUARTER) -> DataFrame:
+def accounts_of_period(spark: SparkSession, path: str, period: Period = SAMPLE_QUARTER) -> DataFrame:
     """The version by which each account is reported for ``period``."""
     return versions_in_period(open_books(spark, path).read(ACCOUNTS), ACCOUNTS, period)
 
 
-def accounts_in_chart(spark: SparkSession, path: str, period: Period = DEFAULT_QUARTER) -> DataFrame:
+def accounts_in_chart(spark: SparkSession, path: str, period: Period = SAMPLE_QUARTER) -> DataFrame:
     """Every account version with its place in the chart of ``period``."""
     books = open_books(spark, path)
     return join_ledger_account(books.read(ACCOUNTS), books.read(CHART), period)
 
 
-def account_calendar(spark: SparkSession, path: str, period: Period = DEFAULT_QUARTER) -> DataFrame:
+def account_calendar(spark: SparkSession, path: str, period: Period = SAMPLE_QUARTER) -> DataFrame:
     """Every day of ``period`` with the accounts in force on it."""
     return account_days(open_books(spark, path).read(ACCOUNTS), period)
 
@@ -202,41 +203,41 @@ def rouble_turnovers(spark: SparkSession, path: str, period: Period | None = Non
     return turnover_mart(books.read(POSTINGS, period), books.read(ACCOUNTS), books.read(RATES), period)
 
 
-def opening_balances(spark: SparkSession, path: str, day: date = DEFAULT_QUARTER.opening_date) -> DataFrame:
+def opening_balances(spark: SparkSession, path: str, day: date = SAMPLE_QUARTER.opening_date) -> DataFrame:
     """The balances supplied for ``day``, as the balance mart would start with them."""
     books = open_books(spark, path)
     return seed_balances(books.read(BALANCES, [day]), books.read(RATES), day)
 
 
-def first_day_balances(spark: SparkSession, path: str, day: date = DEFAULT_QUARTER.start) -> DataFrame:
+def first_day_balances(spark: SparkSession, path: str, day: date = SAMPLE_QUARTER.start) -> DataFrame:
     """The balances of ``day``, rolled from those supplied for the day before."""
     return daily_balance(*_mart_inputs(open_books(spark, path), Period.day(day)), day)
 
 
-def rolled_balances(spark: SparkSession, path: str, period: Period = DEFAULT_QUARTER) -> DataFrame:
+def rolled_balances(spark: SparkSession, path: str, period: Period = SAMPLE_QUARTER) -> DataFrame:
     """The rows of the balance mart, computed but not stored."""
     return running_balances(*_mart_inputs(open_books(spark, path), period), period)
 
 
-def report_openings(spark: SparkSession, path: str, period: Period = DEFAULT_QUARTER) -> DataFrame:
+def report_openings(spark: SparkSession, path: str, period: Period = SAMPLE_QUARTER) -> DataFrame:
     """The opening columns of Form 101 for each month of ``period``."""
     books, months = open_books(spark, path), period.months()
     return f101_opening(report_marts(books, months)[0], books.read(ACCOUNTS), books.read(CHART), months)
 
 
-def report_turnovers(spark: SparkSession, path: str, period: Period = DEFAULT_QUARTER) -> DataFrame:
+def report_turnovers(spark: SparkSession, path: str, period: Period = SAMPLE_QUARTER) -> DataFrame:
     """The turnover columns of Form 101 for each month of ``period``."""
     books, turnover = open_books(spark, path), rouble_turnovers(spark, path, period)
     return f101_turnovers(turnover, books.read(ACCOUNTS), books.read(CHART), period.months())
 
 
-def report_closings(spark: SparkSession, path: str, period: Period = DEFAULT_QUARTER) -> DataFrame:
+def report_closings(spark: SparkSession, path: str, period: Period = SAMPLE_QUARTER) -> DataFrame:
     """The closing columns of Form 101 for each month of ``period``."""
     books, months = open_books(spark, path), period.months()
     return f101_closing(report_marts(books, months)[0], books.read(ACCOUNTS), books.read(CHART), months)
 
 
-def turnover_only_report(spark: SparkSession, path: str, period: Period = DEFAULT_QUARTER) -> DataFrame:
+def turnover_only_report(spark: SparkSession, path: str, period: Period = SAMPLE_QUARTER) -> DataFrame:
     """The monthly turnovers in the full layout of Form 101, its balance columns at their default of 0."""
     return apply_defaults(report_turnovers(spark, path, period), F101).select(*F101.columns)
 
@@ -248,7 +249,7 @@ def tables_after_setup(spark: SparkSession, path: str) -> DataFrame:
     return plans.describe_tables(warehouse)
 
 
-def balances_after_redelivery(spark: SparkSession, path: str, period: Period = DEFAULT_QUARTER) -> DataFrame:
+def balances_after_redelivery(spark: SparkSession, path: str, period: Period = SAMPLE_QUARTER) -> DataFrame:
     """The stored balance table after its rows of ``period`` were replaced by those of the balance feed."""
     warehouse = trial_warehouse(spark, path)
     plans.replace_period(warehouse, BALANCES, latest_delivered_balances(spark, path), period)

@@ -17,7 +17,8 @@ from ledgermill.functions import zero_money
 from ledgermill.operators.form101 import check_report
 from ledgermill.operators.validation import good_rows
 from ledgermill.operators.versions import versions_on_date
-from ledgermill.periods import DEFAULT_MONTH, DEFAULT_QUARTER, Period
+from ledgermill.periods import Period
+from ledgermill.queries.sample_reports import SAMPLE_MONTH, SAMPLE_QUARTER
 from ledgermill.reports.form101 import form_101
 from ledgermill.schemas import (
     ACCOUNT_FEED,
@@ -66,7 +67,7 @@ def build_turnover_mart(spark: SparkSession, path: str, period: Period | None =
     return warehouse.read(TURNOVER_MART)
 
 
-def build_daily_marts(spark: SparkSession, path: str, period: Period = DEFAULT_QUARTER) -> DataFrame:
+def build_daily_marts(spark: SparkSession, path: str, period: Period = SAMPLE_QUARTER) -> DataFrame:
     """The balance mart for ``period`` and its opening day."""
     warehouse = trial_warehouse(spark, path)
     plans.build_daily_marts(warehouse, period, allow_empty=True)
@@ -88,7 +89,7 @@ def close_one_day(spark: SparkSession, path: str, day: date = date(2018, 1, 9))
     return closed.select("on_date", "account_rk", "char_type", *turnovers, *BALANCE_MEASURES)
 
 
-def rerun_backdated_postings(spark: SparkSession, path: str, period: Period = DEFAULT_QUARTER) -> DataFrame:
+def rerun_backdated_postings(spark: SparkSession, path: str, period: Period = SAMPLE_QUARTER) -> DataFrame:
     """The balances that change when the posting feed arrives after the marts of ``period`` were built."""
     warehouse = trial_warehouse(spark, path)
     plans.build_daily_marts(warehouse, period, allow_empty=True)
@@ -112,24 +113,24 @@ def _stored_and_rejected(spark: SparkSession, path: str, periods: Sequence[Perio
     return stored.unionByName(warehouse.read(F101_REJECTS).drop("reason").withColumn("stored", F.lit(False)))
 
 
-def build_f101(spark: SparkSession, path: str, period: Period = DEFAULT_MONTH) -> DataFrame:
+def build_f101(spark: SparkSession, path: str, period: Period = SAMPLE_MONTH) -> DataFrame:
     """Form 101 as built from the stored marts. ``stored`` is false for the rows that were set aside."""
     return _stored_and_rejected(spark, path, [period])
 
 
-def f101_period_series(spark: SparkSession, path: str, period: Period = DEFAULT_QUARTER) -> DataFrame:
+def f101_period_series(spark: SparkSession, path: str, period: Period = SAMPLE_QUARTER) -> DataFrame:
     """Form 101 for every month of ``period`` and for the period itself, from one build of the marts."""
     return _stored_and_rejected(spark, path, [*period.months(), period])
 
 
-def load_computed_f101(spark: SparkSession, path: str, period: Period = DEFAULT_MONTH) -> DataFrame:
+def load_computed_f101(spark: SparkSession, path: str, period: Period = SAMPLE_MONTH) -> DataFrame:
     """The readers' copy of Form 101 after a report computed outside the warehouse was loaded into it."""
     warehouse = trial_warehouse(spark, path, [])
     plans.load_f101(warehouse, good_rows(check_report(form_101(spark, path, period))).drop("reason"), allow_empty=True)
     return warehouse.read(F101_VIEW)
 
 
-def export_f101_csv(spark: SparkSession, path: str, period: Period = DEFAULT_MONTH) -> DataFrame:
+def export_f101_csv(spark: SparkSession, path: str, period: Period = SAMPLE_MONTH) -> DataFrame:
     """The data lines of the CSV files that would be submitted for ``period``."""
     warehouse, folder = trial_warehouse(spark, path), scratch_path(spark, "export")
     plans.build_f101(warehouse, period, allow_empty=True)
@@ -151,7 +152,7 @@ def merge_account_history(spark: SparkSession, path: str) -> DataFrame:
     return warehouse.read(ACCOUNTS)
 
 
-def marts_outdated_by_accounts(spark: SparkSession, path: str, period: Period = DEFAULT_QUARTER) -> DataFrame:
+def marts_outdated_by_accounts(spark: SparkSession, path: str, period: Period = SAMPLE_QUARTER) -> DataFrame:
     """Per mart and day, the stored rows that no longer hold once the account feed is merged in."""
     warehouse = trial_warehouse(spark, path)
     plans.build_daily_marts(warehouse, period, allow_empty=True)

@@ -15,12 +15,12 @@ from ledgermill.operators.skew import splittable
 from ledgermill.operators.turnover import posting_legs
 from ledgermill.operators.validation import check_unique_key
 from ledgermill.operators.versions import compact_history, version_issues, versions_on_date
-from ledgermill.periods import DEFAULT_QUARTER, Period
+from ledgermill.periods import Period
 from ledgermill.schemas import ACCOUNTS, BALANCES, CHART, CURRENCIES, DETAIL_TABLES, POSTINGS
 from ledgermill.sources.books import open_books
 
 
-def accounts_on_date(spark: SparkSession, path: str, day: date = date(2018, 2, 15)) -> DataFrame:
+def accounts_on_date(spark: SparkSession, path: str, day: date) -> DataFrame:
     """The register as it stood on ``day``, with currency letters, chapter and ledger account name."""
     books, period = open_books(spark, path), Period.day(day)
     register = versions_on_date(books.read(ACCOUNTS), ACCOUNTS, day).withColumn("on_date", date_literal(day))
@@ -29,7 +29,7 @@ def accounts_on_date(spark: SparkSession, path: str, day: date = date(2018, 2, 1
     return placed.drop("on_date", "ledger_account")
 
 
-def classify_accounts_by_month(spark: SparkSession, path: str, period: Period = DEFAULT_QUARTER) -> DataFrame:
+def classify_accounts_by_month(spark: SparkSession, path: str, period: Period) -> DataFrame:
     """Where each account stands in the chart in each month, and whether it moved since the month before."""
     books, months = open_books(spark, path), period.months()
     place = ("ledger_account", "characteristic", "is_rouble")
@@ -64,7 +64,7 @@ def compact_account_history(spark: SparkSession, path: str) -> DataFrame:
     return compact_history(open_books(spark, path).read(ACCOUNTS), ACCOUNTS)
 
 
-def account_chart_audit(spark: SparkSession, path: str, day: date = DEFAULT_QUARTER.end) -> DataFrame:
+def account_chart_audit(spark: SparkSession, path: str, day: date) -> DataFrame:
     """One row per account in force on ``day`` and fault that would distort or block Form 101."""
     books = open_books(spark, path)
     register = versions_on_date(books.read(ACCOUNTS), ACCOUNTS, day)
@@ -92,7 +92,7 @@ def account_chart_audit(spark: SparkSession, path: str, day: date = DEFAULT_QUAR
     return joined.select("account_rk", found.alias("issue"), "account_number").where(F.isnotnull("issue"))
 
 
-def dormant_accounts(spark: SparkSession, path: str, day: date = DEFAULT_QUARTER.end, idle_days: int = 30) -> DataFrame:
+def dormant_accounts(spark: SparkSession, path: str, day: date, idle_days: int = 30) -> DataFrame:
     """The accounts in force on ``day`` that are older than its last ``idle_days`` and had no posting in them."""
     books = open_books(spark, path)
     today, cutoff = date_literal(day), date_literal(day - timedelta(days=idle_days))

@@ -30,7 +30,7 @@ from ledgermill.operators.lookups import (
 from ledgermill.operators.ordering import running_sum, running_totals
 from ledgermill.operators.turnover import daily_turnover, posting_legs, turnover_mart
 from ledgermill.operators.versions import in_force_spans, span_days, versions_on_date, with_run_start
-from ledgermill.periods import DEFAULT_QUARTER, Period
+from ledgermill.periods import Period
 from ledgermill.schemas import ACCOUNTS, BALANCES, CHART, CURRENCIES, MONEY, POSTINGS, RATES
 from ledgermill.sources.books import Books, open_books
 
@@ -67,7 +67,7 @@ def convert_supplied_balances(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def reconcile_supplied_balances(spark: SparkSession, path: str, period: Period = DEFAULT_QUARTER) -> DataFrame:
+def reconcile_supplied_balances(spark: SparkSession, path: str, period: Period) -> DataFrame:
     """Each balance supplied during ``period`` beside the one rolled from postings, with a verdict."""
     books = open_books(spark, path)
     computed = _own_currency_spans(books, period, ["currency_rk"]).select(
@@ -90,7 +90,7 @@ def reconcile_supplied_balances(spark: SparkSession, path: str, period: Period =
     return compared.select("on_date", "account_rk", "supplied", "computed", "difference", status.alias("status"))
 
 
-def fx_revaluation(spark: SparkSession, path: str, period: Period = DEFAULT_QUARTER) -> DataFrame:
+def fx_revaluation(spark: SparkSession, path: str, period: Period) -> DataFrame:
     """At each month end, how far a foreign account's booked roubles are from its value at that day's rate."""
     books = open_books(spark, path)
     foreign = _rouble_spans(books, period, ["currency_rk", "currency_code"]).where(~is_rouble(F.col("currency_code")))
@@ -107,7 +107,7 @@ def fx_revaluation(spark: SparkSession, path: str, period: Period = DEFAULT_QUAR
     return valued.withColumn("difference", to_money(F.col("market_rub") - F.col("booked_rub")))
 
 
-def daily_trial_balance(spark: SparkSession, path: str, period: Period = DEFAULT_QUARTER) -> DataFrame:
+def daily_trial_balance(spark: SparkSession, path: str, period: Period) -> DataFrame:
     """Assets against liabilities and debits against credits, in roubles, for every day and chapter."""
     books = open_books(spark, path)
     spans = _rouble_spans(books, period, ["account_number"]).withColumns(
@@ -130,7 +130,7 @@ def daily_trial_balance(spark: SparkSession, path: str, period: Period = DEFAULT
     )
 
 
-def average_daily_balance(spark: SparkSession, path: str, period: Period = DEFAULT_QUARTER) -> DataFrame:
+def average_daily_balance(spark: SparkSession, path: str, period: Period) -> DataFrame:
     """Each account's average, lowest, highest and last daily balance per month, in account currency.
 
     A balance is weighted by the days for which it stood, so idle days never become rows.
@@ -151,7 +151,7 @@ def average_daily_balance(spark: SparkSession, path: str, period: Period = DEFAU
     )
 
 
-def negative_balance_spells(spark: SparkSession, path: str, period: Period = DEFAULT_QUARTER) -> DataFrame:
+def negative_balance_spells(spark: SparkSession, path: str, period: Period) -> DataFrame:
     """The unbroken runs of days on which an account's balance was below zero, with their low point."""
     negative = _own_currency_spans(open_books(spark, path), period).where(F.col("balance_out") < 0)
     low_point = F.min(F.struct("balance_out", "valid_from"))
@@ -167,7 +167,7 @@ def negative_balance_spells(spark: SparkSession, path: str, period: Period = DEF
     )
 
 
-def currency_position(spark: SparkSession, path: str, period: Period = DEFAULT_QUARTER) -> DataFrame:
+def currency_position(spark: SparkSession, path: str, period: Period) -> DataFrame:
     """The daily open position in each currency: assets less liabilities, also at the day's rate."""
     books = open_books(spark, path)
     position = (
@@ -190,7 +190,7 @@ def currency_position(spark: SparkSession, path: str, period: Period = DEFAULT_Q
     )
 
 
-def open_item_ageing(spark: SparkSession, path: str, period: Period = DEFAULT_QUARTER) -> DataFrame:
+def open_item_ageing(spark: SparkSession, path: str, period: Period) -> DataFrame:
     """What is left on each account at the end of ``period``, by age, when the oldest amounts settle first.
 
     The account's type on the last day holds for the whole period. Movements of one day are equally
@@ -234,7 +234,7 @@ def open_item_ageing(spark: SparkSession, path: str, period: Period = DEFAULT_QU
     )
 
 
-def account_statements(spark: SparkSession, path: str, period: Period = DEFAULT_QUARTER) -> DataFrame:
+def account_statements(spark: SparkSession, path: str, period: Period) -> DataFrame:
     """Every account's postings in order, each with its line number and the balance after it.
 
     A line on a day when the account is not in force, or has no valid type, moves nothing. The

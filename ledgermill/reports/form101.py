@@ -17,7 +17,7 @@ from ledgermill.operators.lookups import CHART_HIERARCHY
 from ledgermill.operators.merge import upsert_by_key
 from ledgermill.operators.turnover import add_turnovers, daily_turnover, value_turnover
 from ledgermill.operators.validation import good_rows, validate_feed
-from ledgermill.periods import DEFAULT_MONTH, DEFAULT_QUARTER, Period
+from ledgermill.periods import Period
 from ledgermill.schemas import (
     ACCOUNTS,
     BALANCE_FEED,
@@ -53,12 +53,12 @@ def _report(books: Books, periods: Sequence[Period], **sources: DataFrame) -> Da
     return f101_report(*report_marts(books, periods, **sources), books.read(ACCOUNTS), books.read(CHART), periods)
 
 
-def form_101(spark: SparkSession, path: str, period: Period = DEFAULT_MONTH) -> DataFrame:
+def form_101(spark: SparkSession, path: str, period: Period) -> DataFrame:
     """Opening balance, turnovers and closing balance by chapter, ledger account and type."""
     return _report(open_books(spark, path), [period])
 
 
-def f101_account_detail(spark: SparkSession, path: str, period: Period = DEFAULT_MONTH) -> DataFrame:
+def f101_account_detail(spark: SparkSession, path: str, period: Period) -> DataFrame:
     """The report's figures per account. ``unexplained`` is the change that its turnovers don't account for."""
     books = open_books(spark, path)
     detail = f101_accounts(*report_marts(books, [period]), books.read(ACCOUNTS), [period])
@@ -75,7 +75,7 @@ def f101_account_detail(spark: SparkSession, path: str, period: Period = DEFAULT
     )
 
 
-def f101_hierarchy_totals(spark: SparkSession, path: str, period: Period = DEFAULT_MONTH) -> DataFrame:
+def f101_hierarchy_totals(spark: SparkSession, path: str, period: Period) -> DataFrame:
     """Subtotals per characteristic at four levels: three-digit account, section, chapter and bank."""
     books = open_books(spark, path)
     rows = place_in_chart(_report(books, [period]).drop("chapter"), books.read(CHART), [period])
@@ -90,7 +90,7 @@ def f101_hierarchy_totals(spark: SparkSession, path: str, period: Period = DEFAU
     return totals.select("level", *groups[-1], "n_ledger_accounts", *_TOTALS)
 
 
-def f101_control_breaks(spark: SparkSession, path: str, period: Period = DEFAULT_QUARTER) -> DataFrame:
+def f101_control_breaks(spark: SparkSession, path: str, period: Period) -> DataFrame:
     """The failed controls of the monthly reports.
 
     ``equation``: a row's opening and turnovers must give its closing. ``continuity``: each month
@@ -121,7 +121,7 @@ def f101_control_breaks(spark: SparkSession, path: str, period: Period = DEFAULT
 
 
 def f101_restatement(
-    spark: SparkSession, path: str, period: Period = DEFAULT_MONTH, feeds: str | None = None
+    spark: SparkSession, path: str, period: Period, feeds: str | None = None
 ) -> DataFrame:
     """The figures that change once the delivered postings and balances are taken in.
 

@@ -1,8 +1,10 @@
-from datetime import datetime
+import inspect
+from datetime import date, datetime
 
 import pytest
 
-from ledgermill.cli import main
+from ledgermill import Period
+from ledgermill.cli import REPORTS, main
 from ledgermill.schemas import POSTING_FEED, POSTINGS, TURNOVER_MART
 from tests import small_bank
 from tests.helpers import rows_of, write_files, write_table
@@ -52,3 +54,9 @@ def test_only_init_creates_a_warehouse(spark, tmp_path):
     with pytest.raises(SystemExit, match="no warehouse at"):
         main(["marts", str(tmp_path / "mistyped"), "2018-01"])
     assert not (tmp_path / "mistyped").exists()
+
+
+def test_no_report_assumes_a_period_or_a_day():
+    for name, report in REPORTS.items():
+        defaults = [parameter.default for parameter in inspect.signature(report).parameters.values()]
+        assert not any(isinstance(default, (Period, date)) for default in defaults), name

@@ -8,7 +8,8 @@ import pytest
 from ledgermill import Period
 from ledgermill.learning.anomalies import score_postings, score_unusual_postings
 from ledgermill.learning.behaviour import SEGMENT_FEATURES, predict_account_type, segment_accounts
-from ledgermill.learning.volume import Rhythm, forecast_posting_volume
+from ledgermill.learning.volume import Rhythm
+from ledgermill.queries.sample_reports import forecast_posting_volume
 from ledgermill.schemas import ACCOUNTS, POSTINGS, RATES
 from tests import odd_books
 from tests.helpers import frame, jan, rows_of, write_extract

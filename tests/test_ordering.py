@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ledgermill.operators import skew
 from ledgermill.operators.ordering import running_count, running_max, running_sum, running_totals
 from ledgermill.operators.skew import hot_groups
-from ledgermill.reports import balances, balances_sql, postings, postings_sql
+from ledgermill.queries import sample_reports
+from ledgermill.reports import balances_sql, postings, postings_sql
 from tests.compare import assert_matches_sql
 from tests.helpers import frame, jan, rows_of
 
@@ -66,7 +67,7 @@ def test_an_order_without_an_integer_is_refused(spark, rows):
 @pytest.mark.parametrize(
     "query, statement",
     [
-        (balances.account_statements, balances_sql.ACCOUNT_STATEMENTS),
+        (sample_reports.account_statements, balances_sql.ACCOUNT_STATEMENTS),
         (postings.duplicate_postings, postings_sql.DUPLICATE_POSTINGS),
         (postings.match_reversals, postings_sql.REVERSAL_PAIRS),
     ],

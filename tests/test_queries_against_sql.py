@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ledgermill.queries import steps, steps_sql, trial_runs, trial_runs_sql
+from ledgermill.queries import sample_reports, steps, steps_sql, trial_runs, trial_runs_sql
 from ledgermill.reports import (
     accounts,
     accounts_sql,
@@ -11,7 +11,6 @@ from ledgermill.reports import (
     balances_sql,
     feeds,
     feeds_sql,
-    form101,
     form101_sql,
     postings,
     postings_sql,
@@ -23,29 +22,12 @@ from ledgermill.reports import (
 from tests.compare import assert_matches_sql
 
 STATEMENTS = {
-    accounts.account_chart_audit: accounts_sql.ACCOUNT_CHART_ISSUES,
-    accounts.accounts_on_date: accounts_sql.ACCOUNTS_ON_DATE,
-    accounts.classify_accounts_by_month: accounts_sql.ACCOUNT_CLASSES_BY_MONTH,
     accounts.compact_account_history: accounts_sql.COMPACT_ACCOUNT_HISTORY,
-    accounts.dormant_accounts: accounts_sql.DORMANT_ACCOUNTS,
     accounts.orphan_facts: accounts_sql.ORPHAN_FACTS,
     accounts.version_gaps_overlaps: accounts_sql.VERSION_GAPS_OVERLAPS,
-    balances.account_statements: balances_sql.ACCOUNT_STATEMENTS,
-    balances.average_daily_balance: balances_sql.AVERAGE_DAILY_BALANCE,
     balances.convert_supplied_balances: balances_sql.SUPPLIED_BALANCES_IN_ROUBLES,
-    balances.currency_position: balances_sql.CURRENCY_POSITION,
-    balances.daily_trial_balance: balances_sql.DAILY_TRIAL_BALANCE,
-    balances.fx_revaluation: balances_sql.FX_REVALUATION,
-    balances.negative_balance_spells: balances_sql.NEGATIVE_BALANCE_SPELLS,
-    balances.open_item_ageing: balances_sql.OPEN_ITEM_AGEING,
-    balances.reconcile_supplied_balances: balances_sql.BALANCE_RECONCILIATION,
     feeds.duplicate_balance_keys: feeds_sql.DUPLICATE_BALANCE_KEYS,
     feeds.validate_account_feed: feeds_sql.ACCOUNT_FEED_FAULTS,
-    form101.f101_account_detail: form101_sql.F101_ACCOUNT_DETAIL,
-    form101.f101_control_breaks: form101_sql.F101_CONTROL_BREAKS,
-    form101.f101_hierarchy_totals: form101_sql.F101_HIERARCHY_TOTALS,
-    form101.f101_restatement: form101_sql.F101_RESTATEMENT,
-    form101.form_101: form101_sql.FORM_101,
     postings.backdated_postings: postings_sql.BACKDATED_POSTINGS,
     postings.correspondence_matrix: postings_sql.CORRESPONDENCE_MATRIX,
     postings.duplicate_postings: postings_sql.DUPLICATE_POSTINGS,
@@ -54,6 +36,23 @@ STATEMENTS = {
     postings.posting_legs_enriched: postings_sql.ENRICHED_POSTING_LEGS,
     postings.unbalanced_postings: postings_sql.UNBALANCED_POSTINGS,
     runs.etl_run_summary: runs_sql.RUN_SUMMARY,
+    sample_reports.account_chart_audit: accounts_sql.ACCOUNT_CHART_ISSUES,
+    sample_reports.account_statements: balances_sql.ACCOUNT_STATEMENTS,
+    sample_reports.accounts_on_date: accounts_sql.ACCOUNTS_ON_DATE,
+    sample_reports.average_daily_balance: balances_sql.AVERAGE_DAILY_BALANCE,
+    sample_reports.classify_accounts_by_month: accounts_sql.ACCOUNT_CLASSES_BY_MONTH,
+    sample_reports.currency_position: balances_sql.CURRENCY_POSITION,
+    sample_reports.daily_trial_balance: balances_sql.DAILY_TRIAL_BALANCE,
+    sample_reports.dormant_accounts: accounts_sql.DORMANT_ACCOUNTS,
+    sample_reports.f101_account_detail: form101_sql.F101_ACCOUNT_DETAIL,
+    sample_reports.f101_control_breaks: form101_sql.F101_CONTROL_BREAKS,
+    sample_reports.f101_hierarchy_totals: form101_sql.F101_HIERARCHY_TOTALS,
+    sample_reports.f101_restatement: form101_sql.F101_RESTATEMENT,
+    sample_reports.form_101: form101_sql.FORM_101,
+    sample_reports.fx_revaluation: balances_sql.FX_REVALUATION,
+    sample_reports.negative_balance_spells: balances_sql.NEGATIVE_BALANCE_SPELLS,
+    sample_reports.open_item_ageing: balances_sql.OPEN_ITEM_AGEING,
+    sample_reports.reconcile_supplied_balances: balances_sql.BALANCE_RECONCILIATION,
     steps.account_calendar: steps_sql.ACCOUNT_CALENDAR,
     steps.account_currency_kinds: steps_sql.ACCOUNT_CURRENCY_KINDS,
     steps.account_ledger_numbers: steps_sql.ACCOUNT_LEDGER_NUMBERS,
@@ -108,7 +107,7 @@ STATEMENTS = {
     turnover.top_accounts_by_turnover: turnover_sql.TOP_ACCOUNTS_BY_TURNOVER,
     turnover.turnover_spikes: turnover_sql.TURNOVER_SPIKES,
 }
-REPORTS = [query for query in STATEMENTS if query.__module__.startswith("ledgermill.reports")]
+REPORTS = [query for query in STATEMENTS if "reports" in query.__module__]
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgermill import Period, plans
 from ledgermill.operators.lookups import join_account_version
-from ledgermill.queries import steps
-from ledgermill.reports import form101, postings, turnover
+from ledgermill.queries import sample_reports, steps
+from ledgermill.reports import postings, turnover
 from ledgermill.schemas import ACCOUNTS, POSTINGS
 from ledgermill.sources.books import Extract
 from ledgermill.sources.csv_files import CsvFolder
@@ -38,7 +38,7 @@ def test_reports_need_no_broadcast_no_python_and_no_single_task(spark, untidy_bo
 
 def test_the_report_reads_only_its_month_and_sums_postings_before_shuffling_them(spark, sample_books):
     with settings(spark, NOTHING_IS_SMALL):
-        report = form101.form_101(spark, sample_books)
+        report = sample_reports.form_101(spark, sample_books)
         report.collect()
         plan = plan_of(report).split("== Initial Plan ==")[0]
     (scan,) = [line for line in plan.splitlines() if "ft_posting_f" in line]
