@@ -73,9 +73,15 @@ def changed_rows(
     return merged.select(*spec.columns, action.alias("action"), STORED, *aggregates).drop("remains")
 
 
-def with_kept_rows(changed: DataFrame, target: DataFrame, spec: TableSpec) -> DataFrame:
-    """The whole table: :func:`changed_rows`, and the other rows of ``target`` with the action ``kept``."""
-    kept = target.join(changed, list(spec.key), "left_anti").withColumn("action", F.lit(KEPT))
+def with_kept_rows(
+    changed: DataFrame, target: DataFrame, spec: TableSpec, batch: DataFrame | None = None
+) -> DataFrame:
+    """The whole table: :func:`changed_rows`, and the other rows of ``target`` with the action ``kept``.
+
+    If ``changed`` is not stored, pass the ``batch`` that it comes from, so that it is computed only once.
+    """
+    keys = changed if batch is None else batch.select(*spec.key).distinct()
+    kept = target.join(keys, list(spec.key), "left_anti").withColumn("action", F.lit(KEPT))
     return changed.drop(STORED).unionByName(kept.select(*spec.columns, "action"), allowMissingColumns=True)
 
 
@@ -84,7 +90,7 @@ def upsert_by_key(target: DataFrame, batch: DataFrame, spec: TableSpec, order: s
 
     The target meets only the batch's keys, so it is not shuffled while those can be broadcast.
     """
-    return with_kept_rows(changed_rows(target, batch, spec, order), target, spec)
+    return with_kept_rows(changed_rows(target, batch, spec, order), target, spec, batch)
 
 
 def assign_ids(batch: DataFrame, order: Sequence[str], last_id: int, id_column: str = "id") -> DataFrame:
