@@ -82,8 +82,8 @@ def typed_balance_feed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def missing_account_values(spark: SparkSession, path: str) -> DataFrame:
-    """The account feed in the types of the account table, with null or empty required values flagged."""
-    typed = conform_to_schema(_delivered(spark, path, ACCOUNT_FEED), ACCOUNTS)
+    """The account feed in the types and widths of the account table, with null or empty required values flagged."""
+    typed = check_text_length(conform_to_schema(_delivered(spark, path, ACCOUNT_FEED), ACCOUNTS), ACCOUNTS)
     return check_not_null(typed, ACCOUNTS).select("seq", *ACCOUNTS.columns, *map(fault_column, ACCOUNTS.columns))
 
 
