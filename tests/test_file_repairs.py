@@ -38,8 +38,8 @@ def test_a_withdrawal_restores_what_was_overwritten_and_keeps_what_came_later(sp
     for _ in range(2):
         plans.back_out_delivery(bank, "mon")
     load()
-    untouched = small_bank.TABLES[BALANCES][2:]
-    assert rows_of(bank.read(BALANCES)) == [(jan(0), 1, 34, 111.0), (jan(0), 2, 36, 9.0), *untouched]
+    came_later = [(jan(0), 1, 34, 111.0), (jan(0), 2, 36, 9.0), (jan(0), 3, 35, 333.0)]
+    assert rows_of(bank.read(BALANCES)) == [*came_later, *small_bank.TABLES[BALANCES][3:]]
     assert rows_of(bank.read(POSTINGS)) == [*small_bank.TABLES[POSTINGS], later_posting]
     assert rows_of(bank.read(QUARANTINE), "source", "position") == [("month/ft_balance_f.csv", 4)]
     assert "of=ft_posting_f removed=1 restored=1" in logged(bank)
