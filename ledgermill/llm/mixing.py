@@ -51,12 +51,13 @@ class Mix:
         """The planned ``documents``, each once for every epoch that takes at least half of it.
 
         Only the last document of a source can be taken in part. Rows that are equal in id, source
-        and text stand in for each other.
+        and text stand in for each other. The texts are shuffled once, after each task has merged such rows.
         """
         key, repeats = unused_name(documents, "identity"), unused_name(documents, "repeats")
         epochs = self.schedule.groupBy("row_no", "epoch", "identity", "size").agg(F.sum("n_words").alias("taken"))
-        counts = epochs.where(2 * F.col("taken") >= F.col("size")).groupBy("identity").count().toDF(key, repeats)
-        chosen = documents.withColumn(key, _identity()).dropDuplicates([key]).join(counts, key)
+        taken = epochs.where(2 * F.col("taken") >= F.col("size"))
+        counts = taken.groupBy(_as_key(F.col("identity"))).count().toDF(key, repeats)
+        chosen = documents.withColumn(key, _as_key(_identity())).dropDuplicates([key]).join(counts, key)
         return chosen.withColumn(repeats, F.explode(F.sequence(F.lit(1), repeats))).drop(key, repeats)
 
 
@@ -164,5 +165,10 @@ def _identity() -> Column:
     return F.struct("doc_id", F.xxhash64(F.isnull("source"), "source", "text").alias("content"))
 
 
+def _as_key(identity: Column) -> Column:
+    """An identity as one value. A join on it reuses the partitions of a grouping, which one on a struct does not."""
+    return F.concat_ws(":", identity["doc_id"], identity["content"])
+
+
 def _div(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))

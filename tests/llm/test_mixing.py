@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgermill.llm.mixing import mix_sources, repeating_weights
+from ledgermill.sources.scratch import materialize
+from tests.helpers import settings
 from tests.llm.texts import ODD_ROWS, blank_words, counted, frame, prose, with_clashing_columns
 
 SCHEMA = "doc_id long, text string, source string"
@@ -86,6 +88,18 @@ def test_whole_documents_repeat_as_often_as_they_are_taken(documents, mix):
     assert counted(mixed, "doc_id") == expected
 
 
+def test_whole_documents_shuffle_their_texts_once(documents, mix):
+    def shuffled_columns(node):
+        children = (node.children().apply(n) for n in range(node.children().size()))
+        below = [columns for child in children for columns in shuffled_columns(child)]
+        return [node.schema().simpleString(), *below] if node.nodeName() == "Exchange" else below
+
+    stored = materialize(documents.selectExpr("doc_id", "source", "text", "binary(text) AS payload"), "documents")
+    with settings(documents.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = mix.whole_documents(stored)._jdf.queryExecution().executedPlan().initialPlan()
+    assert sum("binary" in columns for columns in shuffled_columns(plan)) == 1
+
+
 def test_named_weights_and_a_budget_beyond_the_caps(documents):
     weight = F.when(F.col("source") == "tiny", 5).when(F.col("source") == "web", -1)
     taken = mix_sources(documents, weight, total_words=10**9, max_epochs=2).usage().where("taken > 0")
