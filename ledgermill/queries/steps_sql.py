@@ -55,9 +55,15 @@ TYPED_BALANCE_FEED = statement(
     + " FROM typed",
 )
 
+# A text that is too long is flagged and shown whole.
+_ACCOUNT_VALUES = ", ".join(
+    f"if({name}_fault = 'too_long', {name}_raw, {name}) AS {name}" if name in _WIDTHS else name
+    for name in ACCOUNTS.columns
+)
+
 MISSING_ACCOUNT_VALUES = statement(
     feed_rows(ACCOUNT_FEED),
-    f"""SELECT seq, {", ".join(ACCOUNTS.columns)}, {", ".join(f"{name}_fault" for name in ACCOUNTS.columns)}
+    f"""SELECT seq, {_ACCOUNT_VALUES}, {", ".join(f"{name}_fault" for name in ACCOUNTS.columns)}
     FROM checked_account_feed JOIN (SELECT seq FROM account_feed) USING (seq)""",
 )
 

@@ -115,7 +115,9 @@ def test_on_odd_rows(spark, untidy_books, query):
     assert_matches_sql(query(spark, untidy_books), STATEMENTS[query], untidy_books)
 
 
-@pytest.mark.parametrize("query", [*REPORTS, trial_runs.export_f101_csv], ids=lambda query: query.__name__)
+@pytest.mark.parametrize(
+    "query", [*REPORTS, steps.missing_account_values, trial_runs.export_f101_csv], ids=lambda query: query.__name__
+)
 def test_on_sample_books(spark, sample_books, query):
     assert assert_matches_sql(query(spark, sample_books), STATEMENTS[query], sample_books) > 0
 
