@@ -5,20 +5,26 @@ lowest-ranked node that reaches it and the lowest-ranked one that it reaches. No
 are equal are exactly that node's component. The nodes of any other component agree in both labels,
 so edges between differently labelled nodes are dropped, and what is left is searched again under a
 new ranking.
+
+Busy nodes rank lowest. The busiest is nearly always in its graph's largest component and few steps
+from the rest of it, so that component is settled by the first search. See Slota, Rajamanickam and
+Madduri, "BFS and coloring-based parallel algorithms for strongly connected components" (2014).
 """
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.operators.skew import splittable
+from ledgermill.operators.skew import broadcast_if_few, splittable
 from ledgermill.sources.scratch import materialize, materialize_and_count, materialize_and_measure
 
 # Trimming goes on while a step leaves less than this share of the edges.
-_WORTH_TRIMMING = 0.8
+_WORTH_TRIMMING = 0.5
+# A rank has a node's class of busyness above these bits, and a number of its own in them.
+_NUMBER_BITS = 56
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -29,56 +35,76 @@ def strong_components(edges: DataFrame) -> DataFrame:
     links = edges.where(F.col("src") != F.col("dst")).select("graph", "src", "dst").distinct()
     (links, n_links), members = materialize_and_count(links, "circle-edges"), []
     while n_links or not members:
-        core = _trim(links, n_links)
-        labels = _label(core, seed=len(members))
-        members.append(labels.where("upstream = downstream"))
-        undecided = labels.where("upstream != downstream")
-        inside = core.join(undecided.withColumnRenamed("node", "src"), ["graph", "src"]).join(
-            undecided.withColumnRenamed("node", "dst"), ["graph", "upstream", "downstream", "dst"], "left_semi"
+        nodes, core = _ranked(_trim(links, n_links), seed=len(members))
+        labels = materialize(_labels(core).join(nodes, "rank"), "circle-labels")
+        members.append(labels.where("upstream = downstream").withColumn("search", F.lit(len(members))))
+        undecided = labels.where("upstream != downstream").select("rank", "upstream", "downstream")
+        inside = core.join(undecided.withColumnRenamed("rank", "src_rank"), "src_rank").join(
+            undecided.withColumnRenamed("rank", "dst_rank"), ["dst_rank", "upstream", "downstream"], "left_semi"
         )
         links, n_links = materialize_and_count(inside.select("graph", "src", "dst"), "circle-edges")
 
-    nodes = reduce(DataFrame.unionByName, members)
-    circles = nodes.groupBy("graph", "upstream").agg(F.min("node").alias("component"), F.count(F.lit(1)).alias("size"))
-    on_circle = nodes.join(splittable(circles.where(F.col("size") > 1), "upstream"), ["graph", "upstream"])
+    found, circle = reduce(DataFrame.unionByName, members), ["search", "upstream"]
+    circles = found.groupBy(*circle).agg(F.min("node").alias("component"), F.count(F.lit(1)).alias("size"))
+    on_circle = found.join(splittable(circles.where(F.col("size") > 1), "upstream"), circle)
     return on_circle.select("graph", "node", "component", "size")
 
 
+def _passable(edges: DataFrame) -> DataFrame:
+    """The nodes with a way in and a way out, and their ``busyness``: the binary logarithm of the ways through."""
+    ends = edges.select("graph", F.posexplode(F.array("src", "dst")).alias("side", "node"))
+    degrees = ends.groupBy("graph", "node").agg(*map(F.expr, ("sum(side) AS n_in", "sum(1 - side) AS n_out")))
+    busyness = F.floor(F.log2("n_in") + F.log2("n_out")).alias("busyness")
+    return degrees.where("n_in > 0 AND n_out > 0").select("graph", "node", busyness)
+
+
 def _trim(edges: DataFrame, n_edges: int) -> DataFrame:
     """Drop edges at nodes that lack a way in or a way out, for as long as that shrinks the graph fast."""
     while True:
-        ends = edges.select("graph", F.posexplode(F.array("src", "dst")).alias("end", "node"))
-        passable = ends.groupBy("graph", "node").agg((F.min("end") != F.max("end")).alias("both")).where("both")
+        passable = splittable(_passable(edges), "node")
         for end in ("src", "dst"):
             edges = edges.join(passable.withColumnRenamed("node", end), ["graph", end], "left_semi")
         n_before, (edges, n_edges) = n_edges, materialize_and_count(edges, "circle-trim")
-        if n_edges >= _WORTH_TRIMMING * n_before:
+        if not 0 < n_edges < _WORTH_TRIMMING * n_before:
             return edges
 
 
-def _label(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node with the lowest rank ``upstream`` and ``downstream`` of it, its own included.
+def _ranked(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The passable nodes with their ``rank``, and the edges between them with ``src_rank`` and ``dst_rank``.
+
+    No two nodes have the same rank, even in different graphs. Those of equal busyness are in random order.
+    """
+    shuffled = _passable(edges).sortWithinPartitions(F.xxhash64(F.lit(seed), "graph", "node"))
+    rank = F.monotonically_increasing_id() - F.shiftleft("busyness", _NUMBER_BITS)
+    nodes = materialize(shuffled.select("graph", "node", rank.alias("rank")), "circle-nodes")
+    for end in ("src", "dst"):
+        edges = edges.join(nodes.toDF("graph", end, f"{end}_rank"), ["graph", end])
+    return nodes, materialize(edges, "circle-core")
+
 
-    Both directions travel in one table, so an iteration is one join and one aggregate. Besides its
-    neighbour's label, a node takes the label of its own label. This shortcut carries labels along a
-    long path in logarithmically many iterations. No two nodes have the same rank.
+def _labels(edges: DataFrame) -> DataFrame:
+    """Each ``rank`` with the lowest one ``upstream`` and ``downstream`` of it, itself included.
+
+    Both directions travel in one table. Only labels that have just moved are passed along the edges,
+    and once those are few the edges are not shuffled any more. Each node also takes the label of its
+    own label, moved or not. This shortcut crosses a long path in logarithmically many iterations.
     """
-    rank, forward, place = partial(F.xxhash64, F.lit(seed)), F.col("forward"), ["graph", "forward"]
-    both_ways = edges.withColumn("forward", F.explode(F.lit([True, False])))
-    giver, taker = (F.when(forward, rank(a)).otherwise(rank(b)) for a, b in (("src", "dst"), ("dst", "src")))
-    routes = both_ways.select(*place, giver.alias("giver"), taker.alias("rank"))
-    nodes = both_ways.select(*place, F.explode(F.array("src", "dst")).alias("node"), giver.alias("giver"))
-    first = nodes.groupBy(*place, "node").agg(F.least(F.min("giver"), rank("node")).alias("label"))
-
-    labels, n_moved = materialize_and_count(first.withColumn("rank", rank("node")), "circle-labels")
-    while n_moved:
-        shortcuts = labels.where("label != rank").select(*place, "label", "rank")
-        offers = routes.union(shortcuts).join(labels.selectExpr(*place, "rank AS giver", "label"), [*place, "giver"])
-        held = labels.selectExpr(*place, "rank", "label", "node", "label AS old_label")
-        best = held.unionByName(offers.drop("giver"), allowMissingColumns=True).groupBy(*place, "rank")
-        best = best.agg(*(F.min(name).alias(name) for name in ("label", "node", "old_label")))
-        labels, n_moved = materialize_and_measure(best, "circle-labels", F.expr("count_if(label < old_label)"))
-
-    upstream, downstream = (F.min(F.when(forward == way, F.col("label"))) for way in (True, False))
-    by_node = labels.groupBy("graph", "node").agg(upstream.alias("upstream"), downstream.alias("downstream"))
-    return materialize(by_node, "circle-labels")
+    routes = edges.selectExpr("stack(2, true, src_rank, dst_rank, false, dst_rank, src_rank) AS (forward, giver, rank)")
+    ends = routes.selectExpr("forward", "explode(array(giver, rank)) AS rank", "giver")
+    first = ends.groupBy("forward", "rank").agg(F.expr("least(min(giver), rank) AS label"))
+    labels, moves = first.withColumn("moved", F.expr("label < rank")), F.count_if("moved")
+    lowest = [F.expr("min(label) AS label"), F.expr("min(label) < min(old_label) AS moved")]
+    while True:
+        labels, n_moved = materialize_and_measure(labels, "circle-labels", moves)
+        if not n_moved:
+            break
+        followers = labels.where("label < rank")
+        givers = followers.withColumnRenamed("rank", "giver")
+        passed_on = routes.join(broadcast_if_few(givers.where("moved"), n_moved), ["forward", "giver"])
+        shortcuts = followers.selectExpr("forward", "label AS giver", "rank").join(givers, ["forward", "giver"])
+        offers = passed_on.union(shortcuts).drop("giver", "moved")
+        held = labels.selectExpr("forward", "rank", "label", "label AS old_label")
+        labels = held.unionByName(offers, allowMissingColumns=True).groupBy("forward", "rank").agg(*lowest)
+
+    upstream, downstream = (F.min(F.when(F.col("forward") == way, F.col("label"))) for way in (True, False))
+    return labels.groupBy("rank").agg(upstream.alias("upstream"), downstream.alias("downstream"))

@@ -11,6 +11,23 @@ from ledgermill.sources.scratch import materialize_and_count
 
 HOT_GROUP_ROWS = 250_000
 _SAMPLED_ROWS_PER_HOT_GROUP = 100
+# So many rows of a few numbers or dates take about 20 MB.
+BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Narrow ``rows`` that have been counted, marked for broadcast if they are few. Otherwise a join shuffles them."""
+    return F.broadcast(rows) if n_rows <= BROADCAST_ROWS else rows
+
+
+def keys_to_match(rows: DataFrame, key: Sequence[str], n_rows: int | None = None) -> DataFrame:
+    """The keys of ``rows`` for a semi or anti join.
+
+    Repeats are merged, lest a busy key fill one task. That shuffle is saved if ``n_rows`` says that all of
+    the rows together would not.
+    """
+    keys = rows.select(*key)
+    return keys if n_rows is not None and n_rows <= HOT_GROUP_ROWS else keys.distinct()
 
 
 def splittable(lookup: DataFrame, key: str) -> DataFrame:

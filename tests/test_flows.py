@@ -6,10 +6,10 @@ from unittest.mock import Mock
 
 import pytest
 
-from ledgermill.operators import circles, graph, reach
+from ledgermill.operators import circles, graph, reach, skew
 from ledgermill.reports import flows
 from ledgermill.schemas import ACCOUNTS, POSTINGS
-from tests.helpers import jan, rows_of, write_extract
+from tests.helpers import frame, jan, rows_of, settings, write_extract
 
 # Account -1 only ever receives.
 UNREGISTERED = {-1, 0, 1, 100}
@@ -69,6 +69,27 @@ def test_circles(spark, books, payments):
     assert rows_of(flows.circular_flows(spark, books)) == sorted(expected)
 
 
+@pytest.mark.parametrize("broadcast_rows", [skew.BROADCAST_ROWS, 0])
+def test_circles_that_different_searches_find_stay_apart(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+    # Each hub pays its spokes and is paid by them. It also pays the next hub, which it thereby hides for one search.
+    stars = {100: range(100, 109), 200: range(200, 204), 300: range(300, 302)}
+    spokes = [(1, *link) for hub, star in stars.items() for node in star for link in ((hub, node), (node, hub))]
+    edges = frame(spark, "graph int, src long, dst long", [*spokes, (1, 100, 200), (1, 200, 300)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = rows_of(circles.strong_components(edges))
+    assert found == [(1, node, hub, len(star)) for hub, star in stars.items() for node in star]
+
+
+def test_the_circle_of_a_busy_account_is_settled_by_the_first_search(spark):
+    star = [link for spoke in range(1, 6) for link in ((0, spoke), (spoke, 0))]
+    tails = [(node, node + 1) for node in (*range(-50, 0), *range(5, 55))]
+    edges = frame(spark, "graph int, src long, dst long", [(day, *link) for day in range(20) for link in star + tails])
+    nodes, core = circles._ranked(edges, seed=0)
+    settled = nodes.join(circles._labels(core).where("upstream = downstream"), "rank")
+    assert rows_of(settled, "graph", "node") == [(day, node) for day in range(20) for node in range(6)]
+
+
 def test_a_long_circle_takes_far_fewer_iterations_than_it_has_accounts(spark, tmp_path, monkeypatch):
     iterate = Mock(wraps=circles.materialize_and_measure)
     monkeypatch.setattr(circles, "materialize_and_measure", iterate)
