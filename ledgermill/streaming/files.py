@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgermill.plans.csv_load import QUARANTINE_ROWS, load_csv_folder
 from ledgermill.schemas import DETAIL_TABLES, TableSpec
 from ledgermill.sources.csv_files import file_name_glob, table_of
-from ledgermill.sources.filesystem import Folder
+from ledgermill.sources.filesystem import Folder, ListedFile
 from ledgermill.sources.warehouse import Change, Warehouse
 from ledgermill.streaming.runner import start_stream
 
@@ -18,25 +19,41 @@ _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, conte
 
 
 def stream_csv_folder(
-    warehouse: Warehouse, folder: str, tables: Sequence[TableSpec] = DETAIL_TABLES, every: str | None = None
+    warehouse: Warehouse,
+    folder: str,
+    tables: Sequence[TableSpec] = DETAIL_TABLES,
+    every: str | None = None,
+    memory: timedelta = timedelta(days=30),
 ) -> StreamingQuery:
     """Load the files of ``tables`` as they arrive, whole, in ``folder``. Bad rows go to the quarantine.
 
     The stream only notices that files have come. Each batch then runs the batch loader on the folder,
     which opens just the new and changed files, and publishes their rows together with their record.
-    Spark doesn't watch subfolders whose names start with ``_`` or a dot. Their files are loaded with
-    the next batch, or when the stream is started.
+
+    Spark keeps only the names of files whose time stamps lie within ``memory`` of the newest. An older
+    file starts no batch, and neither does one in a subfolder whose name starts with ``_`` or a dot.
+    Such files are loaded all the same: with the next batch, or when the stream is started.
     """
     spark = warehouse.spark
-    # Without the age option, a file whose time stamp is a week behind the newest would start no batch.
-    options = {"recursiveFileLookup": True, "pathGlobFilter": file_name_glob(tables), "maxFileAge": "36500d"}
+    max_age = f"{memory // timedelta(milliseconds=1)}ms"
+    options = {"recursiveFileLookup": True, "pathGlobFilter": file_name_glob(tables), "maxFileAge": max_age}
     listing = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA).options(**options).load(folder)
 
     def load(*_: object) -> list[Change]:
         load_csv_folder(warehouse, folder, tables, on_error=QUARANTINE_ROWS, warn_of_others=False)
         return []
 
-    if any(table_of(file, tables) and re.search("(^|/)[_.]", file.file_path) for file in Folder(spark, folder).files()):
+    if _some_go_unnoticed((file for file in Folder(spark, folder).files() if table_of(file, tables)), memory):
         load()
     name = "-".join(["csv_folder", *(spec.name for spec in tables)])
     return start_stream(warehouse, name, listing.select("path"), load, every)
+
+
+def _some_go_unnoticed(files: Iterable[ListedFile], memory: timedelta) -> bool:
+    """Whether Spark may overlook one of ``files``: for its name, its age, or because it has no bytes."""
+    oldest = newest = datetime.now(timezone.utc)
+    for file in files:
+        oldest, newest = min(oldest, file.modified_at), max(newest, file.modified_at)
+        if newest - oldest >= memory or not file.n_bytes or re.search("(^|/)[_.]", file.file_path):
+            return True
+    return False

@@ -1,5 +1,6 @@
 """Most batches here arrive after a restart. The rows are made up, and some are corrupted on purpose."""
 
+import os
 import re
 from datetime import datetime, timedelta
 
@@ -208,3 +209,13 @@ def test_a_watched_file_is_applied_once_even_if_its_batch_is_replayed(warehouse,
     streaming.stream_csv_folder(warehouse, folder, [POSTINGS]).awaitTermination()
     assert warehouse.read(POSTINGS).count() == 2
     assert "step=loaded file=2/FT_POSTING_F.csv" in logged(warehouse)
+
+
+def test_a_watched_file_is_loaded_however_old_its_time_stamp_is(warehouse, tmp_path):
+    content = "OPER_DATE;CREDIT_ACCOUNT_RK;DEBET_ACCOUNT_RK\n01.01.2018;1;2"
+    folder = write_files(tmp_path / "in", {"new/ft_posting_f.csv": content})
+    streaming.stream_csv_folder(warehouse, folder, [POSTINGS]).awaitTermination()
+    write_files(tmp_path / "in", {"archived/ft_posting_f.csv": content})
+    os.utime(tmp_path / "in/archived/ft_posting_f.csv", (NOON.timestamp(), NOON.timestamp()))
+    streaming.stream_csv_folder(warehouse, folder, [POSTINGS]).awaitTermination()
+    assert warehouse.read(POSTINGS).count() == 2
