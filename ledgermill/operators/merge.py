@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.operators.ordering import running_count, running_totals
+from ledgermill.operators.skew import keys_to_match
 from ledgermill.operators.validation import OMITTED
 from ledgermill.schemas import TableSpec
 
@@ -28,7 +29,12 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 
 
 def changed_rows(
-    target: DataFrame, batch: DataFrame, spec: TableSpec, order: str = "seq", **aggregates: Column
+    target: DataFrame,
+    batch: DataFrame,
+    spec: TableSpec,
+    order: str = "seq",
+    n_rows: int | None = None,
+    **aggregates: Column,
 ) -> DataFrame:
     """For each key of ``batch``, its row after the batch's rows were applied to ``target`` one by one in ``order``.
 
@@ -38,10 +44,12 @@ def changed_rows(
     the key's row in ``target``. Only rows of ``target`` that match are grouped with the batch.
 
     ``aggregates`` over a key's batch rows are added too. If one named ``remains`` is false, the key is deleted.
+    ``n_rows``, a bound on the batch's rows if one is known, only helps to choose the plan.
     """
     key = list(spec.key)
     others = (name for name in target.columns if name not in key)
-    matched = target.join(batch.select(*key).distinct(), key, "left_semi").select(*key, F.struct(*others).alias(STORED))
+    matched = target.join(keys_to_match(batch, key, n_rows), key, "left_semi")
+    matched = matched.select(*key, F.struct(*others).alias(STORED))
 
     values, last_values = {}, []
     for field in spec.value_fields:
@@ -80,7 +88,7 @@ def with_kept_rows(
 
     If ``changed`` is not stored, pass the ``batch`` that it comes from, so that it is computed only once.
     """
-    keys = changed if batch is None else batch.select(*spec.key).distinct()
+    keys = changed if batch is None else keys_to_match(batch, spec.key)
     kept = target.join(keys, list(spec.key), "left_anti").withColumn("action", F.lit(KEPT))
     return changed.drop(STORED).unionByName(kept.select(*spec.columns, "action"), allowMissingColumns=True)
 

@@ -15,7 +15,7 @@ from ledgermill.functions import sum_money, to_money
 from ledgermill.operators.merge import DELETED, INSERTED, UNCHANGED, UPDATED
 from ledgermill.operators.validation import bad_rows, good_rows
 from ledgermill.plans.file_history import files_in_effect, files_on_record, free_id_offset, stage_replay
-from ledgermill.plans.writes import side_by_side, stage_delete
+from ledgermill.plans.writes import batch_extent, side_by_side, stage_delete
 from ledgermill.schemas import DELIVERED_ROWS, DETAIL_TABLES, LOADED_FILES, POSTINGS, QUARANTINE, TableSpec
 from ledgermill.sources.csv_files import BAD_HEADER, UTF8, CsvFolder, has_column, header_checks, routed, table_of
 from ledgermill.sources.etl_log import ERROR, INFO, WARNING, RunLog
@@ -181,8 +181,8 @@ class _Step:
     def _stage_keyed_rows(
         self, checked: _CheckedFiles, in_effect: DataFrame | None, applied: DataFrame
     ) -> list[Change]:
-        rows = checked.accepted().where(F.isnotnull(checked.spec.key[0]))
-        return list(stage_replay(self.warehouse, checked.spec, self.log.run_id, rows, in_effect, applied))
+        rows, extent = checked.accepted().where(F.isnotnull(checked.spec.key[0])), checked.rows.metrics["extent"]
+        return list(stage_replay(self.warehouse, checked.spec, self.log.run_id, rows, in_effect, applied, extent))
 
     def _stage_appended_rows(self, checked: _CheckedFiles) -> list[Change]:
         serial = checked.spec.serial
@@ -206,7 +206,7 @@ class _Step:
     def _stage_record(self, outcomes: DataFrame) -> Change:
         facts = {"run_id": self.log.run_id, "folder_no": self.folder_no, "source": self.source, "withdrawn": False}
         record = outcomes.withColumns({name: F.lit(value) for name, value in facts.items()})
-        return self.warehouse.stage(LOADED_FILES, record)
+        return self.warehouse.stage(LOADED_FILES, record, rebalance=False)
 
     def _finish(self, record: Change, changes: list[Change]) -> None:
         self.warehouse.publish(record, *changes, marks={_FOLDERS: self.folders})
@@ -237,6 +237,7 @@ class _CheckedFiles:
             flawed=F.collect_set(F.when(F.isnotnull("reason"), F.col("source"))),
             highest_id=F.max(spec.serial or F.lit(0)),
             n_lines=F.max("seq"),
+            extent=batch_extent(spec),
         )
         read_at, id_offset = warehouse.version(), 0
         if spec.serial and (spec.name, False) in pending.layouts:
@@ -265,13 +266,16 @@ def _rejected_rows(checks: list[_CheckedFiles]) -> DataFrame:
 
 
 def _outcomes(checks: list[_CheckedFiles]) -> DataFrame:
-    first_fault = F.min_by(F.concat_ws(":", F.concat(F.lit("line_"), "position"), "column_name", "reason"), "position")
-    faults = _rejected_rows(checks).groupBy("source").agg(F.count(F.lit(1)).alias("n_bad"), first_fault.alias("fault"))
-    files = reduce(DataFrame.union, (checked.files for checked in checks))
-    return files.join(faults, "source", "left").withColumns(
+    """Each file with what became of it. Files and their bad rows meet in one aggregate, which spares a join."""
+    fault = "concat_ws(':', concat('line_', position), column_name, reason) AS fault"
+    faults = _rejected_rows(checks).selectExpr("source", "position", fault)
+    files = reduce(DataFrame.union, (checked.files for checked in checks)).selectExpr("source", "struct(*) AS file")
+    per_file = "first(file, true) AS file", "count(position) AS n_bad", "min_by(fault, position) AS fault"
+    grouped = files.unionByName(faults, allowMissingColumns=True).groupBy("source").agg(*map(F.expr, per_file))
+    return grouped.select("file.*", "n_bad", "fault").withColumns(
         {
             "rows_read": F.col("n_rows"),
-            "rows_rejected": F.when(F.col("loaded"), F.nvl("n_bad", F.lit(0))).otherwise(F.col("n_rows")),
+            "rows_rejected": F.when(F.col("loaded"), F.col("n_bad")).otherwise(F.col("n_rows")),
             "first_fault": F.when(F.col("header_ok"), F.col("fault")).otherwise(BAD_HEADER),
         }
     )

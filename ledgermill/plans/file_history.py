@@ -11,7 +11,7 @@ the key's new base, and files from before it no longer count for the key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ledgermill.errors import CheckFailed
@@ -72,17 +72,18 @@ def stage_replay(
     added: DataFrame,
     files: DataFrame | None,
     removed: DataFrame | None = None,
+    extent: Row | None = None,
 ) -> tuple[Change, Change]:
     """Stage a table, and the record of its changes, after rows were ``added`` and sources ``removed``.
 
     ``added`` has keyed rows with their ``folder_no``, ``source`` and ``position``. ``files`` are those
-    in effect so far, or None if there are none.
+    in effect so far, or None if there are none. ``extent`` is the ``batch_extent`` of ``added``, if it is known.
     """
     read_at, key, batch = warehouse.version(), list(spec.key), _steps(added, spec, is_new=True)
     if files is None:
-        stored = possible_matches(warehouse, spec, batch)
+        stored, n_rows = possible_matches(warehouse, spec, batch, extent), extent.n_rows if extent else None
     else:
-        earlier, keys = rows_in_effect(warehouse, spec, files), added.select(*key)
+        earlier, keys, n_rows = rows_in_effect(warehouse, spec, files), added.select(*key), None
         if removed is not None:
             keys = keys.union(earlier.join(removed, "source", "left_semi").select(*key))
         keys = materialize(keys.distinct(), "replayed-keys")
@@ -93,7 +94,7 @@ def stage_replay(
         batch = batch.unionByName(history if removed is None else history.join(removed, "source", "left_anti"))
 
     facts = {"n_delivered": F.count_if("is_new"), "remains": F.bool_or("has_row"), "is_base": F.bool_and("is_new")}
-    changed = changed_rows(stored, batch, spec, "place", **facts).withColumn("run_id", F.lit(run_id))
+    changed = changed_rows(stored, batch, spec, "place", n_rows, **facts).withColumn("run_id", F.lit(run_id))
     record = warehouse.stage(ROW_CHANGES[spec], changed, rebalance=False, facts=upsert_facts(spec))
     return stage_changed_rows(warehouse, spec, warehouse.read_staged(record), record.metrics["facts"], read_at), record
 

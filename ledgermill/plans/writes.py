@@ -41,10 +41,23 @@ def distinct_days(rows: DataFrame, day: str) -> list[date]:
     return sorted(rows.agg(F.collect_set(day)).first()[0])
 
 
-def possible_matches(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> DataFrame:
-    """The stored rows that could have a key of ``rows``, each with its file. Other days are not read."""
-    by_day = spec.day_column in spec.key
-    return warehouse.read(spec, distinct_days(rows, spec.day_column) if by_day else None, with_file=True)
+def batch_extent(spec: TableSpec) -> Column:
+    """Aggregate over checked rows: the ``n_rows`` that are good and have a key, and the ``days`` in their keys."""
+    is_keyed = F.isnull("reason") & F.isnotnull(spec.key[0])
+    day = F.col(spec.day_column) if spec.day_column in spec.key else F.lit(None).cast("date")
+    days = F.collect_set(F.when(is_keyed, day)).cast("array<string>")
+    return F.struct(F.count_if(is_keyed).alias("n_rows"), days.alias("days"))
+
+
+def possible_matches(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, extent: Row | None = None) -> DataFrame:
+    """The stored rows that could have a key of ``rows``, each with its file. Other days are not read.
+
+    With their :func:`batch_extent` at hand, ``rows`` need not be read for their days.
+    """
+    if spec.day_column not in spec.key:
+        return warehouse.read(spec, with_file=True)
+    days = set(map(date.fromisoformat, extent.days)) if extent else distinct_days(rows, spec.day_column)
+    return warehouse.read(spec, days, with_file=True)
 
 
 def upsert_facts(spec: TableSpec) -> Column:

@@ -293,7 +293,7 @@ def _describe_splits(lines: DataFrame, names: dict[str, Column], separator: str)
         F.sum(line_hash).alias("hash_sum"),
         (F.sum(line_hash * place_in_task) - F.sum(line_hash) * (F.min(place_in_task) - 1)).alias("weighted_sum"),
     )
-    splits = splits.withColumns(names)
+    splits = splits.withColumns(names).repartition("table_name")
 
     table = Window.partitionBy("table_name").orderBy("file_path")
     file = Window.partitionBy("table_name", "file_path")
