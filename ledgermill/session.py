@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Splitting the join partition of a busy account is always worth one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Java's own letter cases serve file and column names as well as ICU's, which take each JVM seconds to load.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # A load or a stream's batch generates more classes than the 100 that Spark keeps, and would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # With isolated sessions, each class that generated code names is first sought over the network.
@@ -21,9 +23,12 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# On one machine, a few years of day folders are listed sooner than a job with a task for each is run.
+LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"}
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create the session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("ledgermill").config(map={**SETTINGS, **(settings or {})})
+    defaults = SETTINGS | LOCAL_SETTINGS if master and master.startswith("local") else SETTINGS
+    builder = SparkSession.builder.appName("ledgermill").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
