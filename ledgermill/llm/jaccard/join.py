@@ -9,8 +9,12 @@
 5. Each block, and each pair of blocks that meet, is a tile that one task verifies exactly.
 
 A large group of near copies spans many blocks, so its work spreads over many tiles. A tile returns
-one row per set, not per pair. The comparisons in such a group still grow with the square of its
-distinct texts, as its links do.
+one row per set, not per pair. Counting the links of such a *crowd* takes comparisons that grow with
+the square of its distinct texts, as the links do.
+
+Removing duplicates needs only the groups. So there a crowd's blocks first meet along a tree, each
+with three others at most. Sets that this connects are a *family* and get blocks of their own, which
+need not meet each other in step 4: no link between them could change a group.
 """
 
 from __future__ import annotations
@@ -20,36 +24,27 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgermill.llm.jaccard.blocks import BLOCK_BYTES, anchors, by_weight, crowd_trees, dealt, meetings, packed, tiles
 from ledgermill.llm.jaccard.partitions import ShingleSets, Similarity
 from ledgermill.llm.jaccard.shared_keys import Entries, shared_keys
 from ledgermill.llm.jaccard.tiles import Tiles
 from ledgermill.llm.support.bloom import BlockedBloomFilter
 from ledgermill.llm.support.hashing import HashIndex, mix
-from ledgermill.llm.support.ragged import (
-    distinct_by_row,
-    list_array,
-    lots,
-    offsets_by_row,
-    offsets_of,
-    ranges,
-    row_sums,
-    struct_array,
-)
-from ledgermill.llm.support.tasks import SLICE_BYTES, Batches, map_batches, slices, text_function, unused_name
+from ledgermill.llm.support.ragged import list_array, offsets_of, ranges, row_sums, struct_array
+from ledgermill.llm.support.tasks import Batches, map_batches, slices, text_function, unused_name
 from ledgermill.operators.graph import connected_components
 from ledgermill.operators.skew import splittable
 from ledgermill.sources.scratch import materialize, materialize_and_count, materialize_and_measure
 
-BLOCK_BYTES = 1 << 20
 # A set weighs this much more than its text, which bounds the sets of a block too.
 _SET_BYTES = 1 << 10
 # The part of the universe that step 2 reads, as a multiple of the least that could prove anything.
 _SCREEN_MARGIN = 1.6
 _SKETCH_SHINGLES = 9
-_SIGNATURES_PER_SHINGLE = 2
+_WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 
 
 class JaccardJoin:
@@ -61,27 +56,30 @@ class JaccardJoin:
     """
 
     def __init__(self, documents: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES):
-        self._documents, self._similarity = documents, similarity
+        self._documents, self._similarity, self._block_bytes = documents, similarity, block_bytes
         texts = documents.select(_identity().alias("identity"), "text")
         self._members = materialize(_described(texts, similarity), "shingle-sets")
         self._sets, n_screened = materialize_and_measure(_distinct_sets(self._members), "sets", F.sum("n_screened"))
 
         hopeful = _able_to_link(self._sets, texts, n_screened or 0, similarity)
-        totals = F.struct(F.count("set_id"), F.sum("n_shingles"))
-        hopeful, (n_sets, n_shingles) = materialize_and_measure(hopeful, "open-sets", totals)
-        blocks = materialize(_blocks(hopeful, n_sets, texts, block_bytes), "blocks")
-        self._tiles = _tiles(blocks, _meetings(blocks, n_shingles or 0, similarity))
+        totals = F.struct(F.count("set_id"), F.nvl(F.sum("n_shingles"), F.lit(0)))
+        hopeful, (n_sets, self._n_shingles) = materialize_and_measure(hopeful, "open-sets", totals)
+        anchored = hopeful.select("set_id", "identity", "copies", "weight").join(anchors(hopeful), "set_id")
+        self._anchored = materialize(anchored, "anchors")
+        is_wanted = BlockedBloomFilter(hopeful.select("identity"), n_sets).might_hold(F.col("identity"))
+        members = texts.where(is_wanted).join(dealt(self._anchored, block_bytes), "identity")
+        self._blocks = materialize(packed(members), "blocks")
 
     def groups(self) -> DataFrame:
         """Every row's ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` to other rows.
 
         ``component_id`` is the smallest ``doc_id`` that links lead to, the row's own included.
         """
-        return self._grouped().select("identity.doc_id", "n_shingles", "component_id", "n_links")
+        return self._grouped(self._all_links).select("identity.doc_id", "n_shingles", "component_id", "n_links")
 
     def pairs(self) -> DataFrame:
         """Each link between different sets: their lowest ids, ``doc_id`` and ``other_id``, and their ``jaccard``."""
-        links = self._verified(Tiles.pairs, "one long, other long, jaccard double")
+        links = self._verified(self._all_tiles, Tiles.pairs, "one long, other long, jaccard double")
         ids = self._sets.select("set_id", "identity.doc_id")
         named = links.join(ids.toDF("one", "a"), "one").join(ids.toDF("other", "b"), "other")
         return named.select(F.least("a", "b").alias("doc_id"), F.greatest("a", "b").alias("other_id"), "jaccard")
@@ -89,48 +87,93 @@ class JaccardJoin:
     def deduplicated(self) -> DataFrame:
         """The documents with all their columns, of each group only the one with the smallest id.
 
-        Documents without links are told by a Bloom filter and are not shuffled.
+        Documents without links are told by a Bloom filter and are not shuffled. Each task merges the
+        repeats of a row that stays before they meet.
         """
         key, stays = (unused_name(self._documents, name) for name in ("identity", "stays"))
-        linked = self._grouped().where("n_links > 0").select("identity", F.col("identity") == F.col("leader"))
-        verdicts, n_verdicts = materialize_and_count(linked.distinct().toDF(key, stays), "group-leaders")
-        maybe_linked = BlockedBloomFilter(verdicts.select(f"{key}.doc_id"), n_verdicts).might_hold(F.col("doc_id"))
+        linked = self._grouped(self._spanning_links).where("n_links > 0")
+        verdicts = linked.select("identity", F.col("identity") == F.col("leader")).distinct()
+        verdicts, n_verdicts = materialize_and_count(verdicts.toDF(key, stays), "group-leaders")
+        is_listed = BlockedBloomFilter(verdicts.select(f"{key}.doc_id"), n_verdicts).might_hold(F.col("doc_id"))
+        maybe_linked = is_listed & F.nvl("text", F.lit("")).rlike(_WORD_CHARACTER)
 
         judged = self._documents.where(maybe_linked).withColumn(key, _identity()).join(verdicts, key, "left")
-        is_first = F.row_number().over(Window.partitionBy(key).orderBy(stays)) == 1
-        kept = judged.where(F.nvl(stays, F.lit(True))).withColumn(stays, F.isnull(stays) | is_first).where(stays)
+        kept = judged.where(F.nvl(stays, F.lit(True))).dropDuplicates([key])
         return self._documents.where(~maybe_linked).union(kept.drop(key, stays))
 
-    def _grouped(self) -> DataFrame:
-        rows = self._members.join(self._linked_sets, ["digest", "check"], "left").fillna(0, ["n_links"])
-        return rows.withColumn("component_id", F.coalesce("leader", "identity")["doc_id"])
+    @cached_property
+    def _all_tiles(self) -> DataFrame:
+        return self._tiles_of(self._blocks)
 
     @cached_property
-    def _linked_sets(self) -> DataFrame:
-        """The sets with links or copies: the ``leader`` of their group and each copy's ``n_links``."""
-        found = materialize(self._verified(Tiles.summary, "set_id long, root long, n_links long"), "tile-links")
-        per_set = found.groupBy("set_id").agg(F.min("root").alias("node"), F.sum("n_links").alias("n_links"))
-        bridges = found.join(per_set, "set_id").where("root != node").select("root", "node").distinct()
-        bridges, n_bridges = materialize_and_count(bridges.toDF("src", "dst"), "bridges")
-        if n_bridges:
-            merged = per_set.join(connected_components(bridges), "node", "left")
-            per_set = merged.select("set_id", F.coalesce("component", "node").alias("node"), "n_links")
+    def _all_links(self) -> DataFrame:
+        return self._links_in(self._all_tiles)
 
+    @cached_property
+    def _spanning_links(self) -> DataFrame:
+        """Enough links to give the same groups as all of them. Their counts say only whether a set has any."""
+        trees, n_crowded = materialize_and_count(crowd_trees(self._anchored, self._block_bytes), "crowds")
+        if not n_crowded:
+            return self._all_links
+        crowded = self._blocks.join(trees.drop("parent"), "block")
+        branches = trees.where("parent IS NOT NULL").selectExpr("block AS one", "parent AS other")
+        along_trees = self._links_in(tiles(crowded.drop("anchor"), branches))
+
+        sets = crowded.selectExpr("anchor", "inline(members)").drop("block")
+        places = materialize(_by_family(sets, _connected(along_trees), self._block_bytes), "families")
+        repacked = materialize(packed(sets.join(places, "set_id")), "blocks")
+        others = self._blocks.join(trees, "block", "left_anti")
+        families = places.where("family IS NOT NULL").select("block", "family").distinct()
+        return along_trees.union(self._links_in(self._tiles_of(others.union(repacked), families)))
+
+    def _tiles_of(self, blocks: DataFrame, families: DataFrame | None = None) -> DataFrame:
+        return tiles(blocks, materialize(meetings(blocks, self._n_shingles, self._similarity, families), "meetings"))
+
+    def _links_in(self, some_tiles: DataFrame) -> DataFrame:
+        found = self._verified(some_tiles, Tiles.summary, "set_id long, root long, n_links long")
+        return materialize(found, "tile-links")
+
+    def _grouped(self, found: DataFrame) -> DataFrame:
+        """Every row with its ``component_id`` and ``n_links``, and with its group's ``leader`` if it has links."""
         n_links = F.nvl("n_links", F.lit(0)) + F.col("copies") - 1
-        sets = self._sets.join(per_set, "set_id", "left").select(
+        sets = self._sets.join(_connected(found), "set_id", "left").select(
             "digest", "check", "identity", F.nvl("node", "set_id").alias("node"), n_links.alias("n_links")
         )
         linked = materialize(sets.where("n_links > 0"), "linked-sets")
         leaders = linked.groupBy("node").agg(F.min("identity").alias("leader"))
-        return linked.join(splittable(leaders, "node"), "node").select("digest", "check", "leader", "n_links")
+        led = linked.join(splittable(leaders, "node"), "node").select("digest", "check", "leader", "n_links")
+        rows = self._members.join(led, ["digest", "check"], "left").fillna(0, ["n_links"])
+        return rows.withColumn("component_id", F.coalesce("leader", "identity")["doc_id"])
 
-    def _verified(self, result: Callable[[Tiles], pa.RecordBatch], schema: str) -> DataFrame:
+    def _verified(self, some_tiles: DataFrame, result: Callable[[Tiles], pa.RecordBatch], schema: str) -> DataFrame:
         similarity = self._similarity
 
         def verify(batches: Batches) -> Batches:
-            return (result(Tiles(part["members"], similarity)) for batch in batches for part in _by_weight(batch))
+            return (result(Tiles(part["members"], similarity)) for batch in batches for part in by_weight(batch))
+
+        return map_batches(some_tiles, verify, schema)
+
+
+def _connected(found: DataFrame) -> DataFrame:
+    """Each ``set_id`` of the tiles' summaries with its ``n_links``, and as ``node`` one set for its whole group."""
+    per_set = found.groupBy("set_id").agg(F.min("root").alias("node"), F.sum("n_links").alias("n_links"))
+    bridges = found.join(per_set, "set_id").where("root != node").select("root", "node").distinct()
+    bridges, n_bridges = materialize_and_count(bridges.toDF("src", "dst"), "bridges")
+    if not n_bridges:
+        return per_set
+    merged = per_set.join(connected_components(bridges), "node", "left")
+    return merged.select("set_id", F.coalesce("component", "node").alias("node"), "n_links")
 
-        return map_batches(self._tiles, verify, schema)
+
+def _by_family(sets: DataFrame, connected: DataFrame, block_bytes: int) -> DataFrame:
+    """A new ``block`` for each ``set_id``, and its ``family`` if the sets connected with it fill several blocks."""
+    labelled = sets.select("set_id", "anchor", "weight").join(connected, "set_id", "left")
+    labelled = materialize(labelled.withColumn("node", F.nvl("node", "set_id")), "crowded-sets")
+    large = labelled.groupBy("node").agg(F.sum("weight").alias("total")).where(F.col("total") > block_bytes)
+    families = splittable(large.select("node", F.xxhash64(F.lit("family"), "node").alias("family")), "node")
+    # No block of a crowd is kept, so the sets without a family can take over its anchor.
+    anchored = labelled.join(families, "node", "left").withColumn("anchor", F.nvl("family", "anchor"))
+    return dealt(anchored, block_bytes).select("set_id", "block", "family")
 
 
 def _identity() -> Column:
@@ -187,84 +230,3 @@ def _able_to_link(sets: DataFrame, texts: DataFrame, n_screened: int, similarity
     counts = shared.groupBy(F.col("owner").alias("digest")).agg(F.sum(F.size("keys")).alias("n_shared"))
     most_in_common = F.col("n_shingles") - F.col("n_screened") + F.nvl("n_shared", F.lit(0))
     return sets.join(counts, "digest", "left").where(100 * most_in_common >= similarity.percent * F.col("n_shingles"))
-
-
-def _blocks(sets: DataFrame, n_sets: int, texts: DataFrame, block_bytes: int) -> DataFrame:
-    """One row per ``block``, with its ``weight`` and its ``members``. Any choice of blocks gives the same links."""
-    anchored = sets.select("set_id", "identity", "copies", "weight").join(_anchors(sets), "set_id")
-    anchored = materialize(anchored, "anchors")
-    n_blocks = anchored.groupBy("anchor").agg(F.ceil(F.sum("weight") / block_bytes).alias("n_blocks"))
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("identity"), "n_blocks"))
-    placed = anchored.join(splittable(n_blocks, "anchor"), "anchor").withColumn("block", block)
-
-    is_wanted = BlockedBloomFilter(sets.select("identity"), n_sets).might_hold(F.col("identity"))
-    members = texts.where(is_wanted).join(placed, "identity")
-    member = F.struct("set_id", "block", "copies", "weight", "text")
-    packed = members.groupBy("block").agg(F.collect_set(member).alias("members"))
-    weight = F.aggregate("members.weight", F.lit(0).cast("long"), lambda total, one: total + one)
-    return packed.select("block", weight.alias("weight"), "members")
-
-
-def _anchors(sets: DataFrame) -> DataFrame:
-    """For each set a shingle that its near copies are likely to choose too.
-
-    It is the lowest sketched shingle that is about as popular as the set's typical one. That passes
-    over both chance edits, which would scatter a group, and boilerplate, which would mix groups.
-    """
-    sketches = sets.select("set_id", F.explode("sketch").alias("shingle"))
-    popularity = splittable(sketches.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")), "shingle")
-    shared = F.array_sort(F.collect_list(F.when(F.col("n") > 1, F.struct("n", "shingle"))))
-    ranked = sketches.join(popularity, "shingle").groupBy("set_id").agg(shared.alias("shared"))
-    typical = F.get("shared", F.shiftright(F.size("shared") - 1, 1))["n"]
-    usual = F.filter("shared", lambda entry: entry["n"].between(typical / 3, typical * 3))
-    return ranked.select("set_id", F.coalesce(F.array_min(usual["shingle"]), F.xxhash64("set_id")).alias("anchor"))
-
-
-def _meetings(blocks: DataFrame, n_shingles: int, similarity: Similarity) -> DataFrame:
-    """The pairs of blocks, ``one`` and ``other``, of which either looks up a signature that both have."""
-
-    def unpacked(part: pa.RecordBatch) -> tuple[ShingleSets, np.ndarray]:
-        rows = np.repeat(np.arange(len(part)), part["members"].value_lengths().to_numpy())
-        return ShingleSets(part["members"].flatten().field("text"), similarity), rows
-
-    def by_block(part: pa.RecordBatch, rows: np.ndarray, signatures: np.ndarray) -> Entries:
-        kept, _, offsets = distinct_by_row(signatures[np.argsort(rows, kind="stable")], offsets_by_row(rows, len(part)))
-        return np.repeat(part["block"].to_numpy(), np.diff(offsets)), kept
-
-    def index_entries(batch: pa.RecordBatch) -> Iterator[Entries]:
-        for part in _by_weight(batch):
-            sets, rows = unpacked(part)
-            holders, signatures = sets.index_entries()
-            yield by_block(part, rows[holders], signatures)
-
-    def lookups(part: pa.RecordBatch) -> pa.RecordBatch:
-        (sets, rows), lists = unpacked(part), part["lists"].flatten()
-        listed, firsts = np.unique(lists.field("signature").to_numpy(), return_index=True)
-        index, n_others = HashIndex.of(listed.view(np.uint64)), np.append(lists.field("n").to_numpy()[firsts] - 1, 0)
-        seekers, sought = sets.probes(lambda _, signatures: n_others[index.find(signatures)])
-        is_elsewhere = index.find(sought) >= 0
-        owners, signatures = by_block(part, rows[seekers[is_elsewhere]], sought[is_elsewhere])
-        return pa.record_batch({"seeker": owners, "signature": signatures.view(np.int64)})
-
-    def all_lookups(batches: Batches) -> Batches:
-        return (lookups(part) for batch in batches for part in _by_weight(batch))
-
-    shared = shared_keys(blocks, index_entries, _SIGNATURES_PER_SHINGLE * n_shingles)
-    index = materialize(shared.selectExpr("owner AS block", "explode(keys) AS signature"), "signatures")
-    lengths = splittable(index.groupBy("signature").agg(F.count(F.lit(1)).alias("n")), "signature")
-    lists = F.collect_list(F.struct("signature", "n")).alias("lists")
-    priced = blocks.join(index.join(lengths, "signature").groupBy("block").agg(lists), "block")
-    found = map_batches(priced, all_lookups, "seeker long, signature long").join(index, "signature")
-    ends = F.least("seeker", "block").alias("one"), F.greatest("seeker", "block").alias("other")
-    return found.where("seeker != block").select(*ends).distinct()
-
-
-def _tiles(blocks: DataFrame, meetings: DataFrame) -> DataFrame:
-    meetings = materialize(meetings, "meetings")
-    halves = meetings.withColumn("block", F.explode(F.array("one", "other"))).join(blocks, "block")
-    both = F.sum("weight").alias("weight"), F.flatten(F.collect_list("members")).alias("members")
-    return blocks.drop("block").unionByName(halves.groupBy("one", "other").agg(*both).drop("one", "other"))
-
-
-def _by_weight(batch: pa.RecordBatch) -> Batches:
-    return (batch[part] for part in lots(batch["weight"].to_numpy(), SLICE_BYTES))

@@ -1,12 +1,13 @@
 from collections import Counter
 from itertools import combinations
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgermill.llm.jaccard import JaccardJoin, partitions
+from ledgermill.llm.jaccard import JaccardJoin, blocks, partitions
 from ledgermill.llm.jaccard.partitions import ShingleSets, Similarity
 from ledgermill.llm.jaccard.shared_keys import shared_keys
 from tests.llm.texts import LONG_TEXT, ODD_ROWS, blank_words, counted, edited, frame, prose, with_clashing_columns
@@ -43,10 +44,9 @@ def links_of(sets, percent=75):
     return {(i, j): both / either for i, j, both, either in similarities if 100 * both >= percent * either}
 
 
-@pytest.fixture(scope="module")
-def truth():
+def brute_force(documents):
     """Each row's set, the links between rows, and each row's group as a set of rows."""
-    sets = [shingles(text) for _, text in DOCUMENTS]
+    sets = [shingles(text) for _, text in documents]
     links, groups = links_of(sets), [{row} for row in range(len(sets))]
     for one, other in links:
         merged = groups[one] | groups[other]
@@ -55,6 +55,11 @@ def truth():
     return sets, links, groups
 
 
+@pytest.fixture(scope="module")
+def truth():
+    return brute_force(DOCUMENTS)
+
+
 @pytest.fixture(scope="module", params=[1 << 20, 12_000], ids=["groups fit a block", "groups span blocks"])
 def join(spark, request):
     return JaccardJoin(with_clashing_columns(frame(spark, DOCUMENTS)), block_bytes=request.param)
@@ -85,6 +90,32 @@ def test_one_document_of_each_group_stays(spark, join, truth):
     assert counted(kept) == counted(expected)
 
 
+def test_a_crowd_of_near_copies_is_reduced_without_pairing_all_its_blocks(spark, monkeypatch):
+    random = Random(5)
+    popular = prose(random, 100)
+    texts = [f"{popular} copy{number}" for number in range(600)]
+    # The longest text of each three reaches the crowd only through the other two. The last five don't reach it.
+    for ending in (prose(random, 90).split() for _ in range(3)):
+        texts += [" ".join([popular, *ending[:length]]) for length in (25, 55, 90)]
+        texts.append(" ".join(ending))
+    texts += [" ".join(popular.split()[start : start + 60]) for start in range(0, 50, 10)]
+    random.shuffle(texts)
+    documents = list(enumerate(texts))
+    tiles = Mock(wraps=blocks.tiles)
+    monkeypatch.setattr("ledgermill.llm.jaccard.join.tiles", tiles)
+
+    kept = JaccardJoin(frame(spark, documents), block_bytes=12_000).deduplicated()
+    assert counted(kept) == Counter({documents[min(group)] for group in brute_force(documents)[2]})
+    n_blocks = tiles.call_args.args[0].count()
+    assert n_blocks > 80
+    assert sum(call.args[1].count() for call in tiles.call_args_list) < 12 * n_blocks
+
+
+def test_repeated_rows_without_words_stay_though_their_id_has_links(spark):
+    rows = [*[(1, "one text many times")] * 50, (1, None), (1, None), (1, " "), (1, " ")]
+    assert counted(JaccardJoin(frame(spark, rows)).deduplicated()) == Counter(rows[49:])
+
+
 @pytest.mark.parametrize("percent", [30, 50, 75, 90, 100])
 @pytest.mark.parametrize("spare_segments", [0, partitions.SPARE_SEGMENTS])
 def test_any_allocation_finds_every_smaller_partner(monkeypatch, percent, spare_segments):
