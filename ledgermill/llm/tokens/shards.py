@@ -128,8 +128,9 @@ def write_token_shards(
     """Encode every whole ``text`` and write the shards to ``folder``, which must hold none yet.
 
     The texts are shuffled once, into ranges of ids. A shard has ``shard_tokens`` at most, unless a
-    single document is longer. A null or empty text is just ``end_id``. Null ids come first, rows with
-    the same id are all written, ordered by text, and other columns are ignored. No rows give no shards.
+    single document is longer. A null or empty text is just ``end_id``. Null ids come first. Rows with
+    the same id are all written, ordered by the hash of their text, and by several tasks if they are many.
+    Other columns are ignored, and no rows give no shards.
     """
     spark = documents.sparkSession
     encoder = spark.sparkContext.broadcast(TextEncoder(Path(tokenizer_file).read_text(encoding="utf-8")))
@@ -144,8 +145,7 @@ def write_token_shards(
         for number, shard in enumerate(_cut_into_shards(encoded(batches), shard_tokens)):
             yield shard.to_row(TaskContext.get().partitionId() << 32 | number)
 
-    ordered = documents.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id")
-    rows = map_batches(ordered.sortWithinPartitions("doc_id", "text"), to_rows, _SHARD_SCHEMA)
+    rows = map_batches(_in_order(documents), to_rows, _SHARD_SCHEMA)
     options = {"compression": "zstd", "maxRecordsPerFile": 1, "parquet.enable.dictionary": False}
     rows.write.options(**options).parquet(f"{folder}/shards")
 
@@ -154,6 +154,14 @@ def write_token_shards(
     return TokenShards(spark, folder)
 
 
+def _in_order(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` in sorted ranges. Even equal rows can be cut apart, by the partition they come from."""
+    ties = F.xxhash64("text").alias("content"), F.spark_partition_id().alias("origin")
+    keyed = documents.select(F.col("doc_id").cast("long"), "text", *ties)
+    in_ranges = keyed.repartitionByRange("doc_id", "content", "origin")
+    return in_ranges.sortWithinPartitions("doc_id", "content").select("doc_id", "text")
+
+
 def _cut_into_shards(parts: Iterable[tuple[pa.Array, np.ndarray, np.ndarray]], shard_tokens: int) -> Iterator[Shard]:
     """Regroup ``parts``, each of document ids, their lengths and their token ids, into full shards."""
 

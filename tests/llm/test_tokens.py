@@ -10,10 +10,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from xxhash import xxh64_digest
 
 from ledgermill.llm.tokens import TokenShards, write_token_shards
 from ledgermill.llm.tokens.encoder import TextEncoder
 from ledgermill.llm.tokens.wavelet import BitPlane, WaveletMatrix
+from tests import helpers
 from tests.llm.texts import ODD_ROWS, counted, frame, prose, with_clashing_columns
 
 END_ID = 1
@@ -54,11 +56,15 @@ def test_wavelet_matrix_answers_like_the_plain_sequence(length, n_values):
         assert matrix.positions_of(value).tolist() == np.flatnonzero(values == value).tolist()
 
 
+def text_hash(text):
+    return int.from_bytes(xxh64_digest((text or "").encode(), seed=42), "big", signed=True)
+
+
 @pytest.fixture(scope="module")
 def expected():
     """The id and token ids of every document, in the order of the files."""
     library = Tokenizer.from_file(tokenizer_file())
-    ordered = sorted(DOCUMENTS, key=lambda row: (row[0] is not None, row[0], row[1] or ""))
+    ordered = sorted(DOCUMENTS, key=lambda row: (row[0] is not None, row[0], text_hash(row[1])))
     return [(doc_id, [*library.encode(text or "", add_special_tokens=False).ids, END_ID]) for doc_id, text in ordered]
 
 
@@ -90,5 +96,14 @@ def test_tokens_are_counted_found_and_read_in_place(spark, folder, expected):
     assert counted(shards.tokens_at([*positions, -1, len(tokens)])) == Counter(tokens[place] for place in positions)
 
 
+def test_a_much_repeated_row_is_written_by_several_tasks(spark, tmp_path):
+    documents = spark.range(0, 3000, numPartitions=6).selectExpr("if(id % 10 = 0, id, 1005) AS doc_id", "'cat' AS text")
+    with helpers.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        shards = write_token_shards(documents, str(tmp_path), tokenizer_file(), END_ID)
+    doc_ids = sorted(row.doc_id for row in documents.collect())
+    assert counted(shards.documents(), "start", "doc_id") == Counter(zip(range(0, 6000, 2), doc_ids))
+    assert max(row.n_tokens for row in shards.manifest.collect()) < 3000
+
+
 def test_empty_table(spark, tmp_path):
     assert write_token_shards(frame(spark, []), str(tmp_path), tokenizer_file(), END_ID).documents().count() == 0
