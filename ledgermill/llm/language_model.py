@@ -1,15 +1,15 @@
 """Scoring texts with a hidden Markov language model trained by Baum-Welch.
 
 Tokens are the words between blanks, with A-Z in lower case, and one end mark per text. A hidden
-state emits a *symbol*. The most frequent tokens are symbols of their own; the others share one with
+state emits a *symbol*. Every token seen five times is a symbol of its own; the others share one with
 the tokens that end alike, and are drawn from it in proportion to their count plus one. Each shared
 symbol keeps one such count for a token never seen. So every token of the training corpus has its
 own probability, while the tables that are broadcast have a fixed size:
 
-- All tokens are counted in a Spark table, which grows with the corpus. The commonest are broadcast,
-  and the rest are looked up by a join.
-- In each Baum-Welch iteration every task runs forward-backward over its texts, and the expected
-  counts are summed across tasks.
+- The counts of all tokens and the emissions of all symbols grow with the corpus. Those of the commonest
+  are broadcast, and the rest stay in Spark tables and are looked up by a join.
+- In each Baum-Welch iteration every block of texts is joined with the emissions of its words and runs
+  forward-backward, and the expected counts are summed across blocks.
 - A text's score is its exact likelihood under the model, from the scaled forward recursion.
 
 See Rabiner, "A tutorial on hidden Markov models" (1989).
@@ -18,18 +18,18 @@ See Rabiner, "A tutorial on hidden Markov models" (1989).
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.llm.support.chains import Chains
 from ledgermill.llm.support.hashing import HashIndex
-from ledgermill.llm.support.ragged import list_array, lots, pack, row_sums, struct_array, unpack
-from ledgermill.llm.support.tasks import Batches, map_batches, slices, spread, text_function
+from ledgermill.llm.support.ragged import list_array, lots, offsets_of, pack, row_sums, struct_array, unpack
+from ledgermill.llm.support.tasks import Batches, map_batches, slices, text_function
 from ledgermill.llm.support.words import Words
 from ledgermill.sources.scratch import materialize, materialize_and_measure
 
@@ -56,12 +56,16 @@ _COUNTS_PER_TASK = 1 << 20
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The commonest words with their counts and symbols, and each symbol's total of counts plus one."""
+    """The commonest words with their counts and symbols, and each broadcast symbol's total of counts plus one.
+
+    ``total_mass`` includes the words whose emissions are joined. Until then they have their ending's symbol.
+    """
 
     index: HashIndex
     counts: np.ndarray
     symbols: np.ndarray
     masses: np.ndarray
+    total_mass: float
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The symbols of all tokens, their offsets by text, and each word's number here or -1."""
@@ -87,8 +91,11 @@ class Parameters:
 
 @dataclass(frozen=True)
 class HiddenMarkovModel:
+    """``word_lifts`` has ``word``, ``n`` and a lift per state for each symbol beyond those in ``parameters``."""
+
     vocabulary: Vocabulary
     parameters: Parameters
+    word_lifts: DataFrame
     rare_words: DataFrame
     n_texts: int
     n_tokens: int
@@ -102,13 +109,11 @@ class HiddenMarkovModel:
         empty text is just its end mark. Repeated rows repeat, a null id is passed through, and other
         columns are ignored.
         """
-        spark = documents.sparkSession
-        tables = spark.sparkContext.broadcast((self.vocabulary, self.parameters))
-        result_type = "struct<n_words: long, n_common: long, log_counts: double, log_lift: double, rare: array<string>>"
-        read = text_function(spark, lambda texts: _read(texts, *tables.value), result_type, _SLICE_BYTES)
-        row_no = F.monotonically_increasing_id().alias("row_no")
-        numbered = documents.select("doc_id", row_no, read("text").alias("read"))
-        texts = materialize(numbered.select("doc_id", "row_no", "read.*"), "scored-texts")
+        id_type = documents.select("doc_id").dtypes[0][1]
+        fields = f"doc_id {id_type}, n_words long, n_common long, log_counts double, rare array<string>"
+        blocks = _Blocks(documents.select("doc_id", "text"), self.vocabulary, self.word_lifts, fields)
+        read = blocks.map(_scored, self.parameters, self.word_lifts, f"{fields}, log_lift double")
+        texts = materialize(read.withColumn("row_no", F.monotonically_increasing_id()), "scored-texts")
 
         rare = texts.select("row_no", F.explode("rare").alias("word")).join(self.rare_words, "word")
         rare = rare.groupBy("row_no").agg(F.count("n").alias("n_rare"), F.expr("sum(log10(n + 1)) AS log_rare"))
@@ -120,7 +125,7 @@ class HiddenMarkovModel:
             n_tokens.alias("n_tokens"),
             (F.col("n_common") + F.col("n_rare") + min(self.n_texts, 1)).alias("n_known"),
             (log_counts - n_tokens * math.log10(self.n_tokens + self.n_distinct_tokens + 1)).alias("base_score"),
-            (log_counts - n_tokens * math.log10(self.vocabulary.masses.sum()) + F.col("log_lift")).alias("score"),
+            (log_counts - n_tokens * math.log10(self.vocabulary.total_mass) + F.col("log_lift")).alias("score"),
         )
 
 
@@ -134,8 +139,8 @@ def train_language_model(
 ) -> HiddenMarkovModel:
     """Learn from the whole ``text`` of every row. Repeated rows count each time, and null is empty.
 
-    At most ``own_symbol_words`` words get a symbol of their own. ``broadcast_words`` only decides which
-    counts are broadcast and which are joined. Without any rows, all tokens are unknown and alike.
+    The emissions of ``own_symbol_words`` words and the counts of ``broadcast_words`` are broadcast at most,
+    and all others are joined. Without any rows, all tokens are unknown and alike.
     """
     if not own_symbol_words <= min(broadcast_words, np.iinfo(np.uint16).max - _END):
         raise ValueError("own_symbol_words must fit 16 bits and not exceed broadcast_words")
@@ -144,16 +149,81 @@ def train_language_model(
     is_end = F.col("word") == _END_WORD
     totals = F.struct(F.sum(F.when(is_end, F.col("n"))), F.sum("n"), F.count("n"))
     counts, (n_texts, n_tokens, n_distinct) = materialize_and_measure(summed, "word-counts", totals)
-    vocabulary, rare_words = _vocabulary(counts.where(~is_end), n_texts or 0, own_symbol_words, broadcast_words)
+    words = counts.where(~is_end)
+    vocabulary, rare_words, joined_words = _vocabulary(words, n_texts or 0, own_symbol_words, broadcast_words)
 
-    shared = spark.sparkContext.broadcast(vocabulary)
-    encode = text_function(spark, lambda batch: pack(*shared.value.encode(Words(batch))[:2]), "binary")
-    encoded = materialize(spread(texts.select(encode("text").alias("symbols"))), "symbols")
-    shares = vocabulary.masses / vocabulary.masses.sum()
-    parameters = _first_guess(n_states, shares, seed)
+    blocks = _Blocks(texts, vocabulary, joined_words)
+    parameters = _first_guess(n_states, vocabulary.masses / vocabulary.total_mass, seed)
+    word_lifts = joined_words.withColumns(dict.fromkeys(_state_names(n_states), F.lit(1.0).cast("float")))
     for _ in range(iterations):
-        parameters = _reestimated(_expected_counts(encoded, parameters), shares)
-    return HiddenMarkovModel(vocabulary, parameters, rare_words, n_texts or 0, n_tokens or 0, n_distinct)
+        parameters, word_lifts = _reestimated(*_expected_counts(blocks, parameters, word_lifts), vocabulary)
+    return HiddenMarkovModel(vocabulary, parameters, word_lifts, rare_words, n_texts or 0, n_tokens or 0, n_distinct)
+
+
+class _Blocks:
+    """Encoded texts in blocks of bounded size, so that a word's emissions are sent once per block, not per token.
+
+    With ``fields``, the schema of what :func:`_read` gives, each block keeps that too, as ``texts``.
+    """
+
+    def __init__(self, rows: DataFrame, vocabulary: Vocabulary, joined_words: DataFrame, fields: str | None = None):
+        shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+
+        def encode(batches: Batches) -> Batches:
+            for batch in batches:
+                for part in slices(batch["text"], _SLICE_BYTES):
+                    yield _block(Words(batch["text"][part]), shared.value, batch["doc_id"][part] if fields else None)
+
+        schema = "symbols binary, sizes binary, endings binary, words array<string>"
+        encoded = map_batches(rows, encode, f"{schema}, texts array<struct<{fields}>>" if fields else schema)
+        blocks = materialize(encoded.withColumn("block", F.monotonically_increasing_id()), "symbols")
+        places = blocks.select("block", F.posexplode("words").alias("place", "word"))
+        self._places = materialize(places.join(joined_words, "word", "left_semi"), "word-places")
+        self._blocks = blocks.drop("words")
+
+    def map(
+        self, function: Callable[..., pa.Table], parameters: Parameters, word_lifts: DataFrame, schema: str
+    ) -> DataFrame:
+        """``function`` of each block, its symbols, the parameters for them, and the joined rows of the last symbols."""
+        shared = word_lifts.sparkSession.sparkContext.broadcast(parameters)
+
+        def apply(block: pa.Table, found: pa.Table) -> pa.Table:
+            return function(block, *_resolved(block, found, shared.value), found)
+
+        found = self._places.join(word_lifts, "word")
+        return self._blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(apply, schema)
+
+
+def _block(words: Words, vocabulary: Vocabulary, doc_ids: pa.Array | None) -> pa.RecordBatch:
+    """One row. The ``words`` without a broadcast symbol of their own are numbered after those symbols."""
+    symbols, offsets, found = vocabulary.encode(words)
+    is_open = symbols < _END
+    listed = words.strings(np.flatnonzero(is_open[symbols != _END])).dictionary_encode()
+    places, endings = listed.indices.to_numpy(), np.empty(len(listed.dictionary), np.uint16)
+    endings[places] = symbols[is_open]
+    symbols = symbols.astype(np.uint32)
+    symbols[is_open] = len(vocabulary.masses) + places
+    numbers = {"symbols": symbols, "sizes": np.diff(offsets), "endings": endings}
+    lists = {"words": listed.dictionary}
+    if doc_ids is not None:
+        lists["texts"] = _read(doc_ids, words, found, vocabulary)
+    return pa.record_batch(
+        {name: pack(values, offsets_of([len(values)])) for name, values in numbers.items()}
+        | {name: list_array(offsets_of([len(values)]), values) for name, values in lists.items()}
+    )
+
+
+def _resolved(block: pa.Table, found: pa.Table, parameters: Parameters) -> tuple[np.ndarray, Parameters]:
+    """The words that the join ``found`` become further symbols, and the block's others take their ending's."""
+    n_states, n_symbols = parameters.lifts.shape
+    meanings = np.append(np.arange(n_symbols), unpack(block["endings"], np.uint16)[0])
+    meanings[n_symbols + found["place"].to_numpy()] = n_symbols + np.arange(len(found))
+    lifts = np.hstack([parameters.lifts, [found[name].to_numpy() for name in _state_names(n_states)]])
+    return meanings[unpack(block["symbols"], np.uint32)[0]], replace(parameters, lifts=lifts)
+
+
+def _state_names(n_states: int) -> list[str]:
+    return [f"state{state}" for state in range(n_states)]
 
 
 def _count_words(batches: Batches) -> Batches:
@@ -175,8 +245,10 @@ def _count_words(batches: Batches) -> Batches:
         yield from summed(held)
 
 
-def _vocabulary(counts: DataFrame, n_texts: int, n_own: int, n_broadcast: int) -> tuple[Vocabulary, DataFrame]:
-    """The bounded table of common words, and the counts of all other words."""
+def _vocabulary(
+    counts: DataFrame, n_texts: int, n_own: int, n_broadcast: int
+) -> tuple[Vocabulary, DataFrame, DataFrame]:
+    """The bounded table of common words, the counts of all others, and those of the words with joined emissions."""
     spark = counts.sparkSession
     histogram = counts.groupBy("n").count().orderBy(F.desc("n")).limit(n_broadcast + 1).toArrow()
     frequencies, at_least = histogram["n"].to_numpy(), histogram["count"].to_numpy().cumsum()
@@ -186,16 +258,21 @@ def _vocabulary(counts: DataFrame, n_texts: int, n_own: int, n_broadcast: int) -
     ending = text_function(spark, lambda words: pa.array(_ending_symbols(Words(words)), pa.int32()), "int")("word")
     hashed = text_function(spark, lambda words: pa.array(Words(words).hashes().view(np.int64)), "long")("word")
     rare_words = counts.where(F.col("n") < common_from)
-    rare = rare_words.groupBy(ending.alias("ending")).agg(F.sum(F.col("n") + 1).alias("mass")).toArrow()
+    joined_words = counts.where(F.col("n").between(_OWN_SYMBOL_COUNT, own_from - 1))
+    joined_words, joined_mass = materialize_and_measure(joined_words, "joined-words", F.sum(F.col("n") + 1))
+    sharing = rare_words.where(F.col("n") < _OWN_SYMBOL_COUNT)
+    rare = sharing.groupBy(ending.alias("ending")).agg(F.sum(F.col("n") + 1).alias("mass")).toArrow()
     common = counts.where(F.col("n") >= common_from).select(hashed.alias("hash"), "n", ending.alias("ending")).toArrow()
     hashes, n, endings = (column.to_numpy() for column in common.sort_by([("n", "descending"), ("hash", "ascending")]))
 
     symbols = np.where(n >= own_from, _END + 1 + np.arange(len(n)), endings).astype(np.uint16)
-    masses = np.bincount(symbols, n + 1.0, minlength=_END + 1).astype(np.float64)
+    is_joined = (n >= _OWN_SYMBOL_COUNT) & (n < own_from)
+    masses = np.bincount(symbols, np.where(is_joined, 0.0, n + 1.0), minlength=_END + 1).astype(np.float64)
     masses[rare["ending"].to_numpy()] += rare["mass"].to_numpy()
     masses[:_N_ENDINGS] += 1
     masses[_END] = n_texts + 1
-    return Vocabulary(HashIndex.of(hashes.view(np.uint64)), n, symbols, masses), rare_words
+    total_mass = float(masses.sum() + (joined_mass or 0))
+    return Vocabulary(HashIndex.of(hashes.view(np.uint64)), n, symbols, masses, total_mass), rare_words, joined_words
 
 
 def _ending_symbols(words: Words) -> np.ndarray:
@@ -206,58 +283,81 @@ def _first_guess(n_states: int, shares: np.ndarray, seed: int) -> Parameters:
     """Random emissions, and states that last. Long stretches then decide, so few iterations tell them apart."""
     lifts = np.random.default_rng(seed).lognormal(sigma=np.where(shares > 1e-3, 1.0, 0.1), size=(n_states, len(shares)))
     transitions = 0.995 * np.eye(n_states) + 0.005 / n_states
-    return Parameters(np.full(n_states, 1 / n_states), transitions, lifts / (lifts @ shares)[:, None])
+    return Parameters(np.full(n_states, 1 / n_states), transitions, lifts * shares.sum() / (lifts @ shares)[:, None])
+
 
+def _expected_counts(
+    blocks: _Blocks, parameters: Parameters, word_lifts: DataFrame
+) -> tuple[np.ndarray, DataFrame, np.ndarray]:
+    """Per state, its expected emissions of each broadcast symbol, then its steps to each state, then its starts.
 
-def _expected_counts(encoded: DataFrame, parameters: Parameters) -> np.ndarray:
-    """Per state, its expected emissions of each symbol, then its steps to each state, then its starts."""
+    Those of the joined words follow as a table, and then that table's total per state.
+    """
     n_states, n_symbols = parameters.lifts.shape
-    shape, names = (n_states, n_symbols + n_states + 1), [f"state{state}" for state in range(n_states)]
-    shared = encoded.sparkSession.sparkContext.broadcast(parameters)
-
-    def expect(batches: Batches) -> Batches:
-        counts = np.zeros(shape)
-        for batch in batches:
-            for part in lots(pc.binary_length(batch["symbols"]).to_numpy() // 2, _SLICE_TOKENS):
-                symbols, offsets = unpack(batch["symbols"][part], np.uint16)
-                chains = Chains(offsets, _PIECE_STEPS)
-                posterior = chains.posterior(*shared.value.on(chains, symbols, np.float32))
-                emitted = symbols[chains.positions].astype(np.intp)
-                counts[:, :n_symbols] += [np.bincount(emitted, row, n_symbols) for row in posterior.marginals]
-                counts[:, n_symbols:] += np.column_stack([posterior.transitions, posterior.initial])
-        events = np.flatnonzero(counts.any(axis=0))
-        yield pa.record_batch([events, *counts[:, events]], names=["event", *names])
-
-    per_task = map_batches(encoded, expect, "event long, " + ", ".join(f"{name} double" for name in names))
-    summed = per_task.groupBy("event").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
-    shared.unpersist()
-    totals = np.zeros(shape)
-    totals[:, summed["event"].to_numpy()] = [summed[name].to_numpy() for name in names]
-    return totals
-
-
-def _reestimated(counts: np.ndarray, shares: np.ndarray) -> Parameters:
+    names, is_joined = _state_names(n_states), F.isnotnull("word")
+    schema = "event long, word string, n long, " + ", ".join(f"{name} float" for name in names)
+    per_block = blocks.map(_expected_in_block, parameters, word_lifts, schema)
+    summed = per_block.groupBy("event", "word", "n").agg(*(F.sum(name).alias(name) for name in names))
+    joined_sums = F.struct(*(F.nvl(F.sum(F.when(is_joined, F.col(name))), F.lit(0.0)) for name in names))
+    summed, joined_totals = materialize_and_measure(summed, "expected-counts", joined_sums)
+    events = summed.where(~is_joined).toArrow()
+    totals = np.zeros((n_states, n_symbols + n_states + 1))
+    totals[:, events["event"].to_numpy()] = [events[name].to_numpy() for name in names]
+    return totals, summed.where(is_joined).drop("event"), np.array(joined_totals)
+
+
+def _expected_in_block(block: pa.Table, symbols: np.ndarray, parameters: Parameters, found: pa.Table) -> pa.Table:
+    (n_states, n_symbols), sizes = parameters.lifts.shape, unpack(block["sizes"], np.int64)[0]
+    emissions, moves, offsets = np.zeros((n_states, n_symbols)), np.zeros((n_states, n_states + 1)), offsets_of(sizes)
+    for part in lots(sizes, _SLICE_TOKENS):
+        chains, own = Chains(offsets_of(sizes[part]), _PIECE_STEPS), symbols[offsets[part.start] : offsets[part.stop]]
+        posterior, emitted = chains.posterior(*parameters.on(chains, own, np.float32)), own[chains.positions]
+        emissions += [np.bincount(emitted, row, n_symbols) for row in posterior.marginals]
+        moves += np.column_stack([posterior.transitions, posterior.initial])
+    broadcast, joined = np.hsplit(emissions, [n_symbols - len(found)])
+    counts, names = np.hstack([broadcast, moves]), ["event", "word", "n", *_state_names(n_states)]
+    events = np.flatnonzero(counts.any(axis=0))
+    no_word = [pa.nulls(len(events), found[name].type) for name in ("word", "n")]
+    by_event = [events, *no_word, *counts[:, events].astype(np.float32)]
+    by_word = [pa.nulls(len(found), pa.int64()), found["word"], found["n"], *joined.astype(np.float32)]
+    return pa.concat_tables([pa.table(by_event, names=names), pa.table(by_word, names=names)])
+
+
+def _reestimated(
+    counts: np.ndarray, joined: DataFrame, joined_totals: np.ndarray, vocabulary: Vocabulary
+) -> tuple[Parameters, DataFrame]:
+    shares, names = vocabulary.masses / vocabulary.total_mass, _state_names(len(counts))
     emissions, steps, starts = counts[:, : len(shares)], counts[:, len(shares) : -1], counts[:, -1]
-    emitted = emissions.sum(axis=1, keepdims=True)
+    emitted = emissions.sum(axis=1, keepdims=True) + joined_totals[:, None]
     prior = np.maximum(_PRIOR_TOKENS, _PRIOR_SHARE * emitted)
 
     def probabilities(expected: np.ndarray) -> np.ndarray:
         floored = expected + np.maximum(0.01, _LEAST_TRANSITION * expected.sum(axis=-1, keepdims=True))
         return floored / floored.sum(axis=-1, keepdims=True)
 
-    return Parameters(probabilities(starts), probabilities(steps), (emissions / shares + prior) / (emitted + prior))
+    def joined_lift(state: int) -> Column:
+        lift = F.col(names[state]) * vocabulary.total_mass / (F.col("n") + 1) + prior.item(state)
+        return (lift / (emitted + prior).item(state)).cast("float")
 
+    lifts = (emissions / shares + prior) / (emitted + prior)
+    word_lifts = joined.withColumns({name: joined_lift(state) for state, name in enumerate(names)})
+    return Parameters(probabilities(starts), probabilities(steps), lifts), word_lifts
 
-def _read(texts: pa.Array, vocabulary: Vocabulary, parameters: Parameters) -> pa.StructArray:
-    """All that the broadcast tables can say about each text, and the words whose counts they lack."""
-    words = Words(texts)
-    symbols, offsets, found = vocabulary.encode(words)
-    chains, rare = Chains(offsets, _PIECE_STEPS), np.flatnonzero(found < 0)
-    log_counts = np.append(np.log10(vocabulary.counts + 1), 0.0)
+
+def _read(doc_ids: pa.Array, words: Words, found: np.ndarray, vocabulary: Vocabulary) -> pa.StructArray:
+    """All that the broadcast counts can say about each text, and the words that they lack."""
+    rare, log_counts = np.flatnonzero(found < 0), np.append(np.log10(vocabulary.counts + 1), 0.0)
     return struct_array(
+        doc_id=doc_ids,
         n_words=words.counts,
         n_common=row_sums(found >= 0, words.offsets),
         log_counts=row_sums(log_counts[found], words.offsets),
-        log_lift=chains.log_weight(*parameters.on(chains, symbols, np.float64)) / math.log(10),
         rare=list_array(np.searchsorted(rare, words.offsets), words.strings(rare)),
     )
+
+
+def _scored(block: pa.Table, symbols: np.ndarray, parameters: Parameters, _: pa.Table) -> pa.Table:
+    chains = Chains(offsets_of(unpack(block["sizes"], np.int64)[0]), _PIECE_STEPS)
+    log_lift = chains.log_weight(*parameters.on(chains, symbols, np.float64)) / math.log(10)
+    texts = pa.Table.from_struct_array(block["texts"].combine_chunks().flatten())
+    return texts.append_column("log_lift", pa.array(log_lift))

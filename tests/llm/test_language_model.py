@@ -33,6 +33,20 @@ def scores(spark, model):
     return {(row.doc_id, row.n_tokens): row for row in rows}
 
 
+def whole_tables(model):
+    """The masses and emissions of all symbols, broadcast or joined, and a function from a text to its symbols."""
+    joined, vocabulary = model.word_lifts.collect(), model.vocabulary
+    numbers = {row.word: len(vocabulary.masses) + place for place, row in enumerate(joined)}
+    masses = np.append(vocabulary.masses, [row.n + 1 for row in joined])
+    lifts = np.column_stack([model.parameters.lifts, *(row[2:] for row in joined)])
+
+    def encode(text):
+        symbols = vocabulary.encode(Words(pa.array([text], pa.string())))[0].tolist()
+        return [numbers.get(token, symbol) for token, symbol in zip([*blank_words(text), None], symbols, strict=True)]
+
+    return masses, lifts * masses / masses.sum(), encode
+
+
 def test_counts_and_base_scores_are_exact(model, scores):
     assert (model.n_tokens, model.n_distinct_tokens) == (COUNTS.total(), len(COUNTS))
     for doc_id, text in SCORED:
@@ -44,10 +58,9 @@ def test_counts_and_base_scores_are_exact(model, scores):
 
 
 def test_scores_equal_the_forward_recursion_step_by_step(model, scores):
-    parameters, masses = model.parameters, model.vocabulary.masses
-    emissions = parameters.lifts * masses / masses.sum()
+    parameters, (masses, emissions, encode) = model.parameters, whole_tables(model)
     for doc_id, text in SCORED:
-        tokens, symbols = [*blank_words(text), None], model.vocabulary.encode(Words(pa.array([text], pa.string())))[0]
+        tokens, symbols = [*blank_words(text), None], encode(text)
         expected, states = 0.0, parameters.initial
         for token, symbol in zip(tokens, symbols, strict=True):
             joint = states * emissions[:, symbol] * (COUNTS[token] + 1) / masses[symbol]
@@ -56,11 +69,11 @@ def test_scores_equal_the_forward_recursion_step_by_step(model, scores):
 
 
 def test_the_model_is_a_probability_distribution(model):
-    parameters, masses = model.parameters, model.vocabulary.masses
-    for probabilities in (parameters.initial, parameters.transitions, parameters.lifts * masses / masses.sum()):
+    parameters, (masses, emissions, encode) = model.parameters, whole_tables(model)
+    for probabilities in (parameters.initial, parameters.transitions, emissions):
         assert probabilities.sum(axis=-1) == pytest.approx(1)
     words = [word for word in COUNTS if word is not None]
-    symbols = model.vocabulary.encode(Words(pa.array([" ".join(words)])))[0]
+    symbols = encode(" ".join(words))
     left_for_unknown = masses - np.bincount(symbols, [COUNTS[token] + 1 for token in [*words, None]])
     assert set(left_for_unknown) == {0, 1}
 
@@ -71,6 +84,20 @@ def test_the_states_learn_the_topics(scores):
     assert scores[JUMBLED[0], 151].score < min(row.score for row in held_out)
 
 
+def test_every_word_seen_five_times_has_a_symbol_of_its_own(model):
+    words = [word for word, count in COUNTS.items() if word is not None and count >= 5]
+    masses, _, encode = whole_tables(model)
+    assert len(words) > 400
+    assert masses[encode(" ".join(words))[:-1]].tolist() == [COUNTS[word] + 1 for word in words]
+
+
+def test_words_beyond_the_broadcast_that_end_alike_are_told_apart_by_topic(spark, model):
+    pairs = [(own, other) for own in TOPICS[0][80:] for other in TOPICS[1][80:] if own[-3:] == other[-3:]]
+    texts = [" ".join(f"{HELD_OUT[0][1]} {word}" for word in words) for words in zip(*pairs)]
+    fitting, foreign = sorted(model.score(frame(spark, list(enumerate(texts)))).collect())
+    assert ((fitting.score - fitting.base_score) - (foreign.score - foreign.base_score)) / len(pairs) > 0.5
+
+
 def test_empty_tables(spark, model):
     assert model.score(frame(spark, [])).count() == 0
     untrained = train_language_model(frame(spark, []), iterations=1)
