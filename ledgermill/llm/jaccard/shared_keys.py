@@ -30,8 +30,8 @@ def shared_keys(rows: DataFrame, entries: Callable[[pa.RecordBatch], Iterable[En
     """Rows of an ``owner`` and some of its ``keys`` that another owner has too.
 
     ``entries`` gives arrays of owners and keys for a batch of ``rows``, about ``n_entries`` in all. It
-    must keep an owner's keys together. If it gives an owner twice, that owner's keys can be listed
-    twice, and can be listed though nobody else has them.
+    must keep an owner's keys together. If it gives an owner twice, that owner's shared keys can be
+    listed twice.
     """
     n_buckets = max(_MIN_BUCKETS, n_entries // KEYS_PER_BUCKET)
 
@@ -61,14 +61,31 @@ def _dealt(owners: np.ndarray, keys: np.ndarray, n_buckets: int) -> tuple[np.nda
     A hot key's entries go together to a bucket salted for this send, where they find each other. One
     stand-in goes to the key's usual bucket, for the owners that other sends have.
     """
-    values, counts = distinct(keys)
-    hot = values[counts >= _HOT_OWNERS]
+    owners, keys, hot = _with_hot_keys(owners, keys)
     salts = (HashIndex.of(hot).find(keys) >= 0) * keys.sum()
     buckets = (mix(np.append(keys + salts, hot)) % n_buckets).astype(np.min_scalar_type(n_buckets))
     order = np.argsort(buckets, kind="stable")
     return buckets[order], np.append(owners, np.full(len(hot), _SOMEONE_ELSE))[order], np.append(keys, hot)[order]
 
 
+def _with_hot_keys(owners: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The entries, those of a frequent key once per owner, and the keys that are then still frequent.
+
+    Repeats must not make a key hot: alone in the salted bucket, its one owner would find no other.
+    """
+    repeated = HashIndex.of(_frequent(keys)).find(keys) >= 0
+    places = np.flatnonzero(repeated)
+    places = places[np.lexsort((owners[places], keys[places]))]
+    firsts = places[runs(keys[places], owners[places])[:-1]]
+    repeated[firsts] = False
+    return owners[~repeated], keys[~repeated], _frequent(keys[firsts])
+
+
+def _frequent(keys: np.ndarray) -> np.ndarray:
+    values, counts = distinct(keys)
+    return values[counts >= _HOT_OWNERS]
+
+
 def _packed(buckets: np.ndarray, owners: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
     by_bucket, by_owner = runs(buckets), runs(buckets, owners)
     owner_offsets = np.searchsorted(by_owner, by_bucket)

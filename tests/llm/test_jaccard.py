@@ -6,10 +6,11 @@ from unittest.mock import Mock
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ledgermill.llm.jaccard import JaccardJoin, blocks, partitions
 from ledgermill.llm.jaccard.partitions import ShingleSets, Similarity
-from ledgermill.llm.jaccard.shared_keys import shared_keys
+from ledgermill.llm.jaccard.shared_keys import KEYS_PER_BUCKET, shared_keys
 from tests.llm.texts import LONG_TEXT, ODD_ROWS, blank_words, counted, edited, frame, prose, with_clashing_columns
 
 
@@ -155,6 +156,28 @@ def test_a_hot_key_is_shared_with_an_owner_in_another_task(spark):
     assert sorted((row.owner, *row["keys"]) for row in shared) == [(owner, 7) for owner in [*range(500), 1500]]
 
 
+@pytest.mark.parametrize("n_repeats", [8, 50])
+def test_an_owner_given_many_times_shares_its_keys_with_another_task(spark, n_repeats):
+    def entries(batch):
+        for owner in batch["id"].to_pylist():
+            keys = np.arange(100, dtype=np.uint64) + 40 * owner
+            yield from [(np.full(len(keys), owner), keys)] * (1 if owner else n_repeats)
+
+    shared = shared_keys(spark.range(2, numPartitions=2), entries, 1000 * KEYS_PER_BUCKET)
+    expected = Counter((owner, key) for owner in (0, 1) for key in range(40, 100))
+    assert counted(shared.select("owner", F.explode("keys"))) == expected
+
+
+def test_copies_that_fill_many_batches_link_with_a_near_copy_in_another_task(spark, monkeypatch):
+    # As many buckets as a large corpus has, so that a salted key seldom lands in its usual one.
+    monkeypatch.setattr("ledgermill.llm.jaccard.shared_keys._MIN_BUCKETS", 1000)
+    text, n_copies = prose(Random(3), 60), 80_000
+    ids = spark.range(2 * n_copies, numPartitions=2).toDF("doc_id").where(F.col("doc_id") <= n_copies)
+    join = JaccardJoin(ids.withColumn("text", F.when(ids.doc_id < n_copies, text).otherwise(f"{text} more")))
+    assert counted(join.groups(), "component_id", "n_links") == {(0, n_copies): n_copies + 1}
+    assert counted(join.deduplicated()) == {(0, text): 1}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "alone")]])
 def test_tables_without_any_link(spark, rows):
     join = JaccardJoin(frame(spark, rows))
