@@ -9,7 +9,8 @@ own probability, while the tables that are broadcast have a fixed size:
 - The counts of all tokens and the emissions of all symbols grow with the corpus. Those of the commonest
   are broadcast, and the rest stay in Spark tables and are looked up by a join.
 - In each Baum-Welch iteration every block of texts is joined with the emissions of its words and runs
-  forward-backward, and the expected counts are summed across blocks.
+  forward-backward, and the expected counts are summed across blocks. The blocks take turns, and the
+  shuffle files of one turn are released before the next begins.
 - A text's score is its exact likelihood under the model, from the scaled forward recursion.
 
 See Rabiner, "A tutorial on hidden Markov models" (1989).
@@ -18,20 +19,29 @@ See Rabiner, "A tutorial on hidden Markov models" (1989).
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgermill.llm.support import word_shards
 from ledgermill.llm.support.chains import Chains
 from ledgermill.llm.support.hashing import HashIndex
 from ledgermill.llm.support.ragged import list_array, lots, offsets_of, pack, row_sums, struct_array, unpack
 from ledgermill.llm.support.tasks import Batches, map_batches, slices, text_function
 from ledgermill.llm.support.words import Words
-from ledgermill.sources.scratch import materialize, materialize_and_measure
+from ledgermill.sources.scratch import (
+    materialize,
+    materialize_and_measure,
+    materialize_at,
+    scratch_path,
+    short_lived_scratch,
+    short_lived_shuffles,
+)
 
 N_STATES = 8
 ITERATIONS = 4
@@ -52,6 +62,11 @@ _PIECE_STEPS = 2048
 _SLICE_BYTES = 4 << 20
 _SLICE_TOKENS = 1 << 19
 _COUNTS_PER_TASK = 1 << 20
+# The words of a shard occur about this often in all, which bounds what the blocks exchange with it.
+_SHARD_TOKENS = 1 << 19
+# The counts of the broadcast symbols are summed in one group for so many tokens of the corpus.
+_GROUP_TOKENS = 1 << 22
+_TURNS = 3
 
 
 @dataclass(frozen=True)
@@ -59,6 +74,7 @@ class Vocabulary:
     """The commonest words with their counts and symbols, and each broadcast symbol's total of counts plus one.
 
     ``total_mass`` includes the words whose emissions are joined. Until then they have their ending's symbol.
+    They are dealt into ``n_shards``.
     """
 
     index: HashIndex
@@ -66,6 +82,7 @@ class Vocabulary:
     symbols: np.ndarray
     masses: np.ndarray
     total_mass: float
+    n_shards: int
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The symbols of all tokens, their offsets by text, and each word's number here or -1."""
@@ -91,16 +108,28 @@ class Parameters:
 
 @dataclass(frozen=True)
 class HiddenMarkovModel:
-    """``word_lifts`` has ``word``, ``n`` and a lift per state for each symbol beyond those in ``parameters``."""
+    """``shards`` holds the lifts of the symbols beyond those in ``parameters``, as in :mod:`word_shards`."""
 
     vocabulary: Vocabulary
     parameters: Parameters
-    word_lifts: DataFrame
+    shards: DataFrame
     rare_words: DataFrame
     n_texts: int
     n_tokens: int
     n_distinct_tokens: int
 
+    @property
+    def word_lifts(self) -> DataFrame:
+        """One row with ``word``, ``n`` and a lift per state for each word of ``shards``."""
+        names = [f"state{state}" for state in range(len(self.parameters.initial))]
+
+        def unpacked(shard: pa.Table) -> pa.Table:
+            words, n = word_shards.words_of(shard).flatten(), shard["n"].combine_chunks().flatten()
+            return pa.table([words, n, *word_shards.vectors_of(shard, len(names)).T], names=["word", "n", *names])
+
+        schema = "word string, n long, " + ", ".join(f"{name} float" for name in names)
+        return self.shards.groupBy("shard").applyInArrow(unpacked, schema)
+
     def score(self, documents: DataFrame) -> DataFrame:
         """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` of every row.
 
@@ -111,9 +140,12 @@ class HiddenMarkovModel:
         """
         id_type = documents.select("doc_id").dtypes[0][1]
         fields = f"doc_id {id_type}, n_words long, n_common long, log_counts double, rare array<string>"
-        blocks = _Blocks(documents.select("doc_id", "text"), self.vocabulary, self.word_lifts, fields)
-        read = blocks.map(_scored, self.parameters, self.word_lifts, f"{fields}, log_lift double")
-        texts = materialize(read.withColumn("row_no", F.monotonically_increasing_id()), "scored-texts")
+        with short_lived_shuffles(documents.sparkSession):
+            blocks = _Blocks(documents.select("doc_id", "text"), self.vocabulary, self.shards, fields)
+            turns = blocks.map(_scored, self.parameters, self.shards, f"{fields}, log_lift double")
+            row_no = F.monotonically_increasing_id() * _TURNS
+            read = [materialize(rows.withColumn("row_no", row_no + n), "scored-texts") for n, rows in enumerate(turns)]
+        texts = reduce(DataFrame.union, read)
 
         rare = texts.select("row_no", F.explode("rare").alias("word")).join(self.rare_words, "word")
         rare = rare.groupBy("row_no").agg(F.count("n").alias("n_rare"), F.expr("sum(log10(n + 1)) AS log_rare"))
@@ -148,16 +180,32 @@ def train_language_model(
     summed = map_batches(texts, _count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     is_end = F.col("word") == _END_WORD
     totals = F.struct(F.sum(F.when(is_end, F.col("n"))), F.sum("n"), F.count("n"))
-    counts, (n_texts, n_tokens, n_distinct) = materialize_and_measure(summed, "word-counts", totals)
-    words = counts.where(~is_end)
-    vocabulary, rare_words, joined_words = _vocabulary(words, n_texts or 0, own_symbol_words, broadcast_words)
+    with short_lived_shuffles(spark):
+        counts, (n_texts, n_tokens, n_distinct) = materialize_and_measure(summed, "word-counts", totals)
+        words = counts.where(~is_end)
+        vocabulary, rare_words, joined_words = _vocabulary(words, n_texts or 0, own_symbol_words, broadcast_words)
+        guess = _first_guess(n_states, vocabulary.masses / vocabulary.total_mass, seed)
+        parameters, shards = _baum_welch(texts, vocabulary, joined_words, guess, iterations)
+    return HiddenMarkovModel(vocabulary, parameters, shards, rare_words, n_texts or 0, n_tokens or 0, n_distinct)
 
-    blocks = _Blocks(texts, vocabulary, joined_words)
-    parameters = _first_guess(n_states, vocabulary.masses / vocabulary.total_mass, seed)
-    word_lifts = joined_words.withColumns(dict.fromkeys(_state_names(n_states), F.lit(1.0).cast("float")))
-    for _ in range(iterations):
-        parameters, word_lifts = _reestimated(*_expected_counts(blocks, parameters, word_lifts), vocabulary)
-    return HiddenMarkovModel(vocabulary, parameters, word_lifts, rare_words, n_texts or 0, n_tokens or 0, n_distinct)
+
+def _baum_welch(
+    texts: DataFrame, vocabulary: Vocabulary, joined_words: DataFrame, parameters: Parameters, iterations: int
+) -> tuple[Parameters, DataFrame]:
+    """The improved ``parameters``, and the shards of ``joined_words``, whose lifts start at 1."""
+    spark = texts.sparkSession
+    shards = word_shards.shard_words(joined_words, vocabulary.n_shards)
+    ones = F.lit(np.ones(len(parameters.initial), np.float32).tobytes().hex())
+    shards = materialize(shards.withColumn("vectors", F.unhex(F.repeat(ones, F.size("n")))), "word-lifts")
+    paths = [scratch_path(spark, "word-lifts") for _ in range(iterations)]
+    with short_lived_scratch(spark):
+        blocks = _Blocks(texts, vocabulary, shards)
+        for path in paths:
+            with short_lived_scratch(spark):
+                counts = _expected_counts(blocks, parameters, shards, int(vocabulary.total_mass) // _GROUP_TOKENS + 1)
+                parameters, shards = _reestimated(*counts, shards, vocabulary)
+                shards = materialize_at(shards, path)
+    return parameters, shards
 
 
 class _Blocks:
@@ -166,7 +214,7 @@ class _Blocks:
     With ``fields``, the schema of what :func:`_read` gives, each block keeps that too, as ``texts``.
     """
 
-    def __init__(self, rows: DataFrame, vocabulary: Vocabulary, joined_words: DataFrame, fields: str | None = None):
+    def __init__(self, rows: DataFrame, vocabulary: Vocabulary, shards: DataFrame, fields: str | None = None):
         shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
 
         def encode(batches: Batches) -> Batches:
@@ -174,24 +222,31 @@ class _Blocks:
                 for part in slices(batch["text"], _SLICE_BYTES):
                     yield _block(Words(batch["text"][part]), shared.value, batch["doc_id"][part] if fields else None)
 
-        schema = "symbols binary, sizes binary, endings binary, words array<string>"
+        schema = f"symbols binary, sizes binary, endings binary, requests {word_shards.REQUESTS_TYPE}"
         encoded = map_batches(rows, encode, f"{schema}, texts array<struct<{fields}>>" if fields else schema)
         blocks = materialize(encoded.withColumn("block", F.monotonically_increasing_id()), "symbols")
-        places = blocks.select("block", F.posexplode("words").alias("place", "word"))
-        self._places = materialize(places.join(joined_words, "word", "left_semi"), "word-places")
-        self._blocks = blocks.drop("words")
+        requests = blocks.select("block", F.inline("requests"))
+        self._places = materialize(word_shards.find_words(requests, shards), "word-places")
+        self._blocks = blocks.drop("requests")
+        self._n_turns = _TURNS if vocabulary.n_shards > 1 else 1
 
     def map(
-        self, function: Callable[..., pa.Table], parameters: Parameters, word_lifts: DataFrame, schema: str
-    ) -> DataFrame:
-        """``function`` of each block, its symbols, the parameters for them, and the joined rows of the last symbols."""
-        shared = word_lifts.sparkSession.sparkContext.broadcast(parameters)
+        self, function: Callable[..., pa.Table], parameters: Parameters, shards: DataFrame, schema: str
+    ) -> Iterator[DataFrame]:
+        """``function`` of each block, its symbols, the parameters for them, and the joined rows of the last symbols.
+
+        Gives one result per turn. Every block is in exactly one of them.
+        """
+        shared = shards.sparkSession.sparkContext.broadcast(parameters)
 
         def apply(block: pa.Table, found: pa.Table) -> pa.Table:
             return function(block, *_resolved(block, found, shared.value), found)
 
-        found = self._places.join(word_lifts, "word")
-        return self._blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(apply, schema)
+        for turn in range(self._n_turns):
+            has_turn = F.col("block") % self._n_turns == turn
+            found = word_shards.fetch_vectors(self._places.where(has_turn), shards, len(parameters.initial))
+            both = self._blocks.where(has_turn).groupBy("block").cogroup(found.groupBy("block"))
+            yield both.applyInArrow(apply, schema)
 
 
 def _block(words: Words, vocabulary: Vocabulary, doc_ids: pa.Array | None) -> pa.RecordBatch:
@@ -199,12 +254,13 @@ def _block(words: Words, vocabulary: Vocabulary, doc_ids: pa.Array | None) -> pa
     symbols, offsets, found = vocabulary.encode(words)
     is_open = symbols < _END
     listed = words.strings(np.flatnonzero(is_open[symbols != _END])).dictionary_encode()
-    places, endings = listed.indices.to_numpy(), np.empty(len(listed.dictionary), np.uint16)
+    requests, order = word_shards.requests_for(listed.dictionary, vocabulary.n_shards)
+    places, endings = np.argsort(order)[listed.indices.to_numpy()], np.empty(len(order), np.uint16)
     endings[places] = symbols[is_open]
     symbols = symbols.astype(np.uint32)
     symbols[is_open] = len(vocabulary.masses) + places
     numbers = {"symbols": symbols, "sizes": np.diff(offsets), "endings": endings}
-    lists = {"words": listed.dictionary}
+    lists = {"requests": requests}
     if doc_ids is not None:
         lists["texts"] = _read(doc_ids, words, found, vocabulary)
     return pa.record_batch(
@@ -217,15 +273,12 @@ def _resolved(block: pa.Table, found: pa.Table, parameters: Parameters) -> tuple
     """The words that the join ``found`` become further symbols, and the block's others take their ending's."""
     n_states, n_symbols = parameters.lifts.shape
     meanings = np.append(np.arange(n_symbols), unpack(block["endings"], np.uint16)[0])
-    meanings[n_symbols + found["place"].to_numpy()] = n_symbols + np.arange(len(found))
-    lifts = np.hstack([parameters.lifts, [found[name].to_numpy() for name in _state_names(n_states)]])
+    places = unpack(found["places"], np.int32)[0]
+    meanings[n_symbols + places] = n_symbols + np.arange(len(places))
+    lifts = np.hstack([parameters.lifts, word_shards.vectors_of(found, n_states).T])
     return meanings[unpack(block["symbols"], np.uint32)[0]], replace(parameters, lifts=lifts)
 
 
-def _state_names(n_states: int) -> list[str]:
-    return [f"state{state}" for state in range(n_states)]
-
-
 def _count_words(batches: Batches) -> Batches:
     """Word counts, summed inside the task as far as a bounded table allows."""
 
@@ -272,7 +325,8 @@ def _vocabulary(
     masses[:_N_ENDINGS] += 1
     masses[_END] = n_texts + 1
     total_mass = float(masses.sum() + (joined_mass or 0))
-    return Vocabulary(HashIndex.of(hashes.view(np.uint64)), n, symbols, masses, total_mass), rare_words, joined_words
+    index, n_shards = HashIndex.of(hashes.view(np.uint64)), (joined_mass or 0) // _SHARD_TOKENS + 1
+    return Vocabulary(index, n, symbols, masses, total_mass, n_shards), rare_words, joined_words
 
 
 def _ending_symbols(words: Words) -> np.ndarray:
@@ -287,26 +341,27 @@ def _first_guess(n_states: int, shares: np.ndarray, seed: int) -> Parameters:
 
 
 def _expected_counts(
-    blocks: _Blocks, parameters: Parameters, word_lifts: DataFrame
+    blocks: _Blocks, parameters: Parameters, shards: DataFrame, n_groups: int
 ) -> tuple[np.ndarray, DataFrame, np.ndarray]:
     """Per state, its expected emissions of each broadcast symbol, then its steps to each state, then its starts.
 
     Those of the joined words follow as a table, and then that table's total per state.
     """
     n_states, n_symbols = parameters.lifts.shape
-    names, is_joined = _state_names(n_states), F.isnotnull("word")
-    schema = "event long, word string, n long, " + ", ".join(f"{name} float" for name in names)
-    per_block = blocks.map(_expected_in_block, parameters, word_lifts, schema)
-    summed = per_block.groupBy("event", "word", "n").agg(*(F.sum(name).alias(name) for name in names))
-    joined_sums = F.struct(*(F.nvl(F.sum(F.when(is_joined, F.col(name))), F.lit(0.0)) for name in names))
-    summed, joined_totals = materialize_and_measure(summed, "expected-counts", joined_sums)
-    events = summed.where(~is_joined).toArrow()
-    totals = np.zeros((n_states, n_symbols + n_states + 1))
-    totals[:, events["event"].to_numpy()] = [events[name].to_numpy() for name in names]
-    return totals, summed.where(is_joined).drop("event"), np.array(joined_totals)
-
-
-def _expected_in_block(block: pa.Table, symbols: np.ndarray, parameters: Parameters, found: pa.Table) -> pa.Table:
+    is_joined = F.col("shard") >= 0
+    joined_sums = F.struct(*(F.nvl(F.sum(F.when(is_joined, F.col("total")[n])), F.lit(0.0)) for n in range(n_states)))
+    turns = blocks.map(partial(_expected_in_block, n_groups), parameters, shards, word_shards.PARTS_SCHEMA)
+    sums = (word_shards.sum_parts(parts, n_states) for parts in turns)
+    stored, joined_totals = zip(*(materialize_and_measure(rows, "expected-counts", joined_sums) for rows in sums))
+    summed = reduce(DataFrame.union, stored).drop("total")
+    totals = word_shards.sum_by_slot(summed.where(~is_joined).toArrow(), n_symbols + n_states + 1, n_states)
+    return totals.T, summed.where(is_joined), np.sum(joined_totals, axis=0)
+
+
+def _expected_in_block(
+    n_groups: int, block: pa.Table, symbols: np.ndarray, parameters: Parameters, found: pa.Table
+) -> pa.Table:
+    """The counts of joined words go to their shards, and all others to ``n_groups`` shards with negative numbers."""
     (n_states, n_symbols), sizes = parameters.lifts.shape, unpack(block["sizes"], np.int64)[0]
     emissions, moves, offsets = np.zeros((n_states, n_symbols)), np.zeros((n_states, n_states + 1)), offsets_of(sizes)
     for part in lots(sizes, _SLICE_TOKENS):
@@ -314,19 +369,19 @@ def _expected_in_block(block: pa.Table, symbols: np.ndarray, parameters: Paramet
         posterior, emitted = chains.posterior(*parameters.on(chains, own, np.float32)), own[chains.positions]
         emissions += [np.bincount(emitted, row, n_symbols) for row in posterior.marginals]
         moves += np.column_stack([posterior.transitions, posterior.initial])
-    broadcast, joined = np.hsplit(emissions, [n_symbols - len(found)])
-    counts, names = np.hstack([broadcast, moves]), ["event", "word", "n", *_state_names(n_states)]
+    slots, bounds = unpack(found["slots"], np.int32)
+    broadcast, joined = np.hsplit(emissions, [n_symbols - len(slots)])
+    counts = np.hstack([broadcast, moves])
     events = np.flatnonzero(counts.any(axis=0))
-    no_word = [pa.nulls(len(events), found[name].type) for name in ("word", "n")]
-    by_event = [events, *no_word, *counts[:, events].astype(np.float32)]
-    by_word = [pa.nulls(len(found), pa.int64()), found["word"], found["n"], *joined.astype(np.float32)]
-    return pa.concat_tables([pa.table(by_event, names=names), pa.table(by_word, names=names)])
+    shards = np.append(-1 - events % n_groups, np.repeat(found["shard"].to_numpy(), np.diff(bounds)))
+    vectors = np.vstack([counts[:, events].T, joined.T], dtype=np.float32)
+    return word_shards.parts_of(shards, np.append(events, slots), vectors)
 
 
 def _reestimated(
-    counts: np.ndarray, joined: DataFrame, joined_totals: np.ndarray, vocabulary: Vocabulary
+    counts: np.ndarray, joined: DataFrame, joined_totals: np.ndarray, shards: DataFrame, vocabulary: Vocabulary
 ) -> tuple[Parameters, DataFrame]:
-    shares, names = vocabulary.masses / vocabulary.total_mass, _state_names(len(counts))
+    shares, total_mass = vocabulary.masses / vocabulary.total_mass, vocabulary.total_mass
     emissions, steps, starts = counts[:, : len(shares)], counts[:, len(shares) : -1], counts[:, -1]
     emitted = emissions.sum(axis=1, keepdims=True) + joined_totals[:, None]
     prior = np.maximum(_PRIOR_TOKENS, _PRIOR_SHARE * emitted)
@@ -335,13 +390,12 @@ def _reestimated(
         floored = expected + np.maximum(0.01, _LEAST_TRANSITION * expected.sum(axis=-1, keepdims=True))
         return floored / floored.sum(axis=-1, keepdims=True)
 
-    def joined_lift(state: int) -> Column:
-        lift = F.col(names[state]) * vocabulary.total_mass / (F.col("n") + 1) + prior.item(state)
-        return (lift / (emitted + prior).item(state)).cast("float")
+    def joined_lifts(expected: np.ndarray, n: np.ndarray) -> np.ndarray:
+        return (expected * total_mass / (n + 1) + prior.T) / (emitted + prior).T
 
-    lifts = (emissions / shares + prior) / (emitted + prior)
-    word_lifts = joined.withColumns({name: joined_lift(state) for state, name in enumerate(names)})
-    return Parameters(probabilities(starts), probabilities(steps), lifts), word_lifts
+    lifts = np.ascontiguousarray((emissions / shares + prior) / (emitted + prior))
+    shards = word_shards.with_vectors(shards, joined, len(counts), joined_lifts)
+    return Parameters(probabilities(starts), probabilities(steps), lifts), shards
 
 
 def _read(doc_ids: pa.Array, words: Words, found: np.ndarray, vocabulary: Vocabulary) -> pa.StructArray:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
 from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -72,6 +74,27 @@ def settings(spark, values: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def traffic(spark):
+    """On leaving the block, tells the rows and bytes that its jobs shuffled, and the rows that they wrote."""
+    context = spark.sparkContext
+
+    def next_stage() -> int:
+        group, tracker = uuid.uuid4().hex, context.statusTracker()
+        context.setLocalProperty("spark.jobGroup.id", group)
+        spark.range(0, 1, numPartitions=1).collect()
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return tracker.getJobInfo(tracker.getJobIdsForGroup(group)[0]).stageIds[0]
+
+    moved, first = SimpleNamespace(), next_stage()
+    yield moved
+    stages = [context._jsc.sc().statusStore().lastStageAttempt(number) for number in range(first, next_stage())]
+    moved.shuffled_rows = sum(stage.shuffleWriteRecords() for stage in stages)
+    moved.shuffled_bytes = sum(stage.shuffleWriteBytes() for stage in stages)
+    moved.written_rows = sum(stage.outputRecords() for stage in stages)
+
+
 class Crash(RuntimeError):
     pass
 

@@ -6,8 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from ledgermill.llm import language_model
 from ledgermill.llm.language_model import train_language_model
 from ledgermill.llm.support.words import Words
+from tests.helpers import traffic
 from tests.llm.texts import ODD_ROWS, WORDS, blank_words, frame, prose, with_clashing_columns
 
 RANDOM = Random(2)
@@ -98,6 +100,26 @@ def test_words_beyond_the_broadcast_that_end_alike_are_told_apart_by_topic(spark
     assert ((fitting.score - fitting.base_score) - (foreign.score - foreign.base_score)) / len(pairs) > 0.5
 
 
+def test_many_shards_and_turns_give_the_same_scores(spark, scores, monkeypatch):
+    for name, value in {"_SHARD_TOKENS": 3000, "_GROUP_TOKENS": 10_000}.items():
+        monkeypatch.setattr(language_model, name, value)
+    documents = frame(spark, TRAINING).repartition(4)
+    sharded = train_language_model(documents, n_states=4, own_symbol_words=100, broadcast_words=150)
+    assert sharded.shards.count() > 3
+    rows = sharded.score(frame(spark, SCORED).repartition(4)).collect()
+    assert len(rows) == len(SCORED)
+    for row in rows:
+        assert row[1:] == pytest.approx(scores[row.doc_id, row.n_tokens][1:], rel=1e-5)
+
+
+def test_an_iteration_shuffles_no_row_per_word(spark):
+    n_words = 3000
+    documents = frame(spark, [(1, " ".join(f"w{n % n_words}" for n in range(5 * n_words)))])
+    with traffic(spark) as moved:
+        train_language_model(documents, n_states=2, iterations=2, own_symbol_words=10, broadcast_words=10)
+    assert moved.shuffled_rows < 2 * n_words
+
+
 def test_empty_tables(spark, model):
     assert model.score(frame(spark, [])).count() == 0
     untrained = train_language_model(frame(spark, []), iterations=1)
