@@ -5,23 +5,26 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgermill.functions import date_literal
 from ledgermill.operators.lookups import join_exchange_rate
+from ledgermill.operators.skew import sift
 from ledgermill.operators.turnover import posting_legs, value_turnover
 from ledgermill.operators.versions import facts_in_period
 from ledgermill.periods import Period
 from ledgermill.plans.feed_load import accept_feed, append_postings
-from ledgermill.plans.marts import current_turnover_days, resume_daily_marts, stage_turnover
+from ledgermill.plans.marts import account_tasks, current_turnover_days, resume_daily_marts, stage_turnover
 from ledgermill.plans.writes import accept_rows, distinct_days, stage_upsert
 from ledgermill.schemas import ACCOUNTS, BALANCE_MART, BALANCE_MEASURES, POSTING_FEED, RATES, TURNOVER_MART
 from ledgermill.sources.csv_files import CsvFolder
 from ledgermill.sources.etl_log import RunLog
-from ledgermill.sources.scratch import materialize
+from ledgermill.sources.scratch import materialize_and_measure
 from ledgermill.sources.warehouse import Warehouse, on_days
 
 _ROUBLE_TURNOVERS = ("credit_amount_rub", "debet_amount_rub")
+_FORTNIGHT = 14
 
 
 def _old_names(names: Collection[str]) -> list[str]:
@@ -46,14 +49,35 @@ def rerun_backdated_postings(
 
     late_legs = posting_legs(facts_in_period(late, "oper_date", period))
     affected = late_legs.groupBy(F.col("account_rk").alias("affected_rk")).agg(F.min("on_date").alias("affected_from"))
-    affected = materialize(affected, "affected-accounts")
-    is_affected = (F.col("account_rk") == F.col("affected_rk")) & (F.col("on_date") >= F.col("affected_from"))
-    old, new = (
-        mart.where(on_days(F.col("on_date"), rebuilt)).join(affected, is_affected, "left_semi")
-        for mart in (before, warehouse.read(BALANCE_MART, rebuilt))
+    old, new = before.where(on_days(F.col("on_date"), rebuilt)), warehouse.read(BALANCE_MART, rebuilt)
+    return _changed(_old_and_new(warehouse, old, new, affected, period.end), BALANCE_MEASURES)
+
+
+def _old_and_new(warehouse: Warehouse, old: DataFrame, new: DataFrame, affected: DataFrame, end: date) -> DataFrame:
+    """Both balances of each ``affected_rk`` from ``affected_from`` on. Hardly any other row is shuffled."""
+
+    def fortnights_left(day: str) -> Column:
+        return F.floor(F.datediff(date_literal(end), day) / _FORTNIGHT)
+
+    n_left = fortnights_left("affected_from")
+    affected, n_keys = materialize_and_measure(affected, "affected-accounts", F.nvl(F.sum(n_left + 1), F.lit(0)))
+    keys = affected.select("affected_rk", F.explode(F.sequence(F.lit(0), n_left))).toDF("account_rk", "fortnight")
+    both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    likely = sift(both.withColumn("fortnight", fortnights_left("on_date")), keys, n_keys).drop("fortnight")
+
+    balances = F.struct(*BALANCE_MEASURES)
+    paired = (
+        likely.repartition(account_tasks(warehouse, 2 * _FORTNIGHT * n_keys), "account_rk")
+        .groupBy(*BALANCE_MART.key)
+        .agg(
+            F.max(F.when(~F.col("is_new"), balances)).alias("old"),
+            F.max(F.when(F.col("is_new"), balances)).alias("new"),
+        )
     )
-    key = list(BALANCE_MART.key)
-    return _changed(old.toDF(*key, *_old_names(BALANCE_MEASURES)).join(new, key), BALANCE_MEASURES)
+    is_affected = (F.col("account_rk") == F.col("affected_rk")) & (F.col("on_date") >= F.col("affected_from"))
+    exact = paired.where(F.isnotnull("old") & F.isnotnull("new")).join(affected, is_affected, "left_semi")
+    olds = (F.col(f"old.{name}").alias(f"old_{name}") for name in BALANCE_MEASURES)
+    return exact.select(*BALANCE_MART.key, *olds, "new.*")
 
 
 def replace_turnover_period(warehouse: Warehouse, feed: DataFrame, period: Period) -> None:

@@ -18,6 +18,7 @@ from ledgermill.periods import Period
 from ledgermill.plans.writes import side_by_side
 from ledgermill.schemas import ACCOUNTS, BALANCE_MART, BALANCES, CURRENCIES, POSTINGS, RATES, TURNOVER_MART
 from ledgermill.sources.etl_log import RunLog
+from ledgermill.sources.scratch import cached
 from ledgermill.sources.warehouse import ALL_ROWS, Change, Warehouse
 
 # What the jobs count, in rows of a mart. Each is a warning, or an error if named in ``fail_on``.
@@ -26,6 +27,8 @@ CHECKS = ("unknown_accounts", "missing_rates", "unknown_types")
 # The days on which the balance mart holds supplied balances rather than rolled ones.
 _SEEDED = "seeded_balance_days"
 _ONE_DAY = timedelta(days=1)
+# Fewer rows are not worth a task's own file per day, and more would not be sorted in memory.
+_LEAST_TASK_ROWS, _MOST_TASK_ROWS = 300_000, 2_500_000
 
 
 def _seeded_days(warehouse: Warehouse) -> set[date]:
@@ -41,15 +44,51 @@ def _report_checks(log: RunLog, change: Change, fail_on: Collection[str]) -> Non
     log.info("write", mart=change.spec.name, rows=change.metrics["rows"])
 
 
+def account_tasks(warehouse: Warehouse, n_rows: int) -> int:
+    """Over how many tasks to deal about ``n_rows`` of a mart by account. No account has more than one a day."""
+    worthwhile = min(n_rows // _LEAST_TASK_ROWS, warehouse.spark.sparkContext.defaultParallelism)
+    return max(worthwhile, n_rows // _MOST_TASK_ROWS + 1)
+
+
+def is_small(n_rows: int) -> bool:
+    """Whether rows are few enough to be gathered by day for writing. More are written where they were computed."""
+    return n_rows <= _MOST_TASK_ROWS
+
+
+def expected_mart_rows(warehouse: Warehouse, period: Period) -> int:
+    """A generous estimate of the rows that both marts have in ``period``."""
+    return warehouse.read(ACCOUNTS).count() * len(period) + warehouse.read(POSTINGS, period).count()
+
+
+def in_stored_order(mart: DataFrame) -> DataFrame:
+    """Each task's rows in the order in which they compress best."""
+    return mart.sortWithinPartitions("on_date", "account_rk")
+
+
 def stage_turnover(
     warehouse: Warehouse, log: RunLog, postings: DataFrame, period: Period | None, fail_on: Collection[str] = ()
 ) -> Change:
     """Compute the turnovers of ``postings``, to replace ``period`` or else the whole mart."""
-    accounts, rates = warehouse.read(ACCOUNTS), warehouse.read(RATES)
+    return _stage_valued(warehouse, log, _valued(warehouse, daily_turnover(postings, period), period), period, fail_on)
+
+
+def _valued(warehouse: Warehouse, sums: DataFrame, period: Period | None) -> DataFrame:
+    return value_turnover(sums, warehouse.read(ACCOUNTS), warehouse.read(RATES), period, ["currency_code"])
+
+
+def _stage_valued(
+    warehouse: Warehouse,
+    log: RunLog,
+    turnover: DataFrame,
+    period: Period | None,
+    fail_on: Collection[str],
+    rebalance: bool = True,
+) -> Change:
     change = warehouse.stage(
         TURNOVER_MART,
-        value_turnover(daily_turnover(postings, period), accounts, rates, period, ["currency_code"]),
+        turnover,
         period or ALL_ROWS,
+        rebalance=rebalance,
         unknown_accounts=F.count_if(F.isnull("currency_rk")),
         missing_rates=F.count_if(F.col("rate_missing") & ~is_rouble(F.col("currency_code"))),
     )
@@ -131,22 +170,30 @@ def current_turnover_days(warehouse: Warehouse) -> set[date]:
 def _build_daily_marts(
     warehouse: Warehouse, log: RunLog, period: Period, allow_empty: bool, fail_on: Collection[str]
 ) -> None:
-    seeded = _seeded_days(warehouse)
-    writes = [partial(stage_turnover, warehouse, log, warehouse.read(POSTINGS, period), period, fail_on)]
-    if period.opening_date not in warehouse.days(BALANCE_MART) - seeded:
-        writes.append(partial(_stage_seed, warehouse, log, period.opening_date, allow_empty, fail_on))
-        seeded.add(period.opening_date)
-    turnover, *seeds = side_by_side(warehouse, *writes)
-    warehouse.publish(turnover)
-
-    opening = warehouse.read_staged(seeds[0]) if seeds else warehouse.read(BALANCE_MART, [period.opening_date])
-    inputs = (opening, warehouse.read_staged(turnover), warehouse.read(ACCOUNTS))
-    balances = warehouse.stage(
-        BALANCE_MART,
-        daily_balance(*inputs, period.start) if len(period) == 1 else running_balances(*inputs, period),
-        period,
-        unknown_types=F.count_if(~F.col("char_type").isin(ASSET, LIABILITY)),
-    )
+    """The daily sums are dealt by account once, then valued and rolled up without another shuffle."""
+    seeded, n_rows = _seeded_days(warehouse), expected_mart_rows(warehouse, period)
+    n_tasks, by_day = account_tasks(warehouse, n_rows), is_small(n_rows)
+    with cached(daily_turnover(warehouse.read(POSTINGS, period), period).repartition(n_tasks, "account_rk")) as sums:
+        # Spark relies on the layout of cached rows only once they have been computed.
+        sums.count()
+        valued = _valued(warehouse, sums, period)
+        writes = [partial(_stage_valued, warehouse, log, in_stored_order(valued), period, fail_on, by_day)]
+        if period.opening_date not in warehouse.days(BALANCE_MART) - seeded:
+            writes.append(partial(_stage_seed, warehouse, log, period.opening_date, allow_empty, fail_on))
+            seeded.add(period.opening_date)
+        turnover, *seeds = side_by_side(warehouse, *writes)
+        warehouse.publish(turnover)
+
+        opening = warehouse.read_staged(seeds[0]) if seeds else warehouse.read(BALANCE_MART, [period.opening_date])
+        inputs, is_one_day = (opening, valued, warehouse.read(ACCOUNTS)), len(period) == 1
+        rolled = daily_balance(*inputs, period.start) if is_one_day else running_balances(*inputs, period, n_tasks)
+        balances = warehouse.stage(
+            BALANCE_MART,
+            rolled if is_one_day else in_stored_order(rolled),
+            period,
+            rebalance=by_day or is_one_day,
+            unknown_types=F.count_if(~F.col("char_type").isin(ASSET, LIABILITY)),
+        )
     _report_checks(log, balances, fail_on)
     warehouse.publish(*seeds, balances, marks={_SEEDED: sorted(day.isoformat() for day in seeded - set(period))})
 
