@@ -62,3 +62,10 @@ def test_changed_balances_are_listed_without_shuffling_the_others(spark, built):
     shifts = [(day, account, shift) for day in (19, 20) for account, shift in ((5, -10), (6, 10))]
     assert rows == [(jan(n), account, 2 * n, 4 * n, 2 * n + by, 4 * n + 2 * by) for n, account, by in shifts]
     assert moved.shuffled_rows < N_ACCOUNTS
+
+
+def test_a_restatement_stores_its_marts_tightly(spark, books):
+    warehouse = trial_warehouse(spark, books)
+    plans.restate_f101(warehouse, Period(jan(1), jan(3)), allow_empty=True)
+    files = [file for mart in (TURNOVER_MART, BALANCE_MART) for file in warehouse.read(mart).inputFiles()]
+    assert {pq.read_metadata(file).row_group(0).column(1).compression for file in files} == {"ZSTD"}
