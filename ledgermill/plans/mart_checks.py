@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.functions import date_literal, sum_money
 from ledgermill.operators.balances import running_balances
 from ledgermill.operators.turnover import turnover_mart
 from ledgermill.periods import Period
+from ledgermill.plans.marts import account_tasks, expected_mart_rows
 from ledgermill.schemas import ACCOUNTS, BALANCE_MART, POSTINGS, RATES, TURNOVER_MART, TableSpec
 from ledgermill.sources.warehouse import Warehouse
 
@@ -33,16 +34,26 @@ def verify_marts(warehouse: Warehouse, period: Period) -> DataFrame:
     This finds the days that a change to accounts or rates has outdated. Gives one row per mart and
     day that differs, with its rows that are missing, that should not be there, or that have other values.
     """
-    accounts = warehouse.read(ACCOUNTS)
-    turnover = turnover_mart(warehouse.read(POSTINGS, period), accounts, warehouse.read(RATES), period)
-    balances = running_balances(warehouse.read(BALANCE_MART, [period.opening_date]), turnover, accounts, period)
+    # Both marts are computed and compared in one layout by account. A join would replace one of too few tasks.
+    n_tasks = account_tasks(warehouse, 2 * expected_mart_rows(warehouse, period))
+    n_tasks = max(n_tasks, int(warehouse.spark.conf.get("spark.sql.shuffle.partitions")))
+    accounts, opening = warehouse.read(ACCOUNTS), warehouse.read(BALANCE_MART, [period.opening_date])
+    turnover = turnover_mart(warehouse.read(POSTINGS, period), accounts, warehouse.read(RATES), period, n_tasks)
+    balances = running_balances(opening, turnover, accounts, period, n_tasks)
 
     def differences(spec: TableSpec, computed: DataFrame) -> DataFrame:
-        values = F.struct(*(field.name for field in spec.value_fields))
-        stored = warehouse.read(spec, period).select(*spec.key, values.alias("stored"))
-        both = stored.join(computed.select(*spec.key, values.alias("computed")), list(spec.key), "full")
+        stored = warehouse.read(spec, period).repartition(n_tasks, "account_rk").withColumn("is_stored", F.lit(True))
+        rows = stored.unionByName(computed.select(*spec.columns, F.lit(False).alias("is_stored")))
+        values, is_stored = F.struct(*(field.name for field in spec.value_fields)), F.col("is_stored")
+        same_key = Window.partitionBy("account_rk", "on_date")
+        both = rows.select(
+            "on_date",
+            F.when(is_stored, values).alias("stored"),
+            F.first(F.when(~is_stored, values), ignorenulls=True).over(same_key).alias("computed"),
+            (is_stored == F.max(is_stored).over(same_key)).alias("counts"),
+        )
         return (
-            both.where(~F.col("stored").eqNullSafe(F.col("computed")))
+            both.where(F.col("counts") & ~F.col("stored").eqNullSafe(F.col("computed")))
             .groupBy(F.lit(spec.name).alias("mart"), "on_date")
             .agg(
                 F.count_if(F.isnull("stored")).alias("n_missing"),

@@ -69,3 +69,12 @@ def test_a_restatement_stores_its_marts_tightly(spark, books):
     plans.restate_f101(warehouse, Period(jan(1), jan(3)), allow_empty=True)
     files = [file for mart in (TURNOVER_MART, BALANCE_MART) for file in warehouse.read(mart).inputFiles()]
     assert {pq.read_metadata(file).row_group(0).column(1).compression for file in files} == {"ZSTD"}
+
+
+def test_verifying_shuffles_only_the_daily_sums_and_the_stored_rows(spark, built):
+    stored = built.read(BALANCE_MART, [jan(2)]).where("account_rk > 2")
+    wrong = [(jan(2), account, Decimal(1), Decimal(1)) for account in (2, 3, N_ACCOUNTS)]
+    built.publish(built.stage(BALANCE_MART, stored.union(frame(spark, BALANCE_MART, wrong)), [jan(2)]))
+    with traffic(spark) as moved:
+        assert rows_of(plans.verify_marts(built, PERIOD)) == [(BALANCE_MART.name, jan(2), 2, 1, 2)]
+    assert moved.shuffled_rows < 5 * N_BALANCES
