@@ -13,19 +13,21 @@ from ledgermill.functions import ASSET, LIABILITY, date_literal, month_start, si
 from ledgermill.operators.balances import supplied_balances
 from ledgermill.operators.form101 import classify_accounts, split_by_currency
 from ledgermill.operators.lookups import join_account_version
-from ledgermill.operators.turnover import daily_turnover, value_turnover
+from ledgermill.operators.skew import BROADCAST_ROWS, broadcast_if_few
+from ledgermill.operators.turnover import daily_turnover, posting_legs, value_turnover
 from ledgermill.periods import Period
-from ledgermill.plans.marts import current_turnover_days
-from ledgermill.plans.writes import side_by_side
+from ledgermill.plans.marts import account_tasks, current_turnover_days, in_stored_order, is_small
 from ledgermill.schemas import ACCOUNTS, BALANCES, POSTINGS, RATES, TURNOVER_MART, TURNOVER_MEASURES
 from ledgermill.sources.etl_log import RunLog
-from ledgermill.sources.scratch import materialize, materialize_and_measure
+from ledgermill.sources.scratch import materialize_and_count, materialize_and_measure
 from ledgermill.sources.warehouse import ALL_ROWS, Change, Days, Warehouse
 from ledgermill.streaming.runner import start_stream
 from ledgermill.streaming.tables import CURRENT_BALANCES, F101_TURNOVERS
 
 _OPENED = "current_balances_opened_on"
 _AMOUNTS = ("credit_amount", "debet_amount")
+# A row with old and new turnovers takes the memory of about so many plain rows of a mart.
+_ROW_WEIGHT = 2
 
 
 def stream_turnover_mart(
@@ -45,41 +47,58 @@ def stream_turnover_mart(
         if not days:
             return []
         known = warehouse.read(POSTINGS, days).where(F.col("id").between(lowest_id, highest_id))
-        fresh = materialize(batch.join(known, "id", "left_anti"), "new-postings")
+        fresh = warehouse.stage(POSTINGS, _without_ids(batch, known), read_at=read_at)
         current = current_turnover_days(warehouse).intersection(days)
         outdated = warehouse.days(TURNOVER_MART).intersection(days) - current
-        uncounted = fresh.unionByName(warehouse.read(POSTINGS, set(days) - current))
-        increments = _turnover_increments(warehouse, uncounted, current, Period(min(days), max(days)))
+        uncounted = warehouse.read_staged(fresh).unionByName(warehouse.read(POSTINGS, set(days) - current))
+        turnover = _stage_increments(warehouse, uncounted, current, Period(min(days), max(days)), read_at)
 
-        writes = [
-            lambda: warehouse.stage(TURNOVER_MART, increments, increments=True, read_at=read_at),
-            lambda: warehouse.stage(POSTINGS, fresh, read_at=read_at),
-        ]
+        changes = [replace(turnover, replaces=outdated), fresh]
         if f101_turnovers:
             going = warehouse.read(TURNOVER_MART, outdated)
-            writes.append(lambda: _stage_f101_turnovers(warehouse, going, increments, days))
-        turnover, *others = side_by_side(warehouse, *writes)
+            changes.append(_stage_f101_turnovers(warehouse, going, warehouse.read_staged(turnover), days))
         log.warn_of(outdated_days=len(outdated))
-        return [replace(turnover, replaces=outdated), *others]
+        return changes
 
     return start_stream(warehouse, "turnover_mart", postings, stage, every)
 
 
+def _without_ids(batch: DataFrame, known: DataFrame) -> DataFrame:
+    """Only ids are shuffled to find the repeats, and the postings stay in place while those are few."""
+    repeats = known.select("id").join(batch.select("id"), "id", "left_semi")
+    return batch.join(broadcast_if_few(*materialize_and_count(repeats, "repeated-ids")), "id", "left_anti")
+
+
 def _accounts_of(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """Only the histories that a batch needs are resolved."""
     return warehouse.read(ACCOUNTS).join(rows, "account_rk", "left_semi")
 
 
-def _turnover_increments(warehouse: Warehouse, postings: DataFrame, days: Days, period: Period) -> DataFrame:
-    """What ``postings`` add to the mart's rows. Only on ``days`` does the mart's present content count."""
-    key, sums = list(TURNOVER_MART.key), materialize(daily_turnover(postings), "daily-sums")
-    before = warehouse.read(TURNOVER_MART, days, with_file=True).join(sums, key, "left_semi")
-    olds = before.selectExpr(*key, *_AMOUNTS, *(f"{name} AS old_{name}" for name in TURNOVER_MEASURES))
-    both = sums.drop("n_sides").unionByName(olds, allowMissingColumns=True)
-    totals = both.groupBy(*key).agg(*(sum_money(F.col(name)).alias(name) for name in olds.columns[len(key) :]))
-    valued = value_turnover(totals, _accounts_of(warehouse, sums), warehouse.read(RATES), period)
+def _stage_increments(warehouse: Warehouse, postings: DataFrame, days: Days, period: Period, read_at: int) -> Change:
+    """What ``postings`` add to the mart's rows. Only on ``days`` does the mart's present content count.
+
+    New sums and stored rows meet in one shuffle by account, which also serves to find their currency.
+    The keys of a small batch are broadcast first, so that it moves only the rows that it touches.
+    """
+    key, n_legs = list(TURNOVER_MART.key), 2 * postings.count()
+    before, accounts = warehouse.read(TURNOVER_MART, days, with_file=True), warehouse.read(ACCOUNTS)
+    if n_legs <= BROADCAST_ROWS:
+        touched = F.broadcast(posting_legs(postings).select(*key))
+        before, accounts, n_rows = before.join(touched, key, "left_semi"), _accounts_of(warehouse, touched), n_legs
+    else:
+        n_rows = n_legs + before.count()
+    sums = daily_turnover(postings).select(*key, *_AMOUNTS)
+    n_tasks, by_day = account_tasks(warehouse, _ROW_WEIGHT * n_rows), is_small(_ROW_WEIGHT * n_rows)
+    news, olds = (rows.repartition(n_tasks, "account_rk") for rows in (sums, before.select(*TURNOVER_MART.columns)))
+    olds = olds.selectExpr(*key, *_AMOUNTS, *(f"{name} AS old_{name}" for name in TURNOVER_MEASURES))
+    both = news.withColumn("is_new", F.lit(True)).unionByName(olds, allowMissingColumns=True)
+    totals = both.groupBy(*key).agg(
+        F.max("is_new").alias("is_new"), *(sum_money(F.col(name)).alias(name) for name in olds.columns[len(key) :])
+    )
+    valued = value_turnover(totals.where("is_new"), accounts, warehouse.read(RATES), period)
     differences = (to_money(F.col(name) - F.col(f"old_{name}")).alias(name) for name in TURNOVER_MEASURES)
-    return materialize(valued.select(*key, *differences), "increments")
+    increments = in_stored_order(valued.select(*key, *differences))
+    return warehouse.stage(TURNOVER_MART, increments, increments=True, rebalance=by_day, read_at=read_at)
 
 
 def _stage_f101_turnovers(warehouse: Warehouse, going: DataFrame, coming: DataFrame, days: list[date]) -> Change:

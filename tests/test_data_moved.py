@@ -78,3 +78,22 @@ def test_verifying_shuffles_only_the_daily_sums_and_the_stored_rows(spark, built
     with traffic(spark) as moved:
         assert rows_of(plans.verify_marts(built, PERIOD)) == [(BALANCE_MART.name, jan(2), 2, 1, 2)]
     assert moved.shuffled_rows < 5 * N_BALANCES
+
+
+def streamed(spark, books, inbox, **options):
+    """The books' postings in two batches that share their days and a few ids."""
+    warehouse = trial_warehouse(spark, books, [ACCOUNTS, RATES])
+    for number, batch in enumerate((DAILY_POSTINGS[::2], DAILY_POSTINGS[1::2] + DAILY_POSTINGS[:10:2])):
+        write_table(inbox / f"{number}.parquet", POSTINGS, batch)
+        postings = streaming.read_stream(spark, str(inbox), POSTINGS)
+        streaming.stream_turnover_mart(warehouse, postings, **options).awaitTermination()
+    return warehouse
+
+
+def test_a_large_batch_meets_the_stored_turnovers_in_one_shuffle(spark, books, tmp_path, monkeypatch):
+    monkeypatch.setattr(streaming.marts, "BROADCAST_ROWS", 100, raising=False)
+    with traffic(spark) as moved:
+        warehouse = streamed(spark, books, tmp_path)
+    expected = turnover_mart(*map(Extract(spark, books).read, (POSTINGS, ACCOUNTS, RATES)), PERIOD)
+    assert rows_of(warehouse.read(TURNOVER_MART)) == rows_of(expected)
+    assert moved.shuffled_rows < 8 * N_BALANCES
