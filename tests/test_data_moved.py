@@ -97,3 +97,11 @@ def test_a_large_batch_meets_the_stored_turnovers_in_one_shuffle(spark, books, t
     expected = turnover_mart(*map(Extract(spark, books).read, (POSTINGS, ACCOUNTS, RATES)), PERIOD)
     assert rows_of(warehouse.read(TURNOVER_MART)) == rows_of(expected)
     assert moved.shuffled_rows < 8 * N_BALANCES
+
+
+def test_monthly_turnovers_are_kept_without_copies_of_a_batch(spark, books, tmp_path):
+    with traffic(spark) as moved:
+        warehouse = streamed(spark, books, tmp_path, f101_turnovers=True)
+    debit, credit = 6 * N_BALANCES, 2 * N_BALANCES
+    assert rows_of(warehouse.read(F101_TURNOVERS)) == [(jan(1), "30102", "А", 0, debit, debit, 0, credit, credit)]
+    assert moved.written_rows < 4 * N_BALANCES
