@@ -21,6 +21,8 @@ from ledgermill.sources.scratch import materialize, materialize_and_measure
 PRIOR_POSTINGS = 5.0
 _WEEKDAYS = [f"on_weekday_{weekday}" for weekday in range(7)]
 _SUMS = ["n_sides", "n_sizes", "size_sum", "size_squares", *_WEEKDAYS]
+# So many scored sides are sorted in memory.
+_SIDES_PER_TASK = 1_000_000
 
 
 def score_unusual_postings(spark: SparkSession, path: str) -> DataFrame:
@@ -62,17 +64,19 @@ def score_postings(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -
     )
 
     key = ["account_rk", "other_account_rk"]
+    n_tasks = max(bank.n_sides // _SIDES_PER_TASK + 1, postings.sparkSession.sparkContext.defaultParallelism)
     relations = pairs.select(*key, F.col("n_sides").alias("n_with_partner")).join(habits, "account_rk")
     parts = {"amount": _amount_score(bank), "day": _day_score(bank), "counterparty": _counterparty_score()}
     scored = legs.join(relations, key).withColumns({f"{name}_score": part for name, part in parts.items()})
     scores = [f"{name}_score" for name in parts]
+    # A posting's two sides lie in different tasks, so aggregating before the shuffle would only widen its rows.
+    scored = scored.select("id", "on_date", "is_debit", *key, *scores).repartition(n_tasks, "id", "on_date")
     scored = scored.withColumn("score", sum(map(F.col, scores)))
 
     # A hair's breadth in favour of the debit side settles ties the same way on every run.
     preference = F.col("score") + F.when(F.col("is_debit"), 1e-9).otherwise(0.0)
-    worst = scored.groupBy("id", F.col("on_date").alias("oper_date")).agg(
-        *(F.max_by(name, preference).alias(name) for name in ("account_rk", "other_account_rk", *scores, "score"))
-    )
+    side = F.max_by(F.struct(*key, *scores, "score"), preference).alias("side")
+    worst = scored.groupBy("id", "on_date").agg(side).select("id", F.col("on_date").alias("oper_date"), "side.*")
     reason = F.coalesce(*(F.when(F.col(f"{name}_score") == F.greatest(*scores), name) for name in parts))
     return worst.withColumn("reason", reason)
 

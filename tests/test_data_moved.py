@@ -105,3 +105,9 @@ def test_monthly_turnovers_are_kept_without_copies_of_a_batch(spark, books, tmp_
     debit, credit = 6 * N_BALANCES, 2 * N_BALANCES
     assert rows_of(warehouse.read(F101_TURNOVERS)) == [(jan(1), "30102", "А", 0, debit, debit, 0, credit, credit)]
     assert moved.written_rows < 4 * N_BALANCES
+
+
+def test_scored_sides_are_shuffled_without_aggregation_buffers(spark, books):
+    plan = score_unusual_postings(spark, books)._jdf.queryExecution().executedPlan().toString()
+    after_shuffle, before_shuffle = plan.split("Exchange hashpartitioning(id", 1)
+    assert "max_by" in after_shuffle and "max_by" not in before_shuffle
