@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgermill.functions import ASSET, LIABILITY, date_literal, month_start, signed_by_type, sum_money, to_money
+from ledgermill.functions import ASSET, LIABILITY, date_literal, money_or_zero, signed_by_type, sum_money, to_money
 from ledgermill.operators.balances import supplied_balances
 from ledgermill.operators.form101 import classify_accounts, split_by_currency
 from ledgermill.operators.lookups import join_account_version
-from ledgermill.operators.skew import BROADCAST_ROWS, broadcast_if_few
+from ledgermill.operators.skew import BROADCAST_ROWS, broadcast_if_few, sift
 from ledgermill.operators.turnover import daily_turnover, posting_legs, value_turnover
 from ledgermill.periods import Period
 from ledgermill.plans.marts import account_tasks, current_turnover_days, in_stored_order, is_small
@@ -22,10 +23,11 @@ from ledgermill.sources.etl_log import RunLog
 from ledgermill.sources.scratch import materialize_and_count, materialize_and_measure
 from ledgermill.sources.warehouse import ALL_ROWS, Change, Days, Warehouse
 from ledgermill.streaming.runner import start_stream
-from ledgermill.streaming.tables import CURRENT_BALANCES, F101_TURNOVERS
+from ledgermill.streaming.tables import CURRENT_BALANCES, F101_TURNOVERS, PLACED_TURNOVERS
 
 _OPENED = "current_balances_opened_on"
 _AMOUNTS = ("credit_amount", "debet_amount")
+_ROUBLE_AMOUNTS = ("credit_amount_rub", "debet_amount_rub")
 # A row with old and new turnovers takes the memory of about so many plain rows of a mart.
 _ROW_WEIGHT = 2
 
@@ -43,20 +45,23 @@ def stream_turnover_mart(
 
     def stage(batch: DataFrame, log: RunLog) -> list[Change]:
         read_at = warehouse.version()
-        days, lowest_id, highest_id = batch.agg(F.collect_set("oper_date"), F.min("id"), F.max("id")).first()
+        extent = batch.agg(F.collect_set("oper_date"), F.min("id"), F.max("id"), F.count(F.lit(1)))
+        days, lowest_id, highest_id, n_postings = extent.first()
         if not days:
             return []
         known = warehouse.read(POSTINGS, days).where(F.col("id").between(lowest_id, highest_id))
-        fresh = warehouse.stage(POSTINGS, _without_ids(batch, known), read_at=read_at)
+        unknown = _without_ids(batch, known)
+        fresh = warehouse.stage(POSTINGS, unknown, rebalance=is_small(n_postings), read_at=read_at)
         current = current_turnover_days(warehouse).intersection(days)
         outdated = warehouse.days(TURNOVER_MART).intersection(days) - current
         uncounted = warehouse.read_staged(fresh).unionByName(warehouse.read(POSTINGS, set(days) - current))
-        turnover = _stage_increments(warehouse, uncounted, current, Period(min(days), max(days)), read_at)
+        months = [Period.month(day) for day in days] if f101_turnovers else []
+        turnover = _stage_increments(warehouse, uncounted, current, Period(min(days), max(days)), months, read_at)
 
-        changes = [replace(turnover, replaces=outdated), fresh]
+        changes = [replace(turnover, spec=TURNOVER_MART, replaces=outdated), fresh]
         if f101_turnovers:
-            going = warehouse.read(TURNOVER_MART, outdated)
-            changes.append(_stage_f101_turnovers(warehouse, going, warehouse.read_staged(turnover), days))
+            going = _placed(warehouse.read(TURNOVER_MART, outdated), warehouse.read(ACCOUNTS), months)
+            changes.append(_stage_f101_turnovers(warehouse, going, warehouse.read_staged(turnover)))
         log.warn_of(outdated_days=len(outdated))
         return changes
 
@@ -74,11 +79,48 @@ def _accounts_of(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     return warehouse.read(ACCOUNTS).join(rows, "account_rk", "left_semi")
 
 
-def _stage_increments(warehouse: Warehouse, postings: DataFrame, days: Days, period: Period, read_at: int) -> Change:
+def _converted_accounts(warehouse: Warehouse) -> DataFrame:
+    """The accounts that ever have a rate other than 1. For all others, an increment is its own value in roubles."""
+    rates = warehouse.read(RATES).where(F.col("reduced_cource") != 1).select("currency_rk").distinct()
+    return warehouse.read(ACCOUNTS).join(F.broadcast(rates), "currency_rk", "left_semi").select("account_rk")
+
+
+def _with_stored(news: DataFrame, olds: DataFrame) -> DataFrame:
+    """For each of the ``news``: its own amounts as ``new_``, the day's totals, and the stored roubles as ``old_``.
+
+    Most keys have one row, so grouping would hold them all in two wide hash tables. A window needs only the sort
+    that the joins by account need anyway.
+    """
+    same_key = Window.partitionBy("account_rk", "on_date")
+    total = {name: money_or_zero(F.sum(name).over(same_key)) for name in TURNOVER_MEASURES}
+    both = news.withColumn("is_new", F.lit(True)).unionByName(olds, allowMissingColumns=True)
+    return both.select(
+        *TURNOVER_MART.key,
+        "is_new",
+        *(F.col(name).alias(f"new_{name}") for name in _AMOUNTS),
+        *(total[name].alias(name) for name in _AMOUNTS),
+        *(total[name].alias(f"old_{name}") for name in _ROUBLE_AMOUNTS),
+    ).where("is_new")
+
+
+def _placed(turnover: DataFrame, accounts: DataFrame, months: Sequence[Period]) -> DataFrame:
+    """Add each row's place in Form 101. ``from_date`` is null if its account has no version in that month.
+
+    The account is the join's only key, so sides that are already dealt by account stay where they are.
+    """
+    places = classify_accounts(accounts, months).withColumnRenamed("account_rk", "_account").hint("merge")
+    fits = (F.col("account_rk") == F.col("_account")) & F.col("on_date").between(F.col("from_date"), F.col("to_date"))
+    return turnover.join(places, fits, "left").select(*PLACED_TURNOVERS.columns)
+
+
+def _stage_increments(
+    warehouse: Warehouse, postings: DataFrame, days: Days, period: Period, months: Sequence[Period], read_at: int
+) -> Change:
     """What ``postings`` add to the mart's rows. Only on ``days`` does the mart's present content count.
 
-    New sums and stored rows meet in one shuffle by account, which also serves to find their currency.
-    The keys of a small batch are broadcast first, so that it moves only the rows that it touches.
+    New sums and stored rows meet in one shuffle by account, which also serves to find their currency and,
+    if ``months`` are given, their place in Form 101. The keys of a small batch are broadcast first, so that
+    it moves only the rows that it touches. A large one moves the rows of accounts that need converting.
     """
     key, n_legs = list(TURNOVER_MART.key), 2 * postings.count()
     before, accounts = warehouse.read(TURNOVER_MART, days, with_file=True), warehouse.read(ACCOUNTS)
@@ -86,41 +128,33 @@ def _stage_increments(warehouse: Warehouse, postings: DataFrame, days: Days, per
         touched = F.broadcast(posting_legs(postings).select(*key))
         before, accounts, n_rows = before.join(touched, key, "left_semi"), _accounts_of(warehouse, touched), n_legs
     else:
+        before = sift(before, _converted_accounts(warehouse), accounts.count())
         n_rows = n_legs + before.count()
     sums = daily_turnover(postings).select(*key, *_AMOUNTS)
     n_tasks, by_day = account_tasks(warehouse, _ROW_WEIGHT * n_rows), is_small(_ROW_WEIGHT * n_rows)
     news, olds = (rows.repartition(n_tasks, "account_rk") for rows in (sums, before.select(*TURNOVER_MART.columns)))
-    olds = olds.selectExpr(*key, *_AMOUNTS, *(f"{name} AS old_{name}" for name in TURNOVER_MEASURES))
-    both = news.withColumn("is_new", F.lit(True)).unionByName(olds, allowMissingColumns=True)
-    totals = both.groupBy(*key).agg(
-        F.max("is_new").alias("is_new"), *(sum_money(F.col(name)).alias(name) for name in olds.columns[len(key) :])
-    )
-    valued = value_turnover(totals.where("is_new"), accounts, warehouse.read(RATES), period)
-    differences = (to_money(F.col(name) - F.col(f"old_{name}")).alias(name) for name in TURNOVER_MEASURES)
-    increments = in_stored_order(valued.select(*key, *differences))
-    return warehouse.stage(TURNOVER_MART, increments, increments=True, rebalance=by_day, read_at=read_at)
+    valued = value_turnover(_with_stored(news, olds), accounts, warehouse.read(RATES), period)
+    added = (F.col(f"new_{name}").alias(name) for name in _AMOUNTS)
+    differences = (to_money(F.col(name) - F.col(f"old_{name}")).alias(name) for name in _ROUBLE_AMOUNTS)
+    spec, increments = TURNOVER_MART, valued.select(*key, *added, *differences)
+    if months:
+        spec, increments = PLACED_TURNOVERS, _placed(increments, accounts.repartition(n_tasks, "account_rk"), months)
+    return warehouse.stage(spec, in_stored_order(increments), increments=True, rebalance=by_day, read_at=read_at)
 
 
-def _stage_f101_turnovers(warehouse: Warehouse, going: DataFrame, coming: DataFrame, days: list[date]) -> Change:
-    """Move the monthly totals by the mart rows of ``days`` that come, less those that go."""
+def _stage_f101_turnovers(warehouse: Warehouse, going: DataFrame, coming: DataFrame) -> Change:
+    """Move the monthly totals by the placed mart rows that come, less those that go."""
 
     def signed(turnover: DataFrame, sign: int) -> DataFrame:
-        return turnover.select(
-            month_start(F.col("on_date")).alias("from_date"),
-            "account_rk",
+        return turnover.where(F.isnotnull("from_date")).select(
+            *F101_TURNOVERS.key,
+            "is_rouble",
             (F.col("debet_amount_rub") * sign).alias("turn_deb"),
             (F.col("credit_amount_rub") * sign).alias("turn_cre"),
         )
 
-    figures, key = ("turn_deb", "turn_cre"), ["from_date", "account_rk"]
-    moved = signed(coming, 1).unionByName(signed(going, -1)).groupBy(*key)
-    per_account = moved.agg(*(sum_money(F.col(name)).alias(name) for name in figures))
-    classified = classify_accounts(warehouse.read(ACCOUNTS), [Period.month(day) for day in days])
-    differences = (
-        per_account.join(classified, key)
-        .groupBy(*F101_TURNOVERS.key)
-        .agg(*(column for name in figures for column in split_by_currency(name)))
-    )
+    moved = signed(coming, 1).unionByName(signed(going, -1)).groupBy(*F101_TURNOVERS.key)
+    differences = moved.agg(*split_by_currency("turn_deb"), *split_by_currency("turn_cre"))
     totals = (
         differences.unionByName(warehouse.read(F101_TURNOVERS))
         .groupBy(*F101_TURNOVERS.key)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from ledgermill.schemas import (
     ACCEPTED_POSTINGS,
     ARRIVAL,
@@ -14,6 +16,7 @@ from ledgermill.schemas import (
     MONEY,
     TEXT,
     TIME,
+    TURNOVER_MART,
     Field,
     TableSpec,
 )
@@ -60,6 +63,18 @@ F101_TURNOVERS = TableSpec(
     key=("from_date", "ledger_account", "characteristic"),
 )
 
+# The turnover mart's increments, stored with their place in Form 101. Readers of the mart pass over those columns.
+PLACED_TURNOVERS = replace(
+    TURNOVER_MART,
+    fields=(
+        *TURNOVER_MART.fields,
+        Field("from_date", DATE),
+        Field("ledger_account", TEXT),
+        Field("characteristic", TEXT),
+        Field("is_rouble", BOOLEAN),
+    ),
+)
+
 FEED_ARRIVALS = TableSpec(
     "logs",
     "feed_arrivals",

@@ -107,6 +107,18 @@ def test_monthly_turnovers_are_kept_without_copies_of_a_batch(spark, books, tmp_
     assert moved.written_rows < 4 * N_BALANCES
 
 
+def test_monthly_turnovers_in_roubles_shuffle_only_the_daily_sums(spark, books, tmp_path, monkeypatch):
+    monkeypatch.setattr(streaming.marts, "BROADCAST_ROWS", 100)
+    monkeypatch.setattr(marts, "_MOST_TASK_ROWS", 5_000)
+    accounts = [(jan(0), jan(99), account, f"30102{account}", "А", 1, "643") for account in range(N_ACCOUNTS)]
+    rouble_books = write_extract(tmp_path / "books", {ACCOUNTS: accounts, RATES: [(jan(0), None, 1, 1.0, "643")]})
+    with traffic(spark) as moved:
+        warehouse = streamed(spark, rouble_books, tmp_path / "inbox", f101_turnovers=True)
+    debit, credit = 3 * N_BALANCES, N_BALANCES
+    assert rows_of(warehouse.read(F101_TURNOVERS)) == [(jan(1), "30102", "А", debit, 0, debit, credit, 0, credit)]
+    assert moved.shuffled_rows < 6.5 * N_BALANCES
+
+
 def test_scored_sides_are_shuffled_without_aggregation_buffers(spark, books):
     plan = score_unusual_postings(spark, books)._jdf.queryExecution().executedPlan().toString()
     after_shuffle, before_shuffle = plan.split("Exchange hashpartitioning(id", 1)

@@ -3,6 +3,7 @@
 import os
 import re
 from datetime import datetime, timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +12,7 @@ from ledgermill import Warehouse, plans, streaming
 from ledgermill.operators import reversals
 from ledgermill.schemas import (
     ACCOUNT_FEED,
+    ACCOUNTS,
     BALANCE_FEED,
     BALANCES,
     ETL_LOG,
@@ -18,6 +20,7 @@ from ledgermill.schemas import (
     POSTING_FEED,
     POSTINGS,
     QUARANTINE,
+    RATES,
     TURNOVER_MART,
 )
 from ledgermill.streaming import tables
@@ -59,6 +62,26 @@ def test_a_batch_counts_once_wherever_the_stream_died(spark, deliver, bank, afte
     assert "table=turnover_mart step=failed" in logged(bank, "ERROR")
 
 
+def test_large_batches_round_each_daily_total_once_and_place_it_by_month(spark, deliver, warehouse, monkeypatch):
+    def set_rate(rate):
+        plans.truncate_reload(warehouse, RATES, frame(spark, RATES, [(jan(0), None, 7, rate, "840")]))
+
+    def debits_after(*batches):
+        deliver(streaming.stream_turnover_mart, warehouse, POSTINGS, *batches, f101_turnovers=True)
+        columns = "from_date", "ledger_account", "turn_deb_rub", "turn_deb_val"
+        return rows_of(warehouse.read(tables.F101_TURNOVERS), *columns)
+
+    monkeypatch.setattr(streaming.marts, "BROADCAST_ROWS", 0)
+    versions = [(jan(0), jan(31), 1, "30102", "А", 1, "643"), (jan(32), jan(99), 1, "30114", "А", 7, "840")]
+    plans.truncate_reload(warehouse, ACCOUNTS, frame(spark, ACCOUNTS, versions))
+    first, second, third = ([(100 * n + day, jan(day), 2, 1, 1e-8, 1e-8) for day in (31, 32)] for n in range(3))
+    unit = Decimal("1e-8")
+    set_rate(0.5)
+    assert debits_after(first, second) == [(jan(1), "30102", 2 * unit, 0), (jan(32), "30114", 0, unit)]
+    set_rate(2.0)
+    assert debits_after(third) == [(jan(1), "30102", 3 * unit, 0), (jan(32), "30114", 0, 6 * unit)]
+
+
 def test_streamed_postings_survive_a_batch_run_and_reach_the_report(spark, bank, tmp_path):
     def stream(job, table, rows):
         write_table(tmp_path / table.name / f"{rows[0][0]}.parquet", table, rows)
